@@ -4,10 +4,15 @@ Purchases follow the modified BG/NBD model (Fader, Hardie and Lee 2005; Batislam
 2007): a customer buys at a steady rate of their own, and may leave for good after any purchase, the first
 included. Spend per purchase follows the gamma-gamma model (Fader and Hardie 2013). Time is in running weeks,
 and a purchase is a week with a line.
+
+Customers first seen in the log's opening weeks had mostly joined before it began, and are the loyal survivors
+of earlier years. Taken for newcomers, they would make all newcomers look too loyal. So the two origins get
+purchase parameters of their own.
 """
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -23,6 +28,8 @@ from tillworth.sources.output import run_together
 from tillworth.sources.scratch import materialize
 
 WEEKS_PER_MONTH = 365.25 / 12 / 7
+OPENING_WEEKS = 13
+ORIGINS = ("existing", "acquired")
 
 # The log odds that a customer has left, given x repeat purchases, the last at t_x, by the age of t weeks.
 _LOG_ODDS_GONE = "ln(a / (b + x)) + (r + x) * ln((alpha + t) / (alpha + t_x))"
@@ -38,13 +45,19 @@ _GAIN_TOLERANCE = 1e-7
 class LatentModel:
     """The fitted parameters.
 
-    Buying rates are gamma(``r``, ``alpha``) and chances of leaving beta(``a``, ``b``). A purchase's amount
-    has shape ``p`` and a rate that is gamma(1 + ``q``, ``gamma``); ``spend`` is None if nothing was spent.
+    Per origin, buying rates are gamma(``r``, ``alpha``) and chances of leaving beta(``a``, ``b``). A
+    purchase's amount has shape ``p`` and a rate that is gamma(1 + ``q``, ``gamma``); ``spend`` is None if
+    nothing was spent.
     """
 
-    purchases: Mapping[str, float]
+    purchases: Mapping[str, Mapping[str, float]]
     spend: Mapping[str, float] | None
 
+    def parameters(self) -> dict[str, float]:
+        """All parameters under distinct names."""
+        named = {f"{origin}_{name}": value for origin, own in self.purchases.items() for name, value in own.items()}
+        return {**named, **(self.spend or {})}
+
 
 def purchase_patterns(lines: DataFrame) -> DataFrame:
     """Per customer: repeat purchases ``x``, the time ``t_x`` of the last and the age ``t``, both since the first.
@@ -61,18 +74,24 @@ def purchase_patterns(lines: DataFrame) -> DataFrame:
             F.expr("double(coalesce(sum(IF(gross > 0, gross, NULL)), 0)) AS spent"),
         )
     )
-    now = customers.selectExpr("coalesce(max(last_week), 0)").first()[0]
+    opening = f"array_max(slice(sort_array(collect_set(first_week)), 1, {OPENING_WEEKS}))"
+    opened, now = customers.selectExpr(f"coalesce({opening}, 0)", "coalesce(max(last_week), 0)").first()
     return customers.selectExpr(
-        "cust_key", "x", "last_week - first_week AS t_x", f"{now} - first_week AS t", "paid", "spent"
+        "cust_key",
+        f"IF(first_week <= {opened}, 'existing', 'acquired') AS origin",
+        "x",
+        "last_week - first_week AS t_x",
+        f"{now} - first_week AS t",
+        "paid",
+        "spent",
     )
 
 
 def fit_latent_model(patterns: DataFrame) -> LatentModel:
     """Fit both models by maximum likelihood, on counts of customers with equal patterns."""
-    purchases, spend = run_together(
-        patterns.sparkSession, lambda: _fit_purchases(patterns), lambda: _fit_spend(patterns)
-    )
-    return LatentModel(purchases, spend)
+    by_origin = (partial(_fit_purchases, patterns.where(f"origin = '{origin}'")) for origin in ORIGINS)
+    *purchases, spend = run_together(patterns.sparkSession, *by_origin, partial(_fit_spend, patterns))
+    return LatentModel(dict(zip(ORIGINS, purchases, strict=True)), spend)
 
 
 def _fit_purchases(patterns: DataFrame) -> dict[str, float]:
@@ -147,10 +166,14 @@ def latent_values(patterns: DataFrame, model: LatentModel, horizon: int, discoun
 
     The value is discounted month by month.
     """
-    constants = {name: F.lit(value) for name, value in model.purchases.items()}
-    # The outlook of a living customer depends on x and t only, so its series is summed once per such pair.
-    keyed = patterns.selectExpr("*", "shiftleft(bigint(x), 32) + t AS pattern")
-    outlook = _outlook_if_alive(keyed.select("pattern", "x", "t").distinct().withColumns(constants), horizon, discount_rate)
+    constants = {
+        name: F.coalesce(*(F.expr(f"IF(origin = '{o}', {own[name]!r}D, NULL)") for o, own in model.purchases.items()))
+        for name in ("r", "alpha", "a", "b")
+    }
+    # Many living customers share one outlook, so its series is summed once per pattern.
+    keyed = patterns.selectExpr("*", "concat_ws(' ', origin, x, t) AS pattern")
+    distinct = keyed.select("pattern", "origin", "x", "t").distinct().withColumns(constants)
+    outlook = _outlook_if_alive(distinct, horizon, discount_rate)
     spend = "double(NULL)"
     if model.spend:
         spend = "{p!r}D * ({gamma!r}D + spent) / ({p!r}D * paid + {q!r}D)".format(**model.spend)
@@ -163,6 +186,7 @@ def latent_values(patterns: DataFrame, model: LatentModel, horizon: int, discoun
             "x AS repeat_purchases",
             "t_x AS active_weeks",
             "t AS age_weeks",
+            "origin",
             "alive_pr",
             "alive_pr * purchases AS expected_purchases",
             "expected_spend",
@@ -171,7 +195,7 @@ def latent_values(patterns: DataFrame, model: LatentModel, horizon: int, discoun
     )
 
 
-def _outlook_if_alive(pairs: DataFrame, horizon: int, discount_rate: float) -> DataFrame:
+def _outlook_if_alive(patterns: DataFrame, horizon: int, discount_rate: float) -> DataFrame:
     """Per pattern, a living customer's expected purchases within the horizon, plain and discounted.
 
     The Gaussian hypergeometric series is in Euler's form, whose terms stay small for any x. The formula
@@ -182,7 +206,7 @@ def _outlook_if_alive(pairs: DataFrame, horizon: int, discount_rate: float) -> D
     series = f"""aggregate(sequence(0, int(least(-30 / ln(z) + r, 100000))), named_struct('term', 1D, 'total', 0D),
                            (s, k) -> named_struct('term', {next_term}, 'total', s.total + s.term), s -> s.total)"""
     cumulative = (
-        pairs.withColumn("a", F.expr("IF(abs(a - 1) < 1e-6, 1 + 1e-6, a)"))
+        patterns.withColumn("a", F.expr("IF(abs(a - 1) < 1e-6, 1 + 1e-6, a)"))
         .selectExpr("*", f"explode(sequence(1, {horizon})) AS month")
         .selectExpr("*", f"{weeks} / (alpha + t + {weeks}) AS z")
         .selectExpr("pattern", "month", f"(a + b + x) / (a - 1) * (1 - pow(1 - z, a - 1) * {series}) AS so_far")

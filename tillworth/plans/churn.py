@@ -84,11 +84,11 @@ def score_saved_model(
 
     The coefficients are stored in the output and read from there, so the scores can always be traced to them.
     """
-    stored = Output(spark, output).path(MODEL_FILE)
-    save_coefficients(spark, stored, load_model(spark, model).coefficients)
-    history = read_purchases(spark, source).history()
-    scored = score(history, load_model(spark, stored), settings.score_threshold)
-    return with_alive_probability(scored.select(*PERIOD_KEY, *CHURN_FEATURES, "yhat", "churn_pred"))
+    history, out = read_purchases(spark, source).history(), Output(spark, output)
+    save_coefficients(spark, out.path(MODEL_FILE), load_model(spark, model).coefficients)
+    scored = score(history, load_model(spark, out.path(MODEL_FILE)), settings.score_threshold)
+    periods = scored.select(*PERIOD_KEY, *CHURN_FEATURES, "yhat", "churn_pred")
+    return out.write("scored_periods", with_alive_probability(periods))
 
 
 def final_customer_state(

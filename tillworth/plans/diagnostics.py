@@ -66,8 +66,7 @@ def churn_cross_validation(
     """Score every period with a model that never saw its customer, and write each fold's model and log loss."""
     labelled = _labelled(spark, source, settings).select(*PERIOD_KEY, *CHURN_FEATURES, "churned")
     scored, report = cross_validate(labelled, folds, settings.seed)
-    Output(spark, output).write("fold_models", report)
-    return scored
+    return Output(spark, output).write_all(scored_periods=scored, fold_models=report)["scored_periods"]
 
 
 def churn_model_by_order_type(

@@ -17,8 +17,7 @@ def churn_forecast(
     purchases, out = read_purchases(spark, source), Output(spark, output)
     forecast, model = forecast_churn(purchases.numbered_periods(Grain.MONTH), purchases.today, settings.churn_after)
     save_coefficients(spark, out.path("forecast_model.json"), model.coefficients)
-    out.write("test_metrics", churn_metrics(forecast))
-    return forecast
+    return out.write_all(forecast=forecast, test_metrics=churn_metrics(forecast))["forecast"]
 
 
 def future_spend_forecast(spark: SparkSession, source: str, output: str | None = None, horizon: int = 12) -> DataFrame:
@@ -26,16 +25,14 @@ def future_spend_forecast(spark: SparkSession, source: str, output: str | None =
     purchases, out = read_purchases(spark, source), Output(spark, output)
     forecast, model = forecast_spend(purchases.numbered_periods(Grain.MONTH), purchases.today, horizon)
     save_coefficients(spark, out.path("forecast_model.json"), model.coefficients)
-    out.write("test_metrics", spend_metrics(forecast))
-    return forecast
+    return out.write_all(forecast=forecast, test_metrics=spend_metrics(forecast))["forecast"]
 
 
 def probabilistic_clv(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS, horizon: int = 12
 ) -> DataFrame:
     """Give each customer an alive probability and an expected value from latent rates, without churn labels."""
-    patterns = purchase_patterns(read_purchases(spark, source).lines)
+    patterns, out = purchase_patterns(read_purchases(spark, source).lines), Output(spark, output)
     model = fit_latent_model(patterns)
-    parameters = {**model.purchases, **(model.spend or {})}
-    save_coefficients(spark, Output(spark, output).path("latent_model.json"), parameters)
-    return latent_values(patterns, model, horizon, settings.discount_rate)
+    save_coefficients(spark, out.path("latent_model.json"), model.parameters())
+    return out.write("customer_values", latent_values(patterns, model, horizon, settings.discount_rate))

@@ -52,8 +52,9 @@ def missing_value_profile(spark: SparkSession, source: str) -> DataFrame:
 
 def log_validation(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Count the lines that fail each check of the log, and write every failing line's id with its checks."""
-    log = read_log(spark, source)
-    return check_summary(Output(spark, output).write("failing_lines", failing_lines(log)), log.count())
+    log, out = read_log(spark, source), Output(spark, output)
+    failures = out.write("failing_lines", failing_lines(log))
+    return out.write("log_validation", check_summary(failures, log.count()))
 
 
 def approx_active_customers(spark: SparkSession, source: str) -> DataFrame:

@@ -30,7 +30,7 @@ WITH counts AS (
     FROM (SELECT count(COLUMNS(*)) FROM transaction_lines) UNPIVOT (n_present FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'valuation_requests', *, (SELECT count(*) FROM valuation_requests)
-    FROM (SELECT count(nullif(isnan(COLUMNS(*)::DOUBLE), true)) FROM valuation_requests)
+    FROM (SELECT count(nullif(COLUMNS(*)::VARCHAR, 'nan')) FROM valuation_requests)
     UNPIVOT (n_present FOR column_name IN (COLUMNS(*))))
 SELECT table_name, column_name, n_rows - n_present AS n_missing, n_present FROM counts"""
 

@@ -18,5 +18,5 @@ def customer_clusters(
 ) -> DataFrame:
     """Learn customer segments by k-means, and write each one's centre and size."""
     clustered = cluster_customers(customer_lifetime_corrected(spark, source), clusters, settings.seed)
-    Output(spark, output).write("cluster_centres", cluster_centres(clustered))
-    return clustered
+    written = Output(spark, output).write_all(customer_clusters=clustered, cluster_centres=cluster_centres(clustered))
+    return written["customer_clusters"]

@@ -67,7 +67,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
     finally:
         stream.close()
     if store.exists(location) or not store.rename(draft, location):
-        raise FileExistsError(path)
+        raise FileExistsError(f"{path} exists already.")
 
 
 class TemporaryFolder:

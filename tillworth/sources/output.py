@@ -8,6 +8,7 @@ from functools import partial
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworth.sources import files
 from tillworth.sources.scratch import scratch_folder
 
 
@@ -35,6 +36,8 @@ class Output:
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Write a table and return it as read back."""
+        if files.exists(self.spark, self.path(name)):
+            raise FileExistsError(f"{self.path(name)} exists already; give each run an output folder of its own.")
         frame.write.parquet(self.path(name))
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 

@@ -31,10 +31,11 @@ def locate(spark: SparkSession, source: str, table: InputTable) -> str:
 
 
 def holds_text(spark: SparkSession, location: str) -> bool:
-    """Whether the location holds delimited text files, judged by the name of one of them."""
+    """Whether the location holds delimited text, judged by the name of one file, or is a folder awaiting some."""
     if location.startswith(CATALOG_PREFIX) or location.endswith(".parquet"):
         return False
-    return (files.any_file_name(spark, location) or "").lower().endswith(TEXT_SUFFIXES)
+    name = files.any_file_name(spark, location)
+    return name.lower().endswith(TEXT_SUFFIXES) if name else files.exists(spark, location)
 
 
 def read_table(spark: SparkSession, source: str, table: InputTable) -> DataFrame:
