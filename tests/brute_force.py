@@ -63,7 +63,8 @@ def customer_values(
     final = scored.sort_values(order).drop_duplicates("cust_key", keep="last").set_index("cust_key").sort_index()
     values = lifetimes.set_index("cust_key").sort_index()
     values["est_lifetime"] = estimate = math.ceil(values.lifetime.mean())
-    values["remain_life"] = np.where(values.lifetime <= estimate, estimate - values.lifetime, values.lifetime + extension)
+    left = estimate - values.lifetime
+    values["remain_life"] = np.where(left >= 0, left, values.lifetime + extension)
     values["alive_pr_rescale"] = final.alive.where(final.churned == values.churned) if original else final.alive
     values["clv_hat"] = [
         present_value(row.mupurchase, row.remain_life, 1 - row.alive_pr_rescale, discount, original)

@@ -38,7 +38,8 @@ def test_running_weights_restart_in_each_group_and_run_on_across_slices(spark):
 
 def test_quantile_slices_are_ordered_and_even_for_lopsided_ids(spark):
     ids = spark.range(4000).selectExpr("IF(id < 3500, id, id * id * id * id) AS id")
-    slices = sorted(with_quantile_slice(ids, "id", "slice").groupBy("slice").agg(F.min("id"), F.max("id"), F.count("id")).collect())
+    by_slice = with_quantile_slice(ids, "id", "slice").groupBy("slice")
+    slices = sorted(by_slice.agg(F.min("id"), F.max("id"), F.count("id")).collect())
     assert all(earlier[2] < later[1] for earlier, later in zip(slices, slices[1:], strict=False))
     assert max(size for *_, size in slices) < 1.6 * 4000 / 8
 
@@ -53,7 +54,9 @@ def test_lookup_join_with_a_hot_key_a_null_key_and_an_unknown_key(spark, broadca
     assert_rows(joined, [(number, key, meanings.get(key)) for number, key in enumerate(keys)])
 
 
-@pytest.mark.parametrize(("rows", "fraction", "size"), [(0, 0.7, 0), (1, 0.7, 1), (10, 0.7, 7), (100, 0.07, 7), (33, 0, 0)])
+@pytest.mark.parametrize(
+    ("rows", "fraction", "size"), [(0, 0.7, 0), (1, 0.7, 1), (10, 0.7, 7), (100, 0.07, 7), (33, 0, 0)]
+)
 def test_the_training_share_is_exact(spark, rows, fraction, size):
     split = sampling.with_training_flag(spark.range(rows), ["id"], fraction, seed=1)
     assert (split.count(), split.where("is_train").count()) == (rows, size)
@@ -93,10 +96,13 @@ def test_histogram_edges_empty_bins_and_odd_values(spark):
     table = literal_table(spark, [(x, 7, None) for x in values], "x double, constant int, absent int")
     counts = (3, 0, 1, 0, 2)
     expected = [("x", n + 1, n / 10, (n + 1) / 10, count) for n, count in enumerate(counts)]
-    assert_rows(histograms(table, {"x": 5, "constant": None, "absent": None}), [*expected, ("constant", 1, 7.0, 7.0, 9)])
+    expected.append(("constant", 1, 7.0, 7.0, 9))
+    assert_rows(histograms(table, {"x": 5, "constant": None, "absent": None}), expected)
 
 
-@pytest.mark.parametrize(("highest", "width"), [(1.4, 0.1), (1.41, 0.2), (2.8, 0.2), (2.81, 0.5), (7.0, 0.5), (7.1, 1), (10.0, 1)])
+@pytest.mark.parametrize(
+    ("highest", "width"), [(1.4, 0.1), (1.41, 0.2), (2.8, 0.2), (2.81, 0.5), (7.0, 0.5), (7.1, 1), (10.0, 1)]
+)
 def test_bin_widths_step_up_just_after_each_limit(highest, width):
     assert float(Bins.covering(0.0, highest, 10).width) == width
 

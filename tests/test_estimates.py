@@ -59,7 +59,8 @@ def test_frequent_skus_are_found_among_more_skus_than_the_sketch_holds(spark, tm
 
 
 def test_the_bootstrap_interval_agrees_with_the_textbook_error(spark, retail):
-    per_customer = f"SELECT min(year) AS entry, coalesce(sum(gross), 0)::DOUBLE AS value FROM ({DATED_LINES}) GROUP BY cust_key"
+    per_customer = f"""
+        SELECT min(year) AS entry, coalesce(sum(gross), 0)::DOUBLE AS value FROM ({DATED_LINES}) GROUP BY cust_key"""
     groups = sql_table(retail, per_customer).groupby("entry").value
     years = value_reports.arithmetic_clv_interval(spark, retail).collect()
     assert len(years) == groups.ngroups
@@ -83,7 +84,8 @@ def test_clusters_are_tight_and_settled(spark, tables, tmp_path):
     inputs = f"SELECT cust_key, currentperiod, npurchases, histvalue FROM ({CORRECTED_LIFETIMES})"
     assert_matches_sql(clustered.drop("cluster_no"), tables, inputs)
     rows = clustered.toPandas()
-    points = np.column_stack([rows.currentperiod, np.log(rows.npurchases), np.log1p(rows.histvalue.astype(float).clip(0))])
+    money = np.log1p(rows.histvalue.astype(float).clip(0))
+    points = np.column_stack([rows.currentperiod, np.log(rows.npurchases), money])
     points = (points - points.mean(0)) / points.std(0)
     means = np.array([points[rows.cluster_no == number].mean(0) for number in range(1, 6)])
     distances = ((points[:, None] - means) ** 2).sum(2)
@@ -110,7 +112,8 @@ def test_every_distinct_point_of_a_few_gets_a_cluster(spark, tmp_path, points):
 
 def test_the_churn_forecast_covers_the_customers_active_at_the_cutoff(spark, awkward):
     outcome = f"""
-        SELECT cust_key, min(months_ago - 9) FILTER (months_ago >= 9) AS idle_months, (min(months_ago) >= 9)::INT AS churned
+        SELECT cust_key, min(months_ago - 9) FILTER (months_ago >= 9) AS idle_months,
+               (min(months_ago) >= 9)::INT AS churned
         FROM ({AGED_LINES}) GROUP BY cust_key HAVING idle_months <= 8"""
     forecast = forecasts.churn_forecast(spark, awkward)
     assert_matches_sql(forecast.where("yhat BETWEEN 0 AND 1").drop("yhat"), awkward, outcome)
@@ -154,8 +157,8 @@ def test_lines_after_the_cutoff_do_not_reach_a_forecast(spark, small_retail, tmp
     log = sql_table(small_retail, f"SELECT line_id, cust_key, dt_key, gross, months_ago FROM ({AGED_LINES})")
     log.loc[log.months_ago < horizon, ["cust_key", "gross"]] = 1, Decimal(999)
     altered = write_tables(tmp_path, transaction_lines=[sale(*row[:4]) for row in log.itertuples(index=False)])
-    before, after = (job(spark, folder).toPandas().set_index("cust_key")[[column]] for folder in (small_retail, altered))
-    assert_same_table(after, before)
+    before, after = (job(spark, folder).toPandas().set_index("cust_key") for folder in (small_retail, altered))
+    assert_same_table(after[[column]], before[[column]])
 
 
 def test_a_log_too_short_to_learn_from_gets_one_rate_for_everyone(spark, tmp_path):

@@ -12,7 +12,7 @@ from tests.compare import assert_rows
 from tests.made_up import BAD_DATE_KEYS
 from tillworth import Rules, Settings
 from tillworth.functions.calendar import running_week
-from tillworth.functions.delimited import field_text, split_fields
+from tillworth.functions.delimited import field_text, has_sound_quoting, split_fields
 from tillworth.functions.literals import literal_table
 from tillworth.functions.money import discounted_value
 from tillworth.functions.numeric import log_gamma, logistic, rescale
@@ -99,9 +99,10 @@ def _split_by_hand(line):
 
 def test_every_short_line_is_split_like_by_hand(spark):
     lines = ["".join(pieces) for length in range(8) for pieces in product(('"', ",", "NA", "\n"), repeat=length)]
-    fields = F.transform(split_fields(F.col("line"), ","), field_text)
-    table = literal_table(spark, zip(lines), "line string")
-    assert dict(table.select("line", fields).collect()) == {line: _split_by_hand(line) for line in lines}
+    sound = literal_table(spark, zip(lines), "line string").where(has_sound_quoting(F.col("line"), ","))
+    fields = sound.select("line", F.posexplode(split_fields(F.col("line"), ",")).alias("place", "field"))
+    expected = [(line, *field) for line in lines for field in enumerate(_split_by_hand(line) or [])]
+    assert_rows(fields.withColumn("field", field_text("field")), expected)
 
 
 @pytest.mark.parametrize("setting", [{"train_fraction": 70}, {"discount_rate": math.nan}, {"churn_after": -1}])

@@ -72,10 +72,13 @@ def test_a_fit_on_the_past_predicts_the_last_year_of_the_retail_log(spark, retai
     past = purchases.until(purchases.today - 12)
     patterns = purchase_patterns(past.lines)
     values = latent_values(patterns, fit_latent_model(patterns), 12, 0.0).toPandas().set_index("cust_key")
-    later = f"SELECT cust_key, count(DISTINCT running_week) AS n FROM ({GAPS}) WHERE ymo > '{past.months.months[-1]}' GROUP BY ALL"
+    later = f"""
+        SELECT cust_key, count(DISTINCT running_week) AS n FROM ({GAPS})
+        WHERE ymo > '{past.months.months[-1]}' GROUP BY cust_key"""
     actual = sql_table(retail, later).set_index("cust_key").n.reindex(values.index, fill_value=0)
     assert values.expected_purchases.sum() == pytest.approx(actual.sum(), rel=0.15)
-    assert area_under_curve(values.alive_pr, actual > 0) > area_under_curve(values.active_weeks - values.age_weeks, actual > 0)
+    recency = values.active_weeks - values.age_weeks
+    assert area_under_curve(values.alive_pr, actual > 0) > area_under_curve(recency, actual > 0)
 
 
 def test_every_customer_of_an_awkward_log_gets_a_finite_value(spark, awkward):

@@ -55,7 +55,7 @@ def test_a_constant_feature_gets_no_coefficient(spark, timelag):
     rows = _periods().assign(timelag=timelag)
     fit = _fit(spark, rows)
     beta, _ = brute_force.logistic_fit(rows, FEATURES[1:])
-    assert fit.model.coefficients == pytest.approx({"timelag": None, **dict(zip(["intercept", *FEATURES[1:]], beta, strict=True))})
+    assert list(fit.model.coefficients.values()) == pytest.approx([beta[0], None, *beta[1:]])
     assert model_summary(spark, fit, 2000).first().df_residual == 1997
 
 

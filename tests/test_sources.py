@@ -8,7 +8,6 @@ from types import SimpleNamespace
 
 import pytest
 
-from tests import made_up
 from tests.compare import assert_matches_sql, assert_rows, duck
 from tests.made_up import HEADINGS, TAB_HEADER
 from tillworth.operators.exports import with_headers
@@ -36,7 +35,11 @@ def test_gzipped_text_gives_the_same_values_as_the_table(spark, small_retail, tm
 
 
 def test_text_columns_are_found_by_heading_and_lines_keep_their_order(spark, tmp_path):
-    rows = [("till", *HEADINGS[::-1]), (4, "1.5", 2, "web", 'a "b", c', "007", 20170101, 9), (4, "NA", "", "NA", "", "", "NA", "")]
+    rows = [
+        ("till", *HEADINGS[::-1]),
+        (4, "1.5", 2, "web", 'a "b", c', "007", 20170101, 9),
+        (4, "NA", "", "NA", "", "", "NA", ""),
+    ]
     log = read_text_log(spark, _write_text(tmp_path / "log.csv.gz", rows, ","), delimiter=",")
     expected = [(9, 20170101, "007", 'a "b", c', "web", 2, Decimal("1.50")), (None,) * 7]
     assert log.orderBy("line_id").drop("line_id").collect() == expected

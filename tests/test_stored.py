@@ -29,7 +29,8 @@ def test_upserts_and_deletes_behave_like_a_dictionary(spark, tmp_path, monkeypat
     wanted = literal_table(spark, zip([0, 0, 3, 12, 15, 99]), "key int")
     for version in (1, 2, 4, 8):
         assert_rows(table.read(version), versions[version].items())
-        assert_rows(table.lookup(wanted, version), [row for row in versions[version].items() if row[0] in (0, 3, 12, 15)])
+        found = [row for row in versions[version].items() if row[0] in (0, 3, 12, 15)]
+        assert_rows(table.lookup(wanted, version), found)
     table.compact()
     assert list(table.latest.parts) == ["base"]
     assert_rows(KeyedTable(spark, str(tmp_path), ["key"]).read(), versions[8].items())
@@ -39,8 +40,9 @@ def test_upserts_and_deletes_behave_like_a_dictionary(spark, tmp_path, monkeypat
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.replace(literal_table(spark, [(1, "kept")], SCHEMA), batch=1)
+    failing = spark.range(8).selectExpr("int(id) AS key", "IF(id = 7, raise_error('lost'), 'x') AS value")
     with pytest.raises(PySparkException):
-        table.replace(spark.range(8).selectExpr("int(id) AS key", "IF(id = 7, raise_error('lost'), 'x') AS value"), batch=2)
+        table.replace(failing, batch=2)
     assert_rows(table.read(), [(1, "kept")])
     assert table.latest.notes == {"batch": 1}
     assert len(table.unused_folders()) == 1

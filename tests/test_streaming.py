@@ -54,7 +54,9 @@ def test_sales_streams(spark, tmp_path, job, table, sql):
     deliveries = timely[:1200], late, timely[1200:]
     source, output = tmp_path / "in", tmp_path / "out"
     run = partial(job, spark, str(source), str(output))
-    result = _run_with_mishaps(run, lambda rows: write_tables(source, transaction_lines=rows), deliveries, table, output)
+    result = _run_with_mishaps(
+        run, lambda rows: write_tables(source, transaction_lines=rows), deliveries, table, output
+    )
     assert_matches_sql(result, source, sql)
 
 
@@ -95,7 +97,8 @@ def test_export_files_are_loaded_once_as_they_arrive(spark, tmp_path):
     ]
     run = partial(ingest.stream_export_ingest, spark, str(watched), str(output))
     assert run().isEmpty()
-    assert_matches_sql(_run_with_mishaps(run, deliver, deliveries, "monthly_totals", output), archive, ingest_sql.MONTHLY_TOTALS)
+    totals = _run_with_mishaps(run, deliver, deliveries, "monthly_totals", output)
+    assert_matches_sql(totals, archive, ingest_sql.MONTHLY_TOTALS)
     lines, quarantine = (StoredTable(spark, str(output / name)).read() for name in ("sales_lines", "quarantine"))
     assert_matches_sql(lines, archive, f"SELECT * EXCLUDE (mark) FROM ({exports_sql.LOADED_RECORDS})")
     assert_matches_sql(quarantine, archive, exports_sql.REJECTED_LINES)

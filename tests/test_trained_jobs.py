@@ -39,7 +39,7 @@ def _assert_scored_by(rows, beta, threshold):
     ],
     ids=["original", "corrected"],
 )
-def test_values_follow_from_the_written_training_rows(spark, tables, tmp_path, job, labels_sql, lifetimes_sql, original):
+def test_values_follow_from_the_written_training_rows(spark, tables, tmp_path, job, labels_sql, spans_sql, original):
     values = job(spark, tables, str(tmp_path)).toPandas().set_index("cust_key")
     labels, scored = sql_table(tables, labels_sql), pd.read_parquet(tmp_path / "scored_periods")
     _assert_same_periods(scored, labels)
@@ -56,8 +56,9 @@ def test_values_follow_from_the_written_training_rows(spark, tables, tmp_path, j
     _assert_same_periods(holdout, scored[~scored.is_train])
     _assert_scored_by(holdout, beta, 0.02)
     _assert_scored_by(scored, beta, 0.023)
-    assert_matches_sql(spark.read.parquet(str(tmp_path / "customer_lifetime")), tables, lifetimes_sql)
-    assert_same_table(values, brute_force.customer_values(labels, sql_table(tables, lifetimes_sql), saved.values(), original))
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "customer_lifetime")), tables, spans_sql)
+    expected = brute_force.customer_values(labels, sql_table(tables, spans_sql), saved.values(), original)
+    assert_same_table(values, expected)
 
     report = pd.read_parquet(tmp_path / "left_out_lines").iloc[0]
     assert report.n_lines - report.left_out == scored.num_sku.sum()
@@ -83,7 +84,8 @@ def test_the_line_model_is_fitted_on_lines_and_values_weekly_histories(spark, ta
     assert list(saved.values()) == pytest.approx(brute_force.logistic_fit(training)[0], rel=1e-6)
     _assert_scored_by(holdout, saved.values(), 0.02)
 
-    labels, lifetimes = (sql_table(tables, sql) for sql in (lifetimes_sql.ORIGINAL_LABELS, lifetimes_sql.ORIGINAL_LIFETIMES))
+    labels = sql_table(tables, lifetimes_sql.ORIGINAL_LABELS)
+    lifetimes = sql_table(tables, lifetimes_sql.ORIGINAL_LIFETIMES)
     assert_same_table(values, brute_force.customer_values(labels, lifetimes, saved.values(), original=True))
     assert pd.read_parquet(tmp_path / "value_summary")["median"].item() == pytest.approx(values.clv_hat.median())
     assert_rows(churn.churn_model_fit_lines(spark, tables).select("term", "estimate"), saved.items())
@@ -98,7 +100,8 @@ def test_the_sampled_analysis_writes_every_table_and_keeps_values_with_their_cus
         assert_matches_sql(spark.read.parquet(str(tmp_path / name)), retail, sql)
     binned = pd.read_parquet(tmp_path / "histograms").groupby("measure").n_values.sum()
     missing = pd.read_parquet(tmp_path / "sample_missing").set_index("column_name").n_missing
-    assert binned["clv_hat"] == 1000 - missing["clv_hat"] == pd.read_parquet(tmp_path / "sample_summary").n_present.item()
+    summarised = pd.read_parquet(tmp_path / "sample_summary").n_present.item()
+    assert binned["clv_hat"] == 1000 - missing["clv_hat"] == summarised
     assert binned["timelag"] == pd.read_parquet(tmp_path / "arithmetic_clv").periods.item()
 
 
@@ -121,7 +124,12 @@ def test_a_saved_model_can_be_used_by_a_later_job(spark, awkward, tmp_path):
 
 @pytest.mark.parametrize(
     "job",
-    [valuation.customer_clv, churn.churn_model_fit_lines, diagnostics.churn_model_comparison, diagnostics.churn_cross_validation],
+    [
+        valuation.customer_clv,
+        churn.churn_model_fit_lines,
+        diagnostics.churn_model_comparison,
+        diagnostics.churn_cross_validation,
+    ],
     ids=lambda job: job.__name__,
 )
 def test_a_log_too_short_for_anyone_to_churn_is_a_clear_error(spark, tmp_path, job):
@@ -171,7 +179,8 @@ def test_each_order_type_gets_the_fit_of_the_customers_it_brought_in(spark, tabl
 
 def test_the_split_is_exact_disjoint_and_complete(spark, tables, tmp_path):
     split = samples.train_test_split(spark, tables, str(tmp_path))
-    assert_matches_sql(split.drop("is_train"), tables, f"SELECT cust_key, ymo, week, gross FROM ({history_sql.PURCHASE_HISTORY})")
+    periods = f"SELECT cust_key, ymo, week, gross FROM ({history_sql.PURCHASE_HISTORY})"
+    assert_matches_sql(split.drop("is_train"), tables, periods)
     training, holdout = (pd.read_parquet(tmp_path / name) for name in ("training", "holdout"))
     assert training.is_train.all() and not holdout.is_train.any()
     assert len(training) == math.ceil(7 * (len(training) + len(holdout)) / 10)
@@ -179,7 +188,8 @@ def test_the_split_is_exact_disjoint_and_complete(spark, tables, tmp_path):
 
 def test_heavy_and_light_buyers_are_sampled_alike(spark, retail):
     drawn = samples.sample_customers(spark, retail).toPandas().cust_key
-    by_size = "SELECT cust_key FROM transaction_lines WHERE cust_key IS NOT NULL GROUP BY ALL ORDER BY count(*), cust_key"
+    by_size = """
+        SELECT cust_key FROM transaction_lines WHERE cust_key IS NOT NULL GROUP BY ALL ORDER BY count(*), cust_key"""
     customers = sql_table(retail, by_size).cust_key
     assert len(drawn) == drawn.nunique() == customers.isin(drawn).sum() == 5000
     share = 5000 / len(customers)

@@ -47,7 +47,8 @@ def shop(tmp_path_factory):
 
 
 def test_a_sku_with_two_descriptions_appears_twice_with_its_full_total(spark, shop):
-    expected = [("B", "Coffee", 12, 1), ("C", "Tea", 8, 2), ("A", "Coffee", 6, 3), ("D", "Mug", 2, 4), ("D", "Cup", 2, 4)]
+    best = [("B", "Coffee", 12, 1), ("C", "Tea", 8, 2), ("A", "Coffee", 6, 3)]
+    expected = [*best, ("D", "Mug", 2, 4), ("D", "Cup", 2, 4)]
     assert_rows(profile.top_skus(spark, shop), expected)
 
 
@@ -123,5 +124,9 @@ def test_gaps_in_weeks_of_the_year(spark, shop):
 
 
 def test_a_band_stops_at_zero_and_needs_two_customers(spark, shop):
-    expected = [(2, 2, 13.0, 11.3137, 0.0, 35.1749), (3, 3, -3.3333, 16.4418, 0.0, 28.8926), (4, 1, 0.0, None, None, None)]
+    expected = [
+        (2, 2, 13.0, 11.3137, 0.0, 35.1749),
+        (3, 3, -3.3333, 16.4418, 0.0, 28.8926),
+        (4, 1, 0.0, None, None, None),
+    ]
     assert_rows(gaps.interpurchase_bands(spark, shop), expected, tolerance=1e-4)

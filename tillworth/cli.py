@@ -129,12 +129,12 @@ def _is_job(function: Callable) -> bool:
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, default: object, meaning: str) -> None:
-    flag = f"--{name.replace('_', '-')}"
+    flag, described = f"--{name.replace('_', '-')}", f"{meaning} (default: %(default)s)"
     if default is None:
         command.add_argument(flag, help=meaning)
     elif isinstance(default, Enum):
         choices = "|".join(member.value for member in type(default))
-        command.add_argument(flag, type=type(default), default=default, metavar=choices, help=f"default: {default.value}")
+        command.add_argument(flag, type=type(default), default=default.value, metavar=choices, help=described)
     else:
         parse = date.fromisoformat if isinstance(default, date) else type(default)
-        command.add_argument(flag, type=parse, default=default, help=f"{meaning} (default: {default})")
+        command.add_argument(flag, type=parse, default=default, help=described)

@@ -1,9 +1,12 @@
-"""Strict splitting of delimited lines.
+"""Strict matching and splitting of delimited lines.
 
-Spark's CSV reader repairs what it can and does not say what was wrong. A quarantine needs the reason, so
-these expressions split a line only if its quoting is sound.
+A field that starts with a double quote must close it just before a delimiter or the end of the line; inside,
+delimiters are text and a doubled quote stands for one. A quote anywhere else is text. Spark's CSV reader
+repairs what breaks these rules and does not say so, but a quarantine needs to know.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,22 +14,47 @@ from pyspark.sql import functions as F
 MISSING_MARKERS = ("", "NA")
 
 
-def split_fields(line: Column, delimiter: str) -> Column:
-    """The line's fields with their quotes still on, or null if the quoting is unsound.
+def _escaped(delimiter: str) -> str:
+    return f"\\x{ord(delimiter):02x}"
+
 
-    A field that starts with a double quote must close it just before a delimiter or the end of the line;
-    inside, delimiters are text and a doubled quote stands for one. A quote anywhere else is text.
-    """
-    separator = f"\\x{ord(delimiter):02x}"
+def _field(delimiter: str, content: str | None = None) -> str:
+    """The pattern of any one field, or of one that is missing or holds the given pattern, quoted or not."""
+    if content:
+        choices = "|".join([content, *MISSING_MARKERS])
+        return f'(?:{choices}|"(?:{choices})")'
     # Possessive quantifiers never backtrack, so a very long field costs linear time and no stack.
-    field = f'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^{separator}]*+)'
-    is_sound = line.rlike(f"\\A{field}(?:{separator}{field})*+\\z")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), F.lit(f"({field}){separator}"), 1)
-    return F.when(~line.contains('"'), F.split(line, delimiter)).when(is_sound, fields)
+    return f'(?:"[^"]*+(?:""[^"]*+)*+"|(?!")[^{_escaped(delimiter)}]*+)'
+
+
+def matches(text: Column, pattern: str) -> Column:
+    """Whether the whole text matches the pattern."""
+    return text.rlike(f"\\A(?:{pattern})\\z")
 
 
-def field_text(field: Column) -> Column:
-    """The text of one field of ``split_fields``, without its quoting; null for a missing value."""
-    missing = [*MISSING_MARKERS, *(f'"{marker}"' for marker in MISSING_MARKERS)]
-    unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin(missing), None).when(field.startswith('"'), unquoted).otherwise(field)
+def has_sound_quoting(line: Column, delimiter: str) -> Column:
+    """Whether the line is made of whole fields, however many."""
+    return matches(line, f"{_field(delimiter)}(?:{_escaped(delimiter)}{_field(delimiter)})*+")
+
+
+def has_fields(line: Column, delimiter: str, contents: Sequence[str | None]) -> Column:
+    """Whether the line has one field for each pattern, which it fits unless it is missing. None fits any."""
+    return matches(line, _escaped(delimiter).join(_field(delimiter, content) for content in contents))
+
+
+def split_fields(line: Column, delimiter: str) -> Column:
+    """The fields of a line with sound quoting, with their quotes still on."""
+    quoted = F.regexp_extract_all(
+        F.concat(line, F.lit(delimiter)), F.lit(f"({_field(delimiter)}){_escaped(delimiter)}"), 1
+    )
+    return F.when(line.contains('"'), quoted).otherwise(F.split(line, delimiter))
+
+
+def field_text(field: str) -> Column:
+    """The text of a field of ``split_fields``, given as a SQL expression; null for a missing value."""
+    missing = ", ".join(f"""'{marker}', '"{marker}"'""" for marker in MISSING_MARKERS)
+    return F.expr(
+        f"""CASE WHEN {field} IN ({missing}) THEN NULL
+                 WHEN startswith({field}, '"') THEN replace(substring({field}, 2, length({field}) - 2), '""', '"')
+                 ELSE {field} END"""
+    )

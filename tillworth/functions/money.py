@@ -37,7 +37,8 @@ def discounted_value(money: Column, periods: Column, churn: Column, discount: Co
     A null input gives a null value.
     """
     decay = F.log1p(discount) + F.log1p(churn)
-    factor = F.when(decay == 0, periods).otherwise(F.abs(F.expm1(-decay * periods)) / F.expm1(decay))
+    factor = F.when(decay == 0, periods).otherwise(-F.expm1(-decay * periods) / F.expm1(decay))
     if rules is Rules.ORIGINAL:
         factor = F.when(periods == 0, 1 + F.exp(-decay)).otherwise(factor)
-    return money * factor
+    # Adding zero turns a negative zero into a plain one.
+    return money * factor + 0.0

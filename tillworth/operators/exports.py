@@ -5,20 +5,19 @@ the text of its file's first line, and ``is_header`` is called headed. Given tho
 itself, so the size of a file does not matter.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworth.functions.delimited import field_text, split_fields
+from tillworth.functions.delimited import field_text, has_fields, has_sound_quoting, matches, split_fields
 from tillworth.functions.money import total_or_zero
 from tillworth.operators.joins import attach_lookup
-from tillworth.schemas import SALE_FIELDS
+from tillworth.schemas import SALE_COLUMNS, SALE_FIELDS
 
 # The delimiters that the tills use, in the order in which a header is tried for them.
 DELIMITERS = {"tab": "\t", "comma": ","}
 
-# The formats that make a column 'integer' or 'decimal'. Leading zeros mark a code, not a number.
-_INTEGER = r"-?(?:0|[1-9][0-9]*+)"
-_DECIMAL = rf"{_INTEGER}\.[0-9]++"
+# The format that makes a column numeric. Leading zeros mark a code, not a number.
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?"
 
 
 def expected_header(delimiter: str) -> str:
@@ -38,32 +37,33 @@ def with_headers(lines: DataFrame) -> DataFrame:
 def parse_lines(headed: DataFrame) -> DataFrame:
     """Add the text of the seven fields, whether the file ``is_accepted``, and each line's ``outcome``.
 
-    The outcome is 'loaded', 'header' or 'empty', or else the first reason that applies to a rejected line.
+    The outcome is 'loaded', 'header' or 'empty', or else the reason why the line is rejected. A good line
+    costs one match, and is split only if its fields are used. They mean something only where the outcome is
+    'loaded' or 'bad_number'.
     """
-    fields = F.coalesce(
-        *(
-            F.when(F.col("header") == expected_header(name), split_fields(F.col("raw_text"), delimiter))
-            for name, delimiter in DELIMITERS.items()
+    line = F.col("raw_text")
+    outcomes, fields = [], []
+    for name, delimiter in DELIMITERS.items():
+        uses_delimiter = F.col("header") == expected_header(name)
+        outcome = (
+            F.when(F.expr("is_header"), "header")
+            .when(F.expr("raw_text = header"), "repeated_header")
+            .when(has_fields(line, delimiter, [field.pattern for field in SALE_FIELDS]), "loaded")
+            .when(has_fields(line, delimiter, [None] * len(SALE_FIELDS)), "bad_number")
+            .when(has_sound_quoting(line, delimiter), "field_count")
+            .otherwise("bad_quoting")
         )
+        outcomes.append(F.when(uses_delimiter, outcome))
+        fields.append(F.when(uses_delimiter, split_fields(line, delimiter)))
+    judged = headed.withColumns(
+        {
+            "is_accepted": F.col("header").isin(*map(expected_header, DELIMITERS)),
+            "outcome": F.coalesce(F.expr("IF(raw_text = '', 'empty', NULL)"), *outcomes, F.lit("unknown_header")),
+            "_fields": F.coalesce(*fields),
+        }
     )
-    # Exploding an array of one keeps the optimizer from copying the split into every test of a field.
-    split = headed.withColumn("_fields", F.explode(F.array(fields)))
-    texts = split.withColumns({field.column: field_text(F.get("_fields", i)) for i, field in enumerate(SALE_FIELDS)})
-    has_bad_number = F.greatest(
-        *(~_matches(F.col(field.column), field.pattern) for field in SALE_FIELDS if field.pattern)
-    )
-    outcome = (
-        F.when(F.expr("raw_text = ''"), "empty")
-        .when(F.expr("NOT is_accepted"), "unknown_header")
-        .when(F.expr("is_header"), "header")
-        .when(F.expr("raw_text = header"), "repeated_header")
-        .when(F.expr("_fields IS NULL"), "bad_quoting")
-        .when(F.expr(f"size(_fields) <> {len(SALE_FIELDS)}"), "field_count")
-        .when(has_bad_number, "bad_number")
-        .otherwise("loaded")
-    )
-    accepted = texts.withColumn("is_accepted", F.col("header").isin(*map(expected_header, DELIMITERS)))
-    return accepted.withColumn("outcome", outcome).drop("_fields")
+    texts = {field.column: field_text(f"get(_fields, {place})") for place, field in enumerate(SALE_FIELDS)}
+    return judged.withColumns(texts).drop("_fields")
 
 
 def loaded_records(parsed: DataFrame) -> DataFrame:
@@ -110,12 +110,13 @@ def preview(lines: DataFrame, records: int) -> DataFrame:
 
 def infer_column_types(parsed: DataFrame) -> DataFrame:
     """Per accepted file and column, the narrowest type that fits every value, with the counts of values."""
-    is_record = F.expr("outcome IN ('loaded', 'bad_number')")
-    widths = {}
-    for field in SALE_FIELDS:
-        text = F.col(field.column)
-        width = F.when(_matches(text, _INTEGER), 1).when(_matches(text, _DECIMAL), 2).otherwise(3)
-        widths[field.column] = F.when(is_record & text.isNotNull(), width)
+    is_record = "outcome IN ('loaded', 'bad_number')"
+    widths = {
+        name: F.when(F.expr(f"NOT {is_record} OR {name} IS NULL"), None)
+        .when(matches(F.col(name), _NUMBER), F.expr(f"IF(contains({name}, '.'), 2, 1)"))
+        .otherwise(3)
+        for name in SALE_COLUMNS
+    }
     columns = ", ".join(
         f"struct('{f.heading}' AS column_name, max({f.column}) AS width, count({f.column}) AS n_present)"
         for f in SALE_FIELDS
@@ -124,7 +125,7 @@ def infer_column_types(parsed: DataFrame) -> DataFrame:
         parsed.where("is_accepted")
         .withColumns(widths)
         .groupBy("file_name")
-        .agg(F.count_if(is_record).alias("n_records"), F.expr(f"array({columns}) AS columns"))
+        .agg(F.expr(f"count_if({is_record}) AS n_records"), F.expr(f"array({columns}) AS columns"))
     )
     return files.selectExpr("file_name", "n_records", "inline(columns)").selectExpr(
         "file_name",
@@ -133,7 +134,3 @@ def infer_column_types(parsed: DataFrame) -> DataFrame:
         "n_present",
         "n_records - n_present AS n_missing",
     )
-
-
-def _matches(text: Column, pattern: str) -> Column:
-    return text.rlike(rf"\A{pattern}\z")

@@ -95,5 +95,6 @@ def add_lateness(days: DataFrame, messages: DataFrame, log: DataFrame) -> DataFr
     by_line = dated.groupBy("line_id", "sent_day").agg(F.expr("count(*) AS restated"))
     restated = log.select("line_id").join(by_line, "line_id").drop("line_id")
     parts = days.unionByName(single, allowMissingColumns=True).unionByName(restated, allowMissingColumns=True)
-    counts = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("messages", "restated", "undated", "backdated"))
+    counted = ("messages", "restated", "undated", "backdated")
+    counts = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counted)
     return parts.groupBy("sent_day").agg(*counts, F.expr("max(max_delay_days) AS max_delay_days"))

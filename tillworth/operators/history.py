@@ -200,3 +200,17 @@ def first_lines(purchases: Purchases, columns: Sequence[str]) -> DataFrame:
     """The given columns of each customer's first line: the earliest date, then the lowest ``line_id``."""
     first = F.min(F.struct("dt_key", "line_id", *columns)).alias("first")
     return purchases.lines.groupBy("cust_key").agg(first).select("cust_key", *(f"first.{c}" for c in columns))
+
+
+def month_overview(monthly: DataFrame) -> DataFrame:
+    """Per month with sales: its ``j``, the calendar months without any just before it, and its totals."""
+    months = monthly.groupBy("ymo").agg(
+        F.expr("count(*) AS customers"), F.expr("sum(num_sku) AS n_lines"), total().alias("gross")
+    )
+    # These windows span one row per month.
+    return months.selectExpr(
+        "ymo",
+        "row_number() OVER (ORDER BY ymo) AS j",
+        "coalesce(int(months_between(ymo, lag(ymo) OVER (ORDER BY ymo))) - 1, 0) AS skipped_months",
+        "* EXCEPT (ymo)",
+    )

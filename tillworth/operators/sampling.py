@@ -7,6 +7,7 @@ ticket is the same when a lost task is run again.
 import math
 from collections.abc import Callable, Sequence
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,14 +47,18 @@ def sample_customer_lines(log: DataFrame, size: int, seed: int) -> DataFrame:
     return log.where(F.isnotnull("cust_key") & drawn)
 
 
+def training_size(fraction: float, rows: int) -> int:
+    """That fraction of the rows, rounded up. It is taken as the decimal it is written as: 7% of 100 is 7."""
+    return math.ceil(Fraction(str(fraction)) * rows)
+
+
 def with_training_flag(frame: DataFrame, keys: Sequence[str], fraction: float, seed: int) -> DataFrame:
     """Add ``is_train``, true on exactly ``fraction`` of the rows, rounded up. The keys must be unique.
 
     The result reads from a written table, so it is cheap to use several times.
     """
     frame = materialize(frame)
-    share = Fraction(str(fraction))
-    drawn = _is_drawn(frame, keys, ticket(keys, seed, "split"), lambda rows: math.ceil(share * rows))
+    drawn = _is_drawn(frame, keys, ticket(keys, seed, "split"), partial(training_size, fraction))
     return frame.withColumn("is_train", drawn)
 
 

@@ -91,6 +91,24 @@ def value_by_first_choice(values: DataFrame, first_lines: DataFrame) -> DataFram
     )
 
 
+def compare_valuations(original: DataFrame, corrected: DataFrame) -> DataFrame:
+    """Per pair of churn flags: the customers, how many of them each set of rules values, and at how much."""
+    by_rules = {Rules.ORIGINAL.value: original, Rules.CORRECTED.value: corrected}
+    first, second = (
+        values.selectExpr("cust_key", f"churned AS churned_{rules}", f"clv_hat AS clv_{rules}")
+        for rules, values in by_rules.items()
+    )
+    return (
+        first.join(second, "cust_key")
+        .groupBy(*(f"churned_{rules}" for rules in by_rules))
+        .agg(
+            F.expr("count(*) AS customers"),
+            *(F.expr(f"count(clv_{rules}) AS valued_{rules}") for rules in by_rules),
+            *(F.expr(f"sum(clv_{rules}) AS clv_{rules}") for rules in by_rules),
+        )
+    )
+
+
 def most_value_at_risk(values: DataFrame, size: int) -> DataFrame:
     """The ``size`` active customers whose future value times churn probability is highest, ranked."""
     candidates = values.where("churned = 0 AND clv_hat > 0").selectExpr(

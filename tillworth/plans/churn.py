@@ -13,6 +13,7 @@ from tillworth.operators.churn import (
 )
 from tillworth.operators.history import PERIOD_KEY
 from tillworth.operators.logistic import LogisticModel
+from tillworth.operators.sampling import training_size
 from tillworth.operators.valuation import customer_states
 from tillworth.plans.inputs import labelled_lines, labelled_periods, load_model, read_purchases
 from tillworth.settings import DEFAULTS, Rules, Settings
@@ -35,7 +36,8 @@ def train_and_save(labelled: DataFrame, keys: tuple[str, ...], out: Output, sett
     """Train on labelled rows, save the model for later jobs, and write its summary."""
     rows, fit = train_churn_model(labelled, keys, settings)
     save_coefficients(out.spark, out.path(MODEL_FILE), fit.model.coefficients)
-    summary = out.write("model_summary", model_summary(out.spark, fit, rows.where("is_train").count()))
+    summary = model_summary(out.spark, fit, training_size(settings.train_fraction, rows.count()))
+    out.write("model_summary", summary)
     return Training(fit.model, summary, rows)
 
 
@@ -91,13 +93,23 @@ def score_saved_model(
     return out.write("scored_periods", with_alive_probability(periods))
 
 
+def _final_states(spark: SparkSession, source: str, rules: Rules, settings: Settings, model: str | None) -> DataFrame:
+    purchases, saved = read_purchases(spark, source), load_model(spark, model)
+    labelled = labelled_periods(purchases, rules, settings)
+    return customer_states(labelled, saved, purchases.today, rules, settings.churn_after, carry=["ymo", "week"])
+
+
 def final_customer_state(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, model: str | None = None
 ) -> DataFrame:
     """Give each customer their final alive probability by the original rules, showing who is left without."""
-    purchases = read_purchases(spark, source)
-    labelled = labelled_periods(purchases, Rules.ORIGINAL, settings)
-    states = customer_states(
-        labelled, load_model(spark, model), purchases.today, Rules.ORIGINAL, settings.churn_after, ["ymo", "week"]
-    )
+    states = _final_states(spark, source, Rules.ORIGINAL, settings, model)
     return states.select("cust_key", "churned", "ymo", "week", "final_label", "alive_pr", "alive_pr_rescale")
+
+
+def final_customer_state_corrected(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, model: str | None = None
+) -> DataFrame:
+    """Give each customer the corrected churn flag and the alive probability of their latest period."""
+    states = _final_states(spark, source, Rules.CORRECTED, settings, model)
+    return states.select("cust_key", "churned", "ymo", "week", "alive_pr", "alive_pr_rescale")

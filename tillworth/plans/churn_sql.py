@@ -1,7 +1,7 @@
 """The results of ``churn`` that follow from the standard model, in DuckDB SQL."""
 
-from tillworth.plans.history_sql import PURCHASE_HISTORY
-from tillworth.plans.lifetimes_sql import ORIGINAL_FINAL_PERIODS, ORIGINAL_LIFETIMES
+from tillworth.plans.history_sql import LATEST_PURCHASE, PURCHASE_HISTORY
+from tillworth.plans.lifetimes_sql import CORRECTED_LIFETIMES, ORIGINAL_FINAL_PERIODS, ORIGINAL_LIFETIMES
 
 STANDARD_LOG_ODDS = "(-3 + 0.2 * timelag - 0.1 * lifetime_seq - 0.01 * gross)"
 STANDARD_PROBABILITY = f"1 / (1 + exp(-{STANDARD_LOG_ODDS}::DOUBLE))"
@@ -28,3 +28,9 @@ SELECT cust_key, churned, ymo, week, final_label,
 FROM ({ORIGINAL_LIFETIMES})
 JOIN ({ORIGINAL_FINAL_PERIODS}) USING (cust_key)
 JOIN ({SAVED_MODEL_SCORES}) USING (cust_key, ymo, week)"""
+
+CORRECTED_CUSTOMER_STATE = f"""
+SELECT cust_key, churned, ymo, week, alive_pr, alive_pr_rescale
+FROM ({CORRECTED_LIFETIMES})
+JOIN ({LATEST_PURCHASE}) USING (cust_key)
+JOIN ({SAVED_MODEL_SCORES}) USING (cust_key, ymo, week)"""

@@ -40,8 +40,10 @@ def _raw_lines(spark: SparkSession, source: str, headed: bool) -> DataFrame:
 
 
 def _load(spark: SparkSession, source: str, output: str | None, delimiter: str) -> DataFrame:
+    """Files with another known delimiter are left to their own job; those with none are quarantined."""
     lines = number_lines(scan_exports(spark, export_folder(spark, source)))
-    parsed = exports.parse_lines(lines.where(F.col("header") == exports.expected_header(delimiter)))
+    other_headers = [exports.expected_header(other) for other in exports.DELIMITERS if other != delimiter]
+    parsed = exports.parse_lines(lines.where(~F.col("header").isin(other_headers)))
     written = Output(spark, output).write_all(
         sales_lines=exports.loaded_records(parsed), quarantine=exports.rejected_lines(parsed)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworth.operators.distributions import histograms
-from tillworth.operators.history import latest_periods, strict_history, with_calendar
+from tillworth.operators.history import latest_periods, month_overview, strict_history, with_calendar
 from tillworth.operators.retention import month_panel
 from tillworth.plans.inputs import read_purchases
 from tillworth.settings import DEFAULTS, Grain, Settings
@@ -27,6 +27,11 @@ def publish_calendar_lines(spark: SparkSession, source: str, output: str | None
     return table.read()
 
 
+def period_index(spark: SparkSession, source: str) -> DataFrame:
+    """Show how the months are numbered, to spot a missing or stray month before it shifts every tenure."""
+    return month_overview(read_purchases(spark, source).periods(Grain.MONTH))
+
+
 def purchase_history(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Roll lines up to customer, month and week, with sequence, tenure and recency, and write the table."""
     return Output(spark, output).write("purchase_history", read_purchases(spark, source).history())

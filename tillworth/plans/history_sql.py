@@ -56,6 +56,11 @@ MONTHLY_HISTORY = f"SELECT * EXCLUDE (timelag) FROM ({history_of('transaction_li
 HISTORY_SINCE_CUTOFF = f"SELECT * EXCLUDE (timelag) FROM ({PURCHASE_HISTORY}) WHERE ymo >= DATE '2017-02-02'"
 RECENCY_HISTOGRAM = histogram_of(f"SELECT timelag AS x FROM ({PURCHASE_HISTORY})")
 
+MONTH_INDEX = f"""
+SELECT ymo, j, coalesce(date_diff('month', lag(ymo) OVER (ORDER BY j), ymo) - 1, 0)::INT AS skipped_months,
+       count(DISTINCT cust_key) AS customers, count(*) AS n_lines, sum(gross)::DECIMAL(28,2) AS gross
+FROM ({DATED_LINES}) GROUP BY ymo, j"""
+
 STRICT_HISTORY = f"""
 WITH periods AS (
     SELECT cust_key, ymo, week, CASE WHEN count(gross) = count(*) THEN sum(gross) END::DECIMAL(28,2) AS gross,

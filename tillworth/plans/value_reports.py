@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworth.operators import value_reports
 from tillworth.operators.distributions import numeric_summary
 from tillworth.operators.history import first_lines
-from tillworth.plans.inputs import load_model, read_purchases, routine_values
+from tillworth.operators.valuation import value_customers
+from tillworth.plans.inputs import labelled_periods, load_model, read_purchases, routine_values
 from tillworth.schemas import SCENARIOS
-from tillworth.settings import DEFAULTS, Settings
+from tillworth.settings import DEFAULTS, Rules, Settings
+from tillworth.sources.scratch import materialize
 from tillworth.sources.tables import read_table
 
 SUMMARY_MEASURES = ("mupurchase", "histvalue", "lifetime", "remain_life", "alive_pr_rescale", "clv_hat")
@@ -48,6 +50,16 @@ def clv_by_acquisition(
     return value_reports.value_by_first_choice(values, first_lines(purchases, ["order_type", "product_desc"]))
 
 
+def clv_rule_comparison(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, model: str | None = None
+) -> DataFrame:
+    """Reconcile the values by the original rules with the corrected ones, before switching reports over."""
+    purchases, saved = read_purchases(spark, source), load_model(spark, model)
+    labelled = materialize(labelled_periods(purchases, Rules.ORIGINAL, settings))
+    original, corrected = (value_customers(labelled, saved, purchases.today, rules, settings) for rules in Rules)
+    return value_reports.compare_valuations(original, corrected)
+
+
 def retention_targets(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, model: str | None = None, size: int = 1000
 ) -> DataFrame:

@@ -1,6 +1,6 @@
 """The exact results of ``value_reports`` in DuckDB SQL."""
 
-from tillworth.plans.churn_sql import SAVED_MODEL_SCORES
+from tillworth.plans.churn_sql import FINAL_CUSTOMER_STATE, SAVED_MODEL_SCORES
 from tillworth.plans.history_sql import DATED_LINES, LATEST_PURCHASE
 from tillworth.plans.lifetimes_sql import CORRECTED_LIFETIMES
 from tillworth.plans.valuation_sql import SAVED_MODEL_VALUES, present_value, saved_model_values_of
@@ -30,7 +30,8 @@ FROM placed GROUP BY decile"""
 SCENARIO_TOTALS = f"""
 WITH settings AS (
     SELECT scenario_id, coalesce(discount_rate, 0.05) AS rate, coalesce(life_extension, 12) AS extension,
-           coalesce(churn_after, 8) AS idle_limit, rate BETWEEN 0 AND 1 AND least(extension, idle_limit) >= 0 AS is_valid
+           coalesce(churn_after, 8) AS idle_limit,
+           rate BETWEEN 0 AND 1 AND least(extension, idle_limit) >= 0 AS is_valid
     FROM valuation_scenarios),
 valued AS (
     SELECT scenario_id, is_valid, currentperiod > idle_limit AS has_churned,
@@ -52,6 +53,16 @@ SELECT dimension, first_choice, count(*) AS customers, count(*) FILTER (npurchas
        avg(clv_hat) AS mean_clv
 FROM choices JOIN ({VALUED_CUSTOMERS}) USING (cust_key) GROUP BY dimension, first_choice"""
 
+RULE_COMPARISON = f"""
+WITH paired AS (
+    SELECT state.churned AS churned_original, valued.churned AS churned_corrected, clv_hat AS corrected,
+           1.05 * (2 - state.alive_pr_rescale) AS growth,
+           {present_value("mupurchase", "least(remain_life, 1)", "greatest(remain_life, 1)", "growth")} AS original
+    FROM ({FINAL_CUSTOMER_STATE}) state JOIN ({VALUED_CUSTOMERS}) valued USING (cust_key))
+SELECT churned_original, churned_corrected, count(*) AS customers, count(original) AS valued_original,
+       count(corrected) AS valued_corrected, sum(original) AS clv_original, sum(corrected) AS clv_corrected
+FROM paired GROUP BY ALL"""
+
 RETENTION_TARGETS = f"""
 SELECT cust_key, row_number() OVER (ORDER BY round(yhat * clv_hat, 6) DESC, cust_key)::INT AS target_rank,
        yhat, clv_hat, yhat * clv_hat AS value_at_risk

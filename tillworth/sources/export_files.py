@@ -5,38 +5,40 @@ a valid export itself: the header, then a run of consecutive lines. The piece's
 belongs to and where in it it starts. Files as the tills deliver them are read the same way, as one piece.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworth.sources.scratch import materialize
+from tillworth.sources.tables import file_stream
 
-LINES_PER_PIECE = 1_000_000
+LINES_PER_PIECE = 250_000
 
 # A restored piece lies in piece=<first line>_<first or later>_<plain or escaped>_<URL-encoded export name>.
 _PIECE_PATH = r"/piece=(-?[0-9]+)_(first|later)_(plain|escaped)_([^/]*)/[^/]+$"
 # Text that would not come back from a text file as it went in: line breaks and a leading byte order mark.
-_NEEDS_ESCAPING = r"[\r\n]|\A\x{FEFF}"
+_NEEDS_ESCAPING = r"contains({0}, '\n') OR contains({0}, '\r') OR startswith({0}, '\uFEFF')"
 # Lines are counted, and later joined to their counts, in blocks of two to this power.
 _BLOCK_BITS = 20
 
 
 def restore_exports(headed: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Write headed lines to a new folder as gzipped files, from which ``number_lines`` gives them back."""
-    block = Window.partitionBy("file_name", F.expr(f"line_no div {lines_per_piece}"))
-    in_order = block.orderBy("line_no")
-    follows_on = F.lag("line_no").over(in_order).eqNullSafe(F.expr("line_no - 1"))
-    is_awkward = F.col("raw_text").rlike(_NEEDS_ESCAPING) | F.col("header").rlike(_NEEDS_ESCAPING)
-    first_line = F.max(F.expr("IF(opens_piece, line_no, NULL)")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    block = "PARTITION BY block, file_name ORDER BY line_no"
+    is_awkward = " OR ".join(_NEEDS_ESCAPING.format(text) for text in ("raw_text", "header"))
+    name = """concat_ws('_', line_no, IF(is_header, 'first', 'later'), IF(escaped, 'escaped', 'plain'),
+                        url_encode(file_name))"""
     pieces = (
-        headed.withColumns({"opens_piece": ~follows_on, "escaped": F.max(is_awkward).over(block)})
-        .withColumn("first_line", first_line)
-        .withColumns({name: F.expr(f"IF(escaped, url_encode({name}), {name})") for name in ("header", "raw_text")})
-        .withColumn("is_first", F.max(F.expr("IF(is_header, line_no, NULL)")).over(block) == F.col("first_line"))
+        headed.selectExpr("*", f"xxhash64(file_name, line_no div {lines_per_piece}) AS block")
+        .selectExpr(
+            "*",
+            f"NOT (lag(line_no) OVER ({block}) + 1 <=> line_no) AS opens_piece",
+            f"max({is_awkward}) OVER ({block} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS escaped",
+        )
+        .withColumns({text: F.expr(f"IF(escaped, url_encode({text}), {text})") for text in ("header", "raw_text")})
         .selectExpr(
             "line_no",
             r"IF(opens_piece AND NOT is_header, concat(header, '\n', raw_text), raw_text) AS value",
-            """concat_ws('_', first_line, IF(is_first, 'first', 'later'), IF(escaped, 'escaped', 'plain'),
-                         url_encode(file_name)) AS piece""",
+            f"last(IF(opens_piece, {name}, NULL), true) OVER ({block} ROWS UNBOUNDED PRECEDING) AS piece",
         )
     )
     ordered = pieces.sortWithinPartitions("piece", "line_no").drop("line_no")
@@ -56,11 +58,9 @@ def scan_exports(spark: SparkSession, folder: str, paths: list[str] | None = Non
     return _located(text if paths is None else text.where(F.col("_metadata.file_path").isin(paths)))
 
 
-def stream_exports(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
+def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
     """``scan_exports`` as a stream of the files that arrive in the folder."""
-    # By default Spark ignores a file that is a week older than the newest one it has seen.
-    reader = spark.readStream.schema("value string").options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return _located(reader.text(folder, recursiveFileLookup=True))
+    return _located(file_stream(spark).schema("value string").text(folder, recursiveFileLookup=True))
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:

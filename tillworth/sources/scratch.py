@@ -15,6 +15,9 @@ from tillworth.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# A row group is the least that a task can read. Short ones let many tasks share what a single task wrote.
+_ROWS_PER_GROUP = 250_000
+
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -47,5 +50,5 @@ def scratch_scope() -> Iterator[None]:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute the frame once and return it with its lineage cut."""
     path = f"{scratch_folder(frame.sparkSession)}/rows"
-    frame.write.parquet(path)
+    frame.write.option("parquet.block.row.count.limit", _ROWS_PER_GROUP).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -36,14 +36,20 @@ class _CommittedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path)
-        names = files.list_names(spark, f"{self.path}/commits")
-        self._known = self._load(int(names[-1].removesuffix(".json"))) if names else Commit()
+        self._known = Commit()
 
     @property
     def latest(self) -> Commit:
         """The current version; version 0 if nothing has been committed."""
-        while files.exists(self.spark, self._commit_path(self._known.version + 1)):
-            self._known = self._load(self._known.version + 1)
+        # Versions have no gaps, so doubling and halving a stride finds the last without listing them all.
+        version, stride = self._known.version, 1
+        while stride:
+            if files.exists(self.spark, self._commit_path(version + stride)):
+                version, stride = version + stride, 2 * stride
+            else:
+                stride //= 2
+        if version > self._known.version:
+            self._known = self._load(version)
         return self._known
 
     def exists(self) -> bool:
@@ -180,6 +186,9 @@ class KeyedTable(_CommittedFolder):
         else:
             rows = self._stamped(changes, previous, F.lit(False))
         rows = self._aligned(rows, previous)
+        if not previous.parts:
+            self._commit(previous, rows.schema, {"base": self._write(rows.where("NOT _deleted"))}, notes)
+            return
         base, earlier = self._split(previous)
         if len(earlier) >= MAX_CHANGE_PARTS:
             rows = self._newest(rows.unionByName(self._scan(previous, list(earlier.values()))))

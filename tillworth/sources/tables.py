@@ -9,6 +9,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from tillworth.functions.delimited import MISSING_MARKERS
 from tillworth.schemas import LOG, SALE_FIELDS, InputTable
@@ -17,6 +18,7 @@ from tillworth.sources.scratch import materialize
 
 CATALOG_PREFIX = "table:"
 TEXT_SUFFIXES = (".gz", ".csv", ".tsv", ".txt")
+BYTES_PER_BATCH = 1 << 40
 
 
 class MissingColumnsError(ValueError):
@@ -44,10 +46,16 @@ def read_table(spark: SparkSession, source: str, table: InputTable) -> DataFrame
     return _conform(_open(spark, location), table, location)
 
 
-def stream_table(spark: SparkSession, source: str, table: InputTable, files_per_batch: int = 1000) -> DataFrame:
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A stream reader that takes a backlog of files in bounded batches, and skips none for its age."""
+    # By default Spark ignores a file that is a week older than the newest one it has seen.
+    return spark.readStream.options(maxBytesPerTrigger=BYTES_PER_BATCH, maxFileAge="36500d")
+
+
+def stream_table(spark: SparkSession, source: str, table: InputTable) -> DataFrame:
     """An input table as a stream of the files that are, or will be, added to it."""
     location = locate(spark, source, table)
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+    reader = file_stream(spark)
     if location.startswith(CATALOG_PREFIX):
         return _conform(reader.table(location.removeprefix(CATALOG_PREFIX)), table, location)
     # A file stream watches folders and globs only, so a table that is a single file is named by a glob.
