@@ -2,6 +2,7 @@
 
 import math
 from decimal import Decimal
+from itertools import batched
 
 import numpy as np
 import pandas as pd
@@ -11,6 +12,7 @@ from tests import made_up
 from tests.brute_force import area_under_curve, assert_same_table, sql_table
 from tests.compare import assert_matches_sql, assert_rows
 from tests.made_up import sale, write_tables
+from tillworth.operators import sketches
 from tillworth.plans import forecasts, profile, segments, value_reports
 from tillworth.plans.history_sql import DATED_LINES, PURCHASE_HISTORY
 from tillworth.plans.lifetimes_sql import CORRECTED_LIFETIMES
@@ -48,12 +50,16 @@ def test_cart_quartile_estimates(spark, tables):
             assert (values.astype(float) <= estimate).sum() >= (share - 0.01) * len(values) - 1
 
 
-def test_frequent_skus_are_found_among_more_skus_than_the_sketch_holds(spark, tmp_path):
+@pytest.mark.usefixtures("cluster_like")
+def test_frequent_skus_are_found_among_more_skus_than_the_sketch_holds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sketches, "_SKETCHES_PER_MERGE", 2)
     counts = {"leader": 30_000, "on the limit": 500, "below": 399, None: 5000}
     skus = [sku for sku, count in counts.items() for _ in range(count)] + [f"rare {n}" for n in range(69_101)]
     np.random.default_rng(1).shuffle(skus)
     lines = [(line_id, 1, 20170101, sku, None, None, 1, None) for line_id, sku in enumerate(skus)]
-    found = profile.approx_frequent_skus(spark, write_tables(tmp_path, transaction_lines=lines)).collect()
+    for part in batched(lines, 25_000):
+        write_tables(tmp_path, transaction_lines=part)
+    found = profile.approx_frequent_skus(spark, str(tmp_path)).collect()
     assert {(row.sku, row.total_lines) for row in found} == {("leader", 100_000), ("on the limit", 100_000)}
     assert all(abs(row.est_lines - counts[row.sku]) <= 100 for row in found)
 

@@ -7,6 +7,7 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from tests.compare import assert_matches_sql, assert_rows, duck
 from tests.made_up import HEADINGS, TAB_HEADER
@@ -103,10 +104,11 @@ def test_a_damaged_model_file_is_refused(spark, tmp_path, text):
 
 
 def test_an_output_table_is_never_overwritten(spark, tmp_path):
-    out = Output(spark, str(tmp_path))
-    written = out.write("numbers", spark.range(3))
-    with pytest.raises(FileExistsError, match="numbers"):
-        out.write("numbers", spark.range(1))
+    written = Output(spark, str(tmp_path)).write("numbers", spark.range(3))
+    with pytest.raises(FileExistsError, match="not empty"):
+        Output(spark, str(tmp_path))
+    with pytest.raises(AnalysisException, match="already exists"):
+        Output(spark, str(tmp_path), resume=True).write("numbers", spark.range(1))
     assert written.count() == 3
 
 

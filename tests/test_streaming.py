@@ -6,10 +6,11 @@ from functools import partial
 import pytest
 
 from tests import made_up
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
 from tests.made_up import COMMA_HEADER, TAB_HEADER, write_tables
 from tests.stops import stop_before_commit
 from tillworth.plans import exports_sql
+from tillworth.sources.models import save_coefficients
 from tillworth.sources.stored import StoredTable
 from tillworth.streaming import feed, feed_sql, ingest, ingest_sql, sales, sales_sql
 
@@ -108,3 +109,15 @@ def test_an_archive_is_not_ingested_twice(spark, small_retail, tmp_path):
     for _ in range(2):
         totals = ingest.stream_export_ingest(spark, small_retail, str(tmp_path))
     assert_matches_sql(totals, small_retail, ingest_sql.MONTHLY_TOTALS)
+
+
+def test_a_stream_can_start_before_its_first_file_and_a_new_model_rescores_everyone(spark, tmp_path):
+    source, model = tmp_path / "in", str(tmp_path / "even.json")
+    (source / "transaction_lines.parquet").mkdir(parents=True)
+    run = partial(sales.stream_churn_scores, spark, str(source), str(tmp_path / "out"))
+    assert run().isEmpty()
+    write_tables(source, transaction_lines=[made_up.sale(1, 1, 20170101, 5)])
+    run()
+    write_tables(source, transaction_lines=[made_up.sale(2, 2, 20170101, 5)])
+    save_coefficients(spark, model, {"intercept": 0.0})
+    assert_rows(run(model=model).select("cust_key", "yhat"), [(1, 0.5), (2, 0.5)])

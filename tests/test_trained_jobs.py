@@ -32,7 +32,7 @@ def _assert_scored_by(rows, beta, threshold):
 
 
 @pytest.mark.parametrize(
-    ("job", "labels_sql", "lifetimes_sql", "original"),
+    ("job", "labels_sql", "spans_sql", "original"),
     [
         (valuation.customer_clv, lifetimes_sql.ORIGINAL_LABELS, lifetimes_sql.ORIGINAL_LIFETIMES, True),
         (valuation.customer_clv_corrected, lifetimes_sql.CORRECTED_LABELS, lifetimes_sql.CORRECTED_LIFETIMES, False),

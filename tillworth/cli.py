@@ -11,6 +11,7 @@ from dataclasses import fields
 from datetime import date
 from enum import Enum
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from tillworth.operators.logistic import SingleClassError
@@ -114,7 +115,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         else:
             out = Output(spark, options.pop("output"))
             result = out.write(name, job(spark, source, **options))
-    except (MissingColumnsError, SingleClassError, FileExistsError, FileNotFoundError) as error:
+    except (AnalysisException, MissingColumnsError, SingleClassError, FileExistsError, FileNotFoundError) as error:
         print(f"tillworth {name}: {error}", file=sys.stderr)
         return 1
     if show:

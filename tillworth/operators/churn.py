@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from itertools import batched
+from itertools import accumulate, batched
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -88,9 +88,11 @@ def compare_nested_models(labelled: DataFrame, features: Sequence[str]) -> DataF
         .withColumns({name: F.expr(f"IF(model > {i}, {name}, 0D)") for i, name in enumerate(features)})
     )
     fits = fit_logistic_models(cases, features, len(features) + 1)
+    # A larger model can never fit worse; the running minimum removes floating-point noise that says otherwise.
+    deviances = accumulate((fit.deviance for fit in fits), min)
     rows = [
-        (n_terms, term, fit.n_rows, fit.deviance, fit.deviance + 2 * n_terms)
-        for n_terms, (term, fit) in enumerate(zip([INTERCEPT, *features], fits, strict=True), 1)
+        (n_terms, term, fits[0].n_rows, deviance, deviance + 2 * n_terms)
+        for n_terms, (term, deviance) in enumerate(zip([INTERCEPT, *features], deviances, strict=True), 1)
     ]
     schema = "n_terms int, added_term string, n_rows bigint, deviance double, aic double"
     return literal_table(labelled.sparkSession, rows, schema)

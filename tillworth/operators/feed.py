@@ -5,6 +5,7 @@ may come in any order and any number of times.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,10 +40,11 @@ def current_lines(log: DataFrame, latest: DataFrame) -> DataFrame:
 
 def deliveries(feed: DataFrame, count: int) -> list[DataFrame]:
     """Cut the feed into ``count`` spans of sending time, equally long, that together hold every message."""
-    sent = "timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01', sent_at)"
-    first, last = feed.selectExpr(f"coalesce(min({sent}), 0)", f"coalesce(max({sent}), 0)").first()
-    span = (last - first) // count + 1
-    return [feed.where(f"({sent} - {first}) div {span} = {number}") for number in range(count)]
+    first, last = feed.selectExpr("min(sent_at)", "max(sent_at)").first()
+    if first is None:
+        return []
+    cuts = (f"sent_at < TIMESTAMP_NTZ '{first + (last - first) * n / count}'" for n in range(1, count))
+    return [feed.where(f"NOT {earlier} AND {so_far}") for earlier, so_far in pairwise(["false", *cuts, "true"])]
 
 
 def additive_totals(keys: Sequence[str], added: DataFrame, withdrawn: Sequence[DataFrame] = ()) -> DataFrame:

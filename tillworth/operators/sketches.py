@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from tillworth.operators.distributions import QUARTILES
 
+_SKETCHES_PER_MERGE = 512
+
 
 def active_customers(lines: DataFrame, relative_error: float = 0.02) -> DataFrame:
     """Exact line counts and estimated distinct customers by month and order type, by each, and overall.
@@ -46,11 +48,17 @@ def frequent_skus(log: DataFrame, share: float = 0.005) -> DataFrame:
     of ``share``. Reporting from nine tenths of it therefore misses no frequent SKU.
     """
     reported = 0.9 * share
-    sketch = f"approx_top_k(sku, {math.ceil(1.25 / share)}, {math.ceil(50 / share)})"
+    size, most_reported = math.ceil(50 / share), math.ceil(1.25 / share)
+    # The sketches are merged in two levels, or one task would have to take in one from every split of the log.
+    # The second level groups by a constant because Spark cannot combine the sketches of an empty partition.
     return (
         log.where("sku IS NOT NULL")
-        .selectExpr("count(*) AS total_lines", f"{sketch} AS leaders")
-        .selectExpr("total_lines", "inline(leaders) AS (sku, est_lines)")
+        .selectExpr("sku", f"spark_partition_id() div {_SKETCHES_PER_MERGE} AS splits")
+        .groupBy("splits")
+        .agg(F.expr("count(*) AS n_lines"), F.expr(f"approx_top_k_accumulate(sku, {size}) AS sketch"))
+        .groupBy(F.lit("all"))
+        .agg(F.expr("sum(n_lines) AS total_lines"), F.expr(f"approx_top_k_combine(sketch, {size}) AS sketch"))
+        .selectExpr("total_lines", f"inline(approx_top_k_estimate(sketch, {most_reported})) AS (sku, est_lines)")
         .where(f"est_lines >= {reported!r}D * total_lines")
         .select("sku", "total_lines", "est_lines")
     )

@@ -50,17 +50,18 @@ def churn_model_fit(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fit the churn model on purchase periods, save it, and report its coefficients and fit."""
-    periods = _training_periods(spark, source, settings)
-    return train_and_save(periods, PERIOD_KEY, Output(spark, output), settings).summary
+    out = Output(spark, output)
+    return train_and_save(_training_periods(spark, source, settings), PERIOD_KEY, out, settings).summary
 
 
 def churn_model_fit_lines(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Fit the churn model on single lines, where customers weigh by line count, save it and report it."""
+    out = Output(spark, output)
     labelled = labelled_lines(read_purchases(spark, source), Rules.ORIGINAL, settings)
     lines = labelled.select("line_id", *CHURN_FEATURES, "churned")
-    return train_and_save(lines, ("line_id",), Output(spark, output), settings).summary
+    return train_and_save(lines, ("line_id",), out, settings).summary
 
 
 def score_holdout(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -86,8 +87,9 @@ def score_saved_model(
 
     The coefficients are stored in the output and read from there, so the scores can always be traced to them.
     """
-    history, out = read_purchases(spark, source).history(), Output(spark, output)
+    out = Output(spark, output)
     save_coefficients(spark, out.path(MODEL_FILE), load_model(spark, model).coefficients)
+    history = read_purchases(spark, source).history()
     scored = score(history, load_model(spark, out.path(MODEL_FILE)), settings.score_threshold)
     periods = scored.select(*PERIOD_KEY, *CHURN_FEATURES, "yhat", "churn_pred")
     return out.write("scored_periods", with_alive_probability(periods))

@@ -64,9 +64,10 @@ def churn_cross_validation(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS, folds: int = 5
 ) -> DataFrame:
     """Score every period with a model that never saw its customer, and write each fold's model and log loss."""
+    out = Output(spark, output)
     labelled = _labelled(spark, source, settings).select(*PERIOD_KEY, *CHURN_FEATURES, "churned")
     scored, report = cross_validate(labelled, folds, settings.seed)
-    return Output(spark, output).write_all(scored_periods=scored, fold_models=report)["scored_periods"]
+    return out.write_all(scored_periods=scored, fold_models=report)["scored_periods"]
 
 
 def churn_model_by_order_type(

@@ -3,6 +3,7 @@
 The source of these jobs is a folder of export files, or the archive table that holds such files line by line.
 """
 
+from collections.abc import Sequence
 from itertools import batched
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,31 +40,30 @@ def _raw_lines(spark: SparkSession, source: str, headed: bool) -> DataFrame:
     return exports.with_headers(lines) if headed else lines
 
 
-def _load(spark: SparkSession, source: str, output: str | None, delimiter: str) -> DataFrame:
+def _load(spark: SparkSession, source: str, out: Output, delimiter: str) -> DataFrame:
     """Files with another known delimiter are left to their own job; those with none are quarantined."""
     lines = number_lines(scan_exports(spark, export_folder(spark, source)))
     other_headers = [exports.expected_header(other) for other in exports.DELIMITERS if other != delimiter]
     parsed = exports.parse_lines(lines.where(~F.col("header").isin(other_headers)))
-    written = Output(spark, output).write_all(
-        sales_lines=exports.loaded_records(parsed), quarantine=exports.rejected_lines(parsed)
-    )
+    written = out.write_all(sales_lines=exports.loaded_records(parsed), quarantine=exports.rejected_lines(parsed))
     return written["sales_lines"]
 
 
 def load_tab_exports(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load the tab-delimited exports into a typed table of sales lines, and quarantine their bad records."""
-    return _load(spark, source, output, "tab")
+    return _load(spark, source, Output(spark, output), "tab")
 
 
 def load_comma_exports(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Load the comma-delimited exports into a typed table of sales lines, and quarantine their bad records."""
-    return _load(spark, source, output, "comma")
+    return _load(spark, source, Output(spark, output), "comma")
 
 
 def export_rejects(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Quarantine every export line that cannot be loaded, with its place and the reason."""
+    out = Output(spark, output)
     parsed = exports.parse_lines(_raw_lines(spark, source, headed=True))
-    return Output(spark, output).write("quarantine", exports.rejected_lines(parsed))
+    return out.write("quarantine", exports.rejected_lines(parsed))
 
 
 def export_preview(spark: SparkSession, source: str, size: int = 10) -> DataFrame:
@@ -77,38 +77,40 @@ def export_column_types(spark: SparkSession, source: str) -> DataFrame:
 
 
 class ExportLoader:
-    """Appends export files to a line table exactly once each, and keeps a ledger of them.
+    """Appends the export files below a folder to a line table exactly once each, and keeps a ledger of them.
 
     A batch of files becomes one part of the line table, of the quarantine and, last, of the ledger. The part
     is named by the ledger's version. A batch that stopped short of the ledger is therefore not counted as
     done, and whatever it had appended is replaced by the next batch.
     """
 
-    def __init__(self, out: Output):
+    def __init__(self, folder: str, out: Output):
         self.spark = out.spark
+        self.offered = list_exports(out.spark, folder)
+        self.text = scan_exports(out.spark, folder)
         self.lines = StoredTable(out.spark, out.path("sales_lines"))
         self.quarantine = StoredTable(out.spark, out.path("quarantine"))
         self.ledger = StoredTable(out.spark, out.path("ledger"))
 
-    def pending(self, folder: str) -> list[str]:
-        """The paths of the files below the folder that are not in the ledger. Files are told apart by name."""
-        offered = list_exports(self.spark, folder)
-        if self.ledger.exists():
-            offered = offered.join(self.ledger.read(), _PIECE_KEY, "left_anti")
-        return sorted(row.path for row in offered.groupBy(_PIECE_KEY).agg(F.min("path").alias("path")).collect())
+    def pending(self) -> list[str]:
+        """The paths of the files that are not in the ledger. Files are told apart by name."""
+        new = self.offered.join(self.ledger.read(), _PIECE_KEY, "left_anti") if self.ledger.exists() else self.offered
+        # This is a part of the folder's listing, which Spark holds in the same place to plan any scan of it.
+        return sorted(row.path for row in new.groupBy(_PIECE_KEY).agg(F.min("path").alias("path")).collect())
 
-    def load(self, folder: str, paths: list[str]) -> None:
+    def load(self, paths: Sequence[str]) -> None:
         """Load the files with the given paths as one batch."""
         part = f"batch-{self.ledger.latest.version + 1}"
-        offered = list_exports(self.spark, folder).where(F.col("path").isin(paths)).select(_PIECE_KEY)
+        in_batch = F.col("path").isin(list(paths))
+        batch = self.offered.where(in_batch).select(_PIECE_KEY)
         with scratch_scope():
-            parsed = exports.parse_lines(number_lines(scan_exports(self.spark, folder, paths)))
+            parsed = exports.parse_lines(number_lines(self.text.where(in_batch)))
             run_together(
                 self.spark,
                 lambda: self.lines.put(part, exports.loaded_records(parsed)),
                 lambda: self.quarantine.put(part, exports.rejected_lines(parsed)),
             )
-            self.ledger.put(part, offered.join(exports.load_tallies(parsed, _PIECE_KEY), _PIECE_KEY, "left"))
+            self.ledger.put(part, batch.join(exports.load_tallies(parsed, _PIECE_KEY), _PIECE_KEY, "left"))
 
     def report(self) -> DataFrame:
         """The ledger, one row per file."""
@@ -118,19 +120,18 @@ class ExportLoader:
 
 
 def export_load_resume(
-    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int = 1000
+    spark: SparkSession, source: str, output: str | None = None, files_per_batch: int = 10_000
 ) -> DataFrame:
     """Append the exports that the ledger does not list yet to the line table, and return the ledger.
 
-    The load runs in two sittings, and the second knows of the first only what the ledger says. That is just
-    how a run goes on after a stop, so the way of resuming is in use, and known to work, on every load.
+    The load breaks off after half of those files and takes up the rest from the ledger alone, exactly as a run
+    does after a stop. So the way of resuming is exercised by every load, not only by a rare failure.
     """
-    folder, out = export_folder(spark, source), Output(spark, output)
+    loader = ExportLoader(export_folder(spark, source), Output(spark, output, resume=True))
     for share in (0.5, 1):
-        loader = ExportLoader(out)
-        pending = loader.pending(folder)
+        pending = loader.pending()
         for paths in batched(pending[: int(share * len(pending))], files_per_batch):
-            loader.load(folder, list(paths))
+            loader.load(paths)
     if not loader.ledger.exists():
-        loader.load(folder, [])
+        loader.load([])
     return loader.report()

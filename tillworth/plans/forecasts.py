@@ -14,7 +14,7 @@ def churn_forecast(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Predict from the past alone which active customers will churn, and test it on what followed."""
-    purchases, out = read_purchases(spark, source), Output(spark, output)
+    out, purchases = Output(spark, output), read_purchases(spark, source)
     forecast, model = forecast_churn(purchases.numbered_periods(Grain.MONTH), purchases.today, settings.churn_after)
     save_coefficients(spark, out.path("forecast_model.json"), model.coefficients)
     return out.write_all(forecast=forecast, test_metrics=churn_metrics(forecast))["forecast"]
@@ -22,7 +22,7 @@ def churn_forecast(
 
 def future_spend_forecast(spark: SparkSession, source: str, output: str | None = None, horizon: int = 12) -> DataFrame:
     """Predict from the past alone each customer's spend over the coming months, and test it on what followed."""
-    purchases, out = read_purchases(spark, source), Output(spark, output)
+    out, purchases = Output(spark, output), read_purchases(spark, source)
     forecast, model = forecast_spend(purchases.numbered_periods(Grain.MONTH), purchases.today, horizon)
     save_coefficients(spark, out.path("forecast_model.json"), model.coefficients)
     return out.write_all(forecast=forecast, test_metrics=spend_metrics(forecast))["forecast"]
@@ -32,7 +32,8 @@ def probabilistic_clv(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS, horizon: int = 12
 ) -> DataFrame:
     """Give each customer an alive probability and an expected value from latent rates, without churn labels."""
-    patterns, out = purchase_patterns(read_purchases(spark, source).lines), Output(spark, output)
+    out = Output(spark, output)
+    patterns = purchase_patterns(read_purchases(spark, source).lines)
     model = fit_latent_model(patterns)
     save_coefficients(spark, out.path("latent_model.json"), model.parameters())
     return out.write("customer_values", latent_values(patterns, model, horizon, settings.discount_rate))

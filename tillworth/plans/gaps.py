@@ -27,8 +27,9 @@ def interpurchase_bands(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Find the expected gap and its band per purchase count, by the original rules, and write the tables."""
+    out = Output(spark, output)
     statistics = interpurchase_stats(spark, source, settings)
-    written = Output(spark, output).write_all(
+    written = out.write_all(
         interpurchase_stats=statistics,
         week_value_counts=week_counts(statistics.selectExpr("lifetime", "currentperiod", "1 AS customers")),
         interpurchase_bands=gap_bands(statistics, settings.band_z),

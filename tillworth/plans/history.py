@@ -21,7 +21,7 @@ def publish_calendar_lines(spark: SparkSession, source: str, output: str | None
 
     Publishing to the same output again replaces the months found in the source and leaves the others alone.
     """
-    table = StoredTable(spark, Output(spark, output).path("calendar_lines"))
+    table = StoredTable(spark, Output(spark, output, resume=True).path("calendar_lines"))
     month = F.expr("coalesce(left(string(ymo), 7), 'undated')")
     table.put_each(month, with_calendar(read_log(spark, source)))
     return table.read()

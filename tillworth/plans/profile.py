@@ -26,7 +26,8 @@ def write_profile(log: DataFrame, out: Output) -> DataFrame:
 
 def sales_profile(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Count the log's lines and customers, find its date range, and write the sales rankings beside them."""
-    return write_profile(read_log(spark, source), Output(spark, output))
+    out = Output(spark, output)
+    return write_profile(read_log(spark, source), out)
 
 
 def top_skus(spark: SparkSession, source: str) -> DataFrame:
@@ -52,7 +53,7 @@ def missing_value_profile(spark: SparkSession, source: str) -> DataFrame:
 
 def log_validation(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Count the lines that fail each check of the log, and write every failing line's id with its checks."""
-    log, out = read_log(spark, source), Output(spark, output)
+    out, log = Output(spark, output), read_log(spark, source)
     failures = out.write("failing_lines", failing_lines(log))
     return out.write("log_validation", check_summary(failures, log.count()))
 

@@ -38,7 +38,7 @@ def apply_delivery(lines: KeyedTable, delivery: DataFrame) -> None:
 
 def merge_line_feed(spark: SparkSession, source: str, output: str | None = None, n_deliveries: int = 3) -> DataFrame:
     """Upsert the feed into a stored copy of the log, in deliveries that are committed one by one."""
-    lines = KeyedTable(spark, Output(spark, output).path("sales_lines"), ["line_id"])
+    lines = KeyedTable(spark, Output(spark, output, resume=True).path("sales_lines"), ["line_id"])
     if not lines.exists():
         lines.replace(read_log(spark, source).selectExpr("*", "bigint(NULL) AS message_id", "'log' AS origin"))
     for delivery in deliveries(read_table(spark, source, FEED), n_deliveries):
@@ -88,7 +88,7 @@ class LiveTotals:
 
 def refresh_period_totals(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Update the stored totals per customer and period as the feed adds lines and moves others about."""
-    live = LiveTotals(Output(spark, output), "period_totals", PERIOD_KEY, read_log(spark, source))
+    live = LiveTotals(Output(spark, output, resume=True), "period_totals", PERIOD_KEY, read_log(spark, source))
     live.apply(read_table(spark, source, FEED))
     return live.totals.read().selectExpr(*PERIOD_KEY, "gross", "n_lines AS num_sku")
 
@@ -106,7 +106,7 @@ def clv_refresh_merge(
     any message can change value too. The merge is one commit, which writes only the rows that differ.
     """
     log, saved = read_log(spark, source), load_model(spark, model)
-    table = KeyedTable(spark, Output(spark, output).path("customer_values"), ["cust_key"])
+    table = KeyedTable(spark, Output(spark, output, resume=True).path("customer_values"), ["cust_key"])
 
     def valuation(lines: DataFrame) -> DataFrame:
         return routine_values(Purchases(lines), saved, settings).select(*VALUE_COLUMNS)

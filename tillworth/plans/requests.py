@@ -26,7 +26,7 @@ def append_estimates(spark: SparkSession, source: str, output: str | None = None
 
     A batch is one part of the table. One that is already there is skipped, so the job can be rerun at will.
     """
-    table = StoredTable(spark, Output(spark, output).path("estimates"))
+    table = StoredTable(spark, Output(spark, output, resume=True).path("estimates"))
     stored_batches = [int(name) for name in table.latest.parts]
     new = read_table(spark, source, REQUESTS).where(~F.col("batch_no").isin(stored_batches))
     table.put_each(F.col("batch_no"), new.withColumn("clv_hat", request_value(Rules.ORIGINAL)))

@@ -39,7 +39,8 @@ def clv_run_from_exports(
     Every stage is committed whole or not at all. Started again on the same output, the run reuses the stages
     that are finished, unless the files' names or sizes, the model or the settings have changed since.
     """
-    folder, out, saved = export_folder(spark, source), Output(spark, output), load_model(spark, model)
+    out, saved = Output(spark, output, resume=True), load_model(spark, model)
+    folder = export_folder(spark, source)
     listing = list_exports(spark, folder).selectExpr("count(*)", "bit_xor(xxhash64(file_name, first_line, size))")
     delivery = tuple(listing.first())
     method = (delivery, saved, settings)

@@ -20,8 +20,8 @@ def customer_sample_lines(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS, size: int = 30_000
 ) -> DataFrame:
     """Write a working copy of the log that holds every line of an exact number of drawn customers."""
-    lines = sample_customer_lines(read_log(spark, source), size, settings.seed)
-    return Output(spark, output).write("customer_sample_lines", lines)
+    out = Output(spark, output)
+    return out.write("customer_sample_lines", sample_customer_lines(read_log(spark, source), size, settings.seed))
 
 
 def first_customers(spark: SparkSession, source: str, size: int = 1000) -> DataFrame:
@@ -35,7 +35,8 @@ def train_test_split(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Split the purchase periods into an exact share for training and the rest for holdout, and write both."""
+    out = Output(spark, output)
     periods = read_purchases(spark, source).periods().drop("num_sku")
     split = with_training_flag(periods, PERIOD_KEY, settings.train_fraction, settings.seed)
-    written = Output(spark, output).write_all(training=split.where("is_train"), holdout=split.where("NOT is_train"))
+    written = out.write_all(training=split.where("is_train"), holdout=split.where("NOT is_train"))
     return written["training"].unionByName(written["holdout"])

@@ -17,6 +17,7 @@ def customer_clusters(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS, clusters: int = 5
 ) -> DataFrame:
     """Learn customer segments by k-means, and write each one's centre and size."""
+    out = Output(spark, output)
     clustered = cluster_customers(customer_lifetime_corrected(spark, source), clusters, settings.seed)
-    written = Output(spark, output).write_all(customer_clusters=clustered, cluster_centres=cluster_centres(clustered))
+    written = out.write_all(customer_clusters=clustered, cluster_centres=cluster_centres(clustered))
     return written["customer_clusters"]

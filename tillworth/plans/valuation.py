@@ -22,7 +22,7 @@ def arithmetic_clv(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Work out what an average customer is worth, and write the sales profile and monthly history with it."""
-    purchases, out = read_purchases(spark, source), Output(spark, output)
+    out, purchases = Output(spark, output), read_purchases(spark, source)
     baseline, *_ = run_together(
         spark,
         lambda: out.write("arithmetic_clv", baseline_values(purchases.periods(), settings.purchases_per_period)),
@@ -56,8 +56,8 @@ def customer_clv(
     grain: Grain = Grain.MONTH_WEEK,
 ) -> DataFrame:
     """Train a churn model and value every customer by the original rules, which skip most churned ones."""
-    written = _train_and_value(read_purchases(spark, source), Rules.ORIGINAL, grain, Output(spark, output), settings)
-    return written["customer_values"]
+    out, purchases = Output(spark, output), read_purchases(spark, source)
+    return _train_and_value(purchases, Rules.ORIGINAL, grain, out, settings)["customer_values"]
 
 
 def customer_clv_corrected(
@@ -68,8 +68,8 @@ def customer_clv_corrected(
     grain: Grain = Grain.MONTH_WEEK,
 ) -> DataFrame:
     """Train a churn model on the corrected labels and value every customer from their latest period."""
-    written = _train_and_value(read_purchases(spark, source), Rules.CORRECTED, grain, Output(spark, output), settings)
-    return written["customer_values"]
+    out, purchases = Output(spark, output), read_purchases(spark, source)
+    return _train_and_value(purchases, Rules.CORRECTED, grain, out, settings)["customer_values"]
 
 
 def customer_clv_line_model(
@@ -80,7 +80,7 @@ def customer_clv_line_model(
     rules: Rules = Rules.ORIGINAL,
 ) -> DataFrame:
     """Train the churn model on single lines, then score the weekly histories and value every customer."""
-    purchases, out = read_purchases(spark, source), Output(spark, output)
+    out, purchases = Output(spark, output), read_purchases(spark, source)
     training = train_and_save(labelled_lines(purchases, rules, settings), ("line_id",), out, settings)
     periods = labelled_periods(purchases, rules, settings)
     values = value_customers(periods, training.model, purchases.today, rules, settings).select(*VALUE_COLUMNS)
@@ -101,7 +101,7 @@ def customer_clv_sample(
 
     The model, the range of its scores and the mean lifetime come from the whole log, not from the sample.
     """
-    purchases, out = read_purchases(spark, source), Output(spark, output)
+    out, purchases = Output(spark, output), read_purchases(spark, source)
     written, _ = run_together(
         spark,
         lambda: _train_and_value(purchases, Rules.ORIGINAL, Grain.MONTH_WEEK, out, settings),
@@ -142,5 +142,6 @@ def clv_saved_model(
     model: str | None = None,
 ) -> DataFrame:
     """Value every customer by the corrected rules with a saved churn model, without training."""
-    values = routine_values(read_purchases(spark, source), load_model(spark, model), settings)
-    return Output(spark, output).write("customer_values", values.select(*VALUE_COLUMNS))
+    out, saved = Output(spark, output), load_model(spark, model)
+    values = routine_values(read_purchases(spark, source), saved, settings)
+    return out.write("customer_values", values.select(*VALUE_COLUMNS))

@@ -34,6 +34,11 @@ class InputTable:
     name: str
     types: dict[str, str]
 
+    @property
+    def schema(self) -> str:
+        """The columns as a schema string."""
+        return ", ".join(f"{name} {kind}" for name, kind in self.types.items())
+
 
 LOG = InputTable("transaction_lines", {"line_id": "bigint", **SALE_TYPES})
 FEED = InputTable("line_feed", {"message_id": "bigint", "sent_at": "timestamp_ntz", **LOG.types})

@@ -1,6 +1,6 @@
 """A Spark session set up for these jobs. Any other session works too."""
 
-from pyspark import SparkConf
+from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -11,7 +11,6 @@ RECOMMENDED_CONF = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column operation makes building a plan ten times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }
 
@@ -24,6 +23,8 @@ def build_session(name: str = "tillworth") -> SparkSession:
     running = SparkSession.getActiveSession()
     if running:
         return running
+    # A SparkConf sees the submitted settings only once Python is connected to the JVM.
+    SparkContext._ensure_initialized()
     conf = SparkConf()
     for key, value in RECOMMENDED_CONF.items():
         conf.setIfMissing(key, value)

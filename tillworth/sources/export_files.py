@@ -52,10 +52,9 @@ def list_exports(spark: SparkSession, folder: str) -> DataFrame:
     return paths.withColumns(_piece_columns()).select("path", "size", "file_name", "first_line")
 
 
-def scan_exports(spark: SparkSession, folder: str, paths: list[str] | None = None) -> DataFrame:
-    """The text of the files below the folder, or of those with the given paths, for ``number_lines``."""
-    text = spark.read.schema("value string").text(folder, recursiveFileLookup=True)
-    return _located(text if paths is None else text.where(F.col("_metadata.file_path").isin(paths)))
+def scan_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """The text of the files below the folder, for ``number_lines``. A filter on ``path`` skips whole files."""
+    return _located(spark.read.schema("value string").text(folder, recursiveFileLookup=True))
 
 
 def stream_exports(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,13 +22,15 @@ def run_together[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
 class Output:
     """A folder of named Parquet tables; scratch space if no folder is given.
 
-    Nothing is overwritten: writing a table that is already there is an error, so every run of a one-off
-    job needs a folder of its own. Tables that change over time are in ``tillworth.sources.stored``.
+    Nothing is ever overwritten, so a one-off job needs a new or empty folder, and learns so before it does any
+    work. A job that maintains stored tables asks to ``resume`` in whatever the folder holds.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str | None = None, *, resume: bool = False):
         self.spark = spark
         self.folder = str(folder).rstrip("/") if folder else scratch_folder(spark)
+        if folder and not resume and files.list_names(spark, self.folder):
+            raise FileExistsError(f"{folder} is not empty; give each run of this job a folder of its own.")
 
     def path(self, name: str) -> str:
         """Where the named table or file lies."""
@@ -36,8 +38,6 @@ class Output:
 
     def write(self, name: str, frame: DataFrame) -> DataFrame:
         """Write a table and return it as read back."""
-        if files.exists(self.spark, self.path(name)):
-            raise FileExistsError(f"{self.path(name)} exists already; give each run an output folder of its own.")
         frame.write.parquet(self.path(name))
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 

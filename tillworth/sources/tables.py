@@ -43,7 +43,7 @@ def holds_text(spark: SparkSession, location: str) -> bool:
 def read_table(spark: SparkSession, source: str, table: InputTable) -> DataFrame:
     """The declared columns of an input table, in their declared types."""
     location = locate(spark, source, table)
-    return _conform(_open(spark, location), table, location)
+    return _conform(_open(spark, location, table), table, location)
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
@@ -61,7 +61,8 @@ def stream_table(spark: SparkSession, source: str, table: InputTable) -> DataFra
     # A file stream watches folders and globs only, so a table that is a single file is named by a glob.
     parent, name = posixpath.split(location)
     watched = posixpath.join(parent, f"{{{name}}}") if files.is_file(spark, location) else location
-    return _conform(reader.schema(_open(spark, location).schema).parquet(watched), table, location)
+    schema = _open(spark, location, table).schema if files.any_file_name(spark, location) else table.schema
+    return _conform(reader.schema(schema).parquet(watched), table, location)
 
 
 def read_log(spark: SparkSession, source: str) -> DataFrame:
@@ -69,7 +70,7 @@ def read_log(spark: SparkSession, source: str) -> DataFrame:
     location = locate(spark, source, LOG)
     if holds_text(spark, location):
         return read_text_log(spark, location)
-    return _conform(_open(spark, location), LOG, location)
+    return _conform(_open(spark, location, LOG), LOG, location)
 
 
 def read_delimited(spark: SparkSession, path: str, delimiter: str = "\t", infer_types: bool = False) -> DataFrame:
@@ -105,9 +106,11 @@ def read_text_log(spark: SparkSession, path: str, delimiter: str = "\t") -> Data
     return materialize(text.select(F.monotonically_increasing_id().alias("line_id"), *typed))
 
 
-def _open(spark: SparkSession, location: str) -> DataFrame:
+def _open(spark: SparkSession, location: str, table: InputTable) -> DataFrame:
     if location.startswith(CATALOG_PREFIX):
         return spark.table(location.removeprefix(CATALOG_PREFIX))
+    if holds_text(spark, location):
+        raise FileNotFoundError(f"{location} is neither the Parquet table {table.name} nor a folder that holds it.")
     return spark.read.parquet(location)
 
 

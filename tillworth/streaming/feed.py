@@ -22,7 +22,7 @@ def stream_feed_totals(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep monthly revenue right while the feed changes the log: a correction withdraws what it replaces."""
-    out = Output(spark, output)
+    out = Output(spark, output, resume=True)
     live = LiveTotals(out, "monthly_totals", ["ymo"], read_log(spark, source))
     messages = stream_table(spark, source, FEED).select("message_id", "line_id", *LiveTotals.COUNTED)
     run_stream(messages, lambda delivery, _: live.apply(delivery), out, every)
@@ -37,7 +37,7 @@ def stream_feed_lateness(
     A message counts once however late it is re-sent. The ids seen so far lie in a table, because Spark's
     streaming ``dropDuplicates`` would send every copy of a much repeated message to one task.
     """
-    out = Output(spark, output)
+    out = Output(spark, output, resume=True)
     log = read_log(spark, source)
     feed = stream_table(spark, source, FEED).select("message_id", "sent_at", "line_id", "dt_key")
     seen = KeyedTable(spark, out.path("seen_messages"), ["message_id"])
@@ -67,7 +67,7 @@ def stream_winback_alerts(
 
     An alert is never withdrawn, but a late message can move its ``return_date`` to an earlier day.
     """
-    out = Output(spark, output)
+    out = Output(spark, output, resume=True)
     churned = churned_customers(read_purchases(spark, source), settings.churn_after)
     alerts = KeyedTable(spark, out.path("winback_alerts"), ["cust_key"])
     alerts.create(churned.selectExpr("cust_key", "last_date", "last_date AS return_date", "histvalue").schema)

@@ -30,7 +30,7 @@ def stream_export_ingest(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Load each export file as it arrives, quarantine its bad lines, and keep monthly sales totals current."""
-    out = Output(spark, output)
+    out = Output(spark, output, resume=True)
     lines, quarantine, totals = (
         StoredTable(spark, out.path(name)) for name in ("sales_lines", "quarantine", "monthly_totals")
     )
