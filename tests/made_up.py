@@ -171,6 +171,7 @@ def _awkward_exports(dice: random.Random, log: list[tuple]) -> list[tuple]:
         "blank first.csv.gz": ["", TAB_HEADER, *records("\t", 12)],
         "marked.csv.gz": ["\ufeff" + TAB_HEADER, *records("\t", 2)],
         "blank.csv.gz": [""],
+        "\N{CJK UNIFIED IDEOGRAPH-58F2}" * 82 + "?.csv.gz": [TAB_HEADER, *records("\t", 2)],
     }
     rows = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, 1)]
     numbers = (-2, -1, 0, 1, 7, 8, 999_999, 1_000_000, 1_000_001, 2**40)

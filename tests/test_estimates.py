@@ -188,3 +188,11 @@ def test_a_log_too_short_to_learn_from_gets_one_rate_for_everyone(spark, tmp_pat
 )
 def test_an_empty_log_gives_no_rows(spark, empty, job):
     assert job(spark, empty).collect() == []
+
+
+def test_one_freak_month_does_not_inflate_a_regulars_spend_forecast(spark, tmp_path):
+    months = [year * 10000 + month * 100 + 1 for year in (2016, 2017) for month in range(1, 13)]
+    lines = [sale(10 * key + cust_key, cust_key, key, 20) for key in months for cust_key in (1, 2)]
+    folder = write_tables(tmp_path, transaction_lines=[*lines, sale(0, 2, 20160505, 1_000_000)])
+    steady, spiked = (row.predicted_spend for row in forecasts.future_spend_forecast(spark, folder).collect())
+    assert steady == spiked > 0

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillworth.functions.literals import literal_table
 from tillworth.functions.numeric import flag_above, logistic, rescale
-from tillworth.operators.distributions import stack
+from tillworth.operators.joins import stack
 from tillworth.operators.logistic import (
     INTERCEPT,
     LogisticFit,

@@ -4,7 +4,6 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -133,8 +132,3 @@ def histograms(frame: DataFrame, measures: dict[str, int | None]) -> DataFrame:
         "measure string, bin int, lo double, hi double",
     )
     return every_bin.join(counts, ["measure", "bin"], "left").fillna(0, "n_values")
-
-
-def stack(*frames: DataFrame) -> DataFrame:
-    """All rows of the frames, duplicates included, with columns matched by name."""
-    return reduce(DataFrame.unionByName, frames)

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from tillworth.functions.calendar import date_from_key
 from tillworth.functions.money import total
-from tillworth.operators.distributions import stack
 from tillworth.operators.history import dated_lines
+from tillworth.operators.joins import stack
 from tillworth.schemas import SALE_COLUMNS
 
 LATENESS_SCHEMA = (

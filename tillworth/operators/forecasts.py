@@ -16,6 +16,7 @@ from tillworth.operators.logistic import INTERCEPT, LogisticModel, SingleClassEr
 from tillworth.sources.scratch import materialize
 
 RECENT_MONTHS = 12
+REGULAR_MONTHS = 6
 
 FEATURES = {
     "idle_months": "idle_months",
@@ -31,19 +32,24 @@ logger = logging.getLogger(__name__)
 def snapshots(monthly: DataFrame, cutoff: int, horizon: int) -> tuple[DataFrame, DataFrame]:
     """The customers as known one horizon before the cutoff, and at the cutoff, both from one pass.
 
-    Each row has the ``FEATURES`` and what the customer went on to do within the horizon.
+    Each row has the ``FEATURES`` and what the customer went on to do within the horizon. ``usual_month`` is
+    their mean spend in an active month. For a regular it covers the recent months only, without the highest
+    and the lowest, so that it follows a growing account and ignores a single spike.
     """
     past, recent = "j <= as_of", f"j BETWEEN as_of - {RECENT_MONTHS - 1} AND as_of"
+    trimmed_mean = "(sum(recent_gross) - max(recent_gross) - min(recent_gross)) / (count(recent_gross) - 2)"
+    lifetime_mean = f"avg(IF({past}, double(gross), NULL))"
     customers = (
         monthly.selectExpr("*", f"explode(array({cutoff - horizon}, {cutoff})) AS as_of")
         .where(f"j <= as_of + {horizon}")
+        .selectExpr("*", f"IF({recent}, double(gross), NULL) AS recent_gross")
         .groupBy("cust_key", "as_of")
         .agg(
             F.expr(f"as_of - max(IF({past}, j, NULL)) AS idle_months"),
             F.expr("as_of - min(j) + 1 AS tenure"),
             F.expr(f"count_if({past}) AS active_months"),
             F.expr(f"sum(IF({recent}, num_sku, 0)) AS recent_lines"),
-            total_or_zero(f"IF({past}, gross, NULL)").alias("histvalue"),
+            F.expr(f"IF(count(recent_gross) >= {REGULAR_MONTHS}, {trimmed_mean}, {lifetime_mean}) AS usual_month"),
             total_or_zero(f"IF({recent}, gross, NULL)").alias("past_spend"),
             F.expr(f"count_if(NOT {past}) AS later_months"),
             total_or_zero(f"IF({past}, NULL, gross)").alias("actual_spend"),
@@ -87,12 +93,12 @@ def churn_metrics(forecast: DataFrame) -> DataFrame:
 def forecast_spend(monthly: DataFrame, today: int, horizon: int) -> tuple[DataFrame, LogisticModel]:
     """Each customer's spend over the last ``horizon`` months, as forecast before them.
 
-    The model learns the chance of buying in a month. That, times the horizon, times the customer's own spend
-    per active month, is the forecast. Amounts stay out of the fit, so a giant account cannot bend it.
+    The model learns the chance of buying in a month. That, times the horizon, times the customer's usual
+    month, is the forecast. Amounts stay out of the fit, so a giant account cannot bend it.
     """
     earlier, current = snapshots(monthly, today - horizon, horizon)
     model = _learn(earlier, "later_months", horizon)
-    predicted = model.probability() * F.expr(f"{horizon} * greatest(double(histvalue), 0) / active_months")
+    predicted = model.probability() * F.expr(f"{horizon} * greatest(usual_month, 0)")
     return current.select("cust_key", "past_spend", "actual_spend", predicted.alias("predicted_spend")), model
 
 

@@ -1,4 +1,6 @@
-"""A lookup join that holds up when one key has most of the rows."""
+"""Combining tables: stacking them, and a lookup join that holds up when one key has most of the rows."""
+
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,11 @@ BROADCAST_BYTES = 64 << 20
 _BYTES_PER_FIELD = 24
 
 
+def stack(*frames: DataFrame) -> DataFrame:
+    """All rows of the frames, duplicates included, with columns matched by name."""
+    return reduce(DataFrame.unionByName, frames)
+
+
 def attach_lookup(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:

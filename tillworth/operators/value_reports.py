@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tillworth.functions.literals import array_literal, literal_table
 from tillworth.functions.money import total
-from tillworth.operators.distributions import stack
 from tillworth.operators.history import Purchases
+from tillworth.operators.joins import stack
 from tillworth.operators.ranking import with_row_number
 from tillworth.operators.sampling import ticket
 from tillworth.operators.valuation import with_future_value

@@ -6,9 +6,10 @@ All of these use the corrected labels.
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworth.operators.churn import CHURN_FEATURES, compare_nested_models, cross_validate, fit_per_segment
-from tillworth.operators.distributions import histograms, stack
+from tillworth.operators.distributions import histograms
 from tillworth.operators.evaluation import ranking_quality, threshold_sweep
 from tillworth.operators.history import PERIOD_KEY, first_lines
+from tillworth.operators.joins import stack
 from tillworth.operators.valuation import value_customers
 from tillworth.plans.inputs import labelled_periods, load_model, read_purchases
 from tillworth.settings import DEFAULTS, Rules, Settings

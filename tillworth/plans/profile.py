@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworth.operators import sketches
-from tillworth.operators.distributions import missing_counts, stack
+from tillworth.operators.distributions import missing_counts
+from tillworth.operators.joins import stack
 from tillworth.operators.profile import log_overview, rank_order_types, rank_products, rank_skus
 from tillworth.operators.validation import check_summary, failing_lines
 from tillworth.plans.inputs import read_purchases

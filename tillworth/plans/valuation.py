@@ -2,10 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworth.operators.churn import score, with_alive_probability
-from tillworth.operators.distributions import histograms, missing_counts, numeric_summary, stack
+from tillworth.operators.churn import CHURN_FEATURES, score, with_alive_probability
+from tillworth.operators.distributions import histograms, missing_counts, numeric_summary
 from tillworth.operators.gaps import gap_bands, gap_statistics
 from tillworth.operators.history import PERIOD_KEY, Purchases
+from tillworth.operators.joins import stack
 from tillworth.operators.lifetimes import LIFETIME_COLUMNS
 from tillworth.operators.sampling import sample_rows
 from tillworth.operators.validation import left_out_lines
@@ -81,7 +82,8 @@ def customer_clv_line_model(
 ) -> DataFrame:
     """Train the churn model on single lines, then score the weekly histories and value every customer."""
     out, purchases = Output(spark, output), read_purchases(spark, source)
-    training = train_and_save(labelled_lines(purchases, rules, settings), ("line_id",), out, settings)
+    lines = labelled_lines(purchases, rules, settings).select("line_id", "cust_key", *CHURN_FEATURES, "churned")
+    training = train_and_save(lines, ("line_id",), out, settings)
     periods = labelled_periods(purchases, rules, settings)
     values = value_customers(periods, training.model, purchases.today, rules, settings).select(*VALUE_COLUMNS)
     holdout = score(training.rows.where("NOT is_train"), training.model, settings.holdout_threshold)

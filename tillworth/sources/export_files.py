@@ -3,6 +3,9 @@
 A gzip file is written and read by a single task. So an export is restored as pieces of bounded length, each
 a valid export itself: the header, then a run of consecutive lines. The piece's folder tells which export it
 belongs to and where in it it starts. Files as the tills deliver them are read the same way, as one piece.
+
+A plain text file cannot tell of gaps in the line numbers, or keep a line break inside a line. A piece with
+either is tagged: each of its lines is its number, a blank, and its URL-encoded text.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,36 +16,44 @@ from tillworth.sources.tables import file_stream
 
 LINES_PER_PIECE = 250_000
 
-# A restored piece lies in piece=<first line>_<first or later>_<plain or escaped>_<URL-encoded export name>.
-_PIECE_PATH = r"/piece=(-?[0-9]+)_(first|later)_(plain|escaped)_([^/]*)/[^/]+$"
+# A piece lies in more=_<rest of name>/piece=<first line>_<first or later>_<plain or tagged>_<start of name>.
+# The export's name is in URL-safe Base64, and what would make one folder's name too long goes into the other's.
+_PIECE_PATH = r"/more=_([^/]*)/piece=(-?[0-9]+)_(first|later)_(plain|tagged)_([^/]*)/[^/]+$"
+_NAME_START = 200
 # Text that would not come back from a text file as it went in: line breaks and a leading byte order mark.
-_NEEDS_ESCAPING = r"contains({0}, '\n') OR contains({0}, '\r') OR startswith({0}, '\uFEFF')"
+_IS_AWKWARD = r"contains({0}, '\n') OR contains({0}, '\r') OR startswith({0}, '\uFEFF')"
 # Lines are counted, and later joined to their counts, in blocks of two to this power.
 _BLOCK_BITS = 20
 
 
 def restore_exports(headed: DataFrame, folder: str, lines_per_piece: int = LINES_PER_PIECE) -> None:
     """Write headed lines to a new folder as gzipped files, from which ``number_lines`` gives them back."""
-    block = "PARTITION BY block, file_name ORDER BY line_no"
-    is_awkward = " OR ".join(_NEEDS_ESCAPING.format(text) for text in ("raw_text", "header"))
-    name = """concat_ws('_', line_no, IF(is_header, 'first', 'later'), IF(escaped, 'escaped', 'plain'),
-                        url_encode(file_name))"""
+    piece = "OVER (PARTITION BY run, file_name)"
+    has_gaps = f"max(line_no) {piece} - min(line_no) {piece} >= count(*) {piece}"
+    has_awkward_text = f"max({_IS_AWKWARD.format('raw_text')} OR {_IS_AWKWARD.format('header')}) {piece}"
+    texts = {
+        text: F.expr(f"IF(is_tagged, concat(line_no, ' ', url_encode({text})), {text})")
+        for text in ("header", "raw_text")
+    }
     pieces = (
-        headed.selectExpr("*", f"xxhash64(file_name, line_no div {lines_per_piece}) AS block")
+        headed.selectExpr("*", f"xxhash64(file_name, line_no div {lines_per_piece}) AS run")
         .selectExpr(
             "*",
-            f"NOT (lag(line_no) OVER ({block}) + 1 <=> line_no) AS opens_piece",
-            f"max({is_awkward}) OVER ({block} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS escaped",
+            f"min(line_no) {piece} AS first_line",
+            f"max(is_header) {piece} AS is_first",
+            f"{has_gaps} OR {has_awkward_text} AS is_tagged",
         )
-        .withColumns({text: F.expr(f"IF(escaped, url_encode({text}), {text})") for text in ("header", "raw_text")})
+        .withColumns({**texts, "name": F.expr(r"translate(base64(file_name), '+/=\r\n', '-_')")})
         .selectExpr(
             "line_no",
-            r"IF(opens_piece AND NOT is_header, concat(header, '\n', raw_text), raw_text) AS value",
-            f"last(IF(opens_piece, {name}, NULL), true) OVER ({block} ROWS UNBOUNDED PRECEDING) AS piece",
+            r"IF(line_no = first_line AND NOT is_first, concat(header, '\n', raw_text), raw_text) AS value",
+            f"concat('_', substring(name, {_NAME_START + 1})) AS more",
+            f"""concat_ws('_', first_line, IF(is_first, 'first', 'later'), IF(is_tagged, 'tagged', 'plain'),
+                          left(name, {_NAME_START})) AS piece""",
         )
     )
-    ordered = pieces.sortWithinPartitions("piece", "line_no").drop("line_no")
-    ordered.write.partitionBy("piece").option("maxRecordsPerFile", 0).text(folder, compression="gzip")
+    ordered = pieces.sortWithinPartitions("more", "piece", "line_no").drop("line_no")
+    ordered.write.partitionBy("more", "piece").option("maxRecordsPerFile", 0).text(folder, compression="gzip")
 
 
 def list_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,9 +93,10 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     lines = unpacked.join(materialize(blocks), block_key).selectExpr("*", "place + shift AS lines_above")
     return lines.where("lines_above > 0 OR NOT is_later").selectExpr(
         "file_name",
-        "first_line + (lines_above - int(is_later)) AS line_no",
-        "IF(escaped, url_decode(value), value) AS raw_text",
-        "IF(escaped, url_decode(top), top) AS header",
+        """IF(is_tagged, bigint(substring_index(value, ' ', 1)), first_line + (lines_above - int(is_later)))
+           AS line_no""",
+        "IF(is_tagged, url_decode(substring_index(value, ' ', -1)), value) AS raw_text",
+        "IF(is_tagged, url_decode(substring_index(top, ' ', -1)), top) AS header",
         "lines_above = 0 AS is_header",
         "first_line",
     )
@@ -96,14 +108,13 @@ def _located(text: DataFrame) -> DataFrame:
 
 def _piece_columns() -> dict[str, Column]:
     """What a ``path`` column tells about its file."""
-    first_line, position, coding, name = (F.regexp_extract("path", _PIECE_PATH, group) for group in range(1, 5))
+    rest, first_line, position, coding, start = (F.regexp_extract("path", _PIECE_PATH, part) for part in range(1, 6))
     is_piece = first_line != ""
-    # The name was encoded by restore_exports, by Spark for the folder name, and again for the path's URI.
-    restored_name = F.url_decode(F.url_decode(F.url_decode(name)))
+    restored_name = F.unbase64(F.translate(F.concat(start, rest), "-_", "+/")).cast("string")
     delivered_name = F.expr("url_decode(replace(substring_index(path, '/', -1), '+', '%2B'))")
     return {
         "file_name": F.when(is_piece, restored_name).otherwise(delivered_name),
         "first_line": F.when(is_piece, first_line.cast("bigint")).otherwise(1),
         "is_later": position == "later",
-        "escaped": coding == "escaped",
+        "is_tagged": coding == "tagged",
     }
