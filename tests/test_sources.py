@@ -18,7 +18,7 @@ from tillworth.sources.export_files import number_lines, restore_exports, scan_e
 from tillworth.sources.models import load_coefficients, save_coefficients
 from tillworth.sources.output import Output, run_together
 from tillworth.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
-from tillworth.sources.tables import MissingColumnsError, read_delimited, read_log, read_table, read_text_log
+from tillworth.sources.tables import MissingColumnsError, read_delimited, read_log, read_table
 
 
 def _write_text(path, rows, delimiter="\t"):
@@ -41,7 +41,7 @@ def test_text_columns_are_found_by_heading_and_lines_keep_their_order(spark, tmp
         (4, "1.5", 2, "web", 'a "b", c', "007", 20170101, 9),
         (4, "NA", "", "NA", "", "", "NA", ""),
     ]
-    log = read_text_log(spark, _write_text(tmp_path / "log.csv.gz", rows, ","), delimiter=",")
+    log = read_log(spark, _write_text(tmp_path / "log.csv.gz", rows, ","))
     expected = [(9, 20170101, "007", 'a "b", c', "web", 2, Decimal("1.50")), (None,) * 7]
     assert log.orderBy("line_id").drop("line_id").collect() == expected
 

@@ -121,3 +121,9 @@ def test_a_stream_can_start_before_its_first_file_and_a_new_model_rescores_every
     write_tables(source, transaction_lines=[made_up.sale(2, 2, 20170101, 5)])
     save_coefficients(spark, model, {"intercept": 0.0})
     assert_rows(run(model=model).select("cust_key", "yhat"), [(1, 0.5), (2, 0.5)])
+
+
+def test_state_is_kept_on_disk_without_changing_the_session(spark, awkward, tmp_path):
+    sales.stream_period_totals(spark, awkward, str(tmp_path))
+    assert "RocksDBStateStoreProvider" in (tmp_path / "checkpoint" / "offsets" / "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")

@@ -162,15 +162,17 @@ def line_history(purchases: Purchases) -> DataFrame:
     lines for a task, so lines are numbered inside runs: a customer's month within one slice of the line ids.
     Only the sizes of the runs go through the customer window, which tells each run how many lines precede it.
     """
-    run_key = ["cust_key", "ymo", "_slice"]
+    run_order = ["ymo", "_slice"]
+    run_key = ["cust_key", *run_order]
     lines = with_quantile_slice(purchases.lines.select("line_id", "cust_key", "ymo", "gross"), "line_id", "_slice")
-    runs = lines.groupBy(*run_key).agg(F.expr("count(*) AS _size")).withColumn("j", purchases.months.number())
-    timeline = customer_timeline(run_key[1:])
-    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
-    whole = timeline.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    runs = sequence_periods(
-        runs.withColumns({"_before": F.sum("_size").over(earlier), "last_j": F.max("j").over(whole)}),
-        run_key[1:],
+    earlier = customer_timeline(run_order).rowsBetween(Window.unboundedPreceding, -1)
+    whole = customer_timeline(run_order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    runs = (
+        lines.groupBy(*run_key)
+        .agg(F.expr("count(*) AS _size"), F.expr("min(line_id) AS _first_line"))
+        .withColumn("j", purchases.months.number())
+        .withColumns({"_before": F.sum("_size").over(earlier), "last_j": F.max("j").over(whole)})
+        .transform(sequence_periods, run_order)
     )
     placed = lines.withColumn("_place", F.row_number().over(Window.partitionBy(*run_key).orderBy("line_id")))
     return placed.join(runs, run_key).selectExpr(
@@ -182,7 +184,7 @@ def line_history(purchases: Purchases) -> DataFrame:
         "coalesce(_before, 0) + _place AS purchase_seq",
         "customer_entry",
         "lifetime_seq",
-        "IF(_place = 1, timelag, 0) AS timelag",
+        "IF(line_id = _first_line, timelag, 0) AS timelag",
         "last_j",
     )
 

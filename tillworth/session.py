@@ -3,14 +3,11 @@
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
-_STATE_STORE = "spark.sql.streaming.stateStore"
-
 RECOMMENDED_CONF = {
-    # The streams never expire state, so it belongs on disk and not on the heap.
-    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every column operation makes building a plan ten times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job runs dozens of small plans, many of them more than once; the default keeps the code of a hundred stages.
+    "spark.sql.codegen.cache.maxEntries": "3000",
     "spark.ui.enabled": "false",
 }
 

@@ -130,9 +130,9 @@ class StoredTable(_CommittedFolder):
         """
         previous = self.latest
         frame = self._aligned(frame, previous)
-        # Equal ranges of (part, row) give a small part one file and spread a large one over many tasks.
-        placed = frame.withColumns({"part": name, "_row": F.monotonically_increasing_id()})
-        folder = self._write(placed.repartitionByRange("part", "_row").drop("_row"), "part")
+        # Equal ranges of (part, input split) give a small part one file and spread a large one over many tasks.
+        placed = frame.withColumns({"part": name, "_split": F.spark_partition_id()})
+        folder = self._write(placed.repartitionByRange("part", "_split").drop("_split"), "part")
         written = files.list_names(self.spark, f"{self.path}/data/{folder}")
         parts = {part.removeprefix("part="): f"{folder}/{part}" for part in written}
         self._commit(previous, frame.schema, previous.parts | parts, {})

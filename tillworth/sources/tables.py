@@ -66,10 +66,11 @@ def stream_table(spark: SparkSession, source: str, table: InputTable) -> DataFra
 
 
 def read_log(spark: SparkSession, source: str) -> DataFrame:
-    """The sales log, from a table or from tab-delimited files with a header, gzipped or not."""
+    """The sales log, from a table or from tab- or comma-delimited files with a header, gzipped or not."""
     location = locate(spark, source, LOG)
     if holds_text(spark, location):
-        return read_text_log(spark, location)
+        header = spark.read.text(location, recursiveFileLookup=True).first()
+        return read_text_log(spark, location, "," if header and "\t" not in header.value else "\t")
     return _conform(_open(spark, location, LOG), LOG, location)
 
 

@@ -1,13 +1,35 @@
 """Running a stream into stored tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillworth.sources.output import Output
 from tillworth.sources.scratch import scratch_scope
 from tillworth.sources.stored import KeyedTable, StoredTable
 
+# These streams never expire state, so it belongs on disk and not on the heap.
+STATE_STORE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state store settings that the session lacks, for as long as a starting stream copies them."""
+    lacking = [key for key in STATE_STORE_CONF if spark.conf.get(key, None) is None]
+    for key in lacking:
+        spark.conf.set(key, STATE_STORE_CONF[key])
+    try:
+        yield
+    finally:
+        for key in lacking:
+            spark.conf.unset(key)
+
 
 def run_stream(stream: DataFrame, store: Callable[[DataFrame, int], None], out: Output, every: str | None) -> None:
     """Hand each micro-batch's new or changed rows to ``store``.
@@ -23,7 +45,8 @@ def run_stream(stream: DataFrame, store: Callable[[DataFrame, int], None], out:
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", out.path("checkpoint"))
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    query = writer.foreachBatch(store_batch).start()
+    with _state_on_disk(out.spark):
+        query = writer.foreachBatch(store_batch).start()
     try:
         query.awaitTermination()
     finally:
