@@ -108,12 +108,11 @@ def test_clusters_do_not_depend_on_the_layout_of_the_log(spark, awkward, tmp_pat
     assert_rows(segments.customer_clusters(spark, str(tmp_path)), segments.customer_clusters(spark, awkward).collect())
 
 
-@pytest.mark.parametrize("points", [1, 5])
-def test_every_distinct_point_of_a_few_gets_a_cluster(spark, tmp_path, points):
-    amounts = [10] * 300 + [11, 12, 13, 5000][: points - 1]
+@pytest.mark.parametrize("amounts", [[10], [10, 10, 11, 12], [10] * 300 + [11, 12, 13, 5000]], ids=len)
+def test_every_distinct_point_of_a_few_gets_a_cluster(spark, tmp_path, amounts):
     folder = write_tables(tmp_path, transaction_lines=[sale(n, n, 20170101, gross) for n, gross in enumerate(amounts)])
     clusters = segments.customer_clusters(spark, folder).select("histvalue", "cluster_no").distinct().collect()
-    assert sorted(row.cluster_no for row in clusters) == list(range(1, points + 1))
+    assert sorted(row.cluster_no for row in clusters) == list(range(1, len(set(amounts)) + 1))
 
 
 def test_the_churn_forecast_covers_the_customers_active_at_the_cutoff(spark, awkward):
@@ -183,6 +182,7 @@ def test_a_log_too_short_to_learn_from_gets_one_rate_for_everyone(spark, tmp_pat
         forecasts.churn_forecast,
         forecasts.future_spend_forecast,
         forecasts.probabilistic_clv,
+        forecasts.probabilistic_clv_backtest,
     ],
     ids=lambda job: job.__name__,
 )

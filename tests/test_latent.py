@@ -14,8 +14,9 @@ from tillworth.operators.latent import (
     latent_values,
     purchase_patterns,
 )
-from tillworth.plans.forecasts import probabilistic_clv
+from tillworth.plans.forecasts import probabilistic_clv, probabilistic_clv_backtest
 from tillworth.plans.gaps_sql import GAPS
+from tillworth.plans.history_sql import MONTH_INDEX
 from tillworth.plans.inputs import read_purchases
 
 BUYING = {"r": 0.8, "alpha": 6.0, "a": 0.7, "b": 3.0}
@@ -81,6 +82,25 @@ def test_a_fit_on_the_past_predicts_the_last_year_of_the_retail_log(spark, retai
     assert area_under_curve(values.alive_pr, actual > 0) > area_under_curve(recency, actual > 0)
 
 
+def test_the_backtest_counts_what_followed_and_finds_the_expectations_close(spark, retail):
+    outcome = f"""
+        WITH weeks AS (
+            SELECT cust_key, running_week, is_later, sum(gross) AS gross
+            FROM ({GAPS}) JOIN (SELECT ymo, j > max(j) OVER () - 12 AS is_later FROM ({MONTH_INDEX})) USING (ymo)
+            GROUP BY ALL),
+        customers AS (
+            SELECT count(*) FILTER (NOT is_later) AS earlier, count(*) FILTER (is_later) AS later,
+                   coalesce(sum(gross) FILTER (is_later AND gross > 0), 0)::DOUBLE AS spent
+            FROM weeks GROUP BY cust_key)
+        SELECT least(earlier - 1, 7)::INT AS repeat_purchases, count(*) AS customers,
+               avg(later) AS actual_purchases, avg(spent) AS actual_value
+        FROM customers WHERE earlier > 0 GROUP BY ALL"""
+    classes = probabilistic_clv_backtest(spark, retail)
+    assert_matches_sql(classes.drop("expected_purchases", "expected_value"), retail, outcome)
+    rows = classes.toPandas()
+    assert rows.expected_value @ rows.customers == pytest.approx(rows.actual_value @ rows.customers, rel=0.15)
+
+
 def test_every_customer_of_an_awkward_log_gets_a_finite_value(spark, awkward):
     patterns = f"""
         SELECT cust_key, count(DISTINCT running_week)::INT - 1 AS repeat_purchases,

@@ -64,6 +64,18 @@ JOB_MODULES = (
 OPTION_HELP = {
     "model": "file of a saved churn model; the standard coefficients if left out",
     "every": "keep running, with a batch at this interval, such as '5 minutes'; otherwise catch up and end",
+    "grain": "length of a purchase period",
+    "rules": "definition of churn and value",
+    "size": "number of customers, records or thresholds to report",
+    "since": "first day, as YYYY-MM-DD, on which a month may start",
+    "horizon": "months to look ahead",
+    "folds": "number of folds of customers",
+    "clusters": "number of clusters",
+    "resamples": "number of bootstrap resamples",
+    "highest_limit": "largest churn limit to try, in months",
+    "min_per_label": "fewest churned, and fewest retained, periods that get a model",
+    "files_per_batch": "most files to commit at once",
+    "n_deliveries": "number of spans of sending time that are committed one by one",
 }
 
 

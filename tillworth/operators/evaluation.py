@@ -37,6 +37,16 @@ def threshold_sweep(scored: DataFrame, steps: int) -> DataFrame:
     )
 
 
+def _tally_scores(scored: DataFrame, scopes: str) -> DataFrame:
+    """The churned and retained rows, and their summed ``yhat``, per scope and distinct ``score``."""
+    return (
+        scored.where("score IS NOT NULL")
+        .selectExpr("score", "churned", "yhat", f"explode({scopes}) AS scope")
+        .groupBy("scope", "score")
+        .agg(F.expr("sum(churned) AS positives"), F.expr("sum(1 - churned) AS negatives"), F.expr("sum(yhat) AS yhat"))
+    )
+
+
 def ranking_quality(scored: DataFrame, scopes: str) -> DataFrame:
     """Per scope: the row counts, the mean ``yhat``, and the exact area under the ROC curve of ``score``.
 
@@ -44,15 +54,9 @@ def ranking_quality(scored: DataFrame, scopes: str) -> DataFrame:
     pairs of a churned and a retained row in which the churned one scores higher, a tie counting half. No
     pair is formed: each distinct score is credited with the retained rows below it.
     """
-    tallies = (
-        scored.where("score IS NOT NULL")
-        .selectExpr("score", "churned", "yhat", f"explode({scopes}) AS scope")
-        .groupBy("scope", "score")
-        .agg(F.expr("sum(churned) AS positives"), F.expr("sum(1 - churned) AS negatives"), F.expr("sum(yhat) AS yhat"))
-    )
     won_pairs = "sum(positives * (weight_before + negatives / 2))"
     return (
-        with_weight_before(tallies, "scope", "score", "negatives")
+        with_weight_before(_tally_scores(scored, scopes), "scope", "score", "negatives")
         .groupBy("scope")
         .agg(
             F.expr("sum(positives + negatives) AS n_rows"),
@@ -61,3 +65,25 @@ def ranking_quality(scored: DataFrame, scopes: str) -> DataFrame:
             F.expr(f"try_divide({won_pairs}, double(sum(positives)) * sum(negatives)) AS auc"),
         )
     )
+
+
+def gains_by_decile(scored: DataFrame) -> DataFrame:
+    """Predicted against observed churn in each tenth of the rows, from the highest ``score`` down.
+
+    Equal scores stay together, in the decile of the first of them. ``lift`` is a decile's churn rate over the
+    overall one, and ``cum_recall`` the share of all churned rows that it and the deciles before it catch.
+    """
+    tallies = _tally_scores(scored, "array('all')").selectExpr("*", "-score AS safety", "positives + negatives AS n")
+    deciles = (
+        with_weight_before(tallies, "scope", "safety", "n")
+        .groupBy(F.expr("int(1 + 10 * weight_before div group_weight) AS decile"))
+        .agg(F.expr("sum(n) AS n_rows"), F.expr("sum(positives) AS positives"), F.expr("sum(yhat) AS expected"))
+    )
+    # These windows span ten rows.
+    return deciles.selectExpr(
+        "* EXCEPT (expected)",
+        "expected / n_rows AS mean_yhat",
+        "positives / n_rows AS churn_rate",
+        "try_divide(positives / n_rows * sum(n_rows) OVER (), sum(positives) OVER ()) AS lift",
+        "try_divide(sum(positives) OVER (ORDER BY decile), sum(positives) OVER ()) AS cum_recall",
+    )

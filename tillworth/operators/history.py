@@ -69,6 +69,15 @@ class MonthIndex:
         """The number of the latest month."""
         return len(self.months)
 
+    @property
+    def last_key(self) -> int:
+        """A date key that no day of these months exceeds and every later day does; it can filter a scan."""
+        return self.months[-1].year * 10000 + self.months[-1].month * 100 + 31 if self.months else 0
+
+    def until(self, cutoff: int) -> "MonthIndex":
+        """The months whose number is at most ``cutoff``."""
+        return MonthIndex(self.months[: max(cutoff, 0)])
+
     def number(self, ymo: str = "ymo") -> Column:
         """The ``j`` of a month column; null for a month outside the index."""
         numbers = {month.year * 12 + month.month: j for j, month in enumerate(self.months, 1)}
@@ -121,12 +130,15 @@ class Purchases:
 
     def until(self, cutoff: int) -> "Purchases":
         """The purchases as they were known at the end of month number ``cutoff``."""
-        months = self.months.months[: max(cutoff, 0)]
-        last_key = months[-1].year * 10000 + months[-1].month * 100 + 31 if months else 0
-        past = Purchases(self.log.where(f"dt_key <= {last_key}"))
-        past.months = MonthIndex(months)
+        months = self.months.until(cutoff)
+        past = Purchases(self.log.where(f"dt_key <= {months.last_key}"))
+        past.months = months
         return past
 
+    def lines_after(self, cutoff: int) -> DataFrame:
+        """The lines that ``until`` leaves out."""
+        return self.lines.where(f"dt_key > {self.months.until(cutoff).last_key}")
+
     def periods(self, grain: Grain = Grain.MONTH_WEEK) -> DataFrame:
         """One row per customer and period with a line. A week that straddles two months gives two."""
         return line_totals(self.lines, ["cust_key", *grain.columns])

@@ -195,6 +195,25 @@ def latent_values(patterns: DataFrame, model: LatentModel, horizon: int, discoun
     )
 
 
+def compare_with_outcome(values: DataFrame, later_lines: DataFrame, top_class: int = 7) -> DataFrame:
+    """Mean expected against mean actual purchases and spend, by the number of earlier repeat purchases.
+
+    ``values`` must be undiscounted. Customers with ``top_class`` repeat purchases or more share the last row.
+    """
+    outcome = purchase_patterns(later_lines).selectExpr("cust_key", "x + 1 AS purchases", "spent")
+    return (
+        values.join(outcome, "cust_key", "left")
+        .groupBy(F.expr(f"least(repeat_purchases, {top_class}) AS repeat_purchases"))
+        .agg(
+            F.expr("count(*) AS customers"),
+            F.expr("avg(expected_purchases) AS expected_purchases"),
+            F.expr("avg(coalesce(purchases, 0)) AS actual_purchases"),
+            F.expr("avg(expected_value) AS expected_value"),
+            F.expr("avg(coalesce(spent, 0)) AS actual_value"),
+        )
+    )
+
+
 def _outlook_if_alive(patterns: DataFrame, horizon: int, discount_rate: float) -> DataFrame:
     """Per pattern, a living customer's expected purchases within the horizon, plain and discounted.
 

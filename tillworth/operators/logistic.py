@@ -8,9 +8,9 @@ amounts are a million times everyone else's.
 
 import logging
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from decimal import Decimal
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -53,22 +53,20 @@ class LogisticModel:
 
     def log_odds(self) -> Column:
         """The linear score; null if a feature is null."""
-        return self._score(lambda value: f"{float(value)!r}D", "double({})")
+        return F.expr(" + ".join(f"{value!r}D * double({column})" for column, value in self._terms()))
 
     def exact_log_odds(self) -> Column:
         """The linear score in decimal arithmetic, in which scores that are equal on paper tie."""
-        return self._score(lambda value: f"{round(Decimal(repr(value)), 18).normalize():f}BD", "{}")
+        digits = partial(np.format_float_positional, precision=18, trim="-")
+        return F.expr(" + ".join(f"{digits(value)}BD * {column}" for column, value in self._terms()))
 
     def probability(self) -> Column:
         """The probability of the positive class; null if a feature is null."""
         return logistic(self.log_odds())
 
-    def _score(self, literal, feature: str) -> Column:
-        terms = [
-            literal(value or 0) if term == INTERCEPT else f"{literal(value or 0)} * {feature.format(f'`{term}`')}"
-            for term, value in self.coefficients.items()
-        ]
-        return F.expr(" + ".join(terms))
+    def _terms(self) -> Iterator[tuple[str, float]]:
+        for term, value in self.coefficients.items():
+            yield "1" if term == INTERCEPT else f"`{term}`", float(value or 0)
 
 
 @dataclass(frozen=True)

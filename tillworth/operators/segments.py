@@ -77,9 +77,10 @@ def _standardised(coordinate: str, mean: float, deviation: float) -> Column:
 
 def _fit_k_means(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
     """Fit k-means, searching longer for starting points for as long as a cluster stays unused."""
+    # MLlib's block solver fails when there are fewer distinct points than clusters.
+    search = KMeans(k=clusters, maxIter=100, tol=5e-3, solver="row")
     for attempt in range(_CLUSTERING_ATTEMPTS):
-        search = KMeans(k=clusters, seed=seed + attempt, initSteps=2 + attempt * clusters, maxIter=100, tol=5e-3)
-        model = search.fit(points)
+        model = search.setParams(seed=seed + attempt, initSteps=2 + attempt * clusters).fit(points)
         if sum(map(bool, model.summary.clusterSizes)) == clusters or model.summary.trainingCost < 1e-9:
             break
     return model

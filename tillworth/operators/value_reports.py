@@ -9,16 +9,16 @@ from pyspark.sql import functions as F
 
 from tillworth.functions.literals import array_literal, literal_table
 from tillworth.functions.money import total
-from tillworth.operators.history import Purchases
+from tillworth.operators.history import Purchases, line_totals
 from tillworth.operators.joins import stack
 from tillworth.operators.ranking import with_row_number
 from tillworth.operators.sampling import ticket
 from tillworth.operators.valuation import with_future_value
-from tillworth.settings import Grain, Rules, Settings
+from tillworth.settings import Rules, Settings
 
 SCENARIOS_PER_PASS = 64
 _SCENARIO_SETTINGS = ["discount_rate", "life_extension", "churn_after"]
-_SETTINGS_SCHEMA = "discount_rate double, life_extension int, churn_after int"
+_SETTINGS_SCHEMA = "discount_rate double, life_extension bigint, churn_after int"
 _SCENARIO_SCHEMA = f"{_SETTINGS_SCHEMA}, total_clv double, churned_customers bigint, active_clv double"
 
 
@@ -123,7 +123,7 @@ def most_value_at_risk(values: DataFrame, size: int) -> DataFrame:
 
 def realized_values(purchases: Purchases, cutoff: int, discount_rate: float) -> DataFrame:
     """Each customer's revenue after month number ``cutoff``, discounted back to that month."""
-    later = purchases.numbered_periods(Grain.MONTH).where(f"j > {cutoff}")
+    later = line_totals(purchases.lines_after(cutoff), ["cust_key", "ymo"]).withColumn("j", purchases.months.number())
     present_value = F.col("gross").cast("double") / F.pow(F.lit(1 + discount_rate), F.col("j") - cutoff)
     return later.groupBy("cust_key").agg(F.sum(present_value).alias("realized_value"))
 

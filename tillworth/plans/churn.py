@@ -25,7 +25,7 @@ MODEL_FILE = "churn_model.json"
 
 @dataclass(frozen=True)
 class Training:
-    """A trained and saved model, its written summary, and the labelled rows with their ``is_train`` flags."""
+    """A trained and saved model, its summary, and the labelled rows with their ``is_train`` flags."""
 
     model: LogisticModel
     summary: DataFrame

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworth.operators.churn import CHURN_FEATURES, compare_nested_models, cross_validate, fit_per_segment
 from tillworth.operators.distributions import histograms
-from tillworth.operators.evaluation import ranking_quality, threshold_sweep
+from tillworth.operators.evaluation import gains_by_decile, ranking_quality, threshold_sweep
 from tillworth.operators.history import PERIOD_KEY, first_lines
 from tillworth.operators.joins import stack
 from tillworth.operators.valuation import value_customers
@@ -23,23 +23,31 @@ def _labelled(spark: SparkSession, source: str, settings: Settings) -> DataFrame
     return labelled_periods(read_purchases(spark, source), Rules.CORRECTED, settings)
 
 
+def _scored(spark: SparkSession, source: str, settings: Settings, model: str | None) -> DataFrame:
+    saved = load_model(spark, model)
+    scores = {"score": saved.exact_log_odds(), "yhat": saved.probability()}
+    return _labelled(spark, source, settings).withColumns(scores)
+
+
 def churn_threshold_sweep(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, model: str | None = None, size: int = 200
 ) -> DataFrame:
     """Count a saved model's hits and misses at thresholds from 0.001 up, in steps of 0.001."""
-    scored = _labelled(spark, source, settings).withColumn("yhat", load_model(spark, model).probability())
-    return threshold_sweep(scored, size)
+    return threshold_sweep(_scored(spark, source, settings, model), size)
 
 
 def churn_score_auc(
     spark: SparkSession, source: str, settings: Settings = DEFAULTS, model: str | None = None
 ) -> DataFrame:
     """Measure how well a saved model ranks and is calibrated, overall and per year."""
-    saved = load_model(spark, model)
-    scored = _labelled(spark, source, settings).withColumns(
-        {"score": saved.exact_log_odds(), "yhat": saved.probability()}
-    )
-    return ranking_quality(scored, "array(string(year(ymo)), 'all')")
+    return ranking_quality(_scored(spark, source, settings, model), "array(string(year(ymo)), 'all')")
+
+
+def churn_score_deciles(
+    spark: SparkSession, source: str, settings: Settings = DEFAULTS, model: str | None = None
+) -> DataFrame:
+    """Set a saved model's scores against observed churn by decile, to see how deep a campaign should go."""
+    return gains_by_decile(_scored(spark, source, settings, model))
 
 
 def score_histograms(

@@ -29,6 +29,16 @@ SELECT scope, count(*) AS n_rows, sum(churned)::BIGINT AS positives, avg(yhat) A
        (sum(place * churned) - positives * (positives + 1) / 2) / nullif(positives * (n_rows - positives), 0) AS auc
 FROM ranked GROUP BY scope"""
 
+SCORE_DECILES = f"""
+WITH placed AS (
+    SELECT *, 1 + 10 * (rank() OVER (ORDER BY score DESC) - 1) // count(*) OVER () AS tenth,
+           nullif(avg(churned) OVER (), 0) AS overall_rate,
+           sum(churned) OVER (ORDER BY score DESC) / nullif(sum(churned) OVER (), 0) AS recall
+    FROM ({SCORED_LABELS}))
+SELECT tenth::INT AS decile, count(*) AS n_rows, sum(churned)::BIGINT AS positives, avg(yhat) AS mean_yhat,
+       avg(churned) AS churn_rate, avg(churned / overall_rate) AS lift, max(recall) AS cum_recall
+FROM placed GROUP BY tenth"""
+
 SCORE_HISTOGRAMS = f"""
 WITH scores AS ({SAVED_MODEL_SCORES}), valued AS ({SAVED_MODEL_VALUES})
 SELECT 'yhat' AS measure, * FROM ({histogram_of("SELECT yhat AS x FROM scores", "30")})

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworth.operators.forecasts import churn_metrics, forecast_churn, forecast_spend, spend_metrics
-from tillworth.operators.latent import fit_latent_model, latent_values, purchase_patterns
+from tillworth.operators.latent import compare_with_outcome, fit_latent_model, latent_values, purchase_patterns
 from tillworth.plans.inputs import read_purchases
 from tillworth.settings import DEFAULTS, Grain, Settings
 from tillworth.sources.models import save_coefficients
@@ -37,3 +37,12 @@ def probabilistic_clv(
     model = fit_latent_model(patterns)
     save_coefficients(spark, out.path("latent_model.json"), model.parameters())
     return out.write("customer_values", latent_values(patterns, model, horizon, settings.discount_rate))
+
+
+def probabilistic_clv_backtest(spark: SparkSession, source: str, horizon: int = 12) -> DataFrame:
+    """Fit the latent model as of some months ago, and set what it expected beside what customers then did."""
+    purchases = read_purchases(spark, source)
+    cutoff = purchases.today - horizon
+    patterns = purchase_patterns(purchases.until(cutoff).lines)
+    values = latent_values(patterns, fit_latent_model(patterns), horizon, discount_rate=0.0)
+    return compare_with_outcome(values, purchases.lines_after(cutoff))

@@ -117,7 +117,7 @@ def customer_clv_sample(
         spark,
         lambda: out.write("arithmetic_clv", baseline.where(f"grain = '{Grain.MONTH_WEEK.value}'")),
         lambda: _write_gaps(periods, out, settings),
-        lambda: out.write("histograms", _charts(scored, sample)),
+        lambda: out.write("histograms", _charts(scored, written["customer_values"], sample)),
         lambda: out.write("sample_summary", numeric_summary(sample, ["clv_hat"])),
         lambda: out.write("sample_missing", missing_counts(sample)),
     )
@@ -129,9 +129,11 @@ def _write_gaps(periods: DataFrame, out: Output, settings: Settings) -> None:
     out.write_all(interpurchase_stats=statistics, interpurchase_bands=gap_bands(statistics, settings.band_z))
 
 
-def _charts(scored: DataFrame, sample: DataFrame) -> DataFrame:
+def _charts(scored: DataFrame, values: DataFrame, sample: DataFrame) -> DataFrame:
+    periods = scored.selectExpr("*", "IF(is_train, NULL, yhat) AS holdout_yhat")
     return stack(
-        histograms(scored, {"timelag": None, "yhat": SCORE_BINS, "alive_pr": None, "alive_pr_rescale": None}),
+        histograms(periods, {"timelag": None, "holdout_yhat": SCORE_BINS, "yhat": None, "alive_pr": None}),
+        histograms(values, {"alive_pr_rescale": None}),
         histograms(sample, {"clv_hat": None}),
     )
 
