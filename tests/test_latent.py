@@ -53,15 +53,15 @@ def test_alive_probabilities_and_expected_purchases_are_calibrated(spark, custom
     np.testing.assert_allclose(values.expected_value, values.expected_purchases * values.expected_spend)
 
 
-@pytest.mark.parametrize("a", [0.7, 1.0, 2.5])
-def test_the_series_agrees_with_averaging_over_the_latent_rates(spark, a):
+@pytest.mark.parametrize(("a", "b"), [(0.02, 3.0), (0.7, 3.0), (1.0, 3.0), (2.5, 3.0), (1e5, 4e5)])
+def test_the_outlook_agrees_with_averaging_over_drawn_latent_rates(spark, a, b):
     newcomer_and_regular = [(1, 0, 0, 0, 0, 0.0), (2, 150, 160, 160, 9, 500.0)]
     patterns = pd.DataFrame(newcomer_and_regular, columns=PATTERN).assign(origin="acquired")
-    model = LatentModel({"acquired": {**BUYING, "a": a}}, TRUTH.spend)
+    model = LatentModel({"acquired": {**BUYING, "a": a, "b": b}}, TRUTH.spend)
     values = latent_values(spark.createDataFrame(patterns), model, 12, 0.05).toPandas().merge(patterns)
     dice, months = np.random.default_rng(4), np.arange(13)
     for row in values.itertuples():
-        rate, leaving = dice.gamma(0.8 + row.x, 1 / (6 + row.t), 300_000), dice.beta(a, 3 + row.x + 1, 300_000)
+        rate, leaving = dice.gamma(0.8 + row.x, 1 / (6 + row.t), 300_000), dice.beta(a, b + row.x + 1, 300_000)
         so_far = [np.mean(-np.expm1(-rate * leaving * month * WEEKS_PER_MONTH) / leaving) for month in months]
         discounted = np.diff(so_far) @ 1.05 ** -months[1:]
         assert row.expected_purchases == pytest.approx(row.alive_pr * so_far[-1], rel=0.01)

@@ -56,8 +56,10 @@ def test_a_preview_cuts_each_file_short_before_the_shuffle(spark, small_retail,
 
 
 def test_single_lines_are_never_gathered_by_customer_alone(spark, small_retail, plan_of):
-    windows = re.findall(r"Window \[row_number.*line_id.*", plan_of(lifetimes.churn_labels_lines(spark, small_retail)))
+    plan = plan_of(lifetimes.churn_labels_lines(spark, small_retail))
+    windows = re.findall(r"Window \[row_number.*line_id.*", plan)
     assert windows and all("_slice" in window for window in windows)
+    assert "Broadcast" not in plan
 
 
 def test_the_working_copy_is_cut_without_a_shuffle(spark, small_retail, written_plans):

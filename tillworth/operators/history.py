@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillworth.functions.calendar import date_from_key, is_real_date, month_start, week_of_year
 from tillworth.functions.literals import array_literal
 from tillworth.functions.money import total
+from tillworth.operators.joins import join_large
 from tillworth.operators.ranking import with_quantile_slice
 from tillworth.settings import Grain
 
@@ -176,7 +177,7 @@ def line_history(purchases: Purchases) -> DataFrame:
     """
     run_order = ["ymo", "_slice"]
     run_key = ["cust_key", *run_order]
-    lines = with_quantile_slice(purchases.lines.select("line_id", "cust_key", "ymo", "gross"), "line_id", "_slice")
+    lines = dated_lines(with_quantile_slice(purchases.log, "line_id", "_slice")).select("line_id", *run_key, "gross")
     earlier = customer_timeline(run_order).rowsBetween(Window.unboundedPreceding, -1)
     whole = customer_timeline(run_order).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     runs = (
@@ -187,7 +188,7 @@ def line_history(purchases: Purchases) -> DataFrame:
         .transform(sequence_periods, run_order)
     )
     placed = lines.withColumn("_place", F.row_number().over(Window.partitionBy(*run_key).orderBy("line_id")))
-    return placed.join(runs, run_key).selectExpr(
+    return join_large(placed, runs, run_key).selectExpr(
         "line_id",
         "cust_key",
         "ymo",

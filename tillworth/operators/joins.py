@@ -1,5 +1,6 @@
-"""Combining tables: stacking them, and a lookup join that holds up when one key has most of the rows."""
+"""Combining tables: stacking them, joining two large ones, and a lookup that holds up under a hot key."""
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,14 @@ def stack(*frames: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def join_large(left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both grow with the log, on a key that has a bounded number of rows.
+
+    Left to itself, Spark would judge them by their compressed files and could broadcast millions of rows.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 def attach_lookup(
     rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:

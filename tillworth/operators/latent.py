@@ -23,7 +23,7 @@ from tillworth.functions.calendar import running_week
 from tillworth.functions.literals import array_literal
 from tillworth.functions.numeric import log_gamma
 from tillworth.operators.history import line_totals
-from tillworth.operators.joins import attach_lookup
+from tillworth.operators.joins import attach_lookup, join_large
 from tillworth.sources.output import run_together
 from tillworth.sources.scratch import materialize
 
@@ -39,6 +39,8 @@ _PROBE = 1e-3
 _LONGEST_STEP = 1.5
 _LOG_PARAMETER_LIMIT = 15.0
 _GAIN_TOLERANCE = 1e-7
+_NODES_PER_SIDE = 30
+_NODE_SPACING = 0.3
 
 
 @dataclass(frozen=True)
@@ -170,7 +172,7 @@ def latent_values(patterns: DataFrame, model: LatentModel, horizon: int, discoun
         name: F.coalesce(*(F.expr(f"IF(origin = '{o}', {own[name]!r}D, NULL)") for o, own in model.purchases.items()))
         for name in ("r", "alpha", "a", "b")
     }
-    # Many living customers share one outlook, so its series is summed once per pattern.
+    # Many living customers share one outlook, so it is worked out once per pattern.
     keyed = patterns.selectExpr("*", "concat_ws(' ', origin, x, t) AS pattern")
     distinct = keyed.select("pattern", "origin", "x", "t").distinct().withColumns(constants)
     outlook = _outlook_if_alive(distinct, horizon, discount_rate)
@@ -202,7 +204,7 @@ def compare_with_outcome(values: DataFrame, later_lines: DataFrame, top_class: i
     """
     outcome = purchase_patterns(later_lines).selectExpr("cust_key", "x + 1 AS purchases", "spent")
     return (
-        values.join(outcome, "cust_key", "left")
+        join_large(values, outcome, "cust_key", "left")
         .groupBy(F.expr(f"least(repeat_purchases, {top_class}) AS repeat_purchases"))
         .agg(
             F.expr("count(*) AS customers"),
@@ -217,22 +219,29 @@ def compare_with_outcome(values: DataFrame, later_lines: DataFrame, top_class: i
 def _outlook_if_alive(patterns: DataFrame, horizon: int, discount_rate: float) -> DataFrame:
     """Per pattern, a living customer's expected purchases within the horizon, plain and discounted.
 
-    The Gaussian hypergeometric series is in Euler's form, whose terms stay small for any x. The formula
-    has a removable singularity at a = 1, which is stepped past.
+    Given the chance of leaving, the expectation has a closed form. That is averaged over the chance's beta
+    posterior, on a grid of log odds that is dense at the mode and ever wider in the tails. The textbook's
+    hypergeometric series would overflow when customers are much alike and the parameters are large.
     """
-    weeks = f"month * {WEEKS_PER_MONTH!r}D"
-    next_term = "s.term * (a + b - r + k) * (a - 1 + k) / (a + b + x + k) / (k + 1) * z"
-    series = f"""aggregate(sequence(0, int(least(-30 / ln(z) + r, 100000))), named_struct('term', 1D, 'total', 0D),
-                           (s, k) -> named_struct('term', {next_term}, 'total', s.total + s.term), s -> s.total)"""
-    cumulative = (
-        patterns.withColumn("a", F.expr("IF(abs(a - 1) < 1e-6, 1 + 1e-6, a)"))
-        .selectExpr("*", f"explode(sequence(1, {horizon})) AS month")
-        .selectExpr("*", f"{weeks} / (alpha + t + {weeks}) AS z")
-        .selectExpr("pattern", "month", f"(a + b + x) / (a - 1) * (1 - pow(1 - z, a - 1) * {series}) AS so_far")
+    nodes = (
+        patterns.selectExpr("*", "b + x + 1 AS b_now", f"explode(sequence(-{_NODES_PER_SIDE}, {_NODES_PER_SIDE})) AS k")
+        .selectExpr("*", f"least(sqrt(1 / a + 1 / b_now), 1) * sinh(k * {_NODE_SPACING}) AS shift")
+        .selectExpr(
+            "*",
+            "greatest(1 / (1 + b_now / a * exp(-shift)), 1e-30) AS leaving",
+            f"""cosh(k * {_NODE_SPACING}) * exp(a * shift - (a + b_now) * log1p(a / (a + b_now) * expm1(shift)))
+                AS weight""",
+        )
+    )
+    exposure = f"leaving * month * {WEEKS_PER_MONTH!r}D / (alpha + t)"
+    cumulative = nodes.selectExpr("*", f"explode(sequence(1, {horizon})) AS month").selectExpr(
+        "pattern", "month", "weight", f"-expm1(-(r + x) * log1p({exposure})) / leaving AS so_far"
     )
     # Summing by parts turns the discounted monthly increments into a weighted sum of the running totals.
     keep = 1 / (1 + discount_rate)
-    weight = f"pow({keep!r}D, month) * IF(month = {horizon}, 1, {1 - keep!r}D)"
+    discount = f"pow({keep!r}D, month) * IF(month = {horizon}, 1, {1 - keep!r}D)"
+    at_horizon = f"FILTER (WHERE month = {horizon})"
     return cumulative.groupBy("pattern").agg(
-        F.expr("max_by(so_far, month) AS purchases"), F.expr(f"sum(so_far * {weight}) AS discounted")
+        F.expr(f"sum(weight * so_far) {at_horizon} / sum(weight) {at_horizon} AS purchases"),
+        F.expr(f"sum(weight * so_far * {discount}) / sum(weight) {at_horizon} AS discounted"),
     )

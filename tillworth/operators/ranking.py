@@ -17,6 +17,7 @@ from tillworth.sources.scratch import materialize
 
 # monotonically_increasing_id() counts a partition's rows in this many low bits, below the partition number.
 _ROW_BITS = 33
+_SAMPLES_PER_SLICE = 200
 
 
 def shuffle_width(frame: DataFrame) -> int:
@@ -64,10 +65,13 @@ def with_weight_before(frame: DataFrame, group: str, order: str, weight: str) ->
 def with_quantile_slice(frame: DataFrame, column: str, name: str) -> DataFrame:
     """Add a slice number that rises with a unique numeric column and gives each shuffle task a like share.
 
-    The boundaries are constants in the plan, so a retried task puts every row in the same slice.
+    The boundaries come from a sample whose size depends on the number of slices only. They are constants in
+    the plan, so a retried task puts every row in the same slice.
     """
     slices = max(shuffle_width(frame), 2)
-    quantiles = frame.approxQuantile(column, [i / slices for i in range(1, slices)], 0.25 / slices)
+    share = _SAMPLES_PER_SLICE * slices / max(frame.count(), 1)
+    sample = frame.select(column).sample(min(share, 1.0), seed=0)
+    quantiles = sample.approxQuantile(column, [i / slices for i in range(1, slices)], 0.25 / slices)
     splits = sorted({-math.inf, *(quantiles or [0.0]), math.inf})
     sliced = Bucketizer(splits=splits, inputCol=column, outputCol=name).transform(frame)
     return sliced.withColumn(name, F.expr(f"int({name})"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworth.functions.calendar import is_real_date
 from tillworth.functions.money import total_or_zero
-from tillworth.operators.joins import attach_lookup
+from tillworth.operators.joins import attach_lookup, join_large
 from tillworth.schemas import SALE_COLUMNS
 
 CHECKS = (
@@ -35,7 +35,7 @@ def failing_lines(log: DataFrame) -> DataFrame:
     originals = log.groupBy(*SALE_COLUMNS).agg(F.expr("min(line_id) AS line_id"))
     flagged = (
         attach_lookup(log, ambiguous, "sku", spread_by="line_id")
-        .join(originals.selectExpr("line_id", "true AS is_original"), "line_id", "left")
+        .transform(join_large, originals.selectExpr("line_id", "true AS is_original"), "line_id", "left")
         .withColumns(
             {
                 "missing_customer": F.isnull("cust_key"),

@@ -122,6 +122,19 @@ def value_customers(
     return with_future_value(states, rules, settings.discount_rate, settings.life_extension)
 
 
+def value_changes(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per customer of either value table: their new row, ``old_clv``, the ``action``, and if anything ``differs``."""
+    before = old.selectExpr("cust_key", "struct(* EXCEPT (cust_key)) AS old")
+    after = new.selectExpr("cust_key", "struct(* EXCEPT (cust_key)) AS new")
+    return before.join(after, "cust_key", "full").selectExpr(
+        "cust_key",
+        "new.*",
+        "old.clv_hat AS old_clv",
+        "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS action",
+        "NOT (old <=> new) AS differs",
+    )
+
+
 def request_value(rules: Rules) -> Column:
     """The value of a hypothetical customer; null unless the money is finite and the rest is in range."""
     is_valid = F.expr(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillworth.functions.literals import array_literal, literal_table
 from tillworth.functions.money import total
 from tillworth.operators.history import Purchases, line_totals
-from tillworth.operators.joins import stack
+from tillworth.operators.joins import join_large, stack
 from tillworth.operators.ranking import with_row_number
 from tillworth.operators.sampling import ticket
 from tillworth.operators.valuation import with_future_value
@@ -78,7 +78,7 @@ def value_by_first_choice(values: DataFrame, first_lines: DataFrame) -> DataFram
     measures = ["npurchases", "churned", "histvalue", "clv_hat"]
     dimensions = [name for name in first_lines.columns if name != "cust_key"]
     return (
-        values.join(first_lines, "cust_key")
+        join_large(values, first_lines, "cust_key")
         .unpivot(measures, dimensions, "dimension", "first_choice")
         .groupBy("dimension", "first_choice")
         .agg(
@@ -99,7 +99,7 @@ def compare_valuations(original: DataFrame, corrected: DataFrame) -> DataFrame:
         for rules, values in by_rules.items()
     )
     return (
-        first.join(second, "cust_key")
+        join_large(first, second, "cust_key")
         .groupBy(*(f"churned_{rules}" for rules in by_rules))
         .agg(
             F.expr("count(*) AS customers"),

@@ -9,7 +9,7 @@ from tillworth.operators.churn import CHURN_FEATURES, compare_nested_models, cro
 from tillworth.operators.distributions import histograms
 from tillworth.operators.evaluation import gains_by_decile, ranking_quality, threshold_sweep
 from tillworth.operators.history import PERIOD_KEY, first_lines
-from tillworth.operators.joins import stack
+from tillworth.operators.joins import join_large, stack
 from tillworth.operators.valuation import value_customers
 from tillworth.plans.inputs import labelled_periods, load_model, read_purchases
 from tillworth.settings import DEFAULTS, Rules, Settings
@@ -85,5 +85,5 @@ def churn_model_by_order_type(
     """Fit a separate churn model for each order type through which customers were acquired."""
     purchases = read_purchases(spark, source)
     labelled = labelled_periods(purchases, Rules.CORRECTED, settings)
-    acquired = labelled.join(first_lines(purchases, ["order_type"]), "cust_key")
+    acquired = join_large(labelled, first_lines(purchases, ["order_type"]), "cust_key")
     return fit_per_segment(acquired, "order_type", min_per_label)

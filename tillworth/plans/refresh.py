@@ -18,7 +18,7 @@ from tillworth.operators.feed import (
     newer_messages,
 )
 from tillworth.operators.history import PERIOD_KEY, Purchases
-from tillworth.operators.valuation import VALUE_COLUMNS
+from tillworth.operators.valuation import VALUE_COLUMNS, value_changes
 from tillworth.plans.inputs import load_model, routine_values
 from tillworth.schemas import FEED
 from tillworth.settings import DEFAULTS, Settings
@@ -121,14 +121,7 @@ def clv_refresh_merge(
         return valuation(current_lines(log.select("line_id", *LiveTotals.COUNTED), latest))
 
     old, new = run_together(spark, stored_valuation, fresh_valuation)
-    both = old.selectExpr("cust_key", "struct(*) AS old").join(
-        new.selectExpr("cust_key", "struct(*) AS new"), "cust_key", "full"
-    )
-    differing = both.where("NOT (old <=> new)").selectExpr("coalesce(new, old) AS row", "new IS NULL AS gone")
-    table.upsert(differing.select("row.*", "gone"), delete_flag="gone")
-    return both.selectExpr(
-        "cust_key",
-        "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS action",
-        "old.clv_hat AS old_clv",
-        "new.clv_hat AS new_clv",
-    )
+    changes = materialize(value_changes(old, new))
+    differing = changes.where("differs").selectExpr(*VALUE_COLUMNS, "action = 'delete' AS gone")
+    table.upsert(differing, delete_flag="gone")
+    return changes.selectExpr("cust_key", "action", "old_clv", "clv_hat AS new_clv")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworth.operators import value_reports
 from tillworth.operators.distributions import numeric_summary
 from tillworth.operators.history import first_lines
+from tillworth.operators.joins import join_large
 from tillworth.operators.valuation import value_customers
 from tillworth.plans.inputs import labelled_periods, load_model, read_purchases, routine_values
 from tillworth.schemas import SCENARIOS
@@ -75,7 +76,7 @@ def clv_backtest(
     cutoff = purchases.today - horizon
     estimates = routine_values(purchases.until(cutoff), load_model(spark, model), settings)
     realized = value_reports.realized_values(purchases, cutoff, settings.discount_rate)
-    compared = estimates.select("cust_key", "remain_life", "clv_hat").join(realized, "cust_key", "left")
+    compared = join_large(estimates.select("cust_key", "remain_life", "clv_hat"), realized, "cust_key", "left")
     return compared.fillna(0.0, "realized_value")
 
 
