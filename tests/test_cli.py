@@ -9,7 +9,7 @@ import pytest
 from tests.compare import assert_matches_sql
 from tests.made_up import sale, write_tables
 from tillworth.cli import jobs, main
-from tillworth.plans import history_sql, profile_sql, valuation_sql
+from tillworth.plans import exports_sql, history_sql, profile_sql, refresh_sql, valuation_sql
 
 
 def test_the_readme_lists_every_job():
@@ -53,3 +53,19 @@ def test_a_setting_out_of_range_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         main(["customer_clv", "--input", "in", "--output", "out", "--discount-rate", "5"])
     assert "discount_rate must lie between 0 and 1" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    ("job", "lines"),
+    [
+        ("load_tab_exports", exports_sql.TAB_RECORDS),
+        ("export_load_resume", exports_sql.LOADED_RECORDS),
+        ("merge_line_feed", refresh_sql.MERGED_LINES),
+    ],
+    ids=["plain", "appended", "upserted"],
+)
+def test_the_lines_that_one_job_writes_are_the_log_of_the_next(spark, small_retail, tmp_path, job, lines):
+    main([job, "--input", small_retail, "--output", str(tmp_path / "first"), "--show", "0"])
+    main(["clv_saved_model", "--input", str(tmp_path / "first" / "sales_lines"), "--output", str(tmp_path / "next")])
+    values = spark.read.parquet(str(tmp_path / "next" / "customer_values"))
+    assert_matches_sql(values, small_retail, valuation_sql.saved_model_values_of(f"({lines})"))

@@ -27,6 +27,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.isFile(location)
 
 
+def contains(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether the path is a folder with an entry of that name. HDFS would refuse to look below a file."""
+    return not is_file(spark, folder) and exists(spark, f"{folder}/{name}")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names in a folder, without hidden ones; none if the folder does not exist."""
     store, location = _locate(spark, folder)

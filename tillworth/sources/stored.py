@@ -22,10 +22,11 @@ MAX_CHANGE_PARTS = 16
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table: its schema, the folder of each named part, and the writer's own notes."""
+    """One version of a table: its schema and keys, the folder of each named part, and the writer's own notes."""
 
     version: int = 0
     schema: dict = field(default_factory=dict)
+    keys: Sequence[str] = ()
     parts: dict[str, str] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
 
@@ -33,9 +34,10 @@ class Commit:
 class _CommittedFolder:
     """The commit protocol that both kinds of table share."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str] = ()):
         self.spark = spark
         self.path = str(path)
+        self.keys = list(keys)
         self._known = Commit()
 
     @property
@@ -92,7 +94,7 @@ class _CommittedFolder:
         return frame.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
 
     def _commit(self, previous: Commit, schema: StructType, parts: dict[str, str], notes: dict) -> None:
-        commit = Commit(previous.version + 1, schema.jsonValue(), parts, previous.notes | notes)
+        commit = Commit(previous.version + 1, schema.jsonValue(), self.keys, parts, previous.notes | notes)
         files.create_text(self.spark, self._commit_path(commit.version), json.dumps(asdict(commit)))
 
 
@@ -145,10 +147,6 @@ class KeyedTable(_CommittedFolder):
     table is therefore a small write. ``compact`` folds the changes into a new base.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
-        super().__init__(spark, path)
-        self.keys = list(keys)
-
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the current version, or of an earlier one."""
         return self._current(self._as_of(version)).drop("_version", "_deleted")
@@ -225,3 +223,11 @@ class KeyedTable(_CommittedFolder):
         changed = self._scan(commit, list(changes.values()))
         kept = (self._newest(changed) if len(changes) > 1 else changed).where("NOT _deleted")
         return kept.unionByName(rows.join(changed.select(self.keys), self.keys, "left_anti")) if base else kept
+
+
+def open_stored(spark: SparkSession, path: str) -> StoredTable | KeyedTable | None:
+    """The table that has been committed at the path, of whichever kind; None if there is none."""
+    if not files.contains(spark, str(path), "commits"):
+        return None
+    table = StoredTable(spark, path)
+    return KeyedTable(spark, path, table.latest.keys) if table.latest.keys else table

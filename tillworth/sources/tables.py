@@ -1,20 +1,21 @@
 """Read the input tables by their declared columns.
 
-A ``source`` is a data folder that holds ``<table name>.parquet``, the location of the table itself, or
-``table:<name>`` for a table in the session's catalog. The sales log may also be delimited text.
+A ``source`` is a data folder that holds ``<table name>.parquet``, the location of the table itself, plain
+or stored by another job, or ``table:<name>`` for a table in the session's catalog. The sales log may also be
+delimited text.
 """
 
 import posixpath
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillworth.functions.delimited import MISSING_MARKERS
-from tillworth.schemas import LOG, SALE_FIELDS, InputTable
+from tillworth.schemas import LOG, SALE_FIELDS, SALE_TYPES, InputTable
 from tillworth.sources import files
 from tillworth.sources.scratch import materialize
+from tillworth.sources.stored import open_stored
 
 CATALOG_PREFIX = "table:"
 TEXT_SUFFIXES = (".gz", ".csv", ".tsv", ".txt")
@@ -27,9 +28,9 @@ class MissingColumnsError(ValueError):
 
 def locate(spark: SparkSession, source: str, table: InputTable) -> str:
     """The table's own location: inside the source if that is a data folder, else the source itself."""
-    source = str(source)
-    nested = f"{source.rstrip('/')}/{table.name}.parquet"
-    return nested if not source.startswith(CATALOG_PREFIX) and files.exists(spark, nested) else source
+    source, name = str(source).rstrip("/"), f"{table.name}.parquet"
+    is_data_folder = not source.startswith(CATALOG_PREFIX) and files.contains(spark, source, name)
+    return f"{source}/{name}" if is_data_folder else source
 
 
 def holds_text(spark: SparkSession, location: str) -> bool:
@@ -43,7 +44,7 @@ def holds_text(spark: SparkSession, location: str) -> bool:
 def read_table(spark: SparkSession, source: str, table: InputTable) -> DataFrame:
     """The declared columns of an input table, in their declared types."""
     location = locate(spark, source, table)
-    return _conform(_open(spark, location, table), table, location)
+    return _conform(_open(spark, location, table), table.types, location)
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:
@@ -57,21 +58,27 @@ def stream_table(spark: SparkSession, source: str, table: InputTable) -> DataFra
     location = locate(spark, source, table)
     reader = file_stream(spark)
     if location.startswith(CATALOG_PREFIX):
-        return _conform(reader.table(location.removeprefix(CATALOG_PREFIX)), table, location)
+        return _conform(reader.table(location.removeprefix(CATALOG_PREFIX)), table.types, location)
+    if open_stored(spark, location):
+        raise FileNotFoundError(f"{location} is a stored table; a stream needs a folder to which files are added.")
     # A file stream watches folders and globs only, so a table that is a single file is named by a glob.
     parent, name = posixpath.split(location)
     watched = posixpath.join(parent, f"{{{name}}}") if files.is_file(spark, location) else location
     schema = _open(spark, location, table).schema if files.any_file_name(spark, location) else table.schema
-    return _conform(reader.schema(schema).parquet(watched), table, location)
+    return _conform(reader.schema(schema).parquet(watched), table.types, location)
 
 
 def read_log(spark: SparkSession, source: str) -> DataFrame:
-    """The sales log, from a table or from tab- or comma-delimited files with a header, gzipped or not."""
+    """The sales log, from a table or from tab- or comma-delimited files with a header, gzipped or not.
+
+    Lines without a ``line_id`` get one that rises through each file. They are copied once for that, which also
+    turns gzip files, which cannot be split, into a table that can.
+    """
     location = locate(spark, source, LOG)
-    if holds_text(spark, location):
-        header = spark.read.text(location, recursiveFileLookup=True).first()
-        return read_text_log(spark, location, "," if header and "\t" not in header.value else "\t")
-    return _conform(_open(spark, location, LOG), LOG, location)
+    lines = _read_text_lines(spark, location) if holds_text(spark, location) else _open(spark, location, LOG)
+    if "line_id" in map(str.lower, lines.columns):
+        return _conform(lines, LOG.types, location)
+    return materialize(_conform(lines, SALE_TYPES, location).selectExpr("monotonically_increasing_id() line_id", "*"))
 
 
 def read_delimited(spark: SparkSession, path: str, delimiter: str = "\t", infer_types: bool = False) -> DataFrame:
@@ -94,22 +101,22 @@ def read_delimited(spark: SparkSession, path: str, delimiter: str = "\t", infer_
     return frame.replace(list(MISSING_MARKERS), None)
 
 
-def read_text_log(spark: SparkSession, path: str, delimiter: str = "\t") -> DataFrame:
-    """The sales log from delimited files. Columns are found by heading, and others are ignored.
+def _read_text_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The seven fields of delimited files, found by their headings.
 
-    ``line_id`` is generated and rises through each file. A gzip file cannot be split, so the lines are
-    unpacked once into a table that can. A damaged line stops the read: files that may hold some belong to
-    the export loaders, which set such lines aside.
+    A damaged line stops the read. Files that may hold some belong to the export loaders, which set them aside.
     """
-    text = read_delimited(spark, path, delimiter)
+    header = spark.read.text(path, recursiveFileLookup=True).first()
+    text = read_delimited(spark, path, "," if header and "\t" not in header.value else "\t")
     _require(text, [field.heading for field in SALE_FIELDS], path)
-    typed = [F.col(field.heading).cast(field.type).alias(field.column) for field in SALE_FIELDS]
-    return materialize(text.select(F.monotonically_increasing_id().alias("line_id"), *typed))
+    return text.selectExpr(*(f"{field.heading} AS {field.column}" for field in SALE_FIELDS))
 
 
 def _open(spark: SparkSession, location: str, table: InputTable) -> DataFrame:
     if location.startswith(CATALOG_PREFIX):
         return spark.table(location.removeprefix(CATALOG_PREFIX))
+    if stored := open_stored(spark, location):
+        return stored.read()
     if holds_text(spark, location):
         raise FileNotFoundError(f"{location} is neither the Parquet table {table.name} nor a folder that holds it.")
     return spark.read.parquet(location)
@@ -122,6 +129,6 @@ def _require(frame: DataFrame, columns: Iterable[str], location: str) -> None:
         raise MissingColumnsError(f"{location} lacks the columns {absent}; it has {frame.columns}.")
 
 
-def _conform(frame: DataFrame, table: InputTable, location: str) -> DataFrame:
-    _require(frame, table.types, location)
-    return frame.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in table.types.items()))
+def _conform(frame: DataFrame, types: dict[str, str], location: str) -> DataFrame:
+    _require(frame, types, location)
+    return frame.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in types.items()))
