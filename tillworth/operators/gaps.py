@@ -31,10 +31,10 @@ def with_gaps(periods: DataFrame) -> DataFrame:
 def gap_statistics(periods: DataFrame, rules: Rules, default_gap_sd: float) -> DataFrame:
     """One row per customer: span and idle time in weeks, the mean and deviation of their gaps, and spend.
 
-    ``muperiod`` is truncated to whole weeks and is 0 without a gap. The result reads from a written table.
+    ``muperiod`` is truncated to whole weeks and is 0 without a gap.
     """
     week, gap = ("week", "diff") if rules is Rules.ORIGINAL else ("running_week", "running_diff")
-    customers = materialize(
+    customers = (
         with_gaps(periods)
         .groupBy("cust_key")
         .agg(
@@ -45,7 +45,8 @@ def gap_statistics(periods: DataFrame, rules: Rules, default_gap_sd: float) -> D
             *spend_measures(),
         )
     )
-    latest_week = customers.agg(F.max("lastdate")).scalar()
+    # For a maximum, the optimizer skips the roll-up to periods, so this subquery is a scan without a shuffle.
+    latest_week = periods.agg(F.max("week" if rules is Rules.ORIGINAL else running_week())).scalar()
     return customers.withColumn("currentperiod", latest_week - F.col("lastdate")).selectExpr(
         "cust_key",
         "firstdate",

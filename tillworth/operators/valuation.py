@@ -29,7 +29,9 @@ def baseline_values(periods: DataFrame, purchases_per_period: int) -> DataFrame:
 
     Takes weekly periods and returns one row per grain, both from the same pass.
     """
-    months = periods.groupBy("cust_key", "ymo").agg(
+    # One shuffle by customer serves both the monthly totals and the count of customers.
+    by_customer = periods.repartition("cust_key")
+    months = by_customer.groupBy("cust_key", "ymo").agg(
         F.expr("sum(gross) AS gross"), F.expr("count(*) AS weeks"), F.expr("count(gross) AS priced_weeks")
     )
     totals = months.selectExpr(

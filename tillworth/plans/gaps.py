@@ -6,6 +6,7 @@ from tillworth.operators.gaps import gap_bands, gap_statistics, overdue, week_co
 from tillworth.plans.inputs import read_purchases
 from tillworth.settings import DEFAULTS, Rules, Settings
 from tillworth.sources.output import Output
+from tillworth.sources.scratch import materialize
 
 
 def interpurchase_gaps(spark: SparkSession, source: str) -> DataFrame:
@@ -28,9 +29,8 @@ def interpurchase_bands(
 ) -> DataFrame:
     """Find the expected gap and its band per purchase count, by the original rules, and write the tables."""
     out = Output(spark, output)
-    statistics = interpurchase_stats(spark, source, settings)
+    statistics = out.write("interpurchase_stats", interpurchase_stats(spark, source, settings))
     written = out.write_all(
-        interpurchase_stats=statistics,
         week_value_counts=week_counts(statistics.selectExpr("lifetime", "currentperiod", "1 AS customers")),
         interpurchase_bands=gap_bands(statistics, settings.band_z),
     )
@@ -44,7 +44,7 @@ def interpurchase_bands_corrected(spark: SparkSession, source: str, settings: Se
 
 def overdue_customers(spark: SparkSession, source: str, settings: Settings = DEFAULTS) -> DataFrame:
     """List the repeat customers who have been idle for longer than the band of their peers allows."""
-    statistics = interpurchase_stats_corrected(spark, source, settings)
+    statistics = materialize(interpurchase_stats_corrected(spark, source, settings).drop("sdperiod", "mupurchase"))
     return overdue(statistics, gap_bands(statistics, settings.band_z))
 
 

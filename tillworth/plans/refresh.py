@@ -1,7 +1,8 @@
 """Keeping stored tables in step with the feed of new, late and corrected lines.
 
 Each job builds its table from the log on the first run. Run again on the same output, it applies whatever
-the feed holds that is new, and so changes nothing if that is nothing.
+the feed holds that is new, and so changes nothing if that is nothing. The log itself is taken as closed:
+every later change must come through the feed.
 """
 
 from collections.abc import Sequence

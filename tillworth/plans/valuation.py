@@ -125,8 +125,8 @@ def customer_clv_sample(
 
 
 def _write_gaps(periods: DataFrame, out: Output, settings: Settings) -> None:
-    statistics = gap_statistics(periods, Rules.ORIGINAL, settings.default_gap_sd)
-    out.write_all(interpurchase_stats=statistics, interpurchase_bands=gap_bands(statistics, settings.band_z))
+    statistics = out.write("interpurchase_stats", gap_statistics(periods, Rules.ORIGINAL, settings.default_gap_sd))
+    out.write("interpurchase_bands", gap_bands(statistics, settings.band_z))
 
 
 def _charts(scored: DataFrame, values: DataFrame, sample: DataFrame) -> DataFrame:
