@@ -26,7 +26,7 @@ MAX_ITERATIONS = 100
 # A fit has converged when no coefficient would move by more than this share of its size.
 _STEP_TOLERANCE = 1e-5
 # Separable classes have no finite optimum; their fit ends when the deviance has no more than this to gain.
-_GAIN_TOLERANCE = 1e-14
+_GAIN_TOLERANCE = 1e-16
 # A feature is redundant if the terms before it leave less than this share of its sum of squares.
 _REDUNDANCY_TOLERANCE = 1e-11
 
