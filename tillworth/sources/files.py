@@ -52,6 +52,13 @@ def any_file_name(spark: SparkSession, pattern: str) -> str | None:
     return None
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder unless it exists, and return its full address."""
+    store, location = _locate(spark, path)
+    store.mkdirs(location)
+    return store.resolvePath(location).toString()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small UTF-8 file."""
     store, location = _locate(spark, path)
