@@ -38,11 +38,12 @@ def merge_spans(spans: Column) -> Column:
 
 def replace_spans(text: Column, spans: Column, filler: str = "") -> Column:
     """The text with the filler in place of each span. The spans count bytes, and are merged and in order."""
-
-    def rebuilt(data: Column) -> Column:
-        starts = F.array_prepend(spans["end"], F.lit(0).cast("bigint"))
-        ends = F.array_append(spans["start"], F.length(data).cast("bigint"))
-        kept = F.zip_with(starts, ends, lambda start, end: F.substring(data, start + 1, end - start).cast("string"))
-        return F.array_join(kept, filler)
-
-    return F.when(F.size(spans) > 0, let(text.cast("binary"), rebuilt)).otherwise(text)
+    starts = F.concat(F.array(F.lit(0)), spans["end"])
+    ends = F.concat(spans["start"], F.array(F.octet_length(text)))
+    # The repeats are references to one value, so the text is read once however many spans it has.
+    kept = F.zip_with(
+        F.array_repeat(text.cast("binary"), F.size(starts)),
+        F.zip_with(starts, ends, span),
+        lambda data, gap: F.substring(data, gap["start"] + 1, gap["end"] - gap["start"]).cast("string"),
+    )
+    return F.when(F.size(spans) > 0, F.array_join(kept, filler)).otherwise(text)
