@@ -119,7 +119,7 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     payloads = responses.select("payload_digest", "payload").dropDuplicates(["payload_digest"])
     originals = store(payloads.join(wanted, "payload_digest"))
     filled = join_counted(revisits.drop("payload"), originals, "payload_digest", "record_id", "left")
-    return responses.unionByName(filled).selectExpr(
+    return responses.unionByName(filled.drop("n_rows")).selectExpr(
         "page_id", "url", "try_to_timestamp(captured_at) AS captured_at", "string(payload) AS html"
     )
 
