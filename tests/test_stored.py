@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ SCHEMA = "key int, value string"
 
 
 def test_upserts_and_deletes_behave_like_a_dictionary(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored, "MAX_CHANGE_PARTS", 3)
+    monkeypatch.setattr(stored, "RANGE_GROWTH", 1)
     dice, table = random.Random(8), KeyedTable(spark, str(tmp_path), ["key"])
     versions = {1: dict.fromkeys(range(10), "base")}
     table.replace(literal_table(spark, versions[1].items(), SCHEMA))
@@ -24,19 +25,43 @@ def test_upserts_and_deletes_behave_like_a_dictionary(spark, tmp_path, monkeypat
         table.upsert(literal_table(spark, changes, f"{SCHEMA}, gone boolean"), delete_flag="gone")
         merged = versions[version - 1] | {key: None if gone else value for key, value, gone in changes}
         versions[version] = {key: value for key, value in merged.items() if value}
-    assert len(table.latest.parts) <= 4
+    assert len(table.latest.parts) > 1
 
     wanted = literal_table(spark, zip([0, 0, 3, 12, 15, 99]), "key int")
     for version in (1, 2, 4, 8):
         assert_rows(table.read(version), versions[version].items())
         found = [row for row in versions[version].items() if row[0] in (0, 3, 12, 15)]
         assert_rows(table.lookup(wanted, version), found)
-    table.compact()
-    assert list(table.latest.parts) == ["base"]
     assert_rows(KeyedTable(spark, str(tmp_path), ["key"]).read(), versions[8].items())
     assert_rows(table.written_since(6), [row for row in versions[8].items() if row[1] in ("v7", "v8")])
 
 
+def _rows_in(paths):
+    return sum(pq.read_metadata(str(path).removeprefix("file:")).num_rows for path in paths)
+
+
+def test_one_key_reads_and_rewrites_only_its_range(spark, tmp_path):
+    table, change = KeyedTable(spark, str(tmp_path), ["key"]), literal_table(spark, [(123_456, "new")], SCHEMA)
+    table.replace(spark.range(600_000).selectExpr("int(id) AS key", "'old' AS value"))
+    assert 0 < _rows_in(table.lookup(change).inputFiles()) < 150_000
+    before = table.latest.parts
+    table.upsert(change)
+    assert len(table.latest.parts.items() - before.items()) == 1
+    table.upsert(change.limit(0))
+    assert table.latest.version == 2
+
+
+def test_the_rows_written_per_batch_do_not_grow_with_the_batches(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "RANGE_GROWTH", 2)
+    table, written = KeyedTable(spark, str(tmp_path), ["id"]), [0]
+    table.create(spark.range(0).schema)
+    for batch in range(40):
+        table.upsert(spark.range(1000 * batch, 1000 * batch + 1000, numPartitions=1))
+        written.append(_rows_in(tmp_path.rglob("part-*.parquet")))
+    assert written[40] - written[30] < 1.5 * written[10]
+    assert table.read().count() == 40_000
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.replace(literal_table(spark, [(1, "kept")], SCHEMA), batch=1)

@@ -19,6 +19,17 @@ def array_literal(values: Iterable, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
+def range_start(starts: Sequence[int], value: Column) -> Column:
+    """The greatest of some ascending constants that is at most the value, or else the first, by binary search."""
+    constants = array_literal(starts, "bigint")
+    steps = array_literal([1 << power for power in reversed(range(len(starts).bit_length()))], "int")
+
+    def advance(place: Column, step: Column) -> Column:
+        return F.when(F.get(constants, place + step) <= value, place + step).otherwise(place)
+
+    return F.get(constants, F.aggregate(steps, F.lit(0), advance))
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few rows as a DataFrame that lives in the plan, so that reading it needs no Python worker."""
     struct = StructType.fromDDL(schema)

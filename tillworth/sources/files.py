@@ -71,15 +71,22 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all. An existing file is an error."""
-    store, location = _locate(spark, path)
-    _, draft = _locate(spark, f"{posixpath.dirname(path) or '.'}/.draft-{uuid.uuid4().hex}")
-    stream = store.create(draft, False)
+    draft = f"{posixpath.dirname(path) or '.'}/.draft-{uuid.uuid4().hex}"
+    store, location = _locate(spark, draft)
+    stream = store.create(location, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if store.exists(location) or not store.rename(draft, location):
-        raise FileExistsError(f"{path} exists already.")
+    rename(spark, draft, path)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new path in one step. An existing path is an error."""
+    store, location = _locate(spark, new_path)
+    store.mkdirs(store.makeQualified(location).getParent())
+    if store.exists(location) or not store.rename(_locate(spark, path)[1], location):
+        raise FileExistsError(f"{new_path} exists already.")
 
 
 class TemporaryFolder:

@@ -7,17 +7,22 @@ deleted, so earlier versions stay readable. A table has one writer at a time.
 """
 
 import json
+import math
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillworth.functions.literals import range_start
 from tillworth.sources import files
+from tillworth.sources.scratch import materialize
 
-MAX_CHANGE_PARTS = 16
+# A key range has about this many rows for each range of its table, so both grow with the root of the table's size.
+RANGE_GROWTH = 2000
+_LOWEST_KEY = -(2**63)
 
 
 @dataclass(frozen=True)
@@ -58,6 +63,11 @@ class _CommittedFolder:
         """Whether anything has been committed."""
         return self.latest.version > 0
 
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of the current version, or of an earlier one."""
+        commit = self._as_of(version)
+        return self._scan(commit, list(commit.parts.values())).drop("_version")
+
     def unused_folders(self) -> list[str]:
         """The data folders that the current version does not need, for whoever looks after retention."""
         used = {folder.partition("/")[0] for folder in self.latest.parts.values()}
@@ -80,6 +90,11 @@ class _CommittedFolder:
         frame.write.partitionBy(*partition_by).parquet(f"{self.path}/data/{folder}")
         return folder
 
+    def _write_parts(self, frame: DataFrame) -> dict[str, str]:
+        folder = self._write(frame, "part")
+        written = files.list_names(self.spark, f"{self.path}/data/{folder}")
+        return {part.removeprefix("part="): f"{folder}/{part}" for part in written}
+
     def _scan(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
         paths = [f"{self.path}/data/{folder}" for folder in folders]
         return self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(*paths)
@@ -101,11 +116,6 @@ class _CommittedFolder:
 class StoredTable(_CommittedFolder):
     """A table made of named parts, each of which is added or replaced whole."""
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of the current version, or of an earlier one."""
-        commit = self._as_of(version)
-        return self._scan(commit, list(commit.parts.values()))
-
     def create(self, schema: StructType) -> None:
         """Start as an empty table, unless the table exists."""
         if not self.exists():
@@ -125,104 +135,86 @@ class StoredTable(_CommittedFolder):
         frame = self._aligned(frame, previous)
         self._commit(previous, frame.schema, previous.parts | {name: self._write(frame)}, {})
 
-    def put_each(self, name: Column, frame: DataFrame) -> None:
-        """``put`` one part for each value of ``name``, in a single pass and a single commit.
+    def put_each(self, name: Column, frame: DataFrame, withdraw: Collection[str] = (), **notes) -> None:
+        """``put`` one part for each value of ``name`` and unlist those to ``withdraw``, in one pass and one commit.
 
         The names become folder names, so they should be plain letters, digits and dashes.
         """
         previous = self.latest
         frame = self._aligned(frame, previous)
-        # Equal ranges of (part, input split) give a small part one file and spread a large one over many tasks.
-        placed = frame.withColumns({"part": name, "_split": F.spark_partition_id()})
-        folder = self._write(placed.repartitionByRange("part", "_split").drop("_split"), "part")
-        written = files.list_names(self.spark, f"{self.path}/data/{folder}")
-        parts = {part.removeprefix("part="): f"{folder}/{part}" for part in written}
-        self._commit(previous, frame.schema, previous.parts | parts, {})
+        kept = {part: folder for part, folder in previous.parts.items() if part not in withdraw}
+        self._commit(previous, frame.schema, kept | self._write_parts(spread_parts(frame, name)), notes)
 
 
 class KeyedTable(_CommittedFolder):
-    """A table with one row per non-null key, changed by upserts.
+    """A table with one row per non-null key, changed by upserts. Its first key column is an integer or a date.
 
-    An upsert writes only the changed rows, and ``read`` lays them over the base. A small delivery to a huge
-    table is therefore a small write. ``compact`` folds the changes into a new base.
+    Each part holds a range of that column, sorted, and is named by where the range starts. A lookup reads only the
+    ranges of its keys, and an upsert rewrites only those. A few written keys, drawn by hash, start new ranges.
     """
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of the current version, or of an earlier one."""
-        return self._current(self._as_of(version)).drop("_version", "_deleted")
-
     def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows for the given keys. Only those rows, not the table, are shuffled to settle changes."""
+        """The rows for the given keys."""
         commit = self._as_of(version)
-        rows = self._scan(commit, list(commit.parts.values())).join(keys.select(self.keys), self.keys, "left_semi")
-        newest = self._newest(rows) if len(commit.parts) > 1 else rows
-        return newest.where("NOT _deleted").drop("_version", "_deleted")
+        rows = self._scan(commit, [commit.parts[part] for part in self._tally(commit, keys) if part in commit.parts])
+        return rows.join(keys.select(self.keys), self.keys, "left_semi").drop("_version")
 
     def written_since(self, version: int) -> DataFrame:
         """The current rows that were written after the given version."""
-        commit = self._as_of(None)
-        rows = self._scan(commit, list(commit.parts.values())).where(f"_version > {version}")
-        newest = self._newest(rows) if commit.version > version + 1 else rows
-        return newest.where("NOT _deleted").drop("_version", "_deleted")
+        rewritten = set(self.latest.parts.values()) - set(self._as_of(version).parts.values())
+        return self._scan(self.latest, sorted(rewritten)).where(f"_version > {version}").drop("_version")
 
     def create(self, schema: StructType) -> None:
         """Start as an empty table, unless the table exists."""
         if not self.exists():
-            stamped = StructType([*schema]).add("_version", "long").add("_deleted", "boolean")
-            self._commit(self.latest, stamped, {}, {})
+            self._commit(self.latest, StructType([*schema]).add("_version", "long"), {}, {})
 
     def replace(self, frame: DataFrame, **notes) -> None:
         """Make the frame the whole table. The notes are committed together with it."""
         previous = self.latest
-        rows = self._stamped(frame, previous, F.lit(False))
-        self._commit(previous, rows.schema, {"base": self._write(rows)}, notes)
+        rows = frame.withColumn("_version", F.expr(f"{previous.version + 1}L"))
+        starts = {_LOWEST_KEY, *self._draw_starts(rows, rows.count(), 0)}
+        self._commit(previous, rows.schema, self._write_ranges(rows, starts), notes)
 
     def upsert(self, changes: DataFrame, delete_flag: str | None = None, **notes) -> None:
-        """Insert or update one row per key, or delete it where the named extra column is true."""
-        previous = self._as_of(None)
-        if delete_flag:
-            rows = self._stamped(changes, previous, F.col(delete_flag)).drop(delete_flag)
-        else:
-            rows = self._stamped(changes, previous, F.lit(False))
-        rows = self._aligned(rows, previous)
-        if not previous.parts:
-            self._commit(previous, rows.schema, {"base": self._write(rows.where("NOT _deleted"))}, notes)
-            return
-        base, earlier = self._split(previous)
-        if len(earlier) >= MAX_CHANGE_PARTS:
-            rows = self._newest(rows.unionByName(self._scan(previous, list(earlier.values()))))
-            earlier = {}
-        parts = base | earlier | {f"change-{previous.version + 1}": self._write(rows)}
-        self._commit(previous, rows.schema, parts, notes)
-
-    def compact(self) -> None:
-        """Rewrite the table as one base, which makes reading it a plain scan again."""
+        """Insert or update one row per key, or delete it where the named extra column is true.
+
+        Without any row or new note, nothing is committed.
+        """
         previous = self._as_of(None)
-        rows = self._current(previous)
-        self._commit(previous, rows.schema, {"base": self._write(rows)}, {})
-
-    @staticmethod
-    def _stamped(frame: DataFrame, previous: Commit, deleted: Column) -> DataFrame:
-        return frame.withColumns({"_version": F.expr(f"{previous.version + 1}L"), "_deleted": deleted})
-
-    @staticmethod
-    def _split(commit: Commit) -> tuple[dict[str, str], dict[str, str]]:
-        base = {name: folder for name, folder in commit.parts.items() if name == "base"}
-        return base, {name: folder for name, folder in commit.parts.items() if name != "base"}
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        """A key has at most one row per part, so no window here is larger than the number of parts."""
-        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
-        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
-
-    def _current(self, commit: Commit) -> DataFrame:
-        base, changes = self._split(commit)
-        rows = self._scan(commit, list(base.values()))
-        if not changes:
-            return rows
-        changed = self._scan(commit, list(changes.values()))
-        kept = (self._newest(changed) if len(changes) > 1 else changed).where("NOT _deleted")
-        return kept.unionByName(rows.join(changed.select(self.keys), self.keys, "left_anti")) if base else kept
+        changes = materialize(changes.withColumn("_version", F.expr(f"{previous.version + 1}L")))
+        staying = changes.where(~F.col(delete_flag)).drop(delete_flag) if delete_flag else changes
+        added = self._aligned(staying, previous)
+        parts, touched = dict(previous.parts), self._tally(previous, changes)
+        if touched:
+            starts = {*map(int, touched), *self._draw_starts(added, sum(touched.values()), len(parts))}
+            stored = self._scan(previous, [parts.pop(part) for part in touched if part in parts])
+            parts |= self._write_ranges(added.unionByName(stored.join(changes, self.keys, "left_anti")), starts)
+        if touched or previous.notes | notes != previous.notes:
+            self._commit(previous, added.schema, parts, notes)
+
+    def _position(self, rows: DataFrame) -> Column:
+        return F.unix_date(self.keys[0]) if dict(rows.dtypes)[self.keys[0]] == "date" else F.col(self.keys[0])
+
+    def _tally(self, commit: Commit, rows: DataFrame) -> dict[str, int]:
+        """How many of the rows fall into each range that any falls into."""
+        starts = sorted({_LOWEST_KEY, *map(int, commit.parts)})
+        return dict(rows.groupBy(range_start(starts, self._position(rows)).cast("string")).count().collect())
+
+    def _draw_starts(self, rows: DataFrame, n_rows: int, n_ranges: int) -> list[int]:
+        spacing = RANGE_GROWTH * max(math.isqrt(n_ranges**2 + n_rows // RANGE_GROWTH), 1)
+        drawn = rows.where(F.xxhash64(*self.keys) < _LOWEST_KEY + 2**64 // (spacing + 1))
+        return [start for (start,) in drawn.select(self._position(rows)).collect()]
+
+    def _write_ranges(self, rows: DataFrame, starts: Collection[int]) -> dict[str, str]:
+        placed = rows.withColumn("part", range_start(sorted(starts), self._position(rows)))
+        return self._write_parts(placed.repartition("part").sortWithinPartitions("part", *self.keys))
+
+
+def spread_parts(frame: DataFrame, name: Column) -> DataFrame:
+    """Add ``part``, and lay the rows out so that a small part gets one file and a large one many tasks."""
+    placed = frame.withColumns({"part": name, "_split": F.spark_partition_id()})
+    return placed.repartitionByRange("part", "_split").drop("_split")
 
 
 def open_stored(spark: SparkSession, path: str) -> StoredTable | KeyedTable | None:

@@ -38,7 +38,9 @@ def stream_feed_lateness(
     streaming ``dropDuplicates`` would send every copy of a much repeated message to one task.
     """
     out = Output(spark, output, resume=True)
-    log = read_log(spark, source)
+    logged = KeyedTable(spark, out.path("logged_lines"), ["line_id"])
+    if not logged.exists():
+        logged.replace(read_log(spark, source).select("line_id"))
     feed = stream_table(spark, source, FEED).select("message_id", "sent_at", "line_id", "dt_key")
     seen = KeyedTable(spark, out.path("seen_messages"), ["message_id"])
     seen.create(feed.select("message_id").schema)
@@ -47,9 +49,9 @@ def stream_feed_lateness(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         messages = materialize(batch.distinct())
-        unseen = messages.join(seen.lookup(messages), "message_id", "left_anti")
+        unseen = materialize(messages.join(seen.lookup(messages), "message_id", "left_anti"))
         if not has_batch(days, batch_id):
-            days.replace(add_lateness(days.read(), unseen, log), batch=batch_id)
+            days.replace(add_lateness(days.read(), unseen, logged.lookup(unseen)), batch=batch_id)
         seen.upsert(unseen.select("message_id"))
 
     run_stream(feed, store, out, every)
@@ -68,17 +70,21 @@ def stream_winback_alerts(
     An alert is never withdrawn, but a late message can move its ``return_date`` to an earlier day.
     """
     out = Output(spark, output, resume=True)
-    churned = churned_customers(read_purchases(spark, source), settings.churn_after)
+    churned = KeyedTable(spark, out.path("churned_customers"), ["cust_key"])
+    if churned.latest.notes.get("churn_after") != settings.churn_after:
+        found = materialize(churned_customers(read_purchases(spark, source), settings.churn_after))
+        churned.replace(found, churn_after=settings.churn_after)
     alerts = KeyedTable(spark, out.path("winback_alerts"), ["cust_key"])
-    alerts.create(churned.selectExpr("cust_key", "last_date", "last_date AS return_date", "histvalue").schema)
-    churned = materialize(churned)
+    alerts.create(churned.read().selectExpr("cust_key", "last_date", "last_date AS return_date", "histvalue").schema)
 
     def store(sales: DataFrame, _: int) -> None:
         # One row per customer and day meets the join, however many messages a busy account sends.
+        days = materialize(sales.distinct())
+        gone = churned.lookup(days)
         returns = materialize(
-            churned.join(sales.distinct(), "cust_key")
+            gone.join(days, "cust_key")
             .where("sale_date > last_date")
-            .groupBy(*churned.columns)
+            .groupBy(*gone.columns)
             .agg(F.min("sale_date").alias("return_date"))
         )
         raised = alerts.lookup(returns).selectExpr("cust_key", "return_date AS raised_for")
