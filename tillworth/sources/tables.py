@@ -9,9 +9,12 @@ import posixpath
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from tillworth.functions.delimited import MISSING_MARKERS
+from tillworth.functions.delimited import MISSING_MARKERS, matches
+from tillworth.operators.joins import attach_lookup
+from tillworth.operators.ranking import with_row_number
 from tillworth.schemas import LOG, SALE_FIELDS, SALE_TYPES, InputTable
 from tillworth.sources import files
 from tillworth.sources.scratch import materialize
@@ -20,12 +23,17 @@ from tillworth.sources.stored import open_stored
 CATALOG_PREFIX = "table:"
 TEXT_SUFFIXES = (".gz", ".csv", ".tsv", ".txt")
 BYTES_PER_BATCH = 1 << 40
+ROW_DIGEST = "sum(CAST(xxhash64(to_json(struct(*))) AS decimal(38,0)))"
 
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that it is declared to have."""
 
 
+class DamagedLogError(ValueError):
+    """A text log holds a number that is not in its field's declared format."""
+
+
 def locate(spark: SparkSession, source: str, table: InputTable) -> str:
     """The table's own location: inside the source if that is a data folder, else the source itself."""
     source, name = str(source).rstrip("/"), f"{table.name}.parquet"
@@ -47,6 +55,11 @@ def read_table(spark: SparkSession, source: str, table: InputTable) -> DataFrame
     return _conform(_open(spark, location, table), table.types, location)
 
 
+def digest_rows(frame: DataFrame) -> tuple:
+    """The number of rows and the sum of their hashes: any change to the rows shows, but not their order."""
+    return tuple(frame.selectExpr("count(*)", ROW_DIGEST).first())
+
+
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A stream reader that takes a backlog of files in bounded batches, and skips none for its age."""
     # By default Spark ignores a file that is a week older than the newest one it has seen.
@@ -71,14 +84,19 @@ def stream_table(spark: SparkSession, source: str, table: InputTable) -> DataFra
 def read_log(spark: SparkSession, source: str) -> DataFrame:
     """The sales log, from a table or from tab- or comma-delimited files with a header, gzipped or not.
 
-    Lines without a ``line_id`` get one that rises through each file. They are copied once for that, which also
-    turns gzip files, which cannot be split, into a table that can.
+    Lines without a ``line_id`` are numbered through their files in the order of the paths. They are copied once
+    for that, which also turns gzip files, which cannot be split, into a table that can.
     """
     location = locate(spark, source, LOG)
-    lines = _read_text_lines(spark, location) if holds_text(spark, location) else _open(spark, location, LOG)
+    if holds_text(spark, location):
+        return _read_text_lines(spark, location)
+    lines = _open(spark, location, LOG)
     if "line_id" in map(str.lower, lines.columns):
         return _conform(lines, LOG.types, location)
-    return materialize(_conform(lines, SALE_TYPES, location).selectExpr("monotonically_increasing_id() line_id", "*"))
+    sales = _conform(lines, SALE_TYPES, location)
+    if location.startswith(CATALOG_PREFIX) or open_stored(spark, location):
+        return _number_by_content(sales)
+    return _number_by_place(_with_places(sales))
 
 
 def read_delimited(spark: SparkSession, path: str, delimiter: str = "\t", infer_types: bool = False) -> DataFrame:
@@ -109,7 +127,36 @@ def _read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     header = spark.read.text(path, recursiveFileLookup=True).first()
     text = read_delimited(spark, path, "," if header and "\t" not in header.value else "\t")
     _require(text, [field.heading for field in SALE_FIELDS], path)
-    return text.selectExpr(*(f"{field.heading} AS {field.column}" for field in SALE_FIELDS))
+    faults = (
+        F.when(~matches(F.col(field.heading), field.pattern), F.concat(F.lit(f"{field.heading}: "), field.heading))
+        for field in SALE_FIELDS
+        if field.pattern
+    )
+    typed = (F.col(field.heading).try_cast(field.type).alias(field.column) for field in SALE_FIELDS)
+    placed = _with_places(text.select(*typed, F.coalesce(*faults).alias("fault")))
+    if damaged := placed.where("fault IS NOT NULL").first():
+        raise DamagedLogError(f"{damaged.path} has a malformed number in {damaged.fault}")
+    return _number_by_place(placed)
+
+
+def _with_places(lines: DataFrame) -> DataFrame:
+    """Copy scanned lines with their file, the offset of their split of it, and a counter that rises through that."""
+    located = lines.selectExpr("*", "_metadata.file_path AS path", "_metadata.file_block_start AS offset")
+    return materialize(located.withColumn("n", F.monotonically_increasing_id()))
+
+
+def _number_by_place(placed: DataFrame) -> DataFrame:
+    """Number lines from 1, alike however Spark split the files and packed them into tasks."""
+    lines = placed.selectExpr("*", "concat(offset, ' ', path) AS split")
+    splits = lines.groupBy("path", "offset", "split").agg(F.expr("count(*) AS size"), F.expr("max(n) AS last"))
+    # This window spans one row per input split.
+    shifts = splits.selectExpr("split", "sum(size) OVER (ORDER BY path, offset) - last AS shift")
+    return attach_lookup(lines, shifts, "split", spread_by="n").selectExpr("n + shift AS line_id", *SALE_TYPES)
+
+
+def _number_by_content(lines: DataFrame) -> DataFrame:
+    """Number lines that have no order of files. Only equal lines tie, so the numbered table is always the same."""
+    return with_row_number(lines, ["dt_key", *SALE_TYPES], "line_id").select(*LOG.types)
 
 
 def _open(spark: SparkSession, location: str, table: InputTable) -> DataFrame:
