@@ -12,19 +12,17 @@ from tillworth.plans.inputs import read_purchases
 from tillworth.settings import DEFAULTS, Grain, Settings
 from tillworth.sources.output import Output
 from tillworth.sources.scratch import materialize
-from tillworth.sources.stored import StoredTable
 from tillworth.sources.tables import read_log
 
 
 def publish_calendar_lines(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Publish the lines with their calendar columns, one folder per month and one for undated lines.
 
-    Publishing to the same output again replaces the months found in the source and leaves the others alone.
+    The table is plain Parquet, which any tool can read. Publishing to the same output again replaces the months
+    found in the source and leaves the others alone.
     """
-    table = StoredTable(spark, Output(spark, output, resume=True).path("calendar_lines"))
-    month = F.expr("coalesce(left(string(ymo), 7), 'undated')")
-    table.put_each(month, with_calendar(read_log(spark, source)))
-    return table.read()
+    lines, month = with_calendar(read_log(spark, source)), F.expr("coalesce(left(string(ymo), 7), 'undated')")
+    return Output(spark, output, resume=True).publish_parts("calendar_lines", lines, month)
 
 
 def period_index(spark: SparkSession, source: str) -> DataFrame:

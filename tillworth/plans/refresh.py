@@ -26,7 +26,7 @@ from tillworth.settings import DEFAULTS, Settings
 from tillworth.sources.output import Output, run_together
 from tillworth.sources.scratch import materialize, scratch_scope
 from tillworth.sources.stored import KeyedTable
-from tillworth.sources.tables import read_log, read_table
+from tillworth.sources.tables import digest_rows, read_log, read_table
 
 
 def apply_delivery(lines: KeyedTable, delivery: DataFrame) -> None:
@@ -50,8 +50,8 @@ def merge_line_feed(spark: SparkSession, source: str, output: str | None = None,
 class LiveTotals:
     """Stored totals of a log's dated customer lines that follow the feed without being rebuilt.
 
-    Beside the totals lies a table of each line's newest message. A delivery goes there first. The totals then
-    catch up from the version of that table that they last noted: each line that has changed since withdraws
+    Beside the totals lies a narrow copy of the log, kept by line id. A delivery goes there first. The totals then
+    catch up from the version of that copy that they last noted: each line that has changed since withdraws
     its old state and adds its new one. A stop between the two steps is made good by the next delivery.
     """
 
@@ -59,31 +59,31 @@ class LiveTotals:
 
     def __init__(self, out: Output, name: str, keys: Sequence[str], log: DataFrame):
         self.keys = keys
-        self.log = log.select("line_id", *self.COUNTED)
         self.totals = KeyedTable(out.spark, out.path(name), keys)
-        self.messages = KeyedTable(out.spark, out.path(f"{name}_messages"), ["line_id"])
-        self.messages.create(self.log.selectExpr("*", "bigint(NULL) AS message_id").schema)
+        self.lines = KeyedTable(out.spark, out.path(f"{name}_lines"), ["line_id"])
+        if not self.lines.exists():
+            self.lines.replace(log.selectExpr("line_id", *self.COUNTED, "bigint(NULL) AS message_id"))
         if not self.totals.exists():
-            self.totals.replace(additive_totals(keys, self.log), messages_version=1)
+            self.totals.replace(materialize(additive_totals(keys, self.lines.read())), lines_version=1)
 
     def apply(self, delivery: DataFrame) -> None:
         """Bring the totals up to date with a delivery of messages."""
         with scratch_scope():
             latest = materialize(latest_messages(delivery, self.COUNTED))
-            self.messages.upsert(newer_messages(latest, self.messages.lookup(latest).select("line_id", "message_id")))
+            self.lines.upsert(newer_messages(latest, self.lines.lookup(latest).select("line_id", "message_id")))
             self._catch_up()
 
     def _catch_up(self) -> None:
-        noted = self.totals.latest.notes["messages_version"]
-        changed = self.messages.written_since(noted)
-        restated = self.messages.lookup(changed, noted)
-        logged = self.log.join(changed, "line_id", "left_semi").join(restated, "line_id", "left_anti")
-        differences = materialize(additive_totals(self.keys, changed, withdrawn=[restated, logged]))
+        noted = self.totals.latest.notes["lines_version"]
+        if noted == self.lines.latest.version:
+            return
+        changed = self.lines.written_since(noted)
+        differences = materialize(additive_totals(self.keys, changed, withdrawn=[self.lines.lookup(changed, noted)]))
         touched = add_totals(self.keys, self.totals.lookup(differences), differences)
         self.totals.upsert(
             touched.selectExpr("*", "n_lines = 0 AS emptied"),
             delete_flag="emptied",
-            messages_version=self.messages.latest.version,
+            lines_version=self.lines.latest.version,
         )
 
 
@@ -104,25 +104,29 @@ def clv_refresh_merge(
     """Revalue all customers with the feed applied, merge that into the stored values, and report the changes.
 
     Month numbers, the range of the scores and the mean lifetime all move with the feed, so a customer without
-    any message can change value too. The merge is one commit, which writes only the rows that differ.
+    any message can change value too. The report sets the new values against those of the log alone. It is stored
+    as ``value_changes`` before the merge, which is one commit, and a repeated refresh returns it as it is.
     """
-    log, saved = read_log(spark, source), load_model(spark, model)
-    table = KeyedTable(spark, Output(spark, output, resume=True).path("customer_values"), ["cust_key"])
+    log, feed = read_log(spark, source), read_table(spark, source, FEED)
+    out, saved = Output(spark, output, resume=True), load_model(spark, model)
+    table = KeyedTable(spark, out.path("customer_values"), ["cust_key"])
 
     def valuation(lines: DataFrame) -> DataFrame:
         return routine_values(Purchases(lines), saved, settings).select(*VALUE_COLUMNS)
 
-    def stored_valuation() -> DataFrame:
+    def first_valuation() -> DataFrame:
         if not table.exists():
             table.replace(valuation(log))
-        return table.read()
+        return table.read(version=1)
 
     def fresh_valuation() -> DataFrame:
-        latest = materialize(latest_messages(read_table(spark, source, FEED), LiveTotals.COUNTED))
+        latest = materialize(latest_messages(feed, LiveTotals.COUNTED))
         return valuation(current_lines(log.select("line_id", *LiveTotals.COUNTED), latest))
 
-    old, new = run_together(spark, stored_valuation, fresh_valuation)
-    changes = materialize(value_changes(old, new))
-    differing = changes.where("differs").selectExpr(*VALUE_COLUMNS, "action = 'delete' AS gone")
-    table.upsert(differing, delete_flag="gone")
-    return changes.selectExpr("cust_key", "action", "old_clv", "clv_hat AS new_clv")
+    def compare() -> DataFrame:
+        return value_changes(*run_together(spark, first_valuation, fresh_valuation))
+
+    report = out.stage("value_changes", (digest_rows(feed), saved, settings), compare)
+    pending = value_changes(table.read(), report.where("action <> 'delete'").select(*VALUE_COLUMNS)).where("differs")
+    table.upsert(pending.selectExpr(*VALUE_COLUMNS, "action = 'delete' AS gone"), delete_flag="gone")
+    return report.selectExpr("cust_key", "action", "old_clv", "clv_hat AS new_clv")

@@ -1,15 +1,18 @@
 """The folder to which a job writes its results."""
 
+import hashlib
+import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from functools import partial
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillworth.sources import files
 from tillworth.sources.scratch import scratch_folder
+from tillworth.sources.stored import StoredTable, spread_parts
 
 
 def run_together[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
@@ -19,6 +22,11 @@ def run_together[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
         return [step.result() for step in running]
 
 
+def fingerprint(made_from: object) -> str:
+    """A digest of the inputs and settings behind a table, by which a later run knows that it is still good."""
+    return hashlib.sha256(repr(made_from).encode()).hexdigest()
+
+
 class Output:
     """A folder of named Parquet tables; scratch space if no folder is given.
 
@@ -45,3 +53,26 @@ class Output:
         """Write several tables side by side and return them as read back."""
         writes = [partial(self.write, name, frame) for name, frame in tables.items()]
         return dict(zip(tables, run_together(self.spark, *writes), strict=True))
+
+    def stage(self, name: str, made_from: object, build: Callable[[], DataFrame]) -> DataFrame:
+        """The stored table of that name, built only if it was not finished before from the same things."""
+        table = StoredTable(self.spark, self.path(name))
+        if table.latest.notes.get("made_from") != fingerprint(made_from):
+            table.replace(build(), made_from=fingerprint(made_from))
+        return table.read()
+
+    def publish_parts(self, name: str, frame: DataFrame, part: Column) -> DataFrame:
+        """Put one folder for each value of ``part`` into a plain Parquet table, and return the whole table.
+
+        A folder is written aside and then renamed into place. The one that it supersedes is kept, in
+        ``<name>_superseded``. A stop between those two renames leaves that part missing until the next run.
+        """
+        draft, table = files.TemporaryFolder(self.spark, self.folder), self.path(name)
+        spread_parts(frame, part).write.partitionBy("part").parquet(f"{draft.path}/new")
+        files.make_folder(self.spark, table)
+        for folder in files.list_names(self.spark, f"{draft.path}/new"):
+            if files.exists(self.spark, f"{table}/{folder}"):
+                files.rename(self.spark, f"{table}/{folder}", f"{table}_superseded/{folder}/{time.time_ns()}")
+            files.rename(self.spark, f"{draft.path}/new/{folder}", f"{table}/{folder}")
+        draft.remove()
+        return self.spark.read.schema(frame.schema).parquet(table).drop("part")
