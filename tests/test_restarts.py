@@ -28,13 +28,14 @@ from tillworth.sources.stored import KeyedTable, StoredTable
 STAGES = ("quarantine", "sales_lines", "purchase_history", "scored_periods", "customer_values")
 
 
-def test_a_stopped_run_from_exports_redoes_only_unfinished_stages(spark, awkward, tmp_path):
+def test_a_stopped_run_from_exports_redoes_only_unfinished_stages(spark, awkward, tmp_path, monkeypatch):
     def versions():
         return [StoredTable(spark, str(tmp_path / stage)).latest.version for stage in STAGES]
 
     run = partial(restartable.clv_run_from_exports, spark, awkward, str(tmp_path))
     stop_before_commit("purchase_history", run)
     assert versions() == [1, 1, 0, 0, 0]
+    monkeypatch.setattr(exports, "restore_exports", lambda *_: pytest.fail("The archive was restored again."))
     stop_before_commit("customer_values", run)
     assert versions() == [1, 1, 1, 1, 0]
     for _ in range(2):
@@ -45,6 +46,15 @@ def test_a_stopped_run_from_exports_redoes_only_unfinished_stages(spark, awkward
     assert versions() == [1, 1, 1, 2, 2]
 
 
+def test_a_run_from_exports_notices_a_correction_of_the_same_size(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for amount in ("10.00", "90.00"):
+        text = f"{TAB_HEADER}\n1\t20170101\tA\tMug\tweb\t1\t{amount}\n"
+        (tmp_path / "in" / "a.csv.gz").write_bytes(gzip.compress(text.encode(), compresslevel=0))
+        values = restartable.clv_run_from_exports(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+        assert values.first().histvalue == Decimal(amount)
+
+
 def test_a_load_stopped_between_lines_and_ledger_neither_loses_nor_doubles(spark, awkward, tmp_path):
     load = partial(exports.export_load_resume, spark, awkward, str(tmp_path))
     stop_before_commit("ledger", partial(load, files_per_batch=4), commits_allowed=1)
@@ -64,24 +74,24 @@ def test_a_file_delivered_again_is_skipped_and_one_without_lines_is_refused(spar
         return exports.export_load_resume(spark, str(tmp_path / "in"), str(tmp_path / "out"))
 
     text = f"{TAB_HEADER}\n1\t20170101\tA\tMug\tweb\t1\t2.50\n"
-    deliver("monday/a.csv.gz", text)
+    deliver("monday [1]+100%/a.csv.gz", text)
     deliver("tuesday/a.csv.gz", text)
     expected = [("a.csv.gz", "loaded", 2, 1, 0, Decimal("2.50")), ("b.csv.gz", "refused", 0, 0, 0, Decimal("0.00"))]
     assert_rows(deliver("tuesday/b.csv.gz", ""), expected)
+    (repeated,) = StoredTable(spark, str(tmp_path / "out" / "repeated_files")).read().collect()
+    assert "tuesday/a" in repeated.path and "monday" in repeated.counted_path
 
 
 def test_republishing_a_month_replaces_it_and_leaves_the_others(spark, tmp_path):
     first = [sale(1, 1, 20170105, 1), sale(2, 1, 20170205, 2), sale(3, 2, 20170206, 3), sale(4, None, 0, 4)]
     history.publish_calendar_lines(spark, write_tables(tmp_path / "a", transaction_lines=first), str(tmp_path))
-    table = StoredTable(spark, str(tmp_path / "calendar_lines"))
-    before = table.latest.parts
+    table = tmp_path / "calendar_lines"
+    before = set(table.rglob("*.parquet"))
     again = write_tables(tmp_path / "b", transaction_lines=[sale(5, 1, 20170228, 5)])
     assert_rows(history.publish_calendar_lines(spark, again, str(tmp_path)).select("line_id"), [(1,), (4,), (5,)])
-    assert {name: folder == before[name] for name, folder in table.latest.parts.items()} == {
-        "2017-01": True,
-        "2017-02": False,
-        "undated": True,
-    }
+    plain = spark.read.parquet(str(table)).select("line_id", "part")
+    assert_rows(plain, [(1, "2017-01"), (4, "undated"), (5, "2017-02")])
+    assert {path.parent.name for path in before ^ set(table.rglob("*.parquet"))} == {"part=2017-02"}
 
 
 def test_a_batch_of_estimates_is_appended_once(spark, awkward, tmp_path):
@@ -110,6 +120,9 @@ def test_older_messages_do_not_overwrite_newer_ones(spark, awkward, newest_first
     stop_before_commit("sales_lines", newer, commits_allowed=2)
     newer()
     assert_matches_sql(older(), awkward, refresh_sql.MERGED_LINES)
+    finished = set(tmp_path.rglob("*"))
+    newer()
+    assert set(tmp_path.rglob("*")) == finished
 
 
 def test_period_totals_catch_up_with_a_delivery_that_was_stopped(spark, awkward, newest_first, tmp_path):
@@ -124,7 +137,7 @@ def test_a_stopped_revaluation_leaves_the_old_table_and_a_repeated_one_the_new(s
     stop_before_commit("customer_values", revalue, commits_allowed=1)
     table = KeyedTable(spark, str(tmp_path / "customer_values"), ["cust_key"])
     assert_matches_sql(table.read(), awkward, valuation_sql.SAVED_MODEL_VALUES)
-    assert {row.action for row in revalue().collect()} == {"insert", "update", "delete"}
-    assert revalue().where("action <> 'update' OR NOT (old_clv <=> new_clv)").isEmpty()
-    assert table.written_since(2).isEmpty()
+    for _ in range(2):
+        assert_matches_sql(revalue(), awkward, refresh_sql.VALUE_CHANGES)
+        assert (table.latest.version, StoredTable(spark, str(tmp_path / "value_changes")).latest.version) == (2, 1)
     assert_matches_sql(table.read(), awkward, valuation_sql.saved_model_values_of(f"({refresh_sql.MERGED_LINES})"))

@@ -12,13 +12,13 @@ from pyspark.errors import AnalysisException
 from tests.compare import assert_matches_sql, assert_rows, duck
 from tests.made_up import HEADINGS, TAB_HEADER
 from tillworth.operators.exports import with_headers
-from tillworth.plans import exports, valuation, valuation_sql
+from tillworth.plans import exports, exports_sql, valuation, valuation_sql
 from tillworth.schemas import EXPORT_ARCHIVE
 from tillworth.sources.export_files import number_lines, restore_exports, scan_exports
 from tillworth.sources.models import load_coefficients, save_coefficients
 from tillworth.sources.output import Output, run_together
 from tillworth.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
-from tillworth.sources.tables import MissingColumnsError, read_delimited, read_log, read_table
+from tillworth.sources.tables import DamagedLogError, MissingColumnsError, read_delimited, read_log, read_table
 
 
 def _write_text(path, rows, delimiter="\t"):
@@ -46,6 +46,41 @@ def test_text_columns_are_found_by_heading_and_lines_keep_their_order(spark, tmp
     assert log.orderBy("line_id").drop("line_id").collect() == expected
 
 
+@pytest.mark.parametrize("split_bytes", ["700", "1g"])
+def test_text_lines_get_the_same_ids_however_the_files_are_read(spark, tmp_path, split_bytes):
+    lines = [(n, 20170101, "A", "Mug", "web", 1, "2.50") for n in range(1, 301)]
+    _write_text(tmp_path / "a.csv.gz", [HEADINGS, *lines[:20]])
+    (tmp_path / "b.tsv").write_text("\n".join("\t".join(map(str, line)) for line in [HEADINGS, *lines[20:200]]))
+    _write_text(tmp_path / "c.csv.gz", [HEADINGS, *lines[200:]])
+    spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    try:
+        assert_rows(read_log(spark, str(tmp_path)).select("line_id", "cust_key"), [(n, n) for n in range(1, 301)])
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize("amount", ["12.345", "1e3", "two"])
+def test_a_malformed_number_in_a_text_log_is_an_error_that_names_the_file(spark, tmp_path, amount):
+    with pytest.raises(DamagedLogError, match=f"log.csv.gz has a malformed number in gross: {amount}"):
+        read_log(spark, _write_text(tmp_path / "log.csv.gz", [HEADINGS, (1, 20170101, "A", "Mug", "web", 1, amount)]))
+
+
+def test_a_preview_stops_reading_early_and_writes_nothing(spark, tmp_path):
+    lines = [TAB_HEADER, "", "damaged", *(f"{number}\t20170101\tA\tMug\tweb\t1\t2.50" for number in range(4, 50_000))]
+    # The file is cut off on purpose, so reading it to its end would fail.
+    (tmp_path / "cut 1+1%.csv.gz").write_bytes(gzip.compress("\r\n".join(lines).encode())[:3000])
+    scratch = set(Path(shared_folder(spark)).iterdir())
+    expected = [("cut 1+1%.csv.gz", n - 2, n, "tab", lines[n - 1]) for n in range(3, 13)]
+    assert_rows(exports.export_preview(spark, str(tmp_path)), expected)
+    tried = exports.export_trial_load(spark, str(tmp_path), size=2).select("outcome", "cust_key", "gross")
+    assert_rows(tried, [("field_count", None, None), ("loaded", 4, Decimal("2.50"))])
+    assert set(Path(shared_folder(spark)).iterdir()) == scratch
+
+
+def test_a_preview_of_restored_files_equals_that_of_the_archive(spark, awkward):
+    assert_matches_sql(exports.export_preview(spark, exports.export_folder(spark, awkward)), awkward, exports_sql.PREVIEW)
+
+
 def test_a_first_look_at_an_unknown_file_can_infer_types(spark, tmp_path):
     path = _write_text(tmp_path / "log.csv.gz", [("a", "b", "c"), (1, "2.5", "x"), ("NA", "", "NA"), (3, 4, "z")])
     first = read_delimited(spark, path, infer_types=True).limit(2)

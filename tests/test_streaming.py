@@ -103,12 +103,20 @@ def test_export_files_are_loaded_once_as_they_arrive(spark, tmp_path):
     lines, quarantine = (StoredTable(spark, str(output / name)).read() for name in ("sales_lines", "quarantine"))
     assert_matches_sql(lines, archive, f"SELECT * EXCLUDE (mark) FROM ({exports_sql.LOADED_RECORDS})")
     assert_matches_sql(quarantine, archive, exports_sql.REJECTED_LINES)
-
-
-def test_an_archive_is_not_ingested_twice(spark, small_retail, tmp_path):
-    for _ in range(2):
-        totals = ingest.stream_export_ingest(spark, small_retail, str(tmp_path))
-    assert_matches_sql(totals, small_retail, ingest_sql.MONTHLY_TOTALS)
+    (watched / "again").mkdir()
+    (watched / "again" / "a.csv.gz").write_bytes((watched / "a.csv.gz").read_bytes())
+    assert_matches_sql(run(), archive, ingest_sql.MONTHLY_TOTALS)
+    assert StoredTable(spark, str(output / "repeated_files")).read().first().path.endswith("again/a.csv.gz")
+
+
+def test_files_added_to_an_archive_are_ingested_once_and_another_source_is_refused(spark, awkward, tmp_path):
+    run = partial(ingest.stream_export_ingest, spark, output=str(tmp_path / "out"))
+    for is_late in (False, True):
+        files = [line for line in TABLES["export_lines"] if (line[0] == "tabs.csv.gz") == is_late]
+        run(write_tables(tmp_path / "in", export_lines=files))
+    assert_matches_sql(run(str(tmp_path / "in")), awkward, ingest_sql.MONTHLY_TOTALS)
+    with pytest.raises(FileExistsError, match="follows"):
+        run(awkward)
 
 
 def test_a_stream_can_start_before_its_first_file_and_a_new_model_rescores_everyone(spark, tmp_path):

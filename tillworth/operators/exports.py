@@ -12,10 +12,14 @@ from tillworth.functions.delimited import field_text, has_fields, has_sound_quot
 from tillworth.functions.money import total_or_zero
 from tillworth.operators.joins import attach_lookup
 from tillworth.schemas import SALE_COLUMNS, SALE_FIELDS
+from tillworth.sources.scratch import materialize
 
 # The delimiters that the tills use, in the order in which a header is tried for them.
 DELIMITERS = {"tab": "\t", "comma": ","}
 
+# What tells one delivered file, or restored piece of one, from another. Its folder does not.
+PIECE_KEY = ["file_name", "first_line"]
+
 # The format that makes a column numeric. Leading zeros mark a code, not a number.
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?"
 
@@ -66,10 +70,21 @@ def parse_lines(headed: DataFrame) -> DataFrame:
     return judged.withColumns(texts).drop("_fields")
 
 
-def loaded_records(parsed: DataFrame) -> DataFrame:
-    """The records that load, in their declared types, each with its place."""
-    typed = (f"CAST({field.column} AS {field.type}) AS {field.column}" for field in SALE_FIELDS)
-    return parsed.where("outcome = 'loaded'").selectExpr("file_name", "line_no", *typed)
+def with_typed_fields(parsed: DataFrame) -> DataFrame:
+    """Give the seven fields their declared types. They are null on a line that does not load."""
+    typed = {f.column: F.expr(f"CAST(IF(outcome = 'loaded', {f.column}, NULL) AS {f.type})") for f in SALE_FIELDS}
+    return parsed.withColumns(typed)
+
+
+def parse_once(headed: DataFrame) -> DataFrame:
+    """Parsed and typed lines in a written table, which records, rejects and tallies can share."""
+    parsed = with_typed_fields(parse_lines(headed)).drop("header")
+    return materialize(parsed.withColumn("raw_text", F.expr("IF(outcome = 'loaded', NULL, raw_text)")))
+
+
+def loaded_records(typed: DataFrame) -> DataFrame:
+    """The records that load, each with its place."""
+    return typed.where("outcome = 'loaded'").select("file_name", "line_no", *SALE_COLUMNS)
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
@@ -78,34 +93,56 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return rejected.selectExpr("file_name", "line_no", "outcome AS reason", "raw_text")
 
 
-def load_tallies(parsed: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key: whether its file is accepted, how many of its lines load or are rejected, and their amount."""
-    return parsed.groupBy(*keys).agg(
+def load_tallies(typed: DataFrame) -> DataFrame:
+    """Per piece: whether its file is accepted, how many of its lines load or are rejected, and their amount."""
+    return typed.groupBy(PIECE_KEY).agg(
         F.expr("bool_or(is_accepted) AS is_accepted"),
         F.expr("count(*) AS n_lines"),
         F.expr("count_if(outcome = 'loaded') AS n_loaded"),
         F.expr("count_if(outcome NOT IN ('loaded', 'header', 'empty')) AS n_rejected"),
-        total_or_zero("CAST(IF(outcome = 'loaded', gross, NULL) AS decimal(18,2))").alias("gross"),
+        total_or_zero().alias("gross"),
     )
 
 
-def preview(lines: DataFrame, records: int) -> DataFrame:
-    """Each file's delimiter, judged by its header, and its first non-empty lines after that."""
+def with_counted_path(offered: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Add ``counted_path``, the one file that counts of those with a name, and whether it ``is_done``.
+
+    That is the file in the ledger, or else the first by ``path``. Any other is a repeated delivery.
+    """
+    known = offered.join(ledger.select(*PIECE_KEY, F.col("path").alias("_done")), PIECE_KEY, "left")
+    counted = F.coalesce("_done", F.min("path").over(Window.partitionBy(PIECE_KEY)))
+    return known.withColumns({"counted_path": counted, "is_done": F.isnotnull("_done")}).drop("_done")
+
+
+def first_records(lines: DataFrame, records: int) -> DataFrame:
+    """Each file's first non-empty lines after its header, headed, and numbered from 1 as ``record_no``."""
     # Spark applies a limit per group before the shuffle too, so only a few lines of a file leave any task.
     # Empty lines are a group of their own, as the header may be one of them.
     early = F.row_number().over(Window.partitionBy("file_name", F.expr("raw_text = ''")).orderBy("line_no"))
     beginnings = lines.withColumn("_early", early).where(f"_early <= {records + 1}")
     in_file = Window.partitionBy("file_name").orderBy("line_no")
     placed = beginnings.withColumns({"header": F.first("raw_text").over(in_file), "_at": F.row_number().over(in_file)})
-    delimiter = F.coalesce(
-        *(F.when(F.col("header").contains(mark), name) for name, mark in DELIMITERS.items()), F.lit("unknown")
-    )
     return (
         placed.where("_at > 1 AND raw_text <> ''")
-        .withColumns({"record_no": F.row_number().over(in_file), "delimiter": delimiter})
+        .withColumn("record_no", F.row_number().over(in_file))
         .where(f"record_no <= {records}")
-        .select("file_name", "record_no", "line_no", "delimiter", "raw_text")
+        .selectExpr("file_name", "record_no", "line_no", "raw_text", "header", "false AS is_header")
+    )
+
+
+def preview(lines: DataFrame, records: int) -> DataFrame:
+    """Each file's delimiter, judged by its header, and its first records as text."""
+    delimiter = F.coalesce(
+        *(F.when(F.col("header").contains(mark), name) for name, mark in DELIMITERS.items()), F.lit("unknown")
     )
+    shown = first_records(lines, records).withColumn("delimiter", delimiter)
+    return shown.select("file_name", "record_no", "line_no", "delimiter", "raw_text")
+
+
+def trial_load(lines: DataFrame, records: int) -> DataFrame:
+    """What loading would make of each file's first records."""
+    typed = with_typed_fields(parse_lines(first_records(lines, records)))
+    return typed.select("file_name", "record_no", "outcome", *SALE_COLUMNS)
 
 
 def infer_column_types(parsed: DataFrame) -> DataFrame:

@@ -3,48 +3,69 @@
 The source of these jobs is a folder of export files, or the archive table that holds such files line by line.
 """
 
-from collections.abc import Sequence
-from itertools import batched
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillworth.functions.money import total_or_zero
+from tillworth.functions.money import TOTAL_TYPE, total_or_zero
 from tillworth.operators import exports
+from tillworth.operators.exports import PIECE_KEY
+from tillworth.operators.ranking import with_row_number
 from tillworth.schemas import EXPORT_ARCHIVE
-from tillworth.sources.export_files import list_exports, number_lines, restore_exports, scan_exports
+from tillworth.sources.export_files import (
+    first_lines,
+    list_exports,
+    number_lines,
+    restore_exports,
+    scan_exports,
+    scan_listed,
+)
 from tillworth.sources.output import Output, run_together
-from tillworth.sources.scratch import scratch_folder, scratch_scope
+from tillworth.sources.scratch import materialize, scratch_folder, scratch_scope
 from tillworth.sources.stored import StoredTable
-from tillworth.sources.tables import holds_text, locate, read_table
+from tillworth.sources.tables import digest_rows, holds_text, locate, read_table
 
-_PIECE_KEY = ["file_name", "first_line"]
+_LEDGER_SCHEMA = (
+    "file_name string, first_line bigint, path string, is_accepted boolean, n_lines bigint, n_loaded bigint, "
+    f"n_rejected bigint, gross {TOTAL_TYPE}"
+)
 
 
-def export_folder(spark: SparkSession, source: str, restore_to: str | None = None) -> str:
-    """The folder of the source's export files. An archive table is restored first, by default to scratch space."""
+def open_exports(spark: SparkSession, source: str) -> str | DataFrame:
+    """The folder of the source's export files, or else its archive table."""
     location = locate(spark, source, EXPORT_ARCHIVE)
-    if holds_text(spark, location):
-        return location
-    folder = restore_to or f"{scratch_folder(spark)}/exports"
-    restore_exports(exports.with_headers(read_table(spark, location, EXPORT_ARCHIVE)), folder)
+    return location if holds_text(spark, location) else read_table(spark, location, EXPORT_ARCHIVE)
+
+
+def export_folder(spark: SparkSession, source: str) -> str:
+    """The folder of the source's export files. An archive table is restored to scratch space first."""
+    found = open_exports(spark, source)
+    if isinstance(found, str):
+        return found
+    folder = f"{scratch_folder(spark)}/exports"
+    restore_exports(exports.with_headers(found), folder)
     return folder
 
 
-def _raw_lines(spark: SparkSession, source: str, headed: bool) -> DataFrame:
+def digest_exports(spark: SparkSession, source: str) -> tuple:
+    """A value that changes with an archive's rows, or with the names, sizes or modification times of files."""
+    found = open_exports(spark, source)
+    return digest_rows(list_exports(spark, found).drop("path") if isinstance(found, str) else found)
+
+
+def _headed_lines(spark: SparkSession, source: str) -> DataFrame:
     """The source's lines, read where they lie."""
-    location = locate(spark, source, EXPORT_ARCHIVE)
-    if holds_text(spark, location):
-        return number_lines(scan_exports(spark, location))
-    lines = read_table(spark, location, EXPORT_ARCHIVE)
-    return exports.with_headers(lines) if headed else lines
+    found = open_exports(spark, source)
+    return number_lines(scan_exports(spark, found)) if isinstance(found, str) else exports.with_headers(found)
 
 
 def _load(spark: SparkSession, source: str, out: Output, delimiter: str) -> DataFrame:
     """Files with another known delimiter are left to their own job; those with none are quarantined."""
     lines = number_lines(scan_exports(spark, export_folder(spark, source)))
     other_headers = [exports.expected_header(other) for other in exports.DELIMITERS if other != delimiter]
-    parsed = exports.parse_lines(lines.where(~F.col("header").isin(other_headers)))
+    parsed = exports.parse_once(lines.where(~F.col("header").isin(other_headers)))
     written = out.write_all(sales_lines=exports.loaded_records(parsed), quarantine=exports.rejected_lines(parsed))
     return written["sales_lines"]
 
@@ -62,18 +83,24 @@ def load_comma_exports(spark: SparkSession, source: str, output: str | None = No
 def export_rejects(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Quarantine every export line that cannot be loaded, with its place and the reason."""
     out = Output(spark, output)
-    parsed = exports.parse_lines(_raw_lines(spark, source, headed=True))
+    parsed = exports.parse_lines(_headed_lines(spark, source))
     return out.write("quarantine", exports.rejected_lines(parsed))
 
 
 def export_preview(spark: SparkSession, source: str, size: int = 10) -> DataFrame:
-    """Find each export's delimiter and show its first records."""
-    return exports.preview(_raw_lines(spark, source, headed=False), size)
+    """Find each export's delimiter and show its first records. A file is read no further than that."""
+    found = open_exports(spark, source)
+    return exports.preview(first_lines(spark, found, size) if isinstance(found, str) else found, size)
+
+
+def export_trial_load(spark: SparkSession, source: str, size: int = 10) -> DataFrame:
+    """Try the declared schema on each export's first records, to see typed rows before loading big files."""
+    return exports.trial_load(first_lines(spark, export_folder(spark, source), size), size)
 
 
 def export_column_types(spark: SparkSession, source: str) -> DataFrame:
     """Infer each column's type in each export, to spot files that drift from the declared schema."""
-    return exports.infer_column_types(exports.parse_lines(_raw_lines(spark, source, headed=True)))
+    return exports.infer_column_types(exports.parse_lines(_headed_lines(spark, source)))
 
 
 class ExportLoader:
@@ -81,36 +108,38 @@ class ExportLoader:
 
     A batch of files becomes one part of the line table, of the quarantine and, last, of the ledger. The part
     is named by the ledger's version. A batch that stopped short of the ledger is therefore not counted as
-    done, and whatever it had appended is replaced by the next batch.
+    done, and whatever it had appended is replaced by the next batch. Files are told apart by name; those that
+    repeat a name are listed in ``repeated_files`` and not loaded.
     """
 
-    def __init__(self, folder: str, out: Output):
+    def __init__(self, out: Output):
         self.spark = out.spark
-        self.offered = list_exports(out.spark, folder)
-        self.text = scan_exports(out.spark, folder)
-        self.lines = StoredTable(out.spark, out.path("sales_lines"))
-        self.quarantine = StoredTable(out.spark, out.path("quarantine"))
-        self.ledger = StoredTable(out.spark, out.path("ledger"))
-
-    def pending(self) -> list[str]:
-        """The paths of the files that are not in the ledger. Files are told apart by name."""
-        new = self.offered.join(self.ledger.read(), _PIECE_KEY, "left_anti") if self.ledger.exists() else self.offered
-        # This is a part of the folder's listing, which Spark holds in the same place to plan any scan of it.
-        return sorted(row.path for row in new.groupBy(_PIECE_KEY).agg(F.min("path").alias("path")).collect())
-
-    def load(self, paths: Sequence[str]) -> None:
-        """Load the files with the given paths as one batch."""
-        part = f"batch-{self.ledger.latest.version + 1}"
-        in_batch = F.col("path").isin(list(paths))
-        batch = self.offered.where(in_batch).select(_PIECE_KEY)
-        with scratch_scope():
-            parsed = exports.parse_lines(number_lines(self.text.where(in_batch)))
-            run_together(
-                self.spark,
-                lambda: self.lines.put(part, exports.loaded_records(parsed)),
-                lambda: self.quarantine.put(part, exports.rejected_lines(parsed)),
-            )
-            self.ledger.put(part, batch.join(exports.load_tallies(parsed, _PIECE_KEY), _PIECE_KEY, "left"))
+        self.lines, self.quarantine, self.ledger, self.repeats = (
+            StoredTable(out.spark, out.path(name)) for name in ("sales_lines", "quarantine", "ledger", "repeated_files")
+        )
+        self.ledger.create(StructType.fromDDL(_LEDGER_SCHEMA))
+
+    def load_pending(self, folder: str, files_per_batch: int) -> None:
+        """Load the folder's files that the ledger lacks. They wait in a table and are taken a batch at a time."""
+        listed = list_exports(self.spark, folder).select(*PIECE_KEY, "path")
+        offered = materialize(exports.with_counted_path(listed, self.ledger.read()))
+        repeats = offered.where("path <> counted_path").select("path", "counted_path")
+        if not repeats.isEmpty():
+            self.repeats.replace(repeats)
+        pending = with_row_number(offered.where("path = counted_path AND NOT is_done"), ["path"], "number")
+        for batch in range(math.ceil(pending.count() / files_per_batch)):
+            with scratch_scope():
+                self._load(pending.where(f"(number - 1) div {files_per_batch} = {batch}").select(listed.columns))
+
+    def _load(self, batch: DataFrame) -> None:
+        part = f"batch-{self.ledger.latest.version}"
+        parsed = exports.parse_once(number_lines(scan_listed(self.spark, [row.path for row in batch.collect()])))
+        run_together(
+            self.spark,
+            lambda: self.lines.put(part, exports.loaded_records(parsed)),
+            lambda: self.quarantine.put(part, exports.rejected_lines(parsed)),
+        )
+        self.ledger.put(part, batch.join(exports.load_tallies(parsed), PIECE_KEY, "left"))
 
     def report(self) -> DataFrame:
         """The ledger, one row per file."""
@@ -124,14 +153,8 @@ def export_load_resume(
 ) -> DataFrame:
     """Append the exports that the ledger does not list yet to the line table, and return the ledger.
 
-    The load breaks off after half of those files and takes up the rest from the ledger alone, exactly as a run
-    does after a stop. So the way of resuming is exercised by every load, not only by a rare failure.
+    After a stop, run it again on the same output: it goes on with the first batch that was not finished.
     """
-    loader = ExportLoader(export_folder(spark, source), Output(spark, output, resume=True))
-    for share in (0.5, 1):
-        pending = loader.pending()
-        for paths in batched(pending[: int(share * len(pending))], files_per_batch):
-            loader.load(paths)
-    if not loader.ledger.exists():
-        loader.load([])
+    loader = ExportLoader(Output(spark, output, resume=True))
+    loader.load_pending(export_folder(spark, source), files_per_batch)
     return loader.report()

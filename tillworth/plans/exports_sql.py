@@ -52,6 +52,11 @@ SELECT file_name, row_number() OVER (PARTITION BY file_name ORDER BY line_no)::I
        raw_text
 FROM placed WHERE place > 1 AND raw_text <> '' QUALIFY record_no <= 10"""
 
+TRIAL_RECORDS = f"""
+SELECT file_name, record_no, outcome, loaded.* EXCLUDE (file_name, line_no, mark)
+FROM ({PREVIEW}) JOIN ({PARSED_LINES}) USING (file_name, line_no)
+LEFT JOIN ({LOADED_RECORDS}) loaded USING (file_name, line_no)"""
+
 COLUMN_TYPES = rf"""
 WITH cells AS (
     SELECT file_name, outcome IN ('loaded', 'bad_number') AS is_record, unnest({HEADINGS}) AS column_name,

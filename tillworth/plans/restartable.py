@@ -1,30 +1,18 @@
 """A run from raw export files to a published value table that can be stopped and started again."""
 
-import hashlib
-from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworth.operators.churn import score, with_alive_probability
-from tillworth.operators.exports import loaded_records, parse_lines, rejected_lines
+from tillworth.operators.exports import loaded_records, parse_once, rejected_lines
 from tillworth.operators.history import Purchases
 from tillworth.operators.valuation import VALUE_COLUMNS, value_customers
-from tillworth.plans.exports import export_folder
+from tillworth.plans.exports import digest_exports, export_folder
 from tillworth.plans.inputs import load_model
 from tillworth.settings import DEFAULTS, Rules, Settings
-from tillworth.sources.export_files import list_exports, number_lines, scan_exports
+from tillworth.sources.export_files import number_lines, scan_exports
 from tillworth.sources.output import Output
-from tillworth.sources.stored import StoredTable
-
-
-def stage(out: Output, name: str, made_from: object, build: Callable[[], DataFrame]) -> DataFrame:
-    """The stored table of that name, built only if it was not finished before from the same things."""
-    table = StoredTable(out.spark, out.path(name))
-    fingerprint = hashlib.sha256(repr(made_from).encode()).hexdigest()
-    if table.latest.notes.get("made_from") != fingerprint:
-        table.replace(build(), made_from=fingerprint)
-    return table.read()
 
 
 def clv_run_from_exports(
@@ -37,26 +25,24 @@ def clv_run_from_exports(
     """Load the exports, value their customers with a saved model, and publish the value table.
 
     Every stage is committed whole or not at all. Started again on the same output, the run reuses the stages
-    that are finished, unless the files' names or sizes, the model or the settings have changed since.
+    that are finished, unless the exports, the model or the settings have changed since.
     """
     out, saved = Output(spark, output, resume=True), load_model(spark, model)
-    folder = export_folder(spark, source)
-    listing = list_exports(spark, folder).selectExpr("count(*)", "bit_xor(xxhash64(file_name, first_line, size))")
-    delivery = tuple(listing.first())
+    delivery = digest_exports(spark, source)
     method = (delivery, saved, settings)
 
     @cache
     def parsed() -> DataFrame:
-        return parse_lines(number_lines(scan_exports(spark, folder)))
+        return parse_once(number_lines(scan_exports(spark, export_folder(spark, source))))
 
     def values() -> DataFrame:
         today = scores.selectExpr("coalesce(max(j), 0)").first()[0]
         return value_customers(scores, saved, today, Rules.CORRECTED, settings).select(*VALUE_COLUMNS)
 
-    stage(out, "quarantine", delivery, lambda: rejected_lines(parsed()))
-    lines = stage(out, "sales_lines", delivery, lambda: loaded_records(parsed()))
-    history = stage(out, "purchase_history", delivery, lambda: Purchases(lines).history())
-    scores = stage(
-        out, "scored_periods", method, lambda: with_alive_probability(score(history, saved, settings.score_threshold))
+    out.stage("quarantine", delivery, lambda: rejected_lines(parsed()))
+    lines = out.stage("sales_lines", delivery, lambda: loaded_records(parsed()))
+    history = out.stage("purchase_history", delivery, lambda: Purchases(lines).history())
+    scores = out.stage(
+        "scored_periods", method, lambda: with_alive_probability(score(history, saved, settings.score_threshold))
     )
-    return stage(out, "customer_values", method, values)
+    return out.stage("customer_values", method, values)

@@ -8,9 +8,14 @@ A plain text file cannot tell of gaps in the line numbers, or keep a line break
 either is tagged: each of its lines is its number, a blank, and its URL-encoded text.
 """
 
+import re
+from collections.abc import Sequence
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworth.sources.file_heads import read_heads
 from tillworth.sources.scratch import materialize
 from tillworth.sources.tables import file_stream
 
@@ -57,24 +62,35 @@ def restore_exports(headed: DataFrame, folder: str, lines_per_piece: int = LINES
 
 
 def list_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file below the folder: its ``path`` and ``size``, its export's name and its first line."""
+    """One row per file below the folder: its ``path``, ``size`` and time ``modified``, and what the path tells."""
     found = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    paths = found.selectExpr("_metadata.file_path AS path", "length AS size")
-    return paths.withColumns(_piece_columns()).select("path", "size", "file_name", "first_line")
+    paths = found.selectExpr("_metadata.file_path AS path", "length AS size", "modificationTime AS modified")
+    return paths.withColumns(_piece_columns())
 
 
 def scan_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The text of the files below the folder, for ``number_lines``. A filter on ``path`` skips whole files."""
+    """The text of the files below the folder, for ``number_lines``."""
     return _located(spark.read.schema("value string").text(folder, recursiveFileLookup=True))
 
 
+def scan_listed(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """``scan_exports`` for some paths of ``list_exports``, without listing the others again."""
+    literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(path)) for path in paths]
+    return _located(spark.read.schema("value string").text(literal, recursiveFileLookup=True))
+
+
+def first_lines(spark: SparkSession, folder: str, records: int) -> DataFrame:
+    """The header and first non-empty lines of each file below the folder, as headed lines. The rest is not read."""
+    return _headed(read_heads(list_exports(spark, folder), records).withColumns(_piece_columns()))
+
+
 def stream_exports(spark: SparkSession, folder: str) -> DataFrame:
     """``scan_exports`` as a stream of the files that arrive in the folder."""
     return _located(file_stream(spark).schema("value string").text(folder, recursiveFileLookup=True))
 
 
 def number_lines(scanned: DataFrame) -> DataFrame:
-    """Turn scanned text into headed lines, with the ``first_line`` of the piece that each comes from.
+    """Turn scanned text into headed lines, with the ``path`` and ``first_line`` of the piece that each comes from.
 
     The text is unpacked once into a table, with a counter that fixes its order. All that follows runs on
     that table and in blocks of lines, so that even one huge file is parsed by many tasks.
@@ -90,7 +106,10 @@ def number_lines(scanned: DataFrame) -> DataFrame:
         .selectExpr(*block_key, f"sum(size) {in_file} - size - start AS shift", f"first(top) {in_file} AS top")
         .withColumns(_piece_columns())
     )
-    lines = unpacked.join(materialize(blocks), block_key).selectExpr("*", "place + shift AS lines_above")
+    return _headed(unpacked.join(materialize(blocks), block_key).selectExpr("*", "place + shift AS lines_above"))
+
+
+def _headed(lines: DataFrame) -> DataFrame:
     return lines.where("lines_above > 0 OR NOT is_later").selectExpr(
         "file_name",
         """IF(is_tagged, bigint(substring_index(value, ' ', 1)), first_line + (lines_above - int(is_later)))
@@ -99,6 +118,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
         "IF(is_tagged, url_decode(substring_index(top, ' ', -1)), top) AS header",
         "lines_above = 0 AS is_header",
         "first_line",
+        "path",
     )
 
 

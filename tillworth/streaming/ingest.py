@@ -7,41 +7,75 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworth.functions.money import TOTAL_TYPE, total
-from tillworth.operators.exports import loaded_records, parse_lines, rejected_lines
+from tillworth.operators import exports
 from tillworth.operators.history import with_calendar
-from tillworth.plans.exports import export_folder
+from tillworth.operators.joins import attach_lookup
+from tillworth.plans.exports import open_exports
+from tillworth.schemas import EXPORT_ARCHIVE
 from tillworth.sources import files
-from tillworth.sources.export_files import number_lines, stream_exports
+from tillworth.sources.export_files import list_exports, number_lines, restore_exports, stream_exports
 from tillworth.sources.output import Output, run_together
+from tillworth.sources.scratch import materialize
 from tillworth.sources.stored import StoredTable
+from tillworth.sources.tables import locate
 from tillworth.streaming.running import has_batch, run_stream
 
 
 def _watched_folder(source: str, out: Output) -> str:
-    """The source's export files. An archive is restored only once, as the stream knows its files by path."""
-    pointer = out.path("watched_folder.txt")
-    if not files.exists(out.spark, pointer):
-        folder = export_folder(out.spark, source, restore_to=out.path(f"exports-{uuid.uuid4().hex}"))
-        files.create_text(out.spark, pointer, folder)
-    return files.read_text(out.spark, pointer)
+    """The folder of the source's export files. Of an archive, every start restores the files that are new."""
+    spark, note, location = out.spark, out.path("source.txt"), locate(out.spark, source, EXPORT_ARCHIVE)
+    found = open_exports(spark, source)
+    if not files.exists(spark, note):
+        files.create_text(spark, note, location)
+    if (followed := files.read_text(spark, note)) != location:
+        raise FileExistsError(f"{out.folder} follows {followed}; give {location} an output folder of its own.")
+    if isinstance(found, str):
+        return found
+    watched = files.make_folder(spark, out.path("exports"))
+    restored = list_exports(spark, watched).selectExpr("file_name", "true AS is_restored").distinct()
+    new = attach_lookup(found, restored, "file_name", spread_by="line_no").where("is_restored IS NULL")
+    if not new.isEmpty():
+        # The stream must never see part of a file, so the files appear together, by one rename.
+        delivery = f"delivery-{uuid.uuid4().hex}"
+        restore_exports(exports.with_headers(new), out.path(f"_{delivery}"))
+        files.rename(spark, out.path(f"_{delivery}"), f"{watched}/{delivery}")
+    return watched
 
 
 def stream_export_ingest(
     spark: SparkSession, source: str, output: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Load each export file as it arrives, quarantine its bad lines, and keep monthly sales totals current."""
+    """Load each export file as it arrives, quarantine its bad lines, and keep monthly sales totals current.
+
+    Files are told apart by name; those that repeat a name are listed in ``repeated_files`` and not loaded.
+    """
     out = Output(spark, output, resume=True)
-    lines, quarantine, totals = (
-        StoredTable(spark, out.path(name)) for name in ("sales_lines", "quarantine", "monthly_totals")
+    lines, quarantine, ledger, repeats, totals = (
+        StoredTable(spark, out.path(name))
+        for name in ("sales_lines", "quarantine", "ledger", "repeated_files", "monthly_totals")
     )
+    ledger.create(StructType.fromDDL("file_name string, first_line bigint, path string"))
     totals.create(StructType.fromDDL(f"ymo date, n_lines bigint, gross {TOTAL_TYPE}"))
 
+    def without_repeats(headed: DataFrame, part: str) -> DataFrame:
+        arrived = headed.select(*exports.PIECE_KEY, "path").distinct()
+        offered = materialize(exports.with_counted_path(arrived, ledger.read()))
+        ledger.put(part, offered.where("path = counted_path").select(arrived.columns))
+        repeated = offered.where("path <> counted_path").select("path", "counted_path")
+        if repeated.isEmpty():
+            return headed
+        repeats.put(part, repeated)
+        return attach_lookup(headed, repeated, "path", spread_by="line_no").where("counted_path IS NULL")
+
     def store(scanned: DataFrame, batch_id: int) -> None:
         if has_batch(totals, batch_id):
             return
-        part, parsed = f"batch-{batch_id}", parse_lines(number_lines(scanned))
+        part = f"batch-{batch_id}"
+        parsed = exports.parse_once(without_repeats(number_lines(scanned), part))
         run_together(
-            spark, lambda: lines.put(part, loaded_records(parsed)), lambda: quarantine.put(part, rejected_lines(parsed))
+            spark,
+            lambda: lines.put(part, exports.loaded_records(parsed)),
+            lambda: quarantine.put(part, exports.rejected_lines(parsed)),
         )
         added = with_calendar(lines.read_part(part)).selectExpr("ymo", "1L AS n_lines", "gross")
         months = totals.read().unionByName(added).groupBy("ymo")
