@@ -6,7 +6,18 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tillworth.operators.history import Purchases
-from tillworth.plans import churn, diagnostics, exports, history, lifetimes, profile, samples, segments, value_reports
+from tillworth.plans import (
+    churn,
+    diagnostics,
+    exports,
+    history,
+    lifetimes,
+    profile,
+    samples,
+    segments,
+    valuation,
+    value_reports,
+)
 from tillworth.sources.tables import read_log
 
 
@@ -39,6 +50,29 @@ def test_labels_take_one_narrow_scan_and_two_shuffles_the_first_after_a_partial_
     assert "ReadSchema: struct<cust_key:bigint,dt_key:int,gross:decimal(18,2)>" in plan
 
 
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [(valuation.customer_clv, 1), (profile.sales_profile, 2), (valuation.arithmetic_clv, 3)],
+    ids=["customer_clv", "sales_profile", "arithmetic_clv"],
+)
+def test_how_often_a_job_reads_the_log(spark, small_retail, job, scans):
+    log, rows_read = read_log(spark, small_retail), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    log.mapInArrow(counted, log.schema).createOrReplaceTempView("counted_log")
+    job(spark, "table:counted_log").collect()
+    assert rows_read.value == scans * log.count()
+
+
+def test_a_loader_parses_each_line_once(spark, small_retail, written_plans):
+    exports.load_tab_exports(spark, small_retail)
+    assert sum("RLIKE" in plan for plan in written_plans) == 1
+
+
 def test_a_cutoff_month_reaches_the_scan(spark, small_retail, capsys):
     Purchases(read_log(spark, small_retail)).until(3).periods().explain("formatted")
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(dt_key,20150531\)", capsys.readouterr().out)

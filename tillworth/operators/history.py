@@ -19,10 +19,15 @@ from tillworth.functions.money import total
 from tillworth.operators.joins import join_large
 from tillworth.operators.ranking import with_quantile_slice
 from tillworth.settings import Grain
+from tillworth.sources.scratch import materialize
 
 PERIOD_KEY = ("cust_key", "ymo", "week")
 
 
+class ShortLogError(ValueError):
+    """The log has too few months to learn a model from, or to test one on."""
+
+
 def with_calendar(log: DataFrame) -> DataFrame:
     """Add ``sale_date``, ``year``, ``month``, ``week`` and ``ymo``; all null where ``dt_key`` is no date."""
     return log.withColumn("sale_date", date_from_key()).withColumns(
@@ -153,6 +158,24 @@ class Purchases:
         return sequence_periods(self.numbered_periods(grain), grain.columns)
 
 
+class RolledUpPurchases(Purchases):
+    """Purchases for a job that uses the periods more than once. One scan of the log writes their ``totals``.
+
+    Lines without a customer or a date stay in those totals, under null keys.
+    """
+
+    def __init__(self, log: DataFrame):
+        super().__init__(log)
+        self.totals = materialize(line_totals(with_calendar(log), PERIOD_KEY))
+        self.months = MonthIndex.of(self.periods())
+
+    def periods(self, grain: Grain = Grain.MONTH_WEEK) -> DataFrame:
+        weekly = self.totals.where("cust_key IS NOT NULL AND ymo IS NOT NULL")
+        if grain is Grain.MONTH_WEEK:
+            return weekly
+        return weekly.groupBy("cust_key", "ymo").agg(total().alias("gross"), F.expr("sum(num_sku) AS num_sku"))
+
+
 def strict_history(log: DataFrame) -> DataFrame:
     """The weekly history without any cleaning, for reconciling with reports that had none.
 

@@ -1,4 +1,7 @@
-"""What the log holds: its extent, its best sellers and its order types. Every line counts."""
+"""What the log holds: its extent, its best sellers and its order types. Every line counts.
+
+Two roll-ups of the log, ``product_totals`` and ``customer_totals``, carry all four reports.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -7,14 +10,18 @@ from tillworth.functions.calendar import date_from_key
 from tillworth.functions.money import total
 from tillworth.operators.joins import attach_lookup
 from tillworth.operators.ranking import with_row_number
-from tillworth.sources.scratch import materialize
 
 
-def log_overview(log: DataFrame) -> DataFrame:
-    """One row: lines, customers and date range. Lines without a customer count as one customer."""
-    customers = (
+def product_totals(log: DataFrame) -> DataFrame:
+    """The transaction count and revenue of each SKU under each of its descriptions."""
+    return log.groupBy("sku", "product_desc").agg(F.expr("sum(tns_count) AS tns_count"), total().alias("gross"))
+
+
+def customer_totals(log: DataFrame) -> DataFrame:
+    """The lines, dated lines and date range of each customer in each order type."""
+    return (
         log.withColumn("sale_date", date_from_key())
-        .groupBy("cust_key")
+        .groupBy("cust_key", "order_type")
         .agg(
             F.expr("count(*) AS n_lines"),
             F.expr("count(sale_date) AS n_dated"),
@@ -22,6 +29,16 @@ def log_overview(log: DataFrame) -> DataFrame:
             F.expr("max(sale_date) AS last_date"),
         )
     )
+
+
+def log_overview(totals: DataFrame) -> DataFrame:
+    """From ``customer_totals``, one row: lines, customers and date range. The null customer counts as one."""
+    customers = totals.groupBy("cust_key").agg(
+        F.expr("sum(n_lines) AS n_lines"),
+        F.expr("sum(n_dated) AS n_dated"),
+        F.expr("min(first_date) AS first_date"),
+        F.expr("max(last_date) AS last_date"),
+    )
     return customers.selectExpr(
         "coalesce(sum(n_lines), 0) AS n_lines",
         "count(*) AS customers",
@@ -32,24 +49,22 @@ def log_overview(log: DataFrame) -> DataFrame:
     )
 
 
-def rank_skus(log: DataFrame) -> DataFrame:
-    """All SKUs ranked by transaction count. One with several descriptions has a row, and its total, for each."""
-    described = materialize(log.groupBy("sku", "product_desc").agg(F.expr("sum(tns_count) AS tns_count")))
+def rank_skus(described: DataFrame) -> DataFrame:
+    """The SKUs of ``product_totals`` ranked by transaction count, with a row and the total for each description."""
     totals = described.groupBy("sku").agg(F.expr("sum(tns_count) AS tns_count"))
     ranked = with_row_number(totals, _best_first("tns_count", "sku"), "sku_rank")
     return attach_lookup(described.drop("tns_count"), ranked, "sku", spread_by="product_desc")
 
 
-def rank_products(log: DataFrame) -> DataFrame:
-    """All product lines with their totals, ranked by transaction count and by revenue."""
-    totals = log.groupBy("product_desc").agg(F.expr("sum(tns_count) AS tns_count"), total().alias("gross"))
+def rank_products(sales: DataFrame) -> DataFrame:
+    """The product lines of the log or of its ``product_totals``, ranked by transaction count and by revenue."""
+    totals = sales.groupBy("product_desc").agg(F.expr("sum(tns_count) AS tns_count"), total().alias("gross"))
     by_count = with_row_number(totals, _best_first("tns_count", "product_desc"), "count_rank")
     return with_row_number(by_count, _best_first("gross", "product_desc"), "revenue_rank")
 
 
-def rank_order_types(log: DataFrame) -> DataFrame:
-    """Customers and lines per order type, ranked by customers. A customer can count under several types."""
-    pairs = log.groupBy("order_type", "cust_key").agg(F.expr("count(*) AS n_lines"))
+def rank_order_types(pairs: DataFrame) -> DataFrame:
+    """The order types of ``customer_totals`` ranked by customers. A customer can count under several types."""
     types = pairs.groupBy("order_type").agg(F.expr("count(*) AS ncust"), F.expr("sum(n_lines) AS n_lines"))
     return with_row_number(types, _best_first("ncust", "order_type"), "type_rank")
 

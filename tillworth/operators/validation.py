@@ -63,13 +63,15 @@ def check_summary(failures: DataFrame, n_lines: int) -> DataFrame:
     )
 
 
-def left_out_lines(log: DataFrame) -> DataFrame:
-    """One row: the lines, and their revenue, that a customer analysis skips for lack of a customer or date."""
-    marked = log.withColumn("is_dated", F.coalesce(is_real_date(), F.lit(False)))
-    return marked.agg(
-        F.expr("count(*) AS n_lines"),
-        F.expr("count_if(cust_key IS NULL) AS without_customer"),
-        F.expr("count_if(NOT is_dated) AS without_date"),
-        F.expr("count_if(cust_key IS NULL OR NOT is_dated) AS left_out"),
-        total_or_zero("IF(cust_key IS NULL OR NOT is_dated, gross, NULL)").alias("left_out_gross"),
+def left_out_lines(totals: DataFrame) -> DataFrame:
+    """One row: the lines, and their revenue, that a customer analysis skips. Takes period totals with null keys."""
+    conditions = {
+        "n_lines": "true",
+        "without_customer": "cust_key IS NULL",
+        "without_date": "ymo IS NULL",
+        "left_out": "cust_key IS NULL OR ymo IS NULL",
+    }
+    return totals.agg(
+        *(F.expr(f"coalesce(sum(IF({condition}, num_sku, 0)), 0) AS {name}") for name, condition in conditions.items()),
+        total_or_zero(f"IF({conditions['left_out']}, gross, NULL)").alias("left_out_gross"),
     )

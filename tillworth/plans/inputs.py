@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworth.operators.churn import STANDARD_MODEL
-from tillworth.operators.history import Purchases, line_history
+from tillworth.operators.history import Purchases, RolledUpPurchases, line_history
 from tillworth.operators.lifetimes import label_churn
 from tillworth.operators.logistic import LogisticModel
 from tillworth.operators.valuation import value_customers
@@ -17,6 +17,11 @@ def read_purchases(spark: SparkSession, source: str) -> Purchases:
     return Purchases(read_log(spark, source))
 
 
+def read_rolled_up(spark: SparkSession, source: str) -> RolledUpPurchases:
+    """``read_purchases`` for a job that uses the periods more than once."""
+    return RolledUpPurchases(read_log(spark, source))
+
+
 def load_model(spark: SparkSession, path: str | None) -> LogisticModel:
     """The churn model saved at the path, or the standard one."""
     return LogisticModel(load_coefficients(spark, path)) if path else STANDARD_MODEL
@@ -29,6 +34,17 @@ def labelled_periods(
     return label_churn(purchases.history(grain), purchases.today, rules, settings.churn_after)
 
 
+def last_settled_month(purchases: Purchases, settings: Settings) -> int:
+    """The number of the latest month whose customers have had time to churn."""
+    return purchases.today - settings.churn_after - 1
+
+
+def settled_periods(purchases: Purchases, settings: Settings) -> DataFrame:
+    """The periods with an amount up to the ``last_settled_month``, with their corrected labels."""
+    labelled = labelled_periods(purchases, Rules.CORRECTED, settings)
+    return labelled.where(f"gross IS NOT NULL AND j <= {last_settled_month(purchases, settings)}")
+
+
 def labelled_lines(purchases: Purchases, rules: Rules, settings: Settings) -> DataFrame:
     """The sequenced single lines with their churn labels."""
     return label_churn(line_history(purchases), purchases.today, rules, settings.churn_after)

@@ -1,26 +1,44 @@
 """Getting to know a log: what it holds, what is wrong with it, and quick estimates for dashboards."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworth.operators import sketches
 from tillworth.operators.distributions import missing_counts
 from tillworth.operators.joins import stack
-from tillworth.operators.profile import log_overview, rank_order_types, rank_products, rank_skus
+from tillworth.operators.profile import (
+    customer_totals,
+    log_overview,
+    product_totals,
+    rank_order_types,
+    rank_products,
+    rank_skus,
+)
 from tillworth.operators.validation import check_summary, failing_lines
 from tillworth.plans.inputs import read_purchases
 from tillworth.schemas import LOG, REQUESTS
 from tillworth.sources.output import Output, run_together
+from tillworth.sources.scratch import materialize
 from tillworth.sources.tables import read_log, read_table
 
 
 def write_profile(log: DataFrame, out: Output) -> DataFrame:
-    """Write the log's overview and its three rankings, and return the overview."""
-    overview, *_ = run_together(
+    """Write the log's overview and its three rankings from two scans, and return the overview."""
+
+    def write_reports(totals: DataFrame, **reports: Callable[[DataFrame], DataFrame]) -> list[DataFrame]:
+        shared = materialize(totals)
+
+        def write(name: str) -> DataFrame:
+            return out.write(name, reports[name](shared))
+
+        return run_together(out.spark, *(partial(write, name) for name in reports))
+
+    (overview, _), _ = run_together(
         out.spark,
-        lambda: out.write("sales_profile", log_overview(log)),
-        lambda: out.write("top_skus", rank_skus(log)),
-        lambda: out.write("top_products", rank_products(log)),
-        lambda: out.write("order_type_mix", rank_order_types(log)),
+        partial(write_reports, customer_totals(log), sales_profile=log_overview, order_type_mix=rank_order_types),
+        partial(write_reports, product_totals(log), top_skus=rank_skus, top_products=rank_products),
     )
     return overview
 
@@ -33,7 +51,7 @@ def sales_profile(spark: SparkSession, source: str, output: str | None = None) -
 
 def top_skus(spark: SparkSession, source: str) -> DataFrame:
     """Rank all SKUs by transaction count, with their descriptions."""
-    return rank_skus(read_log(spark, source))
+    return rank_skus(materialize(product_totals(read_log(spark, source))))
 
 
 def top_products(spark: SparkSession, source: str) -> DataFrame:
@@ -43,7 +61,7 @@ def top_products(spark: SparkSession, source: str) -> DataFrame:
 
 def order_type_mix(spark: SparkSession, source: str) -> DataFrame:
     """Count the customers and the lines of each order type."""
-    return rank_order_types(read_log(spark, source))
+    return rank_order_types(customer_totals(read_log(spark, source)))
 
 
 def missing_value_profile(spark: SparkSession, source: str) -> DataFrame:

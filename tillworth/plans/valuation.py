@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillworth.operators.churn import CHURN_FEATURES, score, with_alive_probability
 from tillworth.operators.distributions import histograms, missing_counts, numeric_summary
 from tillworth.operators.gaps import gap_bands, gap_statistics
-from tillworth.operators.history import PERIOD_KEY, Purchases
+from tillworth.operators.history import PERIOD_KEY, RolledUpPurchases
 from tillworth.operators.joins import stack
 from tillworth.operators.lifetimes import LIFETIME_COLUMNS
 from tillworth.operators.sampling import sample_rows
@@ -13,28 +13,39 @@ from tillworth.operators.validation import left_out_lines
 from tillworth.operators.valuation import VALUE_COLUMNS, baseline_values, value_customers
 from tillworth.plans.churn import train_and_save
 from tillworth.plans.diagnostics import SCORE_BINS
-from tillworth.plans.inputs import labelled_lines, labelled_periods, load_model, read_purchases, routine_values
+from tillworth.plans.inputs import (
+    labelled_lines,
+    labelled_periods,
+    load_model,
+    read_purchases,
+    read_rolled_up,
+    routine_values,
+)
 from tillworth.plans.profile import write_profile
 from tillworth.settings import DEFAULTS, Grain, Rules, Settings
 from tillworth.sources.output import Output, run_together
+from tillworth.sources.tables import read_log
 
 
 def arithmetic_clv(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Work out what an average customer is worth, and write the sales profile and monthly history with it."""
-    out, purchases = Output(spark, output), read_purchases(spark, source)
-    baseline, *_ = run_together(
-        spark,
-        lambda: out.write("arithmetic_clv", baseline_values(purchases.periods(), settings.purchases_per_period)),
-        lambda: out.write("purchase_history_monthly", purchases.history(Grain.MONTH).drop("timelag")),
-        lambda: write_profile(purchases.log, out),
-    )
+    out, log = Output(spark, output), read_log(spark, source)
+
+    def write_baseline() -> DataFrame:
+        purchases = RolledUpPurchases(log)
+        return out.write_all(
+            arithmetic_clv=baseline_values(purchases.periods(), settings.purchases_per_period),
+            purchase_history_monthly=purchases.history(Grain.MONTH).drop("timelag"),
+        )["arithmetic_clv"]
+
+    baseline, _ = run_together(spark, write_baseline, lambda: write_profile(log, out))
     return baseline
 
 
 def _train_and_value(
-    purchases: Purchases, rules: Rules, grain: Grain, out: Output, settings: Settings
+    purchases: RolledUpPurchases, rules: Rules, grain: Grain, out: Output, settings: Settings
 ) -> dict[str, DataFrame]:
     """Label, train, score and value; returns the tables that were written, by name."""
     labelled = labelled_periods(purchases, rules, settings, grain)
@@ -57,7 +68,7 @@ def customer_clv(
     grain: Grain = Grain.MONTH_WEEK,
 ) -> DataFrame:
     """Train a churn model and value every customer by the original rules, which skip most churned ones."""
-    out, purchases = Output(spark, output), read_purchases(spark, source)
+    out, purchases = Output(spark, output), read_rolled_up(spark, source)
     return _train_and_value(purchases, Rules.ORIGINAL, grain, out, settings)["customer_values"]
 
 
@@ -69,7 +80,7 @@ def customer_clv_corrected(
     grain: Grain = Grain.MONTH_WEEK,
 ) -> DataFrame:
     """Train a churn model on the corrected labels and value every customer from their latest period."""
-    out, purchases = Output(spark, output), read_purchases(spark, source)
+    out, purchases = Output(spark, output), read_rolled_up(spark, source)
     return _train_and_value(purchases, Rules.CORRECTED, grain, out, settings)["customer_values"]
 
 
@@ -81,7 +92,7 @@ def customer_clv_line_model(
     rules: Rules = Rules.ORIGINAL,
 ) -> DataFrame:
     """Train the churn model on single lines, then score the weekly histories and value every customer."""
-    out, purchases = Output(spark, output), read_purchases(spark, source)
+    out, purchases = Output(spark, output), read_rolled_up(spark, source)
     lines = labelled_lines(purchases, rules, settings).select("line_id", "cust_key", *CHURN_FEATURES, "churned")
     training = train_and_save(lines, ("line_id",), out, settings)
     periods = labelled_periods(purchases, rules, settings)
@@ -103,7 +114,7 @@ def customer_clv_sample(
 
     The model, the range of its scores and the mean lifetime come from the whole log, not from the sample.
     """
-    out, purchases = Output(spark, output), read_purchases(spark, source)
+    out, purchases = Output(spark, output), read_rolled_up(spark, source)
     written, _ = run_together(
         spark,
         lambda: _train_and_value(purchases, Rules.ORIGINAL, Grain.MONTH_WEEK, out, settings),
