@@ -11,6 +11,12 @@ from tests import made_up
 from tillworth.session import RECOMMENDED_CONF
 
 
+def _sample_tables(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
@@ -33,13 +39,19 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def retail() -> str:
     """A retailer's tables, with 60,000 sales lines."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_retail() -> str:
     """The same kind of tables at a tenth of the size."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample_tables("sf0.001")
+
+
+@pytest.fixture(scope="session")
+def large_retail() -> str:
+    """The same kind of tables at ten times the size."""
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

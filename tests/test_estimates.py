@@ -13,9 +13,11 @@ from tests.brute_force import area_under_curve, assert_same_table, sql_table
 from tests.compare import assert_matches_sql, assert_rows
 from tests.made_up import sale, write_tables
 from tillworth.operators import sketches
+from tillworth.operators.history import ShortLogError
 from tillworth.plans import forecasts, profile, segments, value_reports
 from tillworth.plans.history_sql import DATED_LINES, PURCHASE_HISTORY
 from tillworth.plans.lifetimes_sql import CORRECTED_LIFETIMES
+from tillworth.sources.tables import read_log
 
 AGED_LINES = f"SELECT *, max(j) OVER () - j AS months_ago FROM ({DATED_LINES})"
 
@@ -166,9 +168,25 @@ def test_lines_after_the_cutoff_do_not_reach_a_forecast(spark, small_retail, tmp
     assert_same_table(after[[column]], before[[column]])
 
 
-def test_a_log_too_short_to_learn_from_gets_one_rate_for_everyone(spark, tmp_path):
-    folder = write_tables(tmp_path, transaction_lines=[sale(n, n % 4, 20170101 + n % 11 * 100, 5) for n in range(30)])
-    assert {row.yhat for row in forecasts.churn_forecast(spark, folder).collect()} == {0.5}
+@pytest.mark.parametrize("since", [20170501, 20161101, 20160901, 0], ids=["18 months", "24", "26", "all"])
+def test_the_forecasts_hold_their_accuracy_on_short_logs(spark, large_retail, since):
+    read_log(spark, large_retail).where(f"dt_key >= {since}").createOrReplaceTempView("recent_sales")
+    churn = forecasts.churn_forecast(spark, "table:recent_sales").toPandas()
+    ranks = churn.rank()[churn.churned == 1].mean()
+    assert (ranks.yhat - ranks.idle_months) / (churn.churned == 0).sum() > -0.02
+    assert ((churn.yhat - churn.churned) ** 2).mean() < churn.churned.var(ddof=0)
+
+    spend = forecasts.future_spend_forecast(spark, "table:recent_sales").toPandas().astype(float)
+    errors, agreement = spend.sub(spend.actual_spend, axis=0).abs().mean(), spend.rank().corr().actual_spend
+    assert errors.predicted_spend < errors.past_spend
+    assert agreement.predicted_spend > agreement.past_spend - 0.02
+    assert 0.5 < spend.predicted_spend.sum() / spend.actual_spend.sum() < 2
+
+
+def test_a_log_with_nothing_to_learn_from_is_refused(spark, tmp_path):
+    folder = write_tables(tmp_path, transaction_lines=[sale(n, n % 4, 20170101 + n % 10 * 100, 5) for n in range(30)])
+    with pytest.raises(ShortLogError, match="two months"):
+        forecasts.churn_forecast(spark, folder)
 
 
 @pytest.mark.parametrize(

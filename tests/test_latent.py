@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from tests.brute_force import area_under_curve, sql_table
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
 from tests.made_up import sale, write_tables
 from tillworth.operators.latent import (
     WEEKS_PER_MONTH,
@@ -14,6 +14,7 @@ from tillworth.operators.latent import (
     latent_values,
     purchase_patterns,
 )
+from tillworth.operators.logistic import UnfinishedFitError
 from tillworth.plans.forecasts import probabilistic_clv, probabilistic_clv_backtest
 from tillworth.plans.gaps_sql import GAPS
 from tillworth.plans.history_sql import MONTH_INDEX
@@ -42,9 +43,23 @@ def customers():
 def test_the_fit_recovers_the_parameters(spark, customers):
     model = fit_latent_model(spark.createDataFrame(customers))
     assert model.purchases["acquired"] == pytest.approx(BUYING, rel=0.15)
+    assert "existing" not in model.purchases
     assert model.spend == pytest.approx(TRUTH.spend, rel=0.15)
 
 
+def test_the_currency_unit_does_not_change_the_values(spark, small_retail):
+    patterns = purchase_patterns(read_purchases(spark, small_retail).lines)
+    inflated = patterns.withColumn("spent", patterns.spent * 1e6)
+    plain, scaled = (latent_values(rows, fit_latent_model(rows), 12, 0.05) for rows in (patterns, inflated))
+    assert_rows(scaled.selectExpr("cust_key", "expected_value / 1e6"), plain["cust_key", "expected_value"].collect(), 1e-5)
+
+
+def test_an_unfinished_fit_is_an_error(spark, customers, monkeypatch):
+    monkeypatch.setattr("tillworth.operators.latent._MAX_PASSES", 1)
+    with pytest.raises(UnfinishedFitError):
+        fit_latent_model(spark.createDataFrame(customers))
+
+
 def test_alive_probabilities_and_expected_purchases_are_calibrated(spark, customers):
     values = latent_values(spark.createDataFrame(customers), TRUTH, 12, 0.0).toPandas().merge(customers)
     by_belief = values.groupby(pd.qcut(values.alive_pr, 5), observed=True).mean(numeric_only=True)

@@ -1,10 +1,10 @@
 """Forecasts that are made at a cutoff month from the past alone, and tested on what followed.
 
-A model learns from an earlier snapshot, one horizon before the cutoff, whose outcome is known by then. It is
-then applied to the snapshot at the cutoff. No line after the cutoff reaches either the model or a feature.
+Both learn a customer's chance of buying in a month from every customer-month before the cutoff, and carry it over
+the horizon. So they need two months of history, not two horizons. No line after the cutoff reaches either a model
+or a feature.
 """
 
-import logging
 import math
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tillworth.functions.money import total_or_zero
 from tillworth.operators.evaluation import ranking_quality
+from tillworth.operators.history import ShortLogError
+from tillworth.operators.joins import join_large
 from tillworth.operators.logistic import INTERCEPT, LogisticModel, SingleClassError, fit_logistic_models
 from tillworth.sources.scratch import materialize
 
@@ -19,59 +21,59 @@ RECENT_MONTHS = 12
 REGULAR_MONTHS = 6
 
 FEATURES = {
-    "idle_months": "idle_months",
+    "log_idle_months": "log1p(idle_months)",
     "log_active_months": "ln(active_months)",
     "log_tenure": "ln(tenure)",
     "missed_purchases": "idle_months * (active_months - 1) / (tenure - idle_months)",
     "log_recent_lines": "log1p(recent_lines)",
 }
 
-logger = logging.getLogger(__name__)
 
+def month_ends(monthly: DataFrame, cutoff: int, horizon: int) -> DataFrame:
+    """Each customer's state at the end of every month, ``as_of``, from their entry to the cutoff.
 
-def snapshots(monthly: DataFrame, cutoff: int, horizon: int) -> tuple[DataFrame, DataFrame]:
-    """The customers as known one horizon before the cutoff, and at the cutoff, both from one pass.
-
-    Each row has the ``FEATURES`` and what the customer went on to do within the horizon. ``usual_month`` is
-    their mean spend in an active month. For a regular it covers the recent months only, without the highest
-    and the lowest, so that it follows a growing account and ignores a single spike.
+    Of the ``horizon`` months after it, ``months_seen`` lie within the cutoff, and they bought in ``months_bought``.
     """
-    past, recent = "j <= as_of", f"j BETWEEN as_of - {RECENT_MONTHS - 1} AND as_of"
-    trimmed_mean = "(sum(recent_gross) - max(recent_gross) - min(recent_gross)) / (count(recent_gross) - 2)"
-    lifetime_mean = f"avg(IF({past}, double(gross), NULL))"
-    customers = (
-        monthly.selectExpr("*", f"explode(array({cutoff - horizon}, {cutoff})) AS as_of")
-        .where(f"j <= as_of + {horizon}")
-        .selectExpr("*", f"IF({recent}, double(gross), NULL) AS recent_gross")
-        .groupBy("cust_key", "as_of")
-        .agg(
-            F.expr(f"as_of - max(IF({past}, j, NULL)) AS idle_months"),
-            F.expr("as_of - min(j) + 1 AS tenure"),
-            F.expr(f"count_if({past}) AS active_months"),
-            F.expr(f"sum(IF({recent}, num_sku, 0)) AS recent_lines"),
-            F.expr(f"IF(count(recent_gross) >= {REGULAR_MONTHS}, {trimmed_mean}, {lifetime_mean}) AS usual_month"),
-            total_or_zero(f"IF({recent}, gross, NULL)").alias("past_spend"),
-            F.expr(f"count_if(NOT {past}) AS later_months"),
-            total_or_zero(f"IF({past}, NULL, gross)").alias("actual_spend"),
+
+    def over(first: str, last: str) -> str:
+        return f"OVER (PARTITION BY cust_key ORDER BY as_of ROWS BETWEEN {first} AND {last})"
+
+    so_far, recent = over("UNBOUNDED PRECEDING", "CURRENT ROW"), over(f"{RECENT_MONTHS - 1} PRECEDING", "CURRENT ROW")
+    return (
+        monthly.where(f"j <= {cutoff}")
+        .selectExpr("*", f"lead(j, 1, {cutoff + 1}) OVER (PARTITION BY cust_key ORDER BY j) AS next_j")
+        .selectExpr("*", "explode(sequence(j, next_j - 1)) AS as_of")
+        .selectExpr(
+            "cust_key",
+            "as_of",
+            "as_of - j AS idle_months",
+            f"count(*) {so_far} AS tenure",
+            f"count_if(j = as_of) {so_far} AS active_months",
+            f"sum(IF(j = as_of, num_sku, 0)) {recent} AS recent_lines",
+            f"least({cutoff} - as_of, {horizon}) AS months_seen",
+            f"count_if(j = as_of) {over('1 FOLLOWING', f'{horizon} FOLLOWING')} AS months_bought",
         )
     )
-    known = materialize(customers.where("active_months > 0"))
-    described = known.withColumns({name: F.expr(feature) for name, feature in FEATURES.items()})
-    return described.where(f"as_of < {cutoff}"), described.where(f"as_of = {cutoff}")
 
 
 def forecast_churn(monthly: DataFrame, today: int, churn_after: int) -> tuple[DataFrame, LogisticModel]:
     """The probability that a customer who is active at the cutoff stays away long enough to have churned.
 
-    The cutoff is the latest month for which that outcome is known today.
+    The cutoff is the latest month for which that outcome is known today. The model gives the chance of buying next
+    month. The forecast is that of not buying, month after month, as the customer grows ever more idle.
     """
-    horizon = churn_after + 1
-    earlier, current = (
-        snapshot.where(f"idle_months <= {churn_after}").selectExpr("*", "int(later_months = 0) AS churned")
-        for snapshot in snapshots(monthly, today - horizon, horizon)
+    cutoff = today - churn_after - 1
+    states = materialize(month_ends(monthly, cutoff, 1).where(f"idle_months <= {2 * churn_after}"))
+    model = _learn(states)
+    months = (
+        states.where(f"as_of = {cutoff} AND idle_months <= {churn_after}")
+        .selectExpr("*", f"explode(sequence(0, {churn_after})) AS passed")
+        .withColumns({name: F.col(name) + F.col("passed") for name in ("idle_months", "tenure")})
     )
-    model = _learn(earlier, "churned", 1)
-    return current.select("cust_key", "idle_months", "churned", model.probability().alias("yhat")), model
+    staying_away = F.product(1 - model.probability()).alias("yhat")
+    forecast = _described(months).groupBy("cust_key").agg(F.min("idle_months").alias("idle_months"), staying_away)
+    outcome = monthly.groupBy("cust_key").agg(F.expr(f"int(max(j) <= {cutoff}) AS churned"))
+    return join_large(forecast, outcome, "cust_key").select("cust_key", "idle_months", "churned", "yhat"), model
 
 
 def churn_metrics(forecast: DataFrame) -> DataFrame:
@@ -90,16 +92,38 @@ def churn_metrics(forecast: DataFrame) -> DataFrame:
     return areas.join(errors, "predictor")
 
 
-def forecast_spend(monthly: DataFrame, today: int, horizon: int) -> tuple[DataFrame, LogisticModel]:
+def forecast_spend(
+    monthly: DataFrame, today: int, horizon: int, regular_months: int = REGULAR_MONTHS
+) -> tuple[DataFrame, LogisticModel]:
     """Each customer's spend over the last ``horizon`` months, as forecast before them.
 
-    The model learns the chance of buying in a month. That, times the horizon, times the customer's usual
-    month, is the forecast. Amounts stay out of the fit, so a giant account cannot bend it.
+    The model gives the mean share of the coming months with a purchase. Most such customers fall short of that mean,
+    so the forecast takes the median, which is what keeps the absolute error low. That, times the horizon, times the
+    customer's usual month, is the forecast. Amounts stay out of the fit, so a giant account cannot bend it.
+
+    The usual month is the mean active one. From ``regular_months`` recent ones with an amount, it is the mean of
+    those without the highest and the lowest, which follows a growing account and ignores a single spike.
     """
-    earlier, current = snapshots(monthly, today - horizon, horizon)
-    model = _learn(earlier, "later_months", horizon)
-    predicted = model.probability() * F.expr(f"{horizon} * greatest(usual_month, 0)")
-    return current.select("cust_key", "past_spend", "actual_spend", predicted.alias("predicted_spend")), model
+    cutoff = today - horizon
+    states = materialize(month_ends(monthly, cutoff, horizon))
+    model = _learn(states)
+    recent_gross = f"IF(j BETWEEN {cutoff - RECENT_MONTHS + 1} AND {cutoff}, gross, NULL)"
+    trimmed_mean = "double(sum(recent) - max(recent) - min(recent)) / (count(recent) - 2)"
+    lifetime_mean = f"avg(IF(j <= {cutoff}, double(gross), NULL))"
+    spend = (
+        monthly.selectExpr("*", f"{recent_gross} AS recent")
+        .groupBy("cust_key")
+        .agg(
+            F.expr(f"IF(count(recent) >= {max(regular_months, 3)}, {trimmed_mean}, {lifetime_mean}) AS usual_month"),
+            total_or_zero("recent").alias("past_spend"),
+            total_or_zero(f"IF(j > {cutoff}, gross, NULL)").alias("actual_spend"),
+        )
+    )
+    current = _described(states.where(f"as_of = {cutoff}"))
+    # Shares spread as beta(odds, 1) have the model's mean, and this median.
+    share = F.pow(F.lit(0.5), F.exp(-model.log_odds()))
+    predicted = (share * F.expr(f"{horizon} * greatest(usual_month, 0)")).alias("predicted_spend")
+    return join_large(current, spend, "cust_key").select("cust_key", "past_spend", "actual_spend", predicted), model
 
 
 def spend_metrics(forecast: DataFrame) -> DataFrame:
@@ -116,13 +140,20 @@ def spend_metrics(forecast: DataFrame) -> DataFrame:
     )
 
 
-def _learn(snapshot: DataFrame, successes: str, trials_each: int) -> LogisticModel:
-    """Fit the rate of successes on the features; a constant rate if the log is too short to learn more."""
-    cases = snapshot.groupBy(*FEATURES).agg(
-        F.expr(f"count(*) * {trials_each} AS trials"), F.expr(f"sum({successes}) AS positives")
-    )
+def _described(states: DataFrame) -> DataFrame:
+    return states.withColumns({name: F.expr(feature) for name, feature in FEATURES.items()})
+
+
+def _learn(states: DataFrame) -> LogisticModel:
+    """Fit the monthly chance of buying. Without any customer, the model has no coefficient."""
+    seen = _described(states.where("months_seen > 0")).groupBy(*FEATURES)
+    cases = seen.agg(F.expr("sum(months_seen) AS trials"), F.expr("sum(months_bought) AS positives"))
     try:
         return fit_logistic_models(materialize(cases).selectExpr("*", "0 AS model"), list(FEATURES), 1)[0].model
     except SingleClassError as error:
-        logger.warning("Too little history before the cutoff to learn from; forecasting one rate for everyone.")
-        return LogisticModel({INTERCEPT: math.log((error.positives + 1) / (error.n_rows - error.positives + 1))})
+        if error.n_rows:
+            # Everyone bought every month, or nobody twice: the rule of succession is all there is to learn.
+            return LogisticModel({INTERCEPT: math.log((error.positives + 1) / (error.n_rows - error.positives + 1))})
+        if states.isEmpty():
+            return LogisticModel({INTERCEPT: None})
+        raise ShortLogError("Cannot learn a forecast: the log needs two months before the cutoff.") from None

@@ -24,6 +24,7 @@ from tillworth.functions.literals import array_literal
 from tillworth.functions.numeric import log_gamma
 from tillworth.operators.history import line_totals
 from tillworth.operators.joins import attach_lookup, join_large
+from tillworth.operators.logistic import UnfinishedFitError
 from tillworth.sources.output import run_together
 from tillworth.sources.scratch import materialize
 
@@ -34,9 +35,10 @@ ORIGINS = ("existing", "acquired")
 # The log odds that a customer has left, given x repeat purchases, the last at t_x, by the age of t weeks.
 _LOG_ODDS_GONE = "ln(a / (b + x)) + (r + x) * ln((alpha + t) / (alpha + t_x))"
 
-_MAX_PASSES = 60
+_MAX_PASSES = 200
 _PROBE = 1e-3
 _LONGEST_STEP = 1.5
+# Customers who are all alike send parameters towards infinity. None is in money, and by here the limit is reached.
 _LOG_PARAMETER_LIMIT = 15.0
 _GAIN_TOLERANCE = 1e-7
 _NODES_PER_SIDE = 30
@@ -49,7 +51,7 @@ class LatentModel:
 
     Per origin, buying rates are gamma(``r``, ``alpha``) and chances of leaving beta(``a``, ``b``). A
     purchase's amount has shape ``p`` and a rate that is gamma(1 + ``q``, ``gamma``); ``spend`` is None if
-    nothing was spent.
+    nothing was spent. An origin without customers has no parameters.
     """
 
     purchases: Mapping[str, Mapping[str, float]]
@@ -61,10 +63,11 @@ class LatentModel:
         return {**named, **(self.spend or {})}
 
 
-def purchase_patterns(lines: DataFrame) -> DataFrame:
+def purchase_patterns(lines: DataFrame, opening_weeks: int = OPENING_WEEKS) -> DataFrame:
     """Per customer: repeat purchases ``x``, the time ``t_x`` of the last and the age ``t``, both since the first.
 
-    ``paid`` counts the purchases with a positive total, and ``spent`` adds them up.
+    ``paid`` counts the purchases with a positive total, and ``spent`` adds them up. Customers of the first
+    ``opening_weeks`` weeks in which any was new have the ``origin`` 'existing'.
     """
     weeks = line_totals(lines.withColumn("running_week", running_week()), ["cust_key", "running_week"])
     customers = materialize(
@@ -76,8 +79,10 @@ def purchase_patterns(lines: DataFrame) -> DataFrame:
             F.expr("double(coalesce(sum(IF(gross > 0, gross, NULL)), 0)) AS spent"),
         )
     )
-    opening = f"array_max(slice(sort_array(collect_set(first_week)), 1, {OPENING_WEEKS}))"
-    opened, now = customers.selectExpr(f"coalesce({opening}, 0)", "coalesce(max(last_week), 0)").first()
+    opening = f"array_max(slice(sort_array(collect_set(first_week)), 1, {opening_weeks}))"
+    opened, now = customers.selectExpr(
+        f"coalesce({opening}, min(first_week) - 1, 0)", "coalesce(max(last_week), 0)"
+    ).first()
     return customers.selectExpr(
         "cust_key",
         f"IF(first_week <= {opened}, 'existing', 'acquired') AS origin",
@@ -93,10 +98,10 @@ def fit_latent_model(patterns: DataFrame) -> LatentModel:
     """Fit both models by maximum likelihood, on counts of customers with equal patterns."""
     by_origin = (partial(_fit_purchases, patterns.where(f"origin = '{origin}'")) for origin in ORIGINS)
     *purchases, spend = run_together(patterns.sparkSession, *by_origin, partial(_fit_spend, patterns))
-    return LatentModel(dict(zip(ORIGINS, purchases, strict=True)), spend)
+    return LatentModel({origin: own for origin, own in zip(ORIGINS, purchases, strict=True) if own}, spend)
 
 
-def _fit_purchases(patterns: DataFrame) -> dict[str, float]:
+def _fit_purchases(patterns: DataFrame) -> dict[str, float] | None:
     log_likelihood = (
         (log_gamma("r + x") - log_gamma("r"))
         + (log_gamma("b + x + 1") - log_gamma("b"))
@@ -105,10 +110,11 @@ def _fit_purchases(patterns: DataFrame) -> dict[str, float]:
         + F.expr(f"greatest({_LOG_ODDS_GONE}, 0) + log1p(exp(-abs({_LOG_ODDS_GONE})))")
     )
     counts = materialize(patterns.groupBy("x", "t_x", "t").count())
-    return _maximise(counts, log_likelihood, {"r": 1.0, "alpha": 10.0, "a": 0.5, "b": 2.0})
+    return None if counts.isEmpty() else _maximise(counts, log_likelihood, {"r": 1.0, "alpha": 10.0, "a": 0.5, "b": 2.0})
 
 
 def _fit_spend(patterns: DataFrame) -> dict[str, float] | None:
+    """Fit in units of the typical purchase, so that the currency makes no difference."""
     counts = materialize(patterns.where("paid > 0").groupBy("paid", "spent").count())
     typical = counts.selectExpr("exp(sum(count * ln(spent / paid)) / sum(count))").first()[0]
     if typical is None:
@@ -116,7 +122,9 @@ def _fit_spend(patterns: DataFrame) -> dict[str, float] | None:
     log_likelihood = (log_gamma("p * paid + q + 1") - log_gamma("p * paid") - log_gamma("q + 1")) - F.expr(
         "(q + 1) * log1p(spent / gamma) + p * paid * log1p(gamma / spent)"
     )
-    return _maximise(counts, log_likelihood, {"p": 2.0, "q": 4.0, "gamma": 2.5 * typical})
+    scaled = counts.withColumn("spent", F.col("spent") / typical)
+    fitted = _maximise(scaled, log_likelihood, {"p": 2.0, "q": 4.0, "gamma": 2.5})
+    return fitted | {"gamma": fitted["gamma"] * typical}
 
 
 def _maximise(counts: DataFrame, log_likelihood: Column, start: Mapping[str, float]) -> dict[str, float]:
@@ -138,16 +146,14 @@ def _maximise(counts: DataFrame, log_likelihood: Column, start: Mapping[str, flo
         probes = F.posexplode(array_literal(np.exp(point + offsets).tolist(), "array<double>"))
         probed = counts.select("*", probes.alias("_probe", "_values")).selectExpr("*", *parameters)
         values = np.array([value for _, value in sorted(probed.groupBy("_probe").agg(mean).collect())])
-        if not len(values):
-            break
-        if values[0] < best_value:
+        if not values[0] >= best_value - _GAIN_TOLERANCE:
             step /= 2
             continue
         improvement, best, best_value = values[0] - best_value, point, values[0]
         step, promise = _newton_step(values, len(start), pairs)
         if min(promise, improvement) < _GAIN_TOLERANCE:
-            break
-    return dict(zip(start, np.exp(best).tolist(), strict=True))
+            return dict(zip(start, np.exp(best).tolist(), strict=True))
+    raise UnfinishedFitError(f"The fit of {', '.join(start)} had not converged after {_MAX_PASSES} passes.")
 
 
 def _newton_step(values: np.ndarray, size: int, pairs: list[tuple[int, int]]) -> tuple[np.ndarray, float]:
@@ -168,10 +174,12 @@ def latent_values(patterns: DataFrame, model: LatentModel, horizon: int, discoun
 
     The value is discounted month by month.
     """
-    constants = {
-        name: F.coalesce(*(F.expr(f"IF(origin = '{o}', {own[name]!r}D, NULL)") for o, own in model.purchases.items()))
-        for name in ("r", "alpha", "a", "b")
-    }
+
+    def by_origin(name: str) -> Column:
+        cases = (F.when(F.col("origin") == origin, own[name]) for origin, own in model.purchases.items())
+        return F.coalesce(*cases, F.lit(None).cast("double"))
+
+    constants = {name: by_origin(name) for name in ("r", "alpha", "a", "b")}
     # Many living customers share one outlook, so it is worked out once per pattern.
     keyed = patterns.selectExpr("*", "concat_ws(' ', origin, x, t) AS pattern")
     distinct = keyed.select("pattern", "origin", "x", "t").distinct().withColumns(constants)

@@ -6,7 +6,6 @@ fold or segment, and its stopping rule ignores the scale of the features, which
 amounts are a million times everyone else's.
 """
 
-import logging
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
@@ -30,7 +29,9 @@ _GAIN_TOLERANCE = 1e-16
 # A feature is redundant if the terms before it leave less than this share of its sum of squares.
 _REDUNDANCY_TOLERANCE = 1e-11
 
-logger = logging.getLogger(__name__)
+
+class UnfinishedFitError(RuntimeError):
+    """A fit ran out of passes or attempts. Its model is withheld, not published."""
 
 
 class SingleClassError(ValueError):
@@ -113,14 +114,11 @@ def fit_logistic_models(cases: DataFrame, features: Sequence[str], n_models: int
     size = len(features) + 1
     at_zero = likelihood.evaluate(dict.fromkeys(range(n_models), np.zeros(size)))
     searches = [_NewtonSearch(at_zero.get(model)) for model in range(n_models)]
-    for _ in range(MAX_ITERATIONS):
-        proposals = {model: search.proposal for model, search in enumerate(searches) if not search.converged}
-        if not proposals:
-            break
+    while proposals := {model: search.proposal for model, search in enumerate(searches) if not search.converged}:
+        if max(search.iterations for search in searches) > MAX_ITERATIONS:
+            raise UnfinishedFitError(f"A logistic fit had not converged after {MAX_ITERATIONS} iterations.")
         for model, sums in likelihood.evaluate(proposals).items():
             searches[model].advance(sums)
-    else:
-        logger.warning("A logistic fit had not converged after %d iterations.", MAX_ITERATIONS)
     return [search.result([INTERCEPT, *features]) for search in searches]
 
 

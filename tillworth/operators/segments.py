@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillworth.functions.money import TOTAL_TYPE
 from tillworth.operators.distributions import ranked_values
+from tillworth.operators.logistic import UnfinishedFitError
 from tillworth.sources.scratch import materialize
 
 RFM_COLUMNS = ("cust_key", "currentperiod", "npurchases", "histvalue")
@@ -82,5 +83,5 @@ def _fit_k_means(points: DataFrame, clusters: int, seed: int) -> KMeansModel:
     for attempt in range(_CLUSTERING_ATTEMPTS):
         model = search.setParams(seed=seed + attempt, initSteps=2 + attempt * clusters).fit(points)
         if sum(map(bool, model.summary.clusterSizes)) == clusters or model.summary.trainingCost < 1e-9:
-            break
-    return model
+            return model
+    raise UnfinishedFitError(f"{_CLUSTERING_ATTEMPTS} attempts each left one of {clusters} clusters unused.")

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from itertools import accumulate, batched
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
@@ -156,8 +156,9 @@ def bootstrap_mean_value(lines: DataFrame, resamples: int, seed: int) -> DataFra
     )
 
 
-def _poisson(uniform: str, most: int = 12) -> Column:
-    """A Poisson(1) draw from a uniform 63-bit column, by the inverse of its distribution function."""
-    shares = accumulate(math.exp(-1) / math.factorial(count) for count in range(most))
-    cases = (f"WHEN {uniform} < {int(share * 2**63)}L THEN {count}" for count, share in enumerate(shares))
-    return F.expr(f"CASE {' '.join(cases)} ELSE {most} END")
+def _poisson(uniform: str) -> Column:
+    """A Poisson(1) draw from a uniform 63-bit column. The table of its tail runs out where those bits do."""
+    cases = []
+    while tail := int(2**63 / math.e * sum(1 / math.factorial(len(cases) + more) for more in range(1, 30))):
+        cases.append(f"WHEN {uniform} < {2**63 - tail}L THEN {len(cases)}")
+    return F.expr(f"CASE {' '.join(cases)} ELSE {len(cases)} END")

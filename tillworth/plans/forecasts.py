@@ -2,9 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworth.operators.forecasts import churn_metrics, forecast_churn, forecast_spend, spend_metrics
-from tillworth.operators.latent import compare_with_outcome, fit_latent_model, latent_values, purchase_patterns
-from tillworth.plans.inputs import read_purchases
+from tillworth.operators.forecasts import REGULAR_MONTHS, churn_metrics, forecast_churn, forecast_spend, spend_metrics
+from tillworth.operators.latent import (
+    OPENING_WEEKS,
+    compare_with_outcome,
+    fit_latent_model,
+    latent_values,
+    purchase_patterns,
+)
+from tillworth.plans.inputs import read_purchases, read_rolled_up
 from tillworth.settings import DEFAULTS, Grain, Settings
 from tillworth.sources.models import save_coefficients
 from tillworth.sources.output import Output
@@ -14,35 +20,44 @@ def churn_forecast(
     spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """Predict from the past alone which active customers will churn, and test it on what followed."""
-    out, purchases = Output(spark, output), read_purchases(spark, source)
+    out, purchases = Output(spark, output), read_rolled_up(spark, source)
     forecast, model = forecast_churn(purchases.numbered_periods(Grain.MONTH), purchases.today, settings.churn_after)
     save_coefficients(spark, out.path("forecast_model.json"), model.coefficients)
     return out.write_all(forecast=forecast, test_metrics=churn_metrics(forecast))["forecast"]
 
 
-def future_spend_forecast(spark: SparkSession, source: str, output: str | None = None, horizon: int = 12) -> DataFrame:
+def future_spend_forecast(
+    spark: SparkSession, source: str, output: str | None = None, horizon: int = 12, regular_months: int = REGULAR_MONTHS
+) -> DataFrame:
     """Predict from the past alone each customer's spend over the coming months, and test it on what followed."""
-    out, purchases = Output(spark, output), read_purchases(spark, source)
-    forecast, model = forecast_spend(purchases.numbered_periods(Grain.MONTH), purchases.today, horizon)
+    out, purchases = Output(spark, output), read_rolled_up(spark, source)
+    forecast, model = forecast_spend(purchases.numbered_periods(Grain.MONTH), purchases.today, horizon, regular_months)
     save_coefficients(spark, out.path("forecast_model.json"), model.coefficients)
     return out.write_all(forecast=forecast, test_metrics=spend_metrics(forecast))["forecast"]
 
 
 def probabilistic_clv(
-    spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS, horizon: int = 12
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    settings: Settings = DEFAULTS,
+    horizon: int = 12,
+    opening_weeks: int = OPENING_WEEKS,
 ) -> DataFrame:
     """Give each customer an alive probability and an expected value from latent rates, without churn labels."""
     out = Output(spark, output)
-    patterns = purchase_patterns(read_purchases(spark, source).lines)
+    patterns = purchase_patterns(read_purchases(spark, source).lines, opening_weeks)
     model = fit_latent_model(patterns)
     save_coefficients(spark, out.path("latent_model.json"), model.parameters())
     return out.write("customer_values", latent_values(patterns, model, horizon, settings.discount_rate))
 
 
-def probabilistic_clv_backtest(spark: SparkSession, source: str, horizon: int = 12) -> DataFrame:
+def probabilistic_clv_backtest(
+    spark: SparkSession, source: str, horizon: int = 12, opening_weeks: int = OPENING_WEEKS
+) -> DataFrame:
     """Fit the latent model as of some months ago, and set what it expected beside what customers then did."""
     purchases = read_purchases(spark, source)
     cutoff = purchases.today - horizon
-    patterns = purchase_patterns(purchases.until(cutoff).lines)
+    patterns = purchase_patterns(purchases.until(cutoff).lines, opening_weeks)
     values = latent_values(patterns, fit_latent_model(patterns), horizon, discount_rate=0.0)
     return compare_with_outcome(values, purchases.lines_after(cutoff))
