@@ -11,10 +11,11 @@ from dataclasses import fields
 from datetime import date
 from enum import Enum
 
-from pyspark.errors import AnalysisException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
-from tillworth.operators.logistic import SingleClassError
+from tillworth.operators.history import ShortLogError
+from tillworth.operators.logistic import SingleClassError, UnfinishedFitError
 from tillworth.plans import (
     churn,
     diagnostics,
@@ -24,6 +25,7 @@ from tillworth.plans import (
     history,
     lifetimes,
     profile,
+    publishing,
     refresh,
     requests,
     restartable,
@@ -36,12 +38,13 @@ from tillworth.plans import (
 from tillworth.session import build_session
 from tillworth.settings import Settings
 from tillworth.sources.output import Output
-from tillworth.sources.tables import MissingColumnsError
+from tillworth.sources.tables import DamagedLogError, MissingColumnsError
 from tillworth.streaming import feed, ingest, sales
 
 JOB_MODULES = (
     valuation,
     restartable,
+    publishing,
     profile,
     exports,
     history,
@@ -61,6 +64,18 @@ JOB_MODULES = (
     feed,
 )
 
+# Failures that a user can act on, which are reported without a stack trace.
+REPORTED_ERRORS = (
+    DamagedLogError,
+    FileExistsError,
+    FileNotFoundError,
+    MissingColumnsError,
+    PySparkException,
+    ShortLogError,
+    SingleClassError,
+    UnfinishedFitError,
+)
+
 OPTION_HELP = {
     "model": "file of a saved churn model; the standard coefficients if left out",
     "every": "keep running, with a batch at this interval, such as '5 minutes'; otherwise catch up and end",
@@ -74,6 +89,10 @@ OPTION_HELP = {
     "resamples": "number of bootstrap resamples",
     "highest_limit": "largest churn limit to try, in months",
     "min_per_label": "fewest churned, and fewest retained, periods that get a model",
+    "regular_months": "recent months with an amount from which a customer's usual month is a trimmed mean",
+    "opening_weeks": "opening weeks of the log whose new customers count as having joined before it",
+    "baseline_months": "earlier months that a month is compared with",
+    "months_per_commit": "most monthly snapshots to commit at once",
     "files_per_batch": "most files to commit at once",
     "n_deliveries": "number of spans of sending time that are committed one by one",
 }
@@ -127,7 +146,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         else:
             out = Output(spark, options.pop("output"))
             result = out.write(name, job(spark, source, **options))
-    except (AnalysisException, MissingColumnsError, SingleClassError, FileExistsError, FileNotFoundError) as error:
+    except REPORTED_ERRORS as error:
         print(f"tillworth {name}: {error}", file=sys.stderr)
         return 1
     if show:

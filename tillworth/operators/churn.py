@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillworth.functions.literals import literal_table
 from tillworth.functions.numeric import flag_above, logistic, rescale
+from tillworth.operators.evaluation import log_loss
 from tillworth.operators.joins import stack
 from tillworth.operators.logistic import (
     INTERCEPT,
@@ -112,7 +113,7 @@ def cross_validate(labelled: DataFrame, folds: int, seed: int) -> tuple[DataFram
     scored = rows.withColumn("_eta", own_log_odds)
     losses = scored.groupBy("fold").agg(
         F.expr("count(_eta) AS n_holdout"),
-        F.expr("avg(log1p(exp(-abs(_eta))) + greatest(_eta, 0) - churned * _eta) AS log_loss"),
+        F.avg(log_loss(F.col("_eta"))).alias("log_loss"),
     )
     coefficients = literal_table(
         labelled.sparkSession,

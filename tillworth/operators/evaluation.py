@@ -1,10 +1,13 @@
-"""How well scores separate churned rows from retained ones."""
+"""How well scores separate churned rows from retained ones, and how far their inputs have moved."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworth.functions.literals import literal_table
 from tillworth.operators.ranking import with_weight_before
+from tillworth.sources.scratch import materialize
 
 
 def threshold_sweep(scored: DataFrame, steps: int) -> DataFrame:
@@ -87,3 +90,37 @@ def gains_by_decile(scored: DataFrame) -> DataFrame:
         "try_divide(positives / n_rows * sum(n_rows) OVER (), sum(positives) OVER ()) AS lift",
         "try_divide(sum(positives) OVER (ORDER BY decile), sum(positives) OVER ()) AS cum_recall",
     )
+
+
+def log_loss(log_odds: Column) -> Column:
+    """A row's negative log-likelihood of its ``churned`` label, without overflow or clipping."""
+    return F.log1p(F.exp(-F.abs(log_odds))) + F.greatest(log_odds * (1 - 2 * F.col("churned")), F.lit(0.0))
+
+
+def feature_drift(periods: DataFrame, features: Sequence[str], today: int, baseline_months: int) -> DataFrame:
+    """Per month ``j`` and feature, the exact Kolmogorov-Smirnov distance from the months before it, pooled.
+
+    Values are counted first. Each distinct value then weighs its share of the month less its share of the baseline,
+    scaled to whole numbers, and the distance is the furthest that the running total of those weights strays from 0.
+    """
+    pairs = ", ".join(f"'{name}', {name}" for name in features)
+    values = periods.selectExpr("j", f"explode(map({pairs})) AS (feature, value)")
+    counts = materialize(values.groupBy("j", "feature", "value").count())
+
+    def pooled(tallies: DataFrame, *keys: str) -> DataFrame:
+        spread = tallies.selectExpr("*", f"explode(sequence(j, least(j + {baseline_months}, {today}))) AS month")
+        return spread.groupBy(F.expr("struct(month AS j, feature) AS series"), *keys).agg(
+            F.expr("sum(IF(j = month, count, 0)) AS own"), F.expr("sum(IF(j < month, count, 0)) AS before")
+        )
+
+    # There is one size per month and feature, so the calendar bounds this table.
+    totals = counts.groupBy("j", "feature").agg(F.expr("sum(IF(value IS NULL, 0, count)) AS count"))
+    sizes = materialize(pooled(totals).toDF("series", "n_rows", "n_baseline"))
+    steps = pooled(counts.where("value IS NOT NULL"), "value").join(F.broadcast(sizes), "series").selectExpr(
+        "series", "value", "CAST(own AS decimal(18,0)) * n_baseline - CAST(before AS decimal(18,0)) * n_rows AS step"
+    )
+    running = with_weight_before(steps, "series", "value", "step")
+    gaps = running.groupBy("series").agg(F.expr("double(max(abs(weight_before + step))) AS gap"))
+    return sizes.join(gaps, "series", "left").selectExpr(
+        "series.feature", "series.j", "n_rows", "n_baseline", "try_divide(gap, double(n_rows) * n_baseline) AS distance"
+    )

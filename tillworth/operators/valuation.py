@@ -1,11 +1,11 @@
 """Customer lifetime value: the arithmetic baseline, and each customer's discounted future value."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworth.functions.money import discounted_value
+from tillworth.functions.money import TOTAL_TYPE, discounted_value
 from tillworth.functions.numeric import rescale
 from tillworth.operators.lifetimes import customer_lifetimes, final_period_order
 from tillworth.operators.logistic import LogisticModel
@@ -124,6 +124,61 @@ def value_customers(
     return with_future_value(states, rules, settings.discount_rate, settings.life_extension)
 
 
+def value_history(
+    history: DataFrame, model: LogisticModel, today: int, settings: Settings
+) -> Callable[[range], DataFrame]:
+    """What ``value_customers`` would have given, by the corrected rules, at the end of each month ``j``.
+
+    A customer's own state changes only in their active months, so one pass writes those. The range of the scores
+    and the mean lifetime are running figures over the months. The returned function spreads the states over any
+    span of months, so a long history can be published in parts without another pass over the periods.
+    """
+    months = (
+        history.withColumn("alive", 1 - model.probability())
+        .groupBy("cust_key", "j")
+        .agg(
+            F.expr("sum(gross) AS gross"),
+            F.expr("count(gross) AS priced"),
+            F.expr("max(lifetime_seq) AS lifetime"),
+            F.expr("sum(timelag) AS aged"),
+            F.expr("max_by(alive, week) AS alive"),
+            F.expr("min(alive) AS lowest"),
+            F.expr("max(alive) AS highest"),
+        )
+    )
+    own = "OVER (PARTITION BY cust_key ORDER BY j)"
+    states = materialize(
+        months.selectExpr(
+            "* EXCEPT (gross, priced)",
+            f"try_divide(double(sum(gross) {own}), sum(priced) {own}) AS mupurchase",
+            f"CAST(coalesce(sum(gross) {own}, 0) AS {TOTAL_TYPE}) AS histvalue",
+            f"lead(j, 1, {today + 1}) {own} AS next_j",
+        )
+    )
+    # These windows span one row per month, which also bounds the broadcast.
+    customers, so_far = "sum(count_if(lifetime = 1)) OVER (ORDER BY j)", "OVER (ORDER BY j)"
+    overall = materialize(
+        states.groupBy("j").agg(
+            F.expr(f"min(min(lowest)) {so_far} AS lowest"),
+            F.expr(f"max(max(highest)) {so_far} AS highest"),
+            F.expr(f"int(1 + (sum(sum(aged)) {so_far} + {customers} - 1) div {customers}) AS est_lifetime"),
+        )
+    )
+
+    def snapshots(span: range) -> DataFrame:
+        carried = (
+            states.where(f"j < {span.stop} AND next_j > {span.start}")
+            .selectExpr("* EXCEPT (j, lowest, highest)", "j AS last_j")
+            .selectExpr("*", f"explode(sequence(greatest(last_j, {span.start}), least(next_j, {span.stop}) - 1)) AS j")
+            .join(F.broadcast(overall), "j")
+            .withColumn("churned", F.expr(f"int(j - last_j > {settings.churn_after})"))
+            .withColumn("alive_pr_rescale", rescale(*map(F.col, ("alive", "lowest", "highest"))))
+        )
+        return with_future_value(carried, Rules.CORRECTED, settings.discount_rate, settings.life_extension)
+
+    return snapshots
+
+
 def value_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per customer of either value table: their new row, ``old_clv``, the ``action``, and if anything ``differs``."""
     before = old.selectExpr("cust_key", "struct(* EXCEPT (cust_key)) AS old")

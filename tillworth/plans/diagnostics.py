@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworth.operators.churn import CHURN_FEATURES, compare_nested_models, cross_validate, fit_per_segment
 from tillworth.operators.distributions import histograms
-from tillworth.operators.evaluation import gains_by_decile, ranking_quality, threshold_sweep
+from tillworth.operators.evaluation import feature_drift, gains_by_decile, ranking_quality, threshold_sweep
 from tillworth.operators.history import PERIOD_KEY, first_lines
 from tillworth.operators.joins import join_large, stack
+from tillworth.operators.product_effects import fit_product_effects
 from tillworth.operators.valuation import value_customers
-from tillworth.plans.inputs import labelled_periods, load_model, read_purchases
+from tillworth.plans.inputs import labelled_periods, load_model, read_purchases, settled_periods
 from tillworth.settings import DEFAULTS, Rules, Settings
+from tillworth.sources.models import save_coefficients
 from tillworth.sources.output import Output
 from tillworth.sources.scratch import materialize
 
@@ -87,3 +89,23 @@ def churn_model_by_order_type(
     labelled = labelled_periods(purchases, Rules.CORRECTED, settings)
     acquired = join_large(labelled, first_lines(purchases, ["order_type"]), "cust_key")
     return fit_per_segment(acquired, "order_type", min_per_label)
+
+
+def churn_feature_drift(
+    spark: SparkSession, source: str, model: str | None = None, baseline_months: int = 12
+) -> DataFrame:
+    """Measure how far each month's model inputs and scores lie from the year before, which needs no label."""
+    purchases = read_purchases(spark, source)
+    scored = purchases.history().withColumn("score", load_model(spark, model).exact_log_odds())
+    drift = feature_drift(scored, [*CHURN_FEATURES, "score"], purchases.today, baseline_months)
+    return drift.select(purchases.months.month().alias("ymo"), "*")
+
+
+def product_churn_effects(
+    spark: SparkSession, source: str, output: str | None = None, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Find the product lines that go with leaving or staying, allowing for the customer and the rest of the basket."""
+    out, purchases = Output(spark, output), read_purchases(spark, source)
+    fit = fit_product_effects(settled_periods(purchases, settings), purchases.lines)
+    save_coefficients(spark, out.path("base_terms.json"), fit.base, converged=fit.converged)
+    return out.write("product_effects", fit.effects)

@@ -1,7 +1,7 @@
 """The results of ``diagnostics`` that follow from the standard model, in DuckDB SQL."""
 
 from tillworth.plans.churn_sql import SAVED_MODEL_SCORES, STANDARD_LOG_ODDS, STANDARD_PROBABILITY
-from tillworth.plans.history_sql import histogram_of
+from tillworth.plans.history_sql import PURCHASE_HISTORY, histogram_of
 from tillworth.plans.lifetimes_sql import CORRECTED_LABELS
 from tillworth.plans.valuation_sql import SAVED_MODEL_VALUES
 
@@ -45,3 +45,19 @@ SELECT 'yhat' AS measure, * FROM ({histogram_of("SELECT yhat AS x FROM scores",
 UNION ALL SELECT 'alive_pr', * FROM ({histogram_of("SELECT alive_pr AS x FROM scores")})
 UNION ALL SELECT 'alive_pr_rescale', * FROM ({histogram_of("SELECT alive_pr_rescale AS x FROM valued")})
 UNION ALL SELECT 'clv_hat', * FROM ({histogram_of("SELECT clv_hat AS x FROM valued")})"""
+
+FEATURE_DRIFT = f"""
+WITH history AS ({PURCHASE_HISTORY}),
+measured AS (
+    SELECT j AS origin, unnest(['timelag', 'lifetime_seq', 'gross', 'score']) AS feature,
+           unnest([timelag, lifetime_seq, gross, {STANDARD_LOG_ODDS}]::DECIMAL(38,4)[]) AS x
+    FROM history),
+counted AS (
+    SELECT ymo, feature, j, x, count(x) FILTER (origin = j) AS own, count(x) FILTER (origin < j) AS earlier
+    FROM (SELECT DISTINCT ymo, j FROM history) JOIN measured ON origin BETWEEN j - 12 AND j GROUP BY ALL),
+shares AS (
+    SELECT *, sum(own) OVER up_to / nullif(sum(own) OVER whole, 0)
+              - sum(earlier) OVER up_to / nullif(sum(earlier) OVER whole, 0) AS gap
+    FROM counted WINDOW whole AS (PARTITION BY feature, j), up_to AS (PARTITION BY feature, j ORDER BY x))
+SELECT ymo, feature, j, sum(own)::BIGINT AS n_rows, sum(earlier)::BIGINT AS n_baseline, max(abs(gap)) AS distance
+FROM shares GROUP BY ALL"""

@@ -1,4 +1,4 @@
-"""Saved models: a small JSON file that maps each term to its coefficient."""
+"""Saved models: a small JSON file that maps each term to its coefficient, or that map in a table's commit."""
 
 import json
 import math
@@ -7,18 +7,22 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 from tillworth.sources import files
+from tillworth.sources.stored import open_stored
 
 
-def save_coefficients(spark: SparkSession, path: str, coefficients: Mapping[str, float | None]) -> None:
-    """Write the coefficients to a new file, with every digit kept."""
-    files.create_text(spark, str(path), json.dumps({"coefficients": dict(coefficients)}, indent=2))
+def save_coefficients(spark: SparkSession, path: str, coefficients: Mapping[str, float | None], **notes) -> None:
+    """Write the coefficients to a new file, with every digit kept, and any notes on the fit beside them."""
+    files.create_text(spark, str(path), json.dumps({"coefficients": dict(coefficients), **notes}, indent=2))
 
 
 def load_coefficients(spark: SparkSession, path: str) -> dict[str, float | None]:
-    """Read coefficients that ``save_coefficients`` wrote, or that were typed in the same form."""
-    if not files.is_file(spark, str(path)):
+    """Read coefficients in the form that ``save_coefficients`` writes, or those published with a stored table."""
+    if published := open_stored(spark, path):
+        coefficients = published.latest.notes.get("coefficients")
+    elif files.is_file(spark, str(path)):
+        coefficients = json.loads(files.read_text(spark, str(path))).get("coefficients")
+    else:
         raise FileNotFoundError(f"There is no saved model at {path}.")
-    coefficients = json.loads(files.read_text(spark, str(path))).get("coefficients")
     if not isinstance(coefficients, dict) or not coefficients:
         raise ValueError(f"{path} holds no coefficients.")
     for term, value in coefficients.items():
