@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworth.llm.frames import pack, store, unpack, unpack_edited
-from tillworth.llm.spans import let, merge_spans, replace_spans
+from tillworth.llm.spans import let, merge_spans, replace_spans, span
 from tillworth.llm.trigrams import ANYTHING, Query, build_index, candidates, posting_id, trigram_query
 
 REDACTED = "[REDACTED]"
@@ -50,18 +50,20 @@ STANDARD_RULES = BASE_RULES + FORMAT_RULES
 
 
 def with_secrets(docs: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, index: DataFrame | None = None) -> DataFrame:
-    """Add ``secrets``: the ``start``, ``end`` and ``kind`` of each in the whole ``text``, by start and then rule.
+    """Add ``secrets``: the ``start``, ``end`` and ``kind`` of each match in the whole ``text``, by start and rule.
 
-    Offsets count code points from 0, and secrets of different kinds may overlap. ``index`` is a stored
-    ``build_index`` of these documents; by default one is built for the rules. Null and empty texts have no
-    secrets. A ``doc_id`` may be null or repeated, and other columns pass through.
+    The secret itself runs from ``secret_start`` to the end. Offsets count code points from 0, and matches of
+    different kinds may overlap. ``index`` is a stored ``build_index`` of these documents; by default one is built
+    for the rules. Null and empty texts have no secrets. A ``doc_id`` may be null or repeated, and other columns
+    pass through.
     """
     return unpack(_scan(docs, rules, index, F.length), secrets=F.col("secrets"))
 
 
 def redact_secrets(docs: DataFrame, rules: Sequence[Rule] = STANDARD_RULES) -> DataFrame:
     """Put ``REDACTED`` in place of every secret. Every row stays, and a text without a secret is unchanged."""
-    scanned = _scan(docs, rules, None, F.octet_length).withColumn("spans", merge_spans(F.col("secrets")))
+    values = F.transform("secrets", lambda match: span(match["secret_start"], match["end"]))
+    scanned = _scan(docs, rules, None, F.octet_length).withColumn("spans", merge_spans(values))
     return unpack_edited(scanned, replace_spans(F.col("row.text"), F.col("spans"), REDACTED))
 
 
@@ -89,12 +91,19 @@ def _matches(text: Column, rule: Rule, place: int, length: Callable[[Column], Co
     matches = F.regexp_extract_all(text, F.lit(rule.pattern), 0)
     steps = F.zip_with(F.split(text, rule.pattern), matches, lambda gap, match: length(gap) + length(match))
 
-    def located(secret: Column, end: Column) -> Column:
-        fields = {"start": end - length(secret), "place": F.lit(place), "end": end, "kind": F.lit(rule.kind)}
-        return F.when(F.length(secret) >= rule.min_chars, F.struct(*(c.alias(name) for name, c in fields.items())))
+    def located(found: Column, end: Column) -> Column:
+        fields = F.struct(
+            (end - length(found["match"])).alias("start"),
+            F.lit(place).alias("place"),
+            end.alias("end"),
+            F.lit(rule.kind).alias("kind"),
+            (end - length(found["secret"])).alias("secret_start"),
+        )
+        return F.when(F.length(found["secret"]) >= rule.min_chars, fields)
 
     secrets = F.regexp_extract_all(text, F.lit(rule.pattern), rule.group)
-    return F.array_compact(F.zip_with(secrets, let(steps, _running_totals), located))
+    found = F.zip_with(matches, secrets, lambda match, secret: F.struct(match.alias("match"), secret.alias("secret")))
+    return F.array_compact(F.zip_with(found, let(steps, _running_totals), located))
 
 
 def _running_totals(values: Column) -> Column:
