@@ -59,8 +59,9 @@ def store(frame: DataFrame) -> DataFrame:
 def join_counted(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
     """Join rows to a stored table that has one row per key and says in ``n_rows`` how many rows the key has.
 
-    A frequent key is salted in proportion to its count, by a hash of the column ``spread_by``. Only the
-    ``HOT_KEYS`` most frequent are, which bounds the broadcast; any other holds too small a share to matter.
+    A frequent key is salted in proportion to its count, by a hash of the SQL expressions ``spread_by``. Only the
+    ``HOT_KEYS`` most frequent are, which bounds the broadcast; any other holds too small a share to matter. The
+    table may leave out rare keys, but a frequent key that it lacks is not spread.
     """
     salts = F.least(F.ceil(F.col("n_rows") / ROWS_PER_SALT), F.lit(4 * shuffle_width(rows)))
     frequent = per_key.where(F.col("n_rows") > ROWS_PER_SALT).select(key, "n_rows")

@@ -155,13 +155,13 @@ def _links(members: DataFrame, contents: DataFrame, similarity: Similarity) -> D
     layouts = members.groupBy("circle").agg(
         F.count("*").alias("n_rows"), blocks("IF(is_probe, weight, 0)").alias("rows"), blocks("weight").alias("columns")
     )
-    # A member goes to all tiles of its column, and a probe also to all of its row.
-    placed = join_counted(members, store(layouts.where("rows > 0")), "circle", "node").selectExpr(
+    # A member goes to all tiles of its column, and a probe also to all of its row. No probes make no tiles.
+    placed = join_counted(members, store(layouts), "circle", "node").selectExpr(
         "*",
         "IF(is_probe, pmod(xxhash64(node), rows), NULL) AS own_row",
         "pmod(xxhash64(1, node), columns) AS own_column",
     )
-    down = "transform(sequence(0L, rows - 1), r -> struct(circle, r AS row, own_column AS column))"
+    down = "transform(IF(rows > 0, sequence(0L, rows - 1), NULL), r -> struct(circle, r AS row, own_column AS column))"
     across = "transform(sequence(0L, columns - 1), c -> struct(circle, own_row AS row, c AS column))"
     tiled = placed.selectExpr("*", f"explode(array_union({down}, IF(is_probe, {across}, array()))) AS tile").selectExpr(
         "xxhash64(tile) AS tile", "node", "class", "tile.row <=> own_row AS is_probe"

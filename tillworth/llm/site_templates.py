@@ -42,23 +42,24 @@ def host_of(url: Column | str = "url") -> Column:
 
 
 def learn_templates(pages: DataFrame, frame: Recurrence = FRAME, prose: Recurrence = ARTICLE_PROSE) -> DataFrame:
-    """Per ``host`` that has one, the subtree hashes of its ``template``, and its number of pages as ``n_rows``.
+    """Per ``host``, the subtree hashes of its ``template``, null if none, and its number of pages as ``n_rows``.
 
     Pages with the same text count once, so an article is not taken for a template however often it was fetched.
     Pages without a host teach nothing. The shares bound a template's size by a multiple of the mean page's.
     """
     hashed = per_shard(_hash_pages, "content binary, subtrees array<struct<hash: bigint, is_prose: boolean>>", "html")
-    outlines = pages.select(host_of().alias("host"), hashed.alias("page")).where("host <> ''")
+    outlines = pages.select(host_of().alias("host"), hashed.alias("page"))
     different = store(
         outlines.groupBy("host", "page.content").agg(F.min("page.subtrees").alias("subtrees"), F.count("*").alias("n"))
     )
     hosts = store(different.groupBy("host").agg(F.count("*").alias("n_different"), F.sum("n").alias("n_rows")))
-    counts = different.select("host", F.inline("subtrees")).groupBy("host", "hash", "is_prose").count()
+    subtrees = different.where("host <> ''").select("host", F.inline("subtrees"))
+    counts = subtrees.groupBy("host", "hash", "is_prose").count()
     repeated = join_counted(counts.where(F.col("count") >= min(frame.pages, prose.pages)), hosts, "host", "hash")
     tally = F.col("count"), F.col("n_different")
     recurring = repeated.where(F.when(F.col("is_prose"), prose.is_reached(*tally)).otherwise(frame.is_reached(*tally)))
-    template = F.collect_list(F.struct("hash", "is_prose"))
-    return store(recurring.groupBy("host", "n_rows").agg(template.alias("template")))
+    templates = recurring.groupBy("host").agg(F.collect_list(F.struct("hash", "is_prose")).alias("template"))
+    return store(hosts.drop("n_different").join(templates, "host", "left"))
 
 
 def with_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -69,7 +70,7 @@ def with_main_text(pages: DataFrame, templates: DataFrame | None = None) -> Data
     by its markup alone. Repeated rows stay repeated, and other columns pass through.
     """
     templates = learn_templates(pages) if templates is None else templates
-    rows = join_counted(pack(pages, host=host_of()), templates, "host", "row.url", "left")
+    rows = join_counted(pack(pages, host=host_of()), templates, "host", "row.url, row.html", "left")
     extracted = rows.withColumn("text", per_shard(_extract_pages, "string", "row.html", "template"))
     return unpack(extracted, text=F.col("text"))
 
