@@ -17,7 +17,7 @@ from tillworth.llm.repeats import with_repeated_spans
 from tillworth.llm.secret_scan import BASE_RULES, with_secrets
 from tillworth.llm.site_templates import with_main_text
 from tillworth.llm.spans import covered, replace_spans
-from tillworth.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
+from tillworth.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES, TEXTS
 from tillworth.llm.token_counts import count_tokens
 from tillworth.llm.tokenizer_files import TokenizerFile
 from tillworth.llm.toxicity import TOXIC_FROM, ToxicityModel, train_toxicity_model, with_toxicity
@@ -32,7 +32,7 @@ UNKNOWN_CRAWL_TIME = datetime(1970, 1, 1, tzinfo=UTC)
 
 def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
     """Count each document's words that lie in a benchmark passage, and name the items that it leaks."""
-    checked = with_benchmark_overlap(read_table(spark, source, DOCUMENTS), read_table(spark, source, BENCHMARK))
+    checked = with_benchmark_overlap(read_table(spark, source, TEXTS), read_table(spark, source, BENCHMARK))
     return checked.select("doc_id", "overlap.*").selectExpr(
         "doc_id",
         "n_words",
@@ -52,7 +52,7 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
     """Measure what removing every long repeated string takes from each document, and digest what is left."""
     spans = F.col("repeated_spans")
-    return with_repeated_spans(read_table(spark, source, DOCUMENTS).select("doc_id", "text")).select(
+    return with_repeated_spans(read_table(spark, source, TEXTS)).select(
         "doc_id",
         F.length(text_bytes()).cast("bigint").alias("n_bytes"),
         covered(spans).alias("n_removed"),
@@ -75,12 +75,12 @@ def is_held_out() -> Column:
 def toxicity_model(spark: SparkSession, source: str) -> ToxicityModel:
     """Train the toxicity model on the labelled documents that are not held out."""
     labels = read_table(spark, source, LABELS).where(~is_held_out())
-    return train_toxicity_model(read_table(spark, source, DOCUMENTS), labels)
+    return train_toxicity_model(read_table(spark, source, TEXTS), labels)
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
     """Score every document for toxicity, and mark those on which the scores can be tested."""
-    return with_toxicity(read_table(spark, source, DOCUMENTS), toxicity_model(spark, source)).select(
+    return with_toxicity(read_table(spark, source, TEXTS), toxicity_model(spark, source)).select(
         "doc_id",
         is_held_out().alias("held_out"),
         "toxicity.score",
@@ -90,14 +90,14 @@ def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, source: str, tokenizer: str | None = None, cache: str | None = None) -> DataFrame:
     """Count every document's tokens. Name a ``cache`` folder to keep the counts for later runs."""
-    docs = read_table(spark, source, DOCUMENTS)
+    docs = read_table(spark, source, TEXTS)
     counts = count_tokens(docs, TokenizerFile.read(tokenizer), cache or scratch_folder(spark))
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
 def near_duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
     """Give every document the least id among its copies and near duplicates, and say whether it is a surplus one."""
-    classes = duplicate_classes(read_table(spark, source, DOCUMENTS))
+    classes = duplicate_classes(read_table(spark, source, TEXTS))
     return classes.selectExpr("doc_id", "class_id", "NOT doc_id <=> class_id AS is_duplicate")
 
 
@@ -111,7 +111,7 @@ def secret_findings(spark: SparkSession, source: str) -> DataFrame:
         return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     base_kinds = [rule.kind for rule in BASE_RULES]
-    return with_secrets(read_table(spark, source, DOCUMENTS).select("doc_id", "text")).select(
+    return with_secrets(read_table(spark, source, TEXTS)).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(listed(of_kinds(*base_kinds)), 256).alias("base_sha256"),

@@ -2,9 +2,8 @@
 
 from tillworth.schemas import InputTable
 
-DOCUMENTS = InputTable(
-    "documents", {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
-)
+TEXTS = InputTable("documents", {"doc_id": "bigint", "text": "string"})
+DOCUMENTS = InputTable("documents", {**TEXTS.types, "lang": "string", "source": "string", "n_chars": "bigint"})
 PAGES = InputTable("pages", {"page_id": "bigint", "url": "string", "html": "string"})
 BENCHMARK = InputTable("benchmark", {"item_id": "string", "text": "string"})
 LABELS = InputTable("labels", {"doc_id": "bigint", "toxic": "int"})

@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterator
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworth.functions.literals import literal_table
 from tillworth.llm.frames import content_digest, join_counted, store
 from tillworth.llm.shards import map_rows, text_shards
 from tillworth.llm.tokenizer_files import TokenizerFile
@@ -28,7 +29,7 @@ class CountCache:
     def read(self) -> DataFrame:
         """Each known ``digest`` with its ``n_tokens``, possibly more than once."""
         if not files.exists(self.spark, self.path):
-            return self.spark.createDataFrame([], _ENTRY_SCHEMA).limit(0)
+            return literal_table(self.spark, [], _ENTRY_SCHEMA)
         return self.spark.read.schema(_ENTRY_SCHEMA).parquet(self.path)
 
     def append(self, entries: DataFrame) -> None:

@@ -23,6 +23,7 @@ from tillworth.llm.frames import pack, store, unpack
 from tillworth.llm.segments import maximal_segments
 from tillworth.llm.shards import SHARD_BYTES, map_rows, per_shard, text_shards
 from tillworth.llm.words import Words, hash_each, scramble, shingle_hashes, split_words
+from tillworth.operators.sampling import sample_rows
 
 STEM_BYTES = 6
 TOXIC_FROM = 0.5
@@ -110,7 +111,7 @@ def _score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     """The ``text`` and label of one sampled document per family: those that share their least shingle hash."""
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    sample = store(known.orderBy(F.xxhash64(F.lit(training.seed), "doc_id"), "doc_id").limit(training.max_labelled))
+    sample = sample_rows(known, ["doc_id"], training.max_labelled, training.seed)
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     families = texts.join(F.broadcast(sample), "doc_id").withColumn("family", per_shard(_families, "bigint", "text"))
     firsts = families.groupBy("family", "toxic").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
