@@ -1,6 +1,7 @@
 """Bottom-k sketches against the sets of shingles themselves."""
 
 import random
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.made_up import ODD_TEXTS, documents, prose, with_clashing_columns
 from tillworth.functions.literals import literal_table
 from tillworth.llm import fingerprints
-from tillworth.llm.fingerprints import sketch
+from tillworth.llm.fingerprints import containment, distinct_shingles, resemblance, sketch
 
 
 def _shingles(text):
@@ -19,14 +20,14 @@ def _shingles(text):
 def _estimates_and_truth(spark, pairs):
     sketched = literal_table(spark, pairs, "a string, b string").select(sketch("a").alias("a"), sketch("b").alias("b"))
     a, b = F.col("a"), F.col("b")
-    rows = sketched.select(fingerprints.resemblance(a, b), fingerprints.containment(a, b), fingerprints.distinct_shingles(a))
+    rows = sketched.select(resemblance(a, b), containment(a, b), distinct_shingles(a))
     for row, (x, y) in zip(rows.collect(), (map(_shingles, pair) for pair in pairs), strict=True):
         yield row, (len(x & y) / len(x | y) if x | y else 1, len(x & y) / len(x) if x else 1, len(x))
 
 
 def test_short_and_odd_texts_are_measured_exactly(spark):
     text = prose(random.Random(9), 100)
-    pairs = [(text, text.upper()), (text[:200], text), (text, text[100:]), *((a, b) for a in ODD_TEXTS for b in ODD_TEXTS)]
+    pairs = [(text, text.upper()), (text[:200], text), (text, text[100:]), *product(ODD_TEXTS, ODD_TEXTS)]
     for estimates, truth in _estimates_and_truth(spark, pairs):
         assert estimates == pytest.approx(truth)
 

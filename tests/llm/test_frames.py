@@ -14,7 +14,8 @@ from tillworth.llm.spans import SPANS_TYPE, merge_spans, replace_spans
 def test_a_key_with_most_rows_is_spread_over_the_tasks(spark):
     rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, id, -1) AS key")
     counts = store(rows.groupBy("key").agg(F.count("*").alias("n_rows")))
-    loads = [row[1] for row in join_counted(rows, counts, "key", "id").groupBy(F.spark_partition_id()).count().collect()]
+    joined = join_counted(rows, counts, "key", "id")
+    loads = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 30_000 and max(loads) < 9000
 
 

@@ -41,7 +41,8 @@ def _classes(texts):
 
     def is_linked(one, other):
         x, y = weights[one], weights[other]
-        return (texts[one] or "") == (texts[other] or "") or not x.keys().isdisjoint(y) and _similarity(x, y) > 0.8 - 1e-9
+        is_copy = (texts[one] or "") == (texts[other] or "")
+        return is_copy or not x.keys().isdisjoint(y) and _similarity(x, y) > 0.8 - 1e-9
 
     return _least_connected(len(texts), (pair for pair in combinations(range(len(texts)), 2) if is_linked(*pair)))
 

@@ -37,7 +37,8 @@ def test_each_stage_catches_what_was_planted_for_it(spark, tmp_path):
     assert all(table.dtypes == list(DOCUMENTS.types.items()) for table in tables)
     rows = [set(table.collect()) for table in tables]
     touched = [{row.doc_id for row in before - after} for before, after in zip(rows, rows[1:])]
-    assert touched == [{*range(0, 200, 5), ids["toxic"]}, {ids["copy"], ids["near copy"]}, {ids["leak"]}, {ids["secret"]}]
+    assert touched[0] == {*range(0, 200, 5), ids["toxic"]}
+    assert touched[1:] == [{ids["copy"], ids["near copy"]}, {ids["leak"]}, {ids["secret"]}]
     assert not any(bad in row.text for row in mix for bad in ("zurk", question[:60], "madeup12345"))
     assert all(row.n_chars == len(row.text) for row in mix)
     n_words, mixed_words = (sum(len(row.text.encode().split()) for row in table) for table in (rows[-1], mix))

@@ -25,7 +25,7 @@ from tillworth.llm.tables import PAGES
         ("<p>kept</p><script>never closed <p>lost", "kept"),
         ("<p>&lt;p&gt; &amp;amp;</p>", "<p> &amp;"),
         ("<header>h</header><nav>n</nav><p>text</p><aside>a</aside><form>f</form><footer>f</footer>", "text"),
-        ("<div>out</div><article><header><h1>Title</h1></header>a<div class='ad top'>x</div>b</article>", "Title\na\nb"),
+        ("<p>out<article><header><h1>Title</h1></header>a<div class='ad top'>x</div>b</article>", "Title\na\nb"),
         ("<article>post</article><section id=comments><article>reply</article></section>", "post"),
         ("<body class=nav><div class='page has-sidebar'><p>a <span class=ad><span>x</span>y</span> b", "a b"),
         ("<form><main><p>text</p></main><p>rest</p></form>", "text"),

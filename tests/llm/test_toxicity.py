@@ -72,6 +72,7 @@ def test_held_out_documents_are_told_apart(spark, corpus):
 def test_held_out_labels_do_not_reach_a_score(spark, small_corpus, tmp_path):
     before = sorted(jobs.toxicity_scores(spark, small_corpus).collect())
     held_out = {row.doc_id for row in before if row.held_out}
-    labels = [(n, toxic ^ (n in held_out)) for n, toxic in duck(small_corpus, "SELECT doc_id, toxic FROM labels").fetchall()]
+    truth = duck(small_corpus, "SELECT doc_id, toxic FROM labels").fetchall()
+    labels = [(doc_id, toxic ^ (doc_id in held_out)) for doc_id, toxic in truth]
     flipped = write_corpus(spark, tmp_path, documents=duck(small_corpus, "FROM documents").fetchall(), labels=labels)
     assert sorted(jobs.toxicity_scores(spark, flipped).collect()) == before

@@ -25,7 +25,8 @@ from tillworth.llm.warc_records import DamagedArchiveError, encode_record, read_
 def _pages():
     dice = random.Random(18)
     payloads = [*ODD_TEXTS, "x" * 99, "é" * 50, "WARC/1.1\r\n\r\n" * 20, *[prose(dice, 50)] * 9]
-    urls = [None, "http://b.example/", "https://www.B.example/?y=1&x=2", "http://a.b.example/é", *["http://hot.example"] * 3]
+    urls = [None, "http://b.example/", "https://www.B.example/?y=1&x=2", "http://a.b.example/é"]
+    urls += ["http://hot.example"] * 3
     rows = [(page_id, dice.choice(urls), dice.choice(payloads)) for page_id in dice.sample(range(-5, 900), 700)]
     return [*rows, (1000, "http://long.example/", prose(dice, 200_000))]
 
@@ -77,7 +78,8 @@ def test_the_index_is_in_order_and_its_offsets_lead_to_the_records(spark, archiv
     assert keys == sorted(keys)
     for entry in index[::20]:
         member = Path(entry.archive.removeprefix("file:")).read_bytes()[entry.offset : entry.offset + entry.length]
-        assert f"WARC-Type: {entry.record_type}\r\nWARC-Record-ID: {entry.record_id}" in gzip.decompress(member).decode()
+        headers = f"WARC-Type: {entry.record_type}\r\nWARC-Record-ID: {entry.record_id}"
+        assert headers in gzip.decompress(member).decode()
 
 
 def test_a_used_folder_is_refused(spark, archives):

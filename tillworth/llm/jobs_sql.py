@@ -1,7 +1,9 @@
 """Those results of ``jobs``, or those of their columns, that DuckDB SQL can state."""
 
-_WORDS = r"""regexp_extract_all(translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-                                '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+from string import ascii_lowercase, ascii_uppercase
+
+_FOLDED = f"translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}')"
+_WORDS = rf"regexp_extract_all({_FOLDED}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"
 
 CONTAMINATION = f"""
 WITH items AS (SELECT item_id::VARCHAR AS item_id, {_WORDS} AS words, least(len(words), 10) AS width FROM benchmark),
@@ -15,7 +17,8 @@ stretches AS (
     FROM (SELECT *, unnest((SELECT list(DISTINCT width) FROM items WHERE width > 0)) AS width FROM docs)),
 hits AS (
     SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id)) AS item_ids
-    FROM (SELECT doc_id, item_id, unnest(range(start, start + width)) AS word FROM stretches JOIN windows USING (phrase))
+    FROM (SELECT doc_id, item_id, unnest(range(start, start + width)) AS word
+          FROM stretches JOIN windows USING (phrase))
     GROUP BY doc_id)
 SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(item_ids), 0) AS n_items,
        sha256(coalesce(array_to_string(item_ids, ','), '')) AS items_sha256, n_hit IS NOT NULL AS contaminated
