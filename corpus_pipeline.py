@@ -8,7 +8,6 @@ Null and empty texts count as clean, and an empty table passes through every sta
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillworth.llm.decontamination import remove_benchmark_passages
 from tillworth.llm.jobs import toxicity_model
