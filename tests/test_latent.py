@@ -51,7 +51,8 @@ def test_the_currency_unit_does_not_change_the_values(spark, small_retail):
     patterns = purchase_patterns(read_purchases(spark, small_retail).lines)
     inflated = patterns.withColumn("spent", patterns.spent * 1e6)
     plain, scaled = (latent_values(rows, fit_latent_model(rows), 12, 0.05) for rows in (patterns, inflated))
-    assert_rows(scaled.selectExpr("cust_key", "expected_value / 1e6"), plain["cust_key", "expected_value"].collect(), 1e-5)
+    expected = plain.select("cust_key", "expected_value").collect()
+    assert_rows(scaled.selectExpr("cust_key", "expected_value / 1e6"), expected, 1e-5)
 
 
 def test_an_unfinished_fit_is_an_error(spark, customers, monkeypatch):

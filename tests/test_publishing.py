@@ -49,8 +49,9 @@ def test_a_log_without_test_months_or_churn_stops_with_a_clear_error(spark, tmp_
     for job in (publishing.churn_model_promotion, diagnostics.product_churn_effects):
         with pytest.raises(SingleClassError):
             job(spark, write_tables(tmp_path / job.__name__, transaction_lines=steady))
+    with_churn = write_tables(tmp_path, transaction_lines=[*steady, sale(0, 2, 20170101, 5)])
     with pytest.raises(ShortLogError):
-        publishing.churn_model_promotion(spark, write_tables(tmp_path, transaction_lines=[*steady, sale(0, 2, 20170101, 5)]))
+        publishing.churn_model_promotion(spark, with_churn)
 
 
 def test_a_backfill_rewrites_only_unfinished_and_changed_months(spark, tmp_path):
@@ -63,8 +64,8 @@ def test_a_backfill_rewrites_only_unfinished_and_changed_months(spark, tmp_path)
         assert_matches_sql(values, source, publishing_sql.VALUE_HISTORY)
         return sorted(int(month[-2:]) for month, folder in table.latest.parts.items() if folder != before.get(month))
 
-    first = partial(publishing.clv_backfill, spark, write_tables(tmp_path, transaction_lines=log), str(tmp_path / "out"))
-    stop_before_commit("value_history", partial(first, months_per_commit=2), commits_allowed=1)
+    first = partial(publishing.clv_backfill, spark, write_tables(tmp_path, transaction_lines=log))
+    stop_before_commit("value_history", partial(first, str(tmp_path / "out"), months_per_commit=2), commits_allowed=1)
     assert rewritten("resumed", log) == [3, 4, 5, 6]
     assert rewritten("again", log) == [] and table.latest.version == 2
     late = [*log, sale(99, 1, 20170520, 8)]
@@ -75,14 +76,15 @@ def test_a_backfill_rewrites_only_unfinished_and_changed_months(spark, tmp_path)
 @pytest.mark.parametrize("tables", ["small_retail", "awkward"])
 def test_product_effects_are_the_penalised_optimum(spark, request, tables, tmp_path):
     folder = request.getfixturevalue(tables)
-    rows, lines = sql_table(folder, SETTLED).set_index(PERIOD), sql_table(folder, DATED_LINES).dropna(subset="product_desc")
+    rows, lines = sql_table(folder, SETTLED).set_index(PERIOD), sql_table(folder, DATED_LINES)
     held = (lines.groupby([*PERIOD, "product_desc"]).size().unstack().reindex(rows.index) > 0).astype(int)
     held = held.loc[:, held.any()]
     x, penalty = np.hstack([design(rows), held]), np.diag([0] * 4 + [1] * held.shape[1])
     beta = np.zeros(x.shape[1])
     for _ in range(400):
         p = 0.5 * (1 + np.tanh(x @ beta / 2))
-        beta += 0.3 * np.linalg.solve((x.T * p * (1 - p)) @ x + penalty, x.T @ (rows.churned.values - p) - penalty @ beta)
+        slope = x.T @ (rows.churned.values - p) - penalty @ beta
+        beta += 0.3 * np.linalg.solve((x.T * p * (1 - p)) @ x + penalty, slope)
 
     found = diagnostics.product_churn_effects(spark, folder, str(tmp_path)).toPandas().set_index("product_desc")
     expected = pd.DataFrame({"n": held.sum(), "churned": held.T @ rows.churned, "effect": beta[4:]})

@@ -78,7 +78,8 @@ def test_a_preview_stops_reading_early_and_writes_nothing(spark, tmp_path):
 
 
 def test_a_preview_of_restored_files_equals_that_of_the_archive(spark, awkward):
-    assert_matches_sql(exports.export_preview(spark, exports.export_folder(spark, awkward)), awkward, exports_sql.PREVIEW)
+    restored = exports.export_folder(spark, awkward)
+    assert_matches_sql(exports.export_preview(spark, restored), awkward, exports_sql.PREVIEW)
 
 
 def test_a_first_look_at_an_unknown_file_can_infer_types(spark, tmp_path):

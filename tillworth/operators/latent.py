@@ -38,7 +38,7 @@ _LOG_ODDS_GONE = "ln(a / (b + x)) + (r + x) * ln((alpha + t) / (alpha + t_x))"
 _MAX_PASSES = 200
 _PROBE = 1e-3
 _LONGEST_STEP = 1.5
-# Customers who are all alike send parameters towards infinity. None is in money, and by here the limit is reached.
+# Customers who are all alike send parameters towards infinity. None is in money, and beyond this nothing changes.
 _LOG_PARAMETER_LIMIT = 15.0
 _GAIN_TOLERANCE = 1e-7
 _NODES_PER_SIDE = 30
@@ -110,7 +110,9 @@ def _fit_purchases(patterns: DataFrame) -> dict[str, float] | None:
         + F.expr(f"greatest({_LOG_ODDS_GONE}, 0) + log1p(exp(-abs({_LOG_ODDS_GONE})))")
     )
     counts = materialize(patterns.groupBy("x", "t_x", "t").count())
-    return None if counts.isEmpty() else _maximise(counts, log_likelihood, {"r": 1.0, "alpha": 10.0, "a": 0.5, "b": 2.0})
+    if counts.isEmpty():
+        return None
+    return _maximise(counts, log_likelihood, {"r": 1.0, "alpha": 10.0, "a": 0.5, "b": 2.0})
 
 
 def _fit_spend(patterns: DataFrame) -> dict[str, float] | None:
