@@ -53,7 +53,7 @@ def rank_skus(described: DataFrame) -> DataFrame:
     """The SKUs of ``product_totals`` ranked by transaction count, with a row and the total for each description."""
     totals = described.groupBy("sku").agg(F.expr("sum(tns_count) AS tns_count"))
     ranked = with_row_number(totals, _best_first("tns_count", "sku"), "sku_rank")
-    return attach_lookup(described.drop("tns_count"), ranked, "sku", spread_by="product_desc")
+    return attach_lookup(described.select("sku", "product_desc"), ranked, "sku", spread_by="product_desc")
 
 
 def rank_products(sales: DataFrame) -> DataFrame:

@@ -52,7 +52,7 @@ def _train_and_value(
     training = train_and_save(labelled, ("cust_key", *grain.columns), out, settings)
     values = value_customers(training.rows, training.model, purchases.today, rules, settings)
     return out.write_all(
-        left_out_lines=left_out_lines(purchases.log),
+        left_out_lines=left_out_lines(purchases.totals),
         holdout_scores=score(training.rows.where("NOT is_train"), training.model, settings.holdout_threshold),
         scored_periods=with_alive_probability(score(training.rows, training.model, settings.score_threshold)),
         customer_lifetime=values.select(*LIFETIME_COLUMNS),
