@@ -12,7 +12,7 @@ from tillworth.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
 
 TABLES = {table.name: table for table in (DOCUMENTS, PAGES, BENCHMARK, LABELS)}
 
-ODD_TEXTS = (None, "", " \t\r\n", "?!", "x", "\x00", "\U0001f375 ÉÉ café  ", "a" * 3000)
+ODD_TEXTS = (None, "", " \t\r\n", "?!", "x", "\x00", "\U0001f375 ÉÉ cafe\u0301\u00a0\u2028", "a" * 3000)
 # Names that the operators use for their own working columns.
 CLASHING_NAMES = (
     "row key digest size n_rows _salt _salts spans names posting scan score host template draw shard edited node holder"

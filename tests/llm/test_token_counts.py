@@ -18,7 +18,7 @@ from tillworth.llm.frames import content_digest
 from tillworth.llm.token_counts import CountCache, count_tokens, unify_line_ends
 from tillworth.llm.tokenizer_files import DEFAULT_FILE, TokenizerFile
 
-FRAGMENTS = (" ", " ", "\n", "\t", "\x1c", "\x85", " ", "​", "'s", "'", "ab", "é", "7", ".", "<|endoftext|>")
+FRAGMENTS = (" ", " ", "\n", "\t", "\x1c", "\x85", "\u00a0", "\u200b", "'s", "'", "ab", "é", "7", ".", "<|endoftext|>")
 
 
 def _path(name):
@@ -62,7 +62,7 @@ def test_only_distinct_misses_are_encoded_and_appended(spark, tmp_path):
     # This count is made up, so that it can only have come from the cache.
     planted = documents(spark, ["a\nb"] * 2).select(content_digest().alias("digest")).selectExpr("*", "99L AS n_tokens")
     cache.append(planted)
-    docs = documents(spark, ["a\r\nb", "new", "﻿new"])
+    docs = documents(spark, ["a\r\nb", "new", "\ufeffnew"])
     for _ in range(2):
         assert_rows(count_tokens(docs, tokenizer, str(tmp_path), unify_line_ends), [(0, 3, 99), (1, 3, 1), (2, 3, 1)])
         assert cache.read().count() == 3
