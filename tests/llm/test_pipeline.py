@@ -21,12 +21,13 @@ def test_each_stage_catches_what_was_planted_for_it(spark, tmp_path):
         "near copy": f"{story} The end.",
         "leak": f"{prose(dice, 30)} {question} {prose(dice, 30)}",
         "secret": f"{prose(dice, 30)} password=madeup12345",
+        "hexadecimal": ODD_TEXTS[-1],
     }
     ids = {name: len(texts) + place for place, name in enumerate(planted)}
     folder = write_corpus(
         spark,
         tmp_path / "in",
-        documents=document_rows([*texts, *planted.values(), *ODD_TEXTS[1:]]),
+        documents=document_rows([*texts, *planted.values(), *ODD_TEXTS[1:-1]]),
         labels=[(n, int(n % 5 == 0)) for n in range(200)],
         benchmark=[("q1", question)],
     )
@@ -38,7 +39,7 @@ def test_each_stage_catches_what_was_planted_for_it(spark, tmp_path):
     rows = [set(table.collect()) for table in tables]
     touched = [{row.doc_id for row in before - after} for before, after in zip(rows, rows[1:])]
     assert touched[0] == {*range(0, 200, 5), ids["toxic"]}
-    assert touched[1:] == [{ids["copy"], ids["near copy"]}, {ids["leak"]}, {ids["secret"]}]
+    assert touched[1:] == [{ids["copy"], ids["near copy"]}, {ids["leak"]}, {ids["secret"], ids["hexadecimal"]}]
     assert not any(bad in row.text for row in mix for bad in ("zurk", question[:60], "madeup12345"))
     assert all(row.n_chars == len(row.text) for row in mix)
     n_words, mixed_words = (sum(len(row.text.encode().split()) for row in table) for table in (rows[-1], mix))
