@@ -31,11 +31,13 @@ def failing_lines(log: DataFrame) -> DataFrame:
         .agg(F.expr("count(DISTINCT product_desc) > 1 AS ambiguous_sku"))
         .where("ambiguous_sku")
     )
-    # Copies collapse on the map side and are found again by the unique line id, so many copies cannot skew.
-    originals = log.groupBy(*SALE_COLUMNS).agg(F.expr("min(line_id) AS line_id"))
+    # Equal lines are found by 128 bits of hash. Spark's hash passes over nulls, so their places are hashed too.
+    fields = ", ".join(f"{name}, {name} IS NULL" for name in SALE_COLUMNS)
+    lines = log.selectExpr("*", f"struct(xxhash64(1, {fields}), xxhash64(2, {fields})) AS content")
+    repeats = lines.groupBy("content").agg(F.expr("IF(count(*) > 1, min(line_id), NULL) AS original")).dropna()
     flagged = (
-        attach_lookup(log, ambiguous, "sku", spread_by="line_id")
-        .transform(join_large, originals.selectExpr("line_id", "true AS is_original"), "line_id", "left")
+        attach_lookup(lines, ambiguous, "sku", spread_by="line_id")
+        .transform(attach_lookup, repeats, "content", spread_by="line_id")
         .withColumns(
             {
                 "missing_customer": F.isnull("cust_key"),
@@ -43,7 +45,7 @@ def failing_lines(log: DataFrame) -> DataFrame:
                 "impossible_date": ~is_real_date(),
                 "missing_gross": F.isnull("gross"),
                 "negative_gross": F.expr("gross < 0"),
-                "repeated_line": F.isnull("is_original"),
+                "repeated_line": F.expr("line_id > original"),
             }
         )
     )
