@@ -48,8 +48,8 @@ def permuted_common_prefixes(symbols: np.ndarray, suffixes: np.ndarray) -> tuple
     previous[suffixes] = np.roll(suffixes, 1)
     before = np.roll(symbols, 1)
     irreducible = np.flatnonzero(before != before[previous])
-    reach = np.zeros(size, np.intp)
-    reach[irreducible] = irreducible + _match_lengths(symbols, irreducible, previous[irreducible])
+    reach = np.arange(size)
+    reach[irreducible] += _match_lengths(symbols, irreducible, previous[irreducible])
     return previous, np.maximum.accumulate(reach) - np.arange(size)
 
 
