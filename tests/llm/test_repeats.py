@@ -11,10 +11,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.compare import assert_rows, duck
-from tests.llm.made_up import ODD_TEXTS, keeps_clashing_columns, prose, with_clashing_columns
+from tests.llm.made_up import ODD_TEXTS, documents, keeps_clashing_columns, prose, with_clashing_columns
 from tillworth.functions.literals import literal_table
 from tillworth.llm import jobs
-from tillworth.llm.repeats import cut_pieces, with_repeated_spans
+from tillworth.llm.repeats import cut_pieces, remove_repeats, with_repeated_spans
 from tillworth.llm.suffix_array import permuted_common_prefixes, suffix_array
 
 
@@ -63,6 +63,13 @@ def test_spans_are_those_of_counting_every_window(spark, shard_bytes):
     assert [row.repeated_spans for row in found] == list(_spans([row.text for row in found], 40))
 
 
+def test_removal_never_splits_a_character(spark):
+    # The first characters end in the same byte, and the last ones start with the same three.
+    docs = documents(spark, ["\u00e9shared\U0001f375", "\u0169shared\U0001f376", "shared", "alone", None])
+    expected = [(0, "\u00e9\U0001f375", 2), (1, "\u0169\U0001f376", 2), (2, "", 0), (3, "alone", 5), (4, None, 0)]
+    assert_rows(remove_repeats(docs, min_bytes=6).select("doc_id", "text", "n_chars"), expected)
+
+
 def test_the_report_digests_what_is_left(spark, small_corpus):
     ids, texts = zip(*duck(small_corpus, "SELECT doc_id, text FROM documents").fetchall(), strict=True)
     expected = []

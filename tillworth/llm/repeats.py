@@ -20,9 +20,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworth.llm.frames import join_counted, pack, row_key, store, text_bytes, unpack
+from tillworth.llm.frames import join_counted, pack, row_key, store, text_bytes, unpack, unpack_edited
 from tillworth.llm.shards import bounded, map_rows, per_shard
-from tillworth.llm.spans import SPANS_TYPE, let, merge_spans, span
+from tillworth.llm.spans import SPANS_TYPE, let, merge_spans, replace_spans, span, whole_characters
 from tillworth.llm.suffix_array import permuted_common_prefixes, suffix_array
 from tillworth.operators.ranking import shuffle_width
 
@@ -45,10 +45,24 @@ def with_repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes
     Null and shorter texts have no spans. A repeated row is another occurrence, and a ``doc_id`` may be null or
     repeated. Other columns pass through. ``shard_bytes`` bounds a suffix array and does not affect the result.
     """
+    marked = _mark(docs, min_bytes, shard_bytes)
+    return unpack(marked, repeated_spans=F.coalesce("spans", F.array().cast(SPANS_TYPE)))
+
+
+def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+    """Cut the spans of ``with_repeated_spans`` out of each ``text``, all but characters that they cover only in part.
+
+    Every occurrence goes, so drop copies of whole documents first. Every row stays, if need be with an empty text.
+    """
+    text = F.col("row.text")
+    marked = _mark(docs, min_bytes, SHARD_BYTES).withColumn("spans", whole_characters(text, F.col("spans")))
+    return unpack_edited(marked, replace_spans(text, F.col("spans")))
+
+
+def _mark(docs: DataFrame, min_bytes: int, shard_bytes: int) -> DataFrame:
     texts = docs.select(row_key().alias("key"), text_bytes().alias("text"))
     found = _repeated_spans(texts, min_bytes, math.ceil(min_bytes / 4), shard_bytes)
-    marked = pack(docs, key=row_key()).join(found, "key", "left")
-    return unpack(marked, repeated_spans=F.coalesce("spans", F.array().cast(SPANS_TYPE)))
+    return pack(docs, key=row_key()).join(found, "key", "left")
 
 
 def _repeated_spans(texts: DataFrame, window: int, anchor_bytes: int, shard_bytes: int) -> DataFrame:

@@ -36,6 +36,23 @@ def merge_spans(spans: Column) -> Column:
     return let(F.struct(F.sort_array(spans["start"]).alias("starts"), F.sort_array(spans["end"]).alias("ends")), runs)
 
 
+def whole_characters(text: Column, spans: Column) -> Column:
+    """Narrow spans of bytes to the characters that lie wholly inside them, and drop those that hold none."""
+
+    def boundary(data: Column, offset: Column, step: int) -> Column:
+        # A character's first byte is followed by up to three from 0x80 to 0xBF.
+        places = [offset + step * distance for distance in range(4)]
+        is_inner = (F.substring(data, place + 1, F.lit(1)).between(F.lit(b"\x80"), F.lit(b"\xbf")) for place in places)
+        return F.coalesce(*(F.when(~inner, place) for inner, place in zip(is_inner, places, strict=True)), offset)
+
+    narrowed = F.zip_with(
+        F.array_repeat(text.cast("binary"), F.size(spans)),
+        spans,
+        lambda data, one: span(boundary(data, one["start"], 1), boundary(data, one["end"], -1)),
+    )
+    return F.filter(narrowed, lambda one: one["start"] < one["end"])
+
+
 def replace_spans(text: Column, spans: Column, filler: str = "") -> Column:
     """The text with the filler in place of each span. The spans count bytes, and are merged and in order."""
     starts = F.concat(F.array(F.lit(0)), spans["end"])
