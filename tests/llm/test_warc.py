@@ -67,7 +67,8 @@ def archives(spark, tmp_path_factory):
 
 def test_pages_come_back_whole_with_revisits_filled_in(spark, archives):
     rows, folder = archives
-    assert Counter(read_pages(spark, folder).drop("captured_at").collect()) == Counter(rows)
+    expected = Counter((page_id, url, html or "") for page_id, url, html in rows)
+    assert Counter(read_pages(spark, folder).drop("captured_at").collect()) == expected
 
 
 def test_the_index_is_in_order_and_its_offsets_lead_to_the_records(spark, archives):

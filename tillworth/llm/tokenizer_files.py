@@ -20,7 +20,7 @@ _REMEMBERED_CHUNKS = 400_000
 _REMEMBERED_CHARS = 64
 _CHUNKS_AT_ONCE = 4096
 
-Counter = Callable[[Sequence[str]], list[int]]
+CountTokens = Callable[[Sequence[str]], list[int]]
 
 
 @dataclass(frozen=True)
@@ -45,19 +45,19 @@ class TokenizerFile:
         """A digest that changes with the file and with the release of its library."""
         return hashlib.sha256(f"{self.library} {metadata.version(self.library)}\n".encode() + self.contents).hexdigest()
 
-    def counter(self) -> Counter:
+    def counter(self) -> CountTokens:
         """A function that counts the tokens of whole texts, with nothing added, padded or cut off."""
         return _piece_counter(self.contents) if self.library == "sentencepiece" else _json_counter(self.contents)
 
 
-def _piece_counter(contents: bytes) -> Counter:
+def _piece_counter(contents: bytes) -> CountTokens:
     from sentencepiece import SentencePieceProcessor
 
     processor = SentencePieceProcessor(model_proto=contents)
     return lambda texts: [len(processor.encode(text)) for text in texts]
 
 
-def _json_counter(contents: bytes) -> Counter:
+def _json_counter(contents: bytes) -> CountTokens:
     # A task owns one core.
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
@@ -84,7 +84,7 @@ def _splits_before_spaces(definition: dict) -> bool:
     )
 
 
-def _by_chunks(count: Counter) -> Counter:
+def _by_chunks(count: CountTokens) -> CountTokens:
     """Count word by word, encoding each different word once. A very long text then needs no very long encoding."""
     known: dict[str, int] = {}
 
