@@ -12,7 +12,7 @@ import pytest
 
 from tests.compare import assert_rows
 from tests.made_up import sale, write_tables
-from tillworth.plans import churn, history, profile, retention, segments, value_reports
+from tillworth.plans import churn, diagnostics, history, profile, retention, segments, value_reports
 
 SALES = [*((1, month, 10) for month in range(1, 13)), (2, 1, 30), (3, 1, 20), (3, 3, 40), (4, 2, 50), (4, 12, 70)]
 SALES += [(5, 12, 100)]
@@ -81,6 +81,18 @@ def test_the_original_rules_take_the_newcomer_for_churned_and_give_them_no_value
     assert_rows(report.select(*report.columns[:3], *(name for name in report.columns if "clv" in name)), expected)
 
 
+def test_score_deciles_keep_equal_scores_together(spark, shop):
+    # The 18 periods from the highest log odds down, with the two churned ones at -3.3 and -3.4.
+    deciles = {1: (2.8, 3.1), 2: (3.2, 3.2), 3: (3.3, 3.3, 3.3), 4: (3.4, 3.4), 6: (3.5, 3.6, 3.6), 7: (3.7,)}
+    deciles |= {8: (3.8, 3.9), 9: (4.0, 4.1, 4.1)}
+    expected = []
+    for decile, safeties in deciles.items():
+        n, churned = len(safeties), int(decile in (3, 4))
+        mean_score = sum(1 / (1 + math.exp(safety)) for safety in safeties) / n
+        expected.append((decile, n, churned, mean_score, churned / n, 9 * churned / n, min(max(decile - 2, 0), 2) / 2))
+    assert_rows(diagnostics.churn_score_deciles(spark, shop), expected)
+
+
 def test_months_without_sales_get_no_number(spark, tmp_path):
     lines = [sale(1, 1, 20161130, 5), sale(2, 1, 20161101, 7), sale(3, None, 20161201, 9), sale(4, 2, 20170201, None)]
     expected = [(date(2016, 11, 1), 1, 0, 1, 2, Decimal("12.00")), (date(2017, 2, 1), 2, 2, 1, 1, None)]

@@ -22,7 +22,7 @@ def array_literal(values: Iterable, element_type: str) -> Column:
 def range_start(starts: Sequence[int], value: Column) -> Column:
     """The greatest of some ascending constants that is at most the value, or else the first, by binary search."""
     constants = array_literal(starts, "bigint")
-    steps = array_literal([1 << power for power in reversed(range(len(starts).bit_length()))], "int")
+    steps = array_literal([1 << power for power in reversed(range((len(starts) - 1).bit_length()))], "int")
 
     def advance(place: Column, step: Column) -> Column:
         return F.when(F.get(constants, place + step) <= value, place + step).otherwise(place)

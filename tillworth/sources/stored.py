@@ -188,8 +188,9 @@ class KeyedTable(_CommittedFolder):
         parts, touched = dict(previous.parts), self._tally(previous, changes)
         if touched:
             starts = {*map(int, touched), *self._draw_starts(added, sum(touched.values()), len(parts))}
-            stored = self._scan(previous, [parts.pop(part) for part in touched if part in parts])
-            parts |= self._write_ranges(added.unionByName(stored.join(changes, self.keys, "left_anti")), starts)
+            if outdated := [parts.pop(part) for part in touched if part in parts]:
+                added = added.unionByName(self._scan(previous, outdated).join(changes, self.keys, "left_anti"))
+            parts |= self._write_ranges(added, starts)
         if touched or previous.notes | notes != previous.notes:
             self._commit(previous, added.schema, parts, notes)
 
