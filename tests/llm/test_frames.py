@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.made_up import documents
 from tillworth.functions.literals import literal_table
-from tillworth.llm.frames import join_counted, store
+from tillworth.llm.frames import join_dimension, store
 from tillworth.llm.shards import per_shard
 from tillworth.llm.spans import SPANS_TYPE, merge_spans, replace_spans
 
@@ -14,11 +14,17 @@ from tillworth.llm.spans import SPANS_TYPE, merge_spans, replace_spans
 def test_a_key_with_most_rows_is_spread_over_the_tasks(spark):
     rows = spark.range(30_000).selectExpr("id", "IF(id % 3 = 0, id, -1) AS key")
     counts = store(rows.groupBy("key").agg(F.count("*").alias("n_rows")))
-    joined = join_counted(rows, counts, "key", "id")
+    joined = join_dimension(rows, counts, "key", "id")
     loads = [row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(loads) == 30_000 and max(loads) < 9000
 
 
+def test_a_small_stored_table_is_joined_without_moving_the_rows(spark, capsys):
+    rows = spark.range(3000).selectExpr("id", "id % 3 AS key")
+    join_dimension(rows, store(rows.groupBy("key").agg(F.count("*").alias("n_rows"))), "key", "id").explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_nested_touching_and_unordered_spans_merge(spark):
     spans = [{"start": start, "end": end} for start, end in [(7, 8), (0, 4), (1, 2), (4, 5), (7, 8)]]
     table = literal_table(spark, [("0123456789", spans)], f"text string, spans {SPANS_TYPE}")

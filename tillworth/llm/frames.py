@@ -73,3 +73,11 @@ def join_counted(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str,
     spread = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_salts, 1))")
     copies = salted(per_key, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
     return spread.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def join_dimension(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
+    """``join_counted``, unless the table's files are within Spark's broadcast threshold: the rows then stay put."""
+    stored_bytes = per_key._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if stored_bytes <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+        return rows.join(F.broadcast(per_key), key, how)
+    return join_counted(rows, per_key, key, spread_by, how)

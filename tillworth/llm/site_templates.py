@@ -12,7 +12,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworth.llm.frames import join_counted, pack, store, unpack
+from tillworth.llm.frames import join_counted, join_dimension, pack, store, unpack
 from tillworth.llm.html_outline import ARTICLE, Outline
 from tillworth.llm.shards import per_shard
 
@@ -70,7 +70,7 @@ def with_main_text(pages: DataFrame, templates: DataFrame | None = None) -> Data
     by its markup alone. Repeated rows stay repeated, and other columns pass through.
     """
     templates = learn_templates(pages) if templates is None else templates
-    rows = join_counted(pack(pages, host=host_of()), templates, "host", "row.url, row.html", "left")
+    rows = join_dimension(pack(pages, host=host_of()), templates, "host", "row.url, row.html", "left")
     extracted = rows.withColumn("text", per_shard(_extract_pages, "string", "row.html", "template"))
     return unpack(extracted, text=F.col("text"))
 
