@@ -5,11 +5,13 @@ A job's options are the parameters of its function, so the two cannot drift apar
 
 import argparse
 import inspect
+import json
 import sys
-from collections.abc import Callable, Sequence
-from dataclasses import fields
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, fields, is_dataclass, replace
 from datetime import date
 from enum import Enum
+from types import ModuleType
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
@@ -36,7 +38,6 @@ from tillworth.plans import (
     value_reports,
 )
 from tillworth.session import build_session
-from tillworth.settings import Settings
 from tillworth.sources.output import Output
 from tillworth.sources.tables import DamagedLogError, MissingColumnsError
 from tillworth.streaming import feed, ingest, sales
@@ -98,48 +99,63 @@ OPTION_HELP = {
 }
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+@dataclass(frozen=True)
+class Program:
+    """A command whose subcommands are the jobs of some modules."""
+
+    name: str
+    purpose: str
+    modules: Sequence[ModuleType]
+    option_help: Mapping[str, str]
+
+
+RETAIL = Program("tillworth", "Customer churn and lifetime value on Spark.", JOB_MODULES, OPTION_HELP)
+
+
+def jobs(program: Program = RETAIL) -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions that take ``(spark, source)`` and return a DataFrame."""
     return {
         name: member
-        for module in JOB_MODULES
+        for module in program.modules
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_job(member)
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(program: Program = RETAIL) -> argparse.ArgumentParser:
     """A parser with one command for each job."""
-    parser = argparse.ArgumentParser(prog="tillworth", description="Customer churn and lifetime value on Spark.")
+    parser = argparse.ArgumentParser(prog=program.name, description=program.purpose)
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(program).items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         command.add_argument("--input", required=True, help="data folder, input files, or table:NAME")
         command.add_argument("--output", required=True, help="folder for the job's tables")
         command.add_argument("--show", type=int, default=10, help="result rows to print (default: 10)")
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            if parameter.name == "settings":
-                for setting in fields(Settings):
-                    _add_option(command, setting.name, setting.default, setting.metadata["meaning"])
+            if is_dataclass(parameter.default):
+                for setting, meaning in _meanings(parameter.default).items():
+                    _add_option(command, setting, getattr(parameter.default, setting), meaning)
             elif parameter.name != "output":
-                _add_option(command, parameter.name, parameter.default, OPTION_HELP.get(parameter.name, ""))
+                _add_option(command, parameter.name, parameter.default, program.option_help.get(parameter.name, ""))
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, program: Program = RETAIL) -> int:
     """Run one job. A job that writes no tables of its own has its result written under its name."""
-    parser = build_parser()
+    parser = build_parser(program)
     options = vars(parser.parse_args(arguments))
     name, source, show = options.pop("job"), options.pop("input"), options.pop("show")
-    job = jobs()[name]
+    job = jobs(program)[name]
     parameters = inspect.signature(job).parameters
-    if "settings" in parameters:
-        try:
-            options["settings"] = Settings(**{field.name: options.pop(field.name) for field in fields(Settings)})
-        except ValueError as error:
-            parser.error(str(error))
-    spark = build_session(f"tillworth {name}")
+    for parameter in parameters.values():
+        if is_dataclass(parameter.default):
+            chosen = {setting: options.pop(setting) for setting in _meanings(parameter.default)}
+            try:
+                options[parameter.name] = replace(parameter.default, **chosen)
+            except (TypeError, ValueError) as error:
+                parser.error(str(error))
+    spark = build_session(f"{program.name} {name}")
     try:
         if "output" in parameters:
             result = job(spark, source, **options)
@@ -147,7 +163,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
             out = Output(spark, options.pop("output"))
             result = out.write(name, job(spark, source, **options))
     except REPORTED_ERRORS as error:
-        print(f"tillworth {name}: {error}", file=sys.stderr)
+        print(f"{program.name} {name}: {error}", file=sys.stderr)
         return 1
     if show:
         result.show(show)
@@ -160,6 +176,10 @@ def _is_job(function: Callable) -> bool:
     return takes_source and signature.return_annotation is DataFrame and not function.__name__.startswith("_")
 
 
+def _meanings(settings: object) -> dict[str, str]:
+    return {field.name: field.metadata["meaning"] for field in fields(settings) if "meaning" in field.metadata}
+
+
 def _add_option(command: argparse.ArgumentParser, name: str, default: object, meaning: str) -> None:
     flag, described = f"--{name.replace('_', '-')}", f"{meaning} (default: %(default)s)"
     if default is None:
@@ -167,6 +187,8 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object, me
     elif isinstance(default, Enum):
         choices = "|".join(member.value for member in type(default))
         command.add_argument(flag, type=type(default), default=default.value, metavar=choices, help=described)
+    elif isinstance(default, tuple):
+        command.add_argument(flag, type=json.loads, default=json.dumps(default), metavar="JSON", help=described)
     else:
-        parse = date.fromisoformat if isinstance(default, date) else type(default)
+        parse = default.fromisoformat if isinstance(default, date) else type(default)
         command.add_argument(flag, type=parse, default=default, help=described)

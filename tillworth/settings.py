@@ -27,7 +27,8 @@ class Grain(Enum):
         return ("ymo",) if self is Grain.MONTH else ("ymo", "week")
 
 
-def _setting(default: float, meaning: str):
+def setting(default: object, meaning: str):
+    """A field of a job's settings that is also an option of the command line."""
     return field(default=default, metadata={"meaning": meaning})
 
 
@@ -35,16 +36,16 @@ def _setting(default: float, meaning: str):
 class Settings:
     """The business constants. Each is also an option of the command line."""
 
-    seed: int = _setting(42, "seed of every random draw")
-    churn_after: int = _setting(8, "idle months beyond which a customer has churned")
-    train_fraction: float = _setting(0.7, "share of the rows that trains the churn model")
-    holdout_threshold: float = _setting(0.02, "churn probability above which a held-out row is flagged")
-    score_threshold: float = _setting(0.023, "churn probability above which a scored period is flagged")
-    discount_rate: float = _setting(0.05, "discount rate per period")
-    life_extension: int = _setting(12, "periods added for customers who have outlived the mean lifetime")
-    purchases_per_period: int = _setting(1, "purchases per period in the baseline value")
-    default_gap_sd: float = _setting(116.0, "gap deviation of customers with fewer than two gaps")
-    band_z: float = _setting(1.96, "half-width of a gap band, in standard deviations")
+    seed: int = setting(42, "seed of every random draw")
+    churn_after: int = setting(8, "idle months beyond which a customer has churned")
+    train_fraction: float = setting(0.7, "share of the rows that trains the churn model")
+    holdout_threshold: float = setting(0.02, "churn probability above which a held-out row is flagged")
+    score_threshold: float = setting(0.023, "churn probability above which a scored period is flagged")
+    discount_rate: float = setting(0.05, "discount rate per period")
+    life_extension: int = setting(12, "periods added for customers who have outlived the mean lifetime")
+    purchases_per_period: int = setting(1, "purchases per period in the baseline value")
+    default_gap_sd: float = setting(116.0, "gap deviation of customers with fewer than two gaps")
+    band_z: float = setting(1.96, "half-width of a gap band, in standard deviations")
 
     def __post_init__(self) -> None:
         for name in ("train_fraction", "holdout_threshold", "score_threshold", "discount_rate"):
