@@ -49,6 +49,22 @@ class Output:
         frame.write.parquet(self.path(name))
         return self.spark.read.schema(frame.schema).parquet(self.path(name))
 
+    def write_once(self, name: str, made_from: object, build: Callable[[], DataFrame]) -> DataFrame:
+        """``write``, unless an earlier run finished the table from the same things. Any other table there is an error.
+
+        The table is written aside and renamed into place, so a run that stopped midway is not in the next one's way.
+        """
+        table, marker = self.path(name), self.path(f"{name}/_made_from")
+        if not files.exists(self.spark, table):
+            draft = files.TemporaryFolder(self.spark, self.folder)
+            build().write.parquet(f"{draft.path}/new")
+            files.rename(self.spark, f"{draft.path}/new", table)
+            files.create_text(self.spark, marker, fingerprint(made_from))
+            draft.remove()
+        elif not files.exists(self.spark, marker) or files.read_text(self.spark, marker) != fingerprint(made_from):
+            raise FileExistsError(f"{table} was not made from these inputs; give this run a folder of its own.")
+        return self.spark.read.parquet(table)
+
     def write_all(self, **tables: DataFrame) -> dict[str, DataFrame]:
         """Write several tables side by side and return them as read back."""
         writes = [partial(self.write, name, frame) for name, frame in tables.items()]

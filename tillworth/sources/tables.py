@@ -60,6 +60,12 @@ def digest_rows(frame: DataFrame) -> tuple:
     return tuple(frame.selectExpr("count(*)", ROW_DIGEST).first())
 
 
+def digest_files(spark: SparkSession, source: str, table: InputTable) -> tuple:
+    """A digest of the paths, sizes and modification times of a table's files, none of which is opened."""
+    listing = spark.read.load(locate(spark, source, table), "binaryFile", recursiveFileLookup=True)
+    return digest_rows(listing.select("path", "length", F.unix_millis("modificationTime")))
+
+
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A stream reader that takes a backlog of files in bounded batches, and skips none for its age."""
     # By default Spark ignores a file that is a week older than the newest one it has seen.
