@@ -31,6 +31,12 @@ from tillworth.llm.tables import PAGES
         ("<form><main><p>text</p></main><p>rest</p></form>", "text"),
         ("<ul><li><a href=/>Home</a><li><a href=/x>News</a></ul><p>See <a href=/y>it</a> here.", "See it here."),
         ("<div hidden>x</div><div style='display: none'>y</div><table><tr><td>a<td>b<tr><td>c</table>", "a\nb\nc"),
+        ("<form><p>in<article><h1>Title</h1>text<div class=ad>x</div></article></form>", "Title\ntext"),
+        ("<div class=content-sidebar-wrap><article><h1>Title</h1>text</article><div id=sidebar>x", "Title\ntext"),
+        ("<article class='post comments-open'><h1>Title</h1>text<div id=comments><article>x", "Title\ntext"),
+        ("<p>The story itself</p><div class=sidebar><article><h1>Teaser</h1></article></div>", "The story itself"),
+        ("<article>post</article><div id=comments><article><h1>Re: post</h1>a longer reply", "post"),
+        ("<aside><article><h1>Teaser</h1></article></aside>", ""),
         pytest.param("<div>" * 50_000 + "deep", "deep", id="deeply nested"),
         pytest.param("<p>line" * 50_000, "\n".join(["line"] * 50_000), id="very long"),
     ],

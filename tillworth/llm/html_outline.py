@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import count
 from typing import NamedTuple
 
 import xxhash
@@ -23,7 +24,8 @@ _BLOCKS = _PROSE | _names(
 )
 _BREAKS = _names("br hr")
 _VOID = _names("area base col embed img input link meta param source track wbr")
-_CHROME = _names("nav aside footer menu form dialog button select label svg canvas object audio video")
+_LANDMARKS = _names("nav aside footer menu dialog")
+_CHROME = _LANDMARKS | _names("form button select label svg canvas object audio video")
 # The open elements that a start tag closes, beside a paragraph.
 _CLOSES = {
     "li": ("li",),
@@ -54,11 +56,15 @@ _LAYOUT_CLASS = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
 
 
 class Block(NamedTuple):
-    """The text between two block tags. ``zone`` tells whether it lies in a main or an article element."""
+    """The text between two block tags.
+
+    ``zone`` tells whether it lies in a main or an article element. ``chrome`` numbers the nearest element around it
+    that is marked as no part of the article, and is 0 if there is none.
+    """
 
     text: str
     zone: int
-    is_chrome: bool
+    chrome: int
     is_links: bool
 
 
@@ -75,7 +81,7 @@ class Subtree(NamedTuple):
 class _Element:
     tag: str
     zone: int
-    is_chrome: bool
+    chrome: int
     first: int
     parts: list[str] = field(default_factory=list)
 
@@ -85,12 +91,18 @@ class Outline:
 
     A subtree's hash covers its block tags and text but no attribute or inline tag, so a menu is the same
     whichever of its entries is highlighted. Stray end tags are ignored, and open elements end with their parent.
+
+    A form, or a class such as ``content-sidebar-wrap``, may enclose the article itself. If every article element is
+    marked in such a way, ``wrapper`` is the ``chrome`` of the first that has a headline. Otherwise it is 0.
     """
 
     def __init__(self, html: str):
         self.blocks: list[Block] = []
         self.subtrees: list[Subtree] = []
-        self._open = [_Element("", PLAIN, False, 0)]
+        self.wrapper = 0
+        self._has_unmarked_article, self._article_chrome = False, 0
+        self._chrome_numbers = count(1)
+        self._open = [_Element("", PLAIN, 0, 0)]
         self._n_open = Counter()
         self._text: list[str] = []
         self._in_link, self._link_chars = False, 0
@@ -135,8 +147,19 @@ class Outline:
         zone = ARTICLE if tag == "article" else max(parent.zone, MAIN if is_main else PLAIN)
         is_site_header = zone != ARTICLE and (tag == "header" or "header" in marks)
         is_marked = tag in _CHROME or is_site_header or bool(marks & _CHROME_WORDS) and tag not in ("html", "body")
-        self._open.append(_Element(tag, zone, (parent.is_chrome or is_marked) and not is_main, len(self.blocks)))
+        chrome = next(self._chrome_numbers) if is_marked else parent.chrome
+        self._open.append(_Element(tag, zone, 0 if is_main else chrome, len(self.blocks)))
         self._n_open[tag] += 1
+        if zone == ARTICLE and not self._has_unmarked_article:
+            self._look_for_wrapper(self._open[-1], parent)
+
+    def _look_for_wrapper(self, element: _Element, parent: _Element) -> None:
+        if not element.chrome:
+            self._has_unmarked_article, self.wrapper = True, 0
+        elif parent.zone != ARTICLE:
+            self._article_chrome = element.chrome
+        elif element.tag == "h1" and not self.wrapper and not any(self._n_open[tag] for tag in _LANDMARKS):
+            self.wrapper = self._article_chrome
 
     def _end(self, tag: str) -> None:
         if self._muted_by and tag == self._muted_by[0]:
@@ -167,7 +190,7 @@ class Outline:
             return
         text, element = " ".join("".join(self._text).split()), self._open[-1]
         if text:
-            self.blocks.append(Block(text, element.zone, element.is_chrome, 3 * self._link_chars > 2 * len(text)))
+            self.blocks.append(Block(text, element.zone, element.chrome, 3 * self._link_chars > 2 * len(text)))
             element.parts.append(text)
         self._text, self._link_chars = [], 0
 

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworth.llm.frames import join_counted, join_dimension, pack, store, unpack
-from tillworth.llm.html_outline import ARTICLE, Outline
+from tillworth.llm.html_outline import ARTICLE, Block, Outline
 from tillworth.llm.shards import per_shard
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]/]*\]|[^/?#:\s]*)"
@@ -83,9 +83,14 @@ def main_text(outline: Outline, template: Collection[tuple[int, bool]] = ()) ->
             deletions[subtree.first] += 1
             deletions[subtree.end] -= 1
     depths = accumulate(deletions[:-1])
-    kept = [block for block, depth in zip(outline.blocks, depths, strict=True) if not depth and not block.is_chrome]
-    zone = max((block.zone for block in kept if not block.is_links), default=ARTICLE)
-    return "\n".join(block.text for block in kept if block.zone == zone and (zone == ARTICLE or not block.is_links))
+    kept = [block for block, depth in zip(outline.blocks, depths, strict=True) if not depth]
+    readings = ([block for block in kept if block.chrome == chrome] for chrome in sorted({0, outline.wrapper}))
+    return max(map(_innermost_text, readings), key=len)
+
+
+def _innermost_text(blocks: Sequence[Block]) -> str:
+    zone = max((block.zone for block in blocks if not block.is_links), default=ARTICLE)
+    return "\n".join(block.text for block in blocks if block.zone == zone and (zone == ARTICLE or not block.is_links))
 
 
 def _outline(html: bytes) -> Outline:
