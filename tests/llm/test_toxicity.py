@@ -12,7 +12,13 @@ from tillworth.functions.literals import literal_table
 from tillworth.llm import jobs
 from tillworth.llm.segments import maximal_segments
 from tillworth.llm.tables import LABELS
-from tillworth.llm.toxicity import drop_toxic, train_toxicity_model, with_toxicity
+from tillworth.llm.toxicity import (
+    drop_toxic,
+    load_toxicity_model,
+    save_toxicity_model,
+    train_toxicity_model,
+    with_toxicity,
+)
 
 INSULTS = ("zurk", "zäxtish", "vrash", "quiffet")
 
@@ -57,9 +63,26 @@ def test_odd_rows_are_clean_and_pass_through(spark, model):
 
 
 @pytest.mark.parametrize("labels", [[], [(0, 0), (1, 0)]], ids=["no labels", "one class"])
-def test_without_toxic_examples_nothing_is_rejected(spark, labels):
-    docs = documents(spark, ["zurk vrash", "hello", None])
-    assert drop_toxic(docs, train_toxicity_model(docs, literal_table(spark, labels, LABELS.schema))).count() == 3
+def test_without_toxic_examples_nothing_is_rejected(spark, labels, tmp_path):
+    docs, path = documents(spark, ["zurk vrash", "hello", None]), str(tmp_path / "model.json")
+    trained = train_toxicity_model(docs, literal_table(spark, labels, LABELS.schema))
+    save_toxicity_model(spark, path, trained)
+    assert drop_toxic(docs, trained).count() == drop_toxic(docs, load_toxicity_model(spark, path)).count() == 3
+
+
+def test_a_repeated_row_is_one_example(spark):
+    dice = random.Random(9)
+    docs = documents(spark, ["zurk the harmless teapot", *(prose(dice, 20) for _ in range(50))])
+    labels = literal_table(spark, [(n, int(n == 0)) for n in range(51)], LABELS.schema)
+    repeated = docs.selectExpr("*", "explode(sequence(1, IF(doc_id = 0, 25, 1)))")
+    assert len(train_toxicity_model(repeated, labels).terms) == 0
+
+
+def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
+    docs, path = documents(spark, [*ODD_TEXTS, "zurk and vrash"]), str(tmp_path / "model.json")
+    save_toxicity_model(spark, path, model)
+    before, after = (sorted(with_toxicity(docs, one).collect()) for one in (model, load_toxicity_model(spark, path)))
+    assert before == after and before[-1].toxicity.passages
 
 
 def test_held_out_documents_are_told_apart(spark, corpus):

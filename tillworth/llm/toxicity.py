@@ -9,9 +9,10 @@ In clean text, the number of segments that score ``s`` or more among ``n`` words
 so a long text is not condemned for its length. A document's evidence adds up ``-ln E`` over its passages.
 """
 
+import json
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -24,6 +25,8 @@ from tillworth.llm.segments import maximal_segments
 from tillworth.llm.shards import SHARD_BYTES, map_rows, per_shard, text_shards
 from tillworth.llm.words import Words, hash_each, scramble, shingle_hashes, split_words
 from tillworth.operators.sampling import sample_rows
+from tillworth.settings import setting
+from tillworth.sources import files
 
 STEM_BYTES = 6
 TOXIC_FROM = 0.5
@@ -44,12 +47,12 @@ class Training:
     in proportion to their sizes. A term is telling from ``min_odds`` to one and a G statistic of ``min_g``.
     """
 
-    max_labelled: int = 500_000
-    max_terms: int = 500_000
+    max_labelled: int = setting(500_000, "most labelled documents to learn from")
+    max_terms: int = setting(500_000, "most terms that the model keeps")
     prior_count: float = 1.0
     min_odds: float = 16.0
     min_g: float = 16.0
-    seed: int = 42
+    seed: int = setting(42, "seed of the sample of labelled documents")
 
 
 STANDARD_TRAINING = Training()
@@ -86,6 +89,19 @@ def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training
     return _fit_probabilities(scans, _fit_extreme_values(scans.where("toxic = 0"), model, training))
 
 
+def save_toxicity_model(spark: SparkSession, path: str, model: ToxicityModel) -> None:
+    """Write the model to a new JSON file, from which other corpora can be scored without any labels."""
+    files.create_text(spark, path, json.dumps(asdict(model), default=np.ndarray.tolist))
+
+
+def load_toxicity_model(spark: SparkSession, path: str) -> ToxicityModel:
+    """The model that ``save_toxicity_model`` wrote."""
+    if not files.is_file(spark, path):
+        raise FileNotFoundError(f"There is no toxicity model at {path}.")
+    saved = json.loads(files.read_text(spark, path))
+    return ToxicityModel(np.array(saved.pop("terms"), np.int64), np.array(saved.pop("log_odds")), **saved)
+
+
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the struct ``toxicity``, from the whole ``text`` and nothing else.
 
@@ -114,9 +130,13 @@ def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFra
     sample = sample_rows(known, ["doc_id"], training.max_labelled, training.seed)
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     families = texts.join(F.broadcast(sample), "doc_id").withColumn("family", per_shard(_families, "bigint", "text"))
-    firsts = families.groupBy("family", "toxic").agg(F.min(F.struct("doc_id", "text_hash")).alias("first"))
-    chosen = store(firsts.groupBy("first.doc_id", "toxic").agg(F.min("first.text_hash").alias("text_hash")))
-    return texts.join(F.broadcast(chosen), ["doc_id", "text_hash"]).select("text", "toxic")
+    members = families.groupBy("family", "toxic", "doc_id", "text_hash").agg(F.expr("count(*) > 1 AS is_repeated"))
+    firsts = members.groupBy("family", "toxic").agg(F.expr("min(struct(doc_id, text_hash, is_repeated)) AS first"))
+    chosen = firsts.groupBy("first.doc_id", "toxic").agg(F.min("first").alias("first"))
+    examples = texts.join(F.broadcast(store(chosen.select("first.*", "toxic"))), ["doc_id", "text_hash"])
+    # Only the texts of repeated rows are shuffled.
+    collapsed = store(examples.where("is_repeated").select("text", "toxic").distinct())
+    return examples.where("NOT is_repeated").select("text", "toxic").union(collapsed)
 
 
 def _fit_terms(examples: DataFrame, training: Training) -> ToxicityModel:
