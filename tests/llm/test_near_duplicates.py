@@ -97,6 +97,12 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     assert keeps_clashing_columns(kept)
 
 
+def test_bands_that_would_miss_pairs_at_the_threshold_are_refused():
+    with pytest.raises(ValueError, match="miss 0.13 of the pairs"):
+        Similarity(threshold=0.5)
+    assert Similarity(threshold=0.5, bands=64, band_rows=2).shared_bands > 1
+
+
 def test_the_report_finds_the_classes_of_the_sample(spark, small_corpus):
     texts = [text for (text,) in duck(small_corpus, "SELECT text FROM documents ORDER BY doc_id").fetchall()]
     expected = [(doc_id, class_id, doc_id != class_id) for doc_id, class_id in enumerate(_classes(texts))]

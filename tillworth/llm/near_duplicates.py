@@ -25,6 +25,7 @@ from tillworth.llm.frames import content_digest, join_counted, pack, row_key, st
 from tillworth.llm.probminhash import band_hashes, probability_jaccard, profiles, signatures
 from tillworth.llm.shards import SHARD_BYTES, bounded, map_rows, per_shard
 from tillworth.operators.ranking import shuffle_width
+from tillworth.settings import setting
 
 # What a text counts for in a tile beside its bytes, which bounds the rows of a tile.
 _TILE_ROW_BYTES = 1024
@@ -40,13 +41,22 @@ class Similarity:
     ``tile_bytes`` bounds the text that is compared at once.
     """
 
-    threshold: float = 0.8
-    shingle_words: int = 5
-    bands: int = 32
-    band_rows: int = 4
-    miss_chance: float = 2e-5
+    threshold: float = setting(0.8, "probability Jaccard similarity from which texts are near duplicates")
+    shingle_words: int = setting(5, "words in a shingle")
+    bands: int = setting(32, "bands of a signature")
+    band_rows: int = setting(4, "registers in a band")
+    miss_chance: float = setting(2e-5, "share of the pairs right at the threshold that a filter may lose")
     tile_bytes: int = 1 << 20
 
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_rows, self.tile_bytes) < 1:
+            raise ValueError("The threshold must be above 0 and at most 1, and every size 1 or more.")
+        missed = (1 - self.threshold**self.band_rows) ** self.bands
+        if missed > self.miss_chance:
+            raise ValueError(
+                f"These bands miss {missed:.2g} of the pairs at the threshold; take more bands or fewer band_rows."
+            )
+
     @property
     def registers(self) -> int:
         """The length of a signature."""
@@ -86,7 +96,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = STANDARD_SIMI
     Of rows without a class, one of each text stays.
     """
     surplus = store(_classes(docs, similarity).where("key <> root").select("key").distinct())
-    return pack(docs, key=row_key()).join(surplus, "key", "left_anti").dropDuplicates(["key"]).select("row.*")
+    # Repeated rows collapse within each task first, or the join would bring them all to one.
+    return pack(docs, key=row_key()).dropDuplicates(["key"]).join(surplus, "key", "left_anti").select("row.*")
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -101,9 +112,11 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     )
     named = texts.where("node IS NOT NULL")
     circles = _circles(named.select("node", F.explode("signed.buckets").alias("bucket")), similarity)
-    candidates = named.select("node", "signed.signature").join(circles, "node", "left_semi")
+    candidates = store(named.select("node", "signed.signature").join(circles, "node", "left_semi"))
     sources = docs.select(row_key().alias("node"), text_bytes().alias("text"))
-    contents = store(sources.join(store(candidates), "node").dropDuplicates(["node"]))
+    # Where the candidates are few, Spark applies this semi join before the shuffle that collapses repeated rows.
+    wanted = sources.dropDuplicates(["node"]).join(candidates, "node", "left_semi")
+    contents = store(wanted.join(candidates, "node"))
 
     around_hubs = circles.selectExpr("hub AS circle", "node", "node AS class", "node = hub AS is_probe")
     roots = connected_components(_links(around_hubs, contents, similarity))
