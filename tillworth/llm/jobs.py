@@ -9,18 +9,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworth.llm.capture_index import index_captures
-from tillworth.llm.decontamination import with_benchmark_overlap
+from tillworth.llm.decontamination import WINDOW_WORDS, with_benchmark_overlap
 from tillworth.llm.frames import text_bytes
 from tillworth.llm.mixing import STANDARD_RECIPE, Recipe, with_mix
-from tillworth.llm.near_duplicates import duplicate_classes
-from tillworth.llm.repeats import with_repeated_spans
+from tillworth.llm.near_duplicates import STANDARD_SIMILARITY, Similarity, duplicate_classes
+from tillworth.llm.repeats import MIN_BYTES, with_repeated_spans
 from tillworth.llm.secret_scan import BASE_RULES, with_secrets
 from tillworth.llm.site_templates import with_main_text
 from tillworth.llm.spans import covered, replace_spans
 from tillworth.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES, TEXTS
 from tillworth.llm.token_counts import count_tokens
 from tillworth.llm.tokenizer_files import TokenizerFile
-from tillworth.llm.toxicity import TOXIC_FROM, ToxicityModel, train_toxicity_model, with_toxicity
+from tillworth.llm.toxicity import (
+    STANDARD_TRAINING,
+    TOXIC_FROM,
+    ToxicityModel,
+    Training,
+    load_toxicity_model,
+    save_toxicity_model,
+    train_toxicity_model,
+    with_toxicity,
+)
 from tillworth.llm.warc import write_archives
 from tillworth.sources.output import Output
 from tillworth.sources.scratch import scratch_folder
@@ -30,9 +39,10 @@ CONTEXT_TOKENS = 512
 UNKNOWN_CRAWL_TIME = datetime(1970, 1, 1, tzinfo=UTC)
 
 
-def benchmark_contamination(spark: SparkSession, source: str) -> DataFrame:
+def benchmark_contamination(spark: SparkSession, source: str, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Count each document's words that lie in a benchmark passage, and name the items that it leaks."""
-    checked = with_benchmark_overlap(read_table(spark, source, TEXTS), read_table(spark, source, BENCHMARK))
+    docs, benchmark = read_table(spark, source, TEXTS), read_table(spark, source, BENCHMARK)
+    checked = with_benchmark_overlap(docs, benchmark, window_words)
     return checked.select("doc_id", "overlap.*").selectExpr(
         "doc_id",
         "n_words",
@@ -49,10 +59,10 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
-def repeated_passages(spark: SparkSession, source: str) -> DataFrame:
+def repeated_passages(spark: SparkSession, source: str, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Measure what removing every long repeated string takes from each document, and digest what is left."""
     spans = F.col("repeated_spans")
-    return with_repeated_spans(read_table(spark, source, TEXTS)).select(
+    return with_repeated_spans(read_table(spark, source, TEXTS), min_bytes).select(
         "doc_id",
         F.length(text_bytes()).cast("bigint").alias("n_bytes"),
         covered(spans).alias("n_removed"),
@@ -72,15 +82,35 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
-def toxicity_model(spark: SparkSession, source: str) -> ToxicityModel:
+def toxicity_model(spark: SparkSession, source: str, training: Training = STANDARD_TRAINING) -> ToxicityModel:
     """Train the toxicity model on the labelled documents that are not held out."""
     labels = read_table(spark, source, LABELS).where(~is_held_out())
-    return train_toxicity_model(read_table(spark, source, TEXTS), labels)
+    return train_toxicity_model(read_table(spark, source, TEXTS), labels, training)
 
 
-def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:
+def toxicity_model_fit(
+    spark: SparkSession, source: str, output: str | None = None, training: Training = STANDARD_TRAINING
+) -> DataFrame:
+    """Train and save the toxicity model, and count the held-out documents by their label and its verdict."""
+    out = Output(spark, output)
+    saved = out.path("toxicity_model.json")
+    save_toxicity_model(spark, saved, toxicity_model(spark, source, training))
+    labels = read_table(spark, source, LABELS).where("toxic IN (0, 1)")
+    truth = labels.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    tested = _toxicity_report(read_table(spark, source, TEXTS).where(is_held_out()), load_toxicity_model(spark, saved))
+    verdicts = tested.groupBy("doc_id").agg(F.max("predicted").alias("predicted"))
+    counts = truth.join(verdicts, "doc_id").groupBy("toxic", "predicted").agg(F.count("*").alias("n_documents"))
+    return out.write("held_out_counts", counts)
+
+
+def toxicity_scores(spark: SparkSession, source: str, model: str | None = None) -> DataFrame:
     """Score every document for toxicity, and mark those on which the scores can be tested."""
-    return with_toxicity(read_table(spark, source, TEXTS), toxicity_model(spark, source)).select(
+    fitted = load_toxicity_model(spark, model) if model else toxicity_model(spark, source)
+    return _toxicity_report(read_table(spark, source, TEXTS), fitted)
+
+
+def _toxicity_report(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    return with_toxicity(docs, model).select(
         "doc_id",
         is_held_out().alias("held_out"),
         "toxicity.score",
@@ -95,9 +125,9 @@ def token_counts(spark: SparkSession, source: str, tokenizer: str | None = None,
     return counts.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
 
 
-def near_duplicate_classes(spark: SparkSession, source: str) -> DataFrame:
+def near_duplicate_classes(spark: SparkSession, source: str, similarity: Similarity = STANDARD_SIMILARITY) -> DataFrame:
     """Give every document the least id among its copies and near duplicates, and say whether it is a surplus one."""
-    classes = duplicate_classes(read_table(spark, source, TEXTS))
+    classes = duplicate_classes(read_table(spark, source, TEXTS), similarity)
     return classes.selectExpr("doc_id", "class_id", "NOT doc_id <=> class_id AS is_duplicate")
 
 

@@ -18,6 +18,7 @@ from tillworth.llm.apportionment import with_seats
 from tillworth.llm.frames import join_counted, pack, store, unpack, unpack_edited
 from tillworth.llm.shards import per_shard
 from tillworth.llm.spans import covered, span
+from tillworth.settings import setting
 
 # Blocks shrink until the smallest target holds this many, so that rounding to blocks costs it under a thousandth.
 _LEAST_BLOCKS = 1024
@@ -34,12 +35,12 @@ class Recipe:
     the corpus. No source gives more than ``max_epochs`` times its own, and the others make up for that by weight.
     """
 
-    weights: Mapping[str | None, float] | Sequence[float] = (5, 2, 1)
-    volume: float = 1.5
-    max_epochs: float = 2
-    block_tokens: int = 2048
+    weights: Mapping[str | None, float] | Sequence[float] = setting((5, 2, 1), "weights by source, or a list to repeat")
+    volume: float = setting(1.5, "tokens of the mix, as a multiple of those of the corpus")
+    max_epochs: float = setting(2.0, "most times that a source is used")
+    block_tokens: int = setting(2048, "most tokens in a block")
     docs_per_shard: int = 250
-    seed: int = 42
+    seed: int = setting(42, "seed of the choice of blocks")
 
     def __post_init__(self) -> None:
         weights = self.weights.values() if isinstance(self.weights, Mapping) else self.weights
