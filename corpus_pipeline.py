@@ -6,6 +6,7 @@ Null and empty texts count as clean, and an empty table passes through every sta
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,12 +15,12 @@ from tillworth.llm.jobs import toxicity_model
 from tillworth.llm.mixing import mixed_documents
 from tillworth.llm.near_duplicates import drop_near_duplicates
 from tillworth.llm.secret_scan import redact_secrets
-from tillworth.llm.tables import BENCHMARK, DOCUMENTS
+from tillworth.llm.tables import BENCHMARK, DOCUMENTS, LABELS
 from tillworth.llm.toxicity import drop_toxic
 from tillworth.session import build_session
 from tillworth.sources.output import Output
 from tillworth.sources.scratch import scratch_scope
-from tillworth.sources.tables import read_table
+from tillworth.sources.tables import digest_files, read_table
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,11 +58,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to the folder's documents. Each one's table goes to ``output``, or else to scratch space."""
-    out, docs = Output(spark, output), read_table(spark, sf_dir, DOCUMENTS)
+    """Apply the stages to the folder's documents. Each one's table goes to ``output``, or else to scratch space.
+
+    Started again on the same output, the run goes on after the last finished stage. It refuses to if an input
+    file has changed since.
+    """
+    out, docs = Output(spark, output, resume=True), read_table(spark, sf_dir, DOCUMENTS)
+    made_from = tuple(digest_files(spark, sf_dir, table) for table in (DOCUMENTS, LABELS, BENCHMARK))
     for name, stage in STAGES:
+        made_from += (name,)
         with scratch_scope():
-            docs = out.write(name, stage(spark, docs, sf_dir))
+            docs = out.write_once(name, made_from, partial(stage, spark, docs, sf_dir))
     return docs
 
 
