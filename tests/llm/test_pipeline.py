@@ -5,7 +5,7 @@ import random
 import pytest
 
 import corpus_pipeline
-from tests.llm.made_up import ODD_TEXTS, document_rows, prose, write_corpus
+from tests.llm.made_up import ODD_TEXTS, document_rows, documents, prose, write_corpus
 from tillworth.llm import jobs
 from tillworth.llm.tables import DOCUMENTS
 
@@ -46,6 +46,24 @@ def test_each_stage_catches_what_was_planted_for_it(spark, tmp_path):
     assert mixed_words == pytest.approx(1.5 * n_words, rel=2e-3)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    folder, output = write_corpus(spark, tmp_path / "in", documents=document_rows("abc")), str(tmp_path / "out")
+    first = ("first", lambda _spark, docs, _folder: docs.where("doc_id > 0"))
+    failing = ("second", lambda _spark, docs, _folder: docs.where("assert_true(doc_id < 2, 'stop') IS NULL"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, failing])
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.run(spark, folder, output)
+
+    finished = ("first", lambda *_: pytest.fail("A finished stage ran again."))
+    second = ("second", lambda _spark, docs, _folder: docs.where("doc_id < 2"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [finished, second])
+    assert [row.text for row in corpus_pipeline.run(spark, folder, output).collect()] == ["b"]
+
+    documents(spark, ["d"]).write.mode("append").parquet(f"{folder}/documents.parquet")
+    with pytest.raises(FileExistsError, match="not made from these inputs"):
+        corpus_pipeline.run(spark, folder, output)
+
+
 @pytest.mark.parametrize(
     "job",
     [
