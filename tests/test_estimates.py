@@ -168,15 +168,27 @@ def test_lines_after_the_cutoff_do_not_reach_a_forecast(spark, small_retail, tmp
     assert_same_table(after[[column]], before[[column]])
 
 
-@pytest.mark.parametrize("since", [20170501, 20161101, 20160901, 0], ids=["18 months", "24", "26", "all"])
-def test_the_forecasts_hold_their_accuracy_on_short_logs(spark, large_retail, since):
-    read_log(spark, large_retail).where(f"dt_key >= {since}").createOrReplaceTempView("recent_sales")
-    churn = forecasts.churn_forecast(spark, "table:recent_sales").toPandas()
+def _last_months(spark, folder, months):
+    """A source with the end of a log that runs to October 2018."""
+    since = pd.Period("2018-11") - months
+    read_log(spark, folder).where(f"dt_key >= {since.strftime('%Y%m01')}").createOrReplaceTempView("recent_sales")
+    return "table:recent_sales"
+
+
+TOO_SHORT = pytest.mark.xfail(strict=True, reason="Five months before the cutoff rank worse than idleness alone.")
+
+
+@pytest.mark.parametrize("months", [pytest.param(14, marks=TOO_SHORT), 15, 18, 24, 26, 44])
+def test_the_churn_forecast_holds_its_accuracy_on_short_logs(spark, large_retail, months):
+    churn = forecasts.churn_forecast(spark, _last_months(spark, large_retail, months)).toPandas()
     ranks = churn.rank()[churn.churned == 1].mean()
     assert (ranks.yhat - ranks.idle_months) / (churn.churned == 0).sum() > -0.02
     assert ((churn.yhat - churn.churned) ** 2).mean() < churn.churned.var(ddof=0)
 
-    spend = forecasts.future_spend_forecast(spark, "table:recent_sales").toPandas().astype(float)
+
+@pytest.mark.parametrize("months", [14, 16, 18, 24, 26, 44])
+def test_the_spend_forecast_holds_its_accuracy_on_short_logs(spark, large_retail, months):
+    spend = forecasts.future_spend_forecast(spark, _last_months(spark, large_retail, months)).toPandas().astype(float)
     errors, agreement = spend.sub(spend.actual_spend, axis=0).abs().mean(), spend.rank().corr().actual_spend
     assert errors.predicted_spend < errors.past_spend
     assert agreement.predicted_spend > agreement.past_spend - 0.02

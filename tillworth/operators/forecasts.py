@@ -6,6 +6,7 @@ or a feature.
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ FEATURES = {
     "missed_purchases": "idle_months * (active_months - 1) / (tenure - idle_months)",
     "log_recent_lines": "log1p(recent_lines)",
 }
+# Churn is projected far beyond the idle spells of a short log, where a second measure of idleness gets the wrong sign.
+PROJECTED_FEATURES = [name for name in FEATURES if name != "log_idle_months"]
 
 
 def month_ends(monthly: DataFrame, cutoff: int, horizon: int) -> DataFrame:
@@ -64,7 +67,7 @@ def forecast_churn(monthly: DataFrame, today: int, churn_after: int) -> tuple[Da
     """
     cutoff = today - churn_after - 1
     states = materialize(month_ends(monthly, cutoff, 1).where(f"idle_months <= {2 * churn_after}"))
-    model = _learn(states)
+    model = _learn(states, PROJECTED_FEATURES)
     months = (
         states.where(f"as_of = {cutoff} AND idle_months <= {churn_after}")
         .selectExpr("*", f"explode(sequence(0, {churn_after})) AS passed")
@@ -103,10 +106,13 @@ def forecast_spend(
 
     The usual month is the mean active one. From ``regular_months`` recent ones with an amount, it is the mean of
     those without the highest and the lowest, which follows a growing account and ignores a single spike.
+
+    A history shorter than the horizon has not shown how many customers drift away over it. As a rule of thumb, the
+    odds of buying then shrink with the root of the share of the horizon that it covers. Regulars barely feel that.
     """
     cutoff = today - horizon
     states = materialize(month_ends(monthly, cutoff, horizon))
-    model = _learn(states)
+    model = _learn(states, list(FEATURES))
     recent_gross = f"IF(j BETWEEN {cutoff - RECENT_MONTHS + 1} AND {cutoff}, gross, NULL)"
     trimmed_mean = "double(sum(recent) - max(recent) - min(recent)) / (count(recent) - 2)"
     lifetime_mean = f"avg(IF(j <= {cutoff}, double(gross), NULL))"
@@ -120,8 +126,9 @@ def forecast_spend(
         )
     )
     current = _described(states.where(f"as_of = {cutoff}"))
+    credibility = math.sqrt(cutoff / horizon) if 0 < cutoff < horizon else 1.0
     # Shares spread as beta(odds, 1) have the model's mean, and this median.
-    share = F.pow(F.lit(0.5), F.exp(-model.log_odds()))
+    share = F.pow(F.lit(0.5), F.exp(-model.log_odds()) / credibility)
     predicted = (share * F.expr(f"{horizon} * greatest(usual_month, 0)")).alias("predicted_spend")
     return join_large(current, spend, "cust_key").select("cust_key", "past_spend", "actual_spend", predicted), model
 
@@ -144,12 +151,12 @@ def _described(states: DataFrame) -> DataFrame:
     return states.withColumns({name: F.expr(feature) for name, feature in FEATURES.items()})
 
 
-def _learn(states: DataFrame) -> LogisticModel:
+def _learn(states: DataFrame, features: Sequence[str]) -> LogisticModel:
     """Fit the monthly chance of buying. Without any customer, the model has no coefficient."""
-    seen = _described(states.where("months_seen > 0")).groupBy(*FEATURES)
+    seen = _described(states.where("months_seen > 0")).groupBy(*features)
     cases = seen.agg(F.expr("sum(months_seen) AS trials"), F.expr("sum(months_bought) AS positives"))
     try:
-        return fit_logistic_models(materialize(cases).selectExpr("*", "0 AS model"), list(FEATURES), 1)[0].model
+        return fit_logistic_models(materialize(cases).selectExpr("*", "0 AS model"), features, 1)[0].model
     except SingleClassError as error:
         if error.n_rows:
             # Everyone bought every month, or nobody twice: the rule of succession is all there is to learn.
