@@ -5,7 +5,7 @@ executor, later passes read only the columns they need, and Spark knows its size
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -40,11 +40,32 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[ExitStack]:
     """Remove the scratch folders made inside the block when it ends, so that a loop does not pile them up."""
     with ExitStack() as scope:
-        scope.callback(_scope.reset, _scope.set(scope))
-        yield
+        outer = _scope.set(scope)
+        try:
+            yield scope
+        finally:
+            _scope.reset(outer)
+
+
+def iterate(table: DataFrame, step: Callable[[DataFrame], DataFrame | None]) -> DataFrame:
+    """Replace a table by what ``step`` materializes from it, until ``step`` returns None.
+
+    A step's scratch folders are removed as soon as the next step has its own result.
+    """
+    latest = ExitStack()
+    while True:
+        with scratch_scope() as scope:
+            following = step(table)
+            if following is None:
+                break
+            latest.close()
+            table, latest = following, scope.pop_all()
+    if outer := _scope.get():
+        outer.push(latest)
+    return table
 
 
 def materialize(frame: DataFrame) -> DataFrame:
