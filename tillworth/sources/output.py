@@ -14,6 +14,8 @@ from tillworth.sources import files
 from tillworth.sources.scratch import scratch_folder
 from tillworth.sources.stored import StoredTable, spread_parts
 
+_MARKER = "_made_from"
+
 
 def run_together[T](spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Run independent steps side by side, so that the tail of one does not leave the cluster idle."""
@@ -52,14 +54,15 @@ class Output:
     def write_once(self, name: str, made_from: object, build: Callable[[], DataFrame]) -> DataFrame:
         """``write``, unless an earlier run finished the table from the same things. Any other table there is an error.
 
-        The table is written aside and renamed into place, so a run that stopped midway is not in the next one's way.
+        The table and its marker are written aside and renamed into place together, so a run that stopped midway is
+        not in the next one's way.
         """
-        table, marker = self.path(name), self.path(f"{name}/_made_from")
+        table, marker = self.path(name), self.path(f"{name}/{_MARKER}")
         if not files.exists(self.spark, table):
             draft = files.TemporaryFolder(self.spark, self.folder)
             build().write.parquet(f"{draft.path}/new")
+            files.create_text(self.spark, f"{draft.path}/new/{_MARKER}", fingerprint(made_from))
             files.rename(self.spark, f"{draft.path}/new", table)
-            files.create_text(self.spark, marker, fingerprint(made_from))
             draft.remove()
         elif not files.exists(self.spark, marker) or files.read_text(self.spark, marker) != fingerprint(made_from):
             raise FileExistsError(f"{table} was not made from these inputs; give this run a folder of its own.")
