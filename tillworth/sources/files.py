@@ -61,21 +61,31 @@ def make_folder(spark: SparkSession, path: str) -> str:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The contents of a small UTF-8 file."""
+    return read_file(spark, path).decode()
+
+
+def read_file(spark: SparkSession, path: str) -> bytes:
+    """The bytes of a small file."""
     store, location = _locate(spark, path)
     stream = store.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small UTF-8 file that appears whole or not at all. An existing file is an error."""
+    """``create_file`` with a text, in UTF-8."""
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, contents: bytes) -> None:
+    """Create a small file that appears whole or not at all. An existing file is an error."""
     draft = f"{posixpath.dirname(path) or '.'}/.draft-{uuid.uuid4().hex}"
     store, location = _locate(spark, draft)
     stream = store.create(location, False)
     try:
-        stream.write(text.encode())
+        stream.write(contents)
     finally:
         stream.close()
     rename(spark, draft, path)
