@@ -55,9 +55,19 @@ def read_table(spark: SparkSession, source: str, table: InputTable) -> DataFrame
     return _conform(_open(spark, location, table), table.types, location)
 
 
+def read_whole_table(spark: SparkSession, source: str, table: InputTable) -> DataFrame:
+    """All columns of an input table: the declared ones in their declared types, and any others as they are."""
+    location = locate(spark, source, table)
+    frame = _open(spark, location, table)
+    _require(frame, table.types, location)
+    return frame.withColumns({name: F.col(name).cast(kind) for name, kind in table.types.items()})
+
+
 def digest_rows(frame: DataFrame) -> tuple:
     """The number of rows and the sum of their hashes: any change to the rows shows, but not their order."""
-    return tuple(frame.selectExpr("count(*)", ROW_DIGEST).first())
+    # The hash passes over nulls, so it is also told where they are.
+    hashes = F.xxhash64(*frame.columns, *map(F.isnull, frame.columns))
+    return tuple(frame.select(F.count("*"), F.sum(hashes.cast("decimal(38,0)"))).first())
 
 
 def digest_files(spark: SparkSession, source: str, table: InputTable) -> tuple:
