@@ -3,7 +3,7 @@
 import math
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import pytest
@@ -11,10 +11,12 @@ import pytest
 from tests.compare import assert_rows, duck
 from tests.llm.made_up import ODD_TEXTS, documents, keeps_clashing_columns, prose, with_clashing_columns
 from tillworth.functions.literals import literal_table
-from tillworth.llm import jobs
+from tillworth.llm import jobs, tiles
 from tillworth.llm.components import connected_components
-from tillworth.llm.near_duplicates import Similarity, drop_near_duplicates, duplicate_classes
+from tillworth.llm.near_duplicates import drop_near_duplicates, find_duplicates
+from tillworth.llm.prefix_filter import shared_prefixes
 from tillworth.llm.probminhash import probability_jaccard, profiles, signatures
+from tillworth.llm.similarity import STANDARD_SIMILARITY, Similarity
 
 
 def _weights(text):
@@ -85,8 +87,54 @@ def test_classes_are_those_of_comparing_all_pairs_even_in_small_tiles(spark):
     texts += [_edited(dice, base, dice.randint(1, 5)) for _ in range(120)]
     texts += [f"{passage} {prose(dice, dice.randint(5, 30))}" for _ in range(80)] + [prose(dice, 9)] * 300
     dice.shuffle(texts)
-    classes = duplicate_classes(documents(spark, texts), Similarity(tile_bytes=30_000))
-    assert_rows(classes, enumerate(_classes(texts)))
+    found = find_duplicates(documents(spark, texts), Similarity(tile_bytes=30_000))
+    members, links, classes = sorted(found.members.collect()), found.links.collect(), _classes(texts)
+    assert [row[:2] for row in members] == list(enumerate(classes))
+
+    weights, contents = list(map(_weights, texts)), [text or "" for text in texts]
+    assert [link.similarity for link in links] == pytest.approx([_similarity(weights[a], weights[b]) for a, b, *_ in links])
+    assert [row.copy_of for row in members] == list(map(contents.index, contents))
+    copies = [(row.doc_id, row.copy_of) for row in members]
+    assert _least_connected(len(texts), [*(link[:2] for link in links), *copies]) == classes
+    for row in members:
+        own = [(link.similarity, sum(link[:2]) - row.copy_of) for link in links if row.copy_of in link[:2]]
+        assert (row.similarity, row.linked_to) == max(own, default=(None, None))
+        assert row.class_size == classes.count(row.class_id)
+        assert row.class_links == sum(link.class_id == row.class_id for link in links)
+
+
+def test_the_prefix_filter_keeps_every_near_pair_together_and_little_else(spark):
+    dice = random.Random(17)
+    template, line = prose(dice, 60), prose(dice, 6)
+    texts = [f"{template} {f'{line} ' * dice.choice((0, 1, 2, 30))}{prose(dice, dice.randrange(40))}" for _ in range(150)]
+    texts += [_edited(dice, text, dice.randint(1, 2)) for text in texts[:60]] + [line, f"{line} " * 9, "two words"]
+    rows = [(node, node, text.encode()) for node, text in enumerate(texts)]
+    table, groups = literal_table(spark, rows, "node bigint, class bigint, text binary"), defaultdict(set)
+    for row in shared_prefixes(table, STANDARD_SIMILARITY).collect():
+        groups[row.node].add(row.shingle)
+    weights, pairs = list(map(_weights, texts)), list(combinations(range(len(texts)), 2))
+    near = {(a, b) for a, b in pairs if _similarity(weights[a], weights[b]) > 0.8 - 1e-9}
+    together = {(a, b) for a, b in pairs if groups[a] & groups[b]}
+    assert len(near) > 100 and near <= together and len(together) < len(pairs) / 5
+
+
+def test_twice_the_templated_texts_bring_twice_the_rows_and_texts_to_tiles(spark, monkeypatch):
+    dice, dealt = random.Random(18), Counter()
+    template, map_tiles = prose(dice, 100), tiles._map_tiles
+
+    def counting(tiled, *others):
+        dealt[size, "text" in tiled.columns] += tiled.count()
+        return map_tiles(tiled, *others)
+
+    monkeypatch.setattr(tiles, "_map_tiles", counting)
+    for size in (600, 1200):
+        # Every text has a twin, so none can be ruled out for having shingles that no other has.
+        texts = [f"{template} {prose(dice, 50)}" for _ in range(size)]
+        docs = documents(spark, [*texts, *(f"{text} again" for text in texts)])
+        members = find_duplicates(docs, Similarity(tile_bytes=100_000)).members
+        assert_rows(members.select("doc_id", "class_id"), [(n, n % size) for n in range(2 * size)])
+    assert all(dealt[1200, has_text] < 2.4 * dealt[600, has_text] for has_text in (False, True))
+    assert dealt[1200, True] < 1.2 * 2400
 
 
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
@@ -95,6 +143,8 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     kept = drop_near_duplicates(docs).collect()
     assert Counter(row[:2] for row in kept) == Counter([(2, "Same!"), (None, "alone"), (3, "other"), (5, None)])
     assert keeps_clashing_columns(kept)
+    sizes = [(3, 2, 4), (2, 2, 4), (2, 2, 4), (None, 2, 4), (None, None, 2), (None, None, 2), (3, 3, 1)]
+    assert_rows(find_duplicates(docs).members.select("doc_id", "class_id", "class_size"), [*sizes, (5, 5, 2), (6, 5, 2)])
 
 
 def test_bands_that_would_miss_pairs_at_the_threshold_are_refused():
@@ -106,4 +156,4 @@ def test_bands_that_would_miss_pairs_at_the_threshold_are_refused():
 def test_the_report_finds_the_classes_of_the_sample(spark, small_corpus):
     texts = [text for (text,) in duck(small_corpus, "SELECT text FROM documents ORDER BY doc_id").fetchall()]
     expected = [(doc_id, class_id, doc_id != class_id) for doc_id, class_id in enumerate(_classes(texts))]
-    assert_rows(jobs.near_duplicate_classes(spark, small_corpus), expected)
+    assert_rows(jobs.near_duplicate_classes(spark, small_corpus).select("doc_id", "class_id", "is_duplicate"), expected)

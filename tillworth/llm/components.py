@@ -4,26 +4,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworth.llm.frames import join_counted, store
+from tillworth.sources.scratch import iterate
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """For a table of two node columns, every ``node`` with the least node of its component, its ``root``.
 
     Roots themselves get no row. The steps never add edges, and their number grows with the logarithm of a
-    component's size. Each is stored, so a lost executor repeats at most one. Busy nodes are salted.
+    component's size. Each is stored until the next is, so a lost executor repeats at most one. Busy nodes are salted.
     """
     ends = links.toDF("one", "other").where("one <> other")
     edges = store(ends.selectExpr("greatest(one, other) AS node", "least(one, other) AS other").distinct())
-    while True:
-        upward = edges.selectExpr("other AS node", "node AS other")
-        neighbours = _lowest_neighbours(edges.union(upward))
-        if neighbours.where("lowest < node AND n_rows > 1").isEmpty():
-            return edges.withColumnRenamed("other", "root")
-        # Every node hands its larger neighbours, and then itself and its smaller ones, to the least that it knows.
-        large = join_counted(upward, neighbours, "node", "other")
-        edges = store(large.selectExpr("other AS node", "least(lowest, node) AS other"))
-        small = join_counted(edges, _lowest_neighbours(edges), "node", "other")
-        edges = store(small.selectExpr("IF(other = lowest, node, other) AS node", "lowest AS other").distinct())
+    return iterate(edges, _contract).withColumnRenamed("other", "root")
+
+
+def _contract(edges: DataFrame) -> DataFrame | None:
+    """The edges after one step of each kind, or None if they are stars already."""
+    upward = edges.selectExpr("other AS node", "node AS other")
+    neighbours = _lowest_neighbours(edges.union(upward))
+    if neighbours.where("lowest < node AND n_rows > 1").isEmpty():
+        return None
+    # Every node hands its larger neighbours, and then itself and its smaller ones, to the least that it knows.
+    large = join_counted(upward, neighbours, "node", "other")
+    edges = store(large.selectExpr("other AS node", "least(lowest, node) AS other"))
+    small = join_counted(edges, _lowest_neighbours(edges), "node", "other")
+    return store(small.selectExpr("IF(other = lowest, node, other) AS node", "lowest AS other").distinct())
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:

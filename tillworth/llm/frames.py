@@ -1,6 +1,10 @@
 """Steps that the corpus operators share: naming rows, storing a step's result, and joining on a hot key."""
 
-from pyspark.sql import Column, DataFrame
+import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworth.operators.ranking import shuffle_width
@@ -10,6 +14,11 @@ ROWS_PER_SALT = 256
 HOT_KEYS = 20_000
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SIEVE_WORDS = 1 << 20
+
+# Per session, the values of that setting which the writes now under way have displaced.
+_displaced: dict[SparkSession, list[str]] = {}
+_displacing = threading.Lock()
 
 
 def row_key() -> Column:
@@ -47,13 +56,37 @@ def unpack_edited(frame: DataFrame, text: Column, **columns: Column) -> DataFram
 
 def store(frame: DataFrame) -> DataFrame:
     """Write a step's result to the shared folder, and release its shuffle files, which nothing needs after that."""
-    conf = frame.sparkSession.conf
-    before = conf.get(_RELEASE_SHUFFLES)
-    conf.set(_RELEASE_SHUFFLES, "true")
-    try:
+    with _releasing_shuffles(frame.sparkSession):
         return materialize(frame)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Spark offers this per session only. However threads overlap, the last to leave restores the caller's value."""
+    with _displacing:
+        _displaced.setdefault(spark, []).append(spark.conf.get(_RELEASE_SHUFFLES))
+        spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
     finally:
-        conf.set(_RELEASE_SHUFFLES, before)
+        with _displacing:
+            spark.conf.set(_RELEASE_SHUFFLES, _displaced[spark].pop())
+            if not _displaced[spark]:
+                del _displaced[spark]
+
+
+def sieve(rows: DataFrame, keys: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Without moving them, split rows into those that may have one of the keys and those that surely have none.
+
+    Only the first need to be shuffled for a join. The keys travel as a blocked Bloom filter of at most a million
+    words. That holds back nine in ten other rows up to about ten million keys; beyond, it only saves less.
+    """
+    word = F.expr(f"pmod(xxhash64({key}), {_SIEVE_WORDS})")
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(xxhash64({key}), {shift}) & 63))" for shift in (40, 46, 52, 58))
+    words = keys.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    probed = rows.withColumn("_word", word).join(F.broadcast(words), "_word", "left")
+    may_match = F.expr(f"(({bits}) & ~coalesce(_bits, 0)) = 0")
+    return probed.where(may_match).drop("_word", "_bits"), probed.where(~may_match).drop("_word", "_bits")
 
 
 def join_counted(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:

@@ -12,9 +12,10 @@ from tillworth.llm.capture_index import index_captures
 from tillworth.llm.decontamination import WINDOW_WORDS, with_benchmark_overlap
 from tillworth.llm.frames import text_bytes
 from tillworth.llm.mixing import STANDARD_RECIPE, Recipe, with_mix
-from tillworth.llm.near_duplicates import STANDARD_SIMILARITY, Similarity, duplicate_classes
+from tillworth.llm.near_duplicates import find_duplicates
 from tillworth.llm.repeats import MIN_BYTES, with_repeated_spans
 from tillworth.llm.secret_scan import BASE_RULES, with_secrets
+from tillworth.llm.similarity import STANDARD_SIMILARITY, Similarity
 from tillworth.llm.site_templates import with_main_text
 from tillworth.llm.spans import covered, replace_spans
 from tillworth.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES, TEXTS
@@ -126,9 +127,15 @@ def token_counts(spark: SparkSession, source: str, tokenizer: str | None = None,
 
 
 def near_duplicate_classes(spark: SparkSession, source: str, similarity: Similarity = STANDARD_SIMILARITY) -> DataFrame:
-    """Give every document the least id among its copies and near duplicates, and say whether it is a surplus one."""
-    classes = duplicate_classes(read_table(spark, source, TEXTS), similarity)
-    return classes.selectExpr("doc_id", "class_id", "NOT doc_id <=> class_id AS is_duplicate")
+    """Give every document its class of copies and near duplicates, the class's size and links, and its best link."""
+    members = find_duplicates(read_table(spark, source, TEXTS), similarity).members
+    is_duplicate = "NOT doc_id <=> class_id AS is_duplicate"
+    return members.selectExpr("doc_id", "class_id", is_duplicate, "* EXCEPT (doc_id, class_id)")
+
+
+def near_duplicate_links(spark: SparkSession, source: str, similarity: Similarity = STANDARD_SIMILARITY) -> DataFrame:
+    """List the verified pairs of different texts that hold each class together, with their exact similarity."""
+    return find_duplicates(read_table(spark, source, TEXTS), similarity).links
 
 
 def secret_findings(spark: SparkSession, source: str) -> DataFrame:

@@ -3,104 +3,114 @@
 Copies are collapsed first. Texts that agree on a band of their signatures share a bucket, and two texts are linked
 if their exact probability Jaccard similarity reaches the threshold. A class is a connected component of links.
 
-The pairs of a bucket are never listed. Its members are first compared with one hub, which settles a group of
-near copies in linear time. Then every member left outside the hub's class is compared with all the others, in
-tiles of bounded size that report only links between different classes. So the classes are those that comparing
-all pairs would give, and no bucket is capped.
+The pairs of a bucket are never listed, and no bucket is capped:
+
+1. Its members are compared with one hub, which settles a group of near copies in linear time.
+2. Where that leaves many members outside the hub's class, as a template does, the exact ``prefix_filter`` breaks
+   the crowd up by its rare shingles, again in linear time.
+3. The members still outside are compared with all the others of their circle.
+
+Every comparison looks at signatures before it fetches a text. The classes are those that comparing all pairs of
+every bucket would give.
 """
 
-import math
-from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 from functools import partial
-from itertools import accumulate, groupby
-from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworth.llm.components import connected_components
-from tillworth.llm.frames import content_digest, join_counted, pack, row_key, store, text_bytes
-from tillworth.llm.probminhash import band_hashes, probability_jaccard, profiles, signatures
-from tillworth.llm.shards import SHARD_BYTES, bounded, map_rows, per_shard
-from tillworth.operators.ranking import shuffle_width
-from tillworth.settings import setting
-
-# What a text counts for in a tile beside its bytes, which bounds the rows of a tile.
-_TILE_ROW_BYTES = 1024
-_ROUNDING = 1e-9
+from tillworth.llm.frames import content_digest, join_counted, pack, row_key, sieve, store, text_bytes
+from tillworth.llm.prefix_filter import shared_prefixes
+from tillworth.llm.probminhash import band_hashes, profiles, signatures
+from tillworth.llm.shards import per_shard
+from tillworth.llm.similarity import STANDARD_SIMILARITY, Similarity
+from tillworth.llm.tiles import likely_members, verified_links
+from tillworth.operators.joins import join_large
 
+# Up to this many probes, comparing each with its whole circle is less work than filtering. The classes are the same.
+FEW_PROBES = 32
 
-@dataclass(frozen=True)
-class Similarity:
-    """When texts are near duplicates, and how they are searched for.
-
-    A signature has ``bands`` times ``band_rows`` registers. ``miss_chance`` is what each of the two filters
-    before verification may lose of the pairs right at the threshold; above it, the loss falls off steeply.
-    ``tile_bytes`` bounds the text that is compared at once.
-    """
 
-    threshold: float = setting(0.8, "probability Jaccard similarity from which texts are near duplicates")
-    shingle_words: int = setting(5, "words in a shingle")
-    bands: int = setting(32, "bands of a signature")
-    band_rows: int = setting(4, "registers in a band")
-    miss_chance: float = setting(2e-5, "share of the pairs right at the threshold that a filter may lose")
-    tile_bytes: int = 1 << 20
+class Duplicates(NamedTuple):
+    """The ``members`` and ``links`` that ``find_duplicates`` describes."""
 
-    def __post_init__(self) -> None:
-        if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_rows, self.tile_bytes) < 1:
-            raise ValueError("The threshold must be above 0 and at most 1, and every size 1 or more.")
-        missed = (1 - self.threshold**self.band_rows) ** self.bands
-        if missed > self.miss_chance:
-            raise ValueError(
-                f"These bands miss {missed:.2g} of the pairs at the threshold; take more bands or fewer band_rows."
-            )
+    members: DataFrame
+    links: DataFrame
 
-    @property
-    def registers(self) -> int:
-        """The length of a signature."""
-        return self.bands * self.band_rows
 
-    @property
-    def shared_bands(self) -> int:
-        """How many bands near duplicates can be relied on to share."""
-        return max(self._surely(self.bands, self.threshold**self.band_rows), 1)
+class _Search(NamedTuple):
+    """Each row's ``key`` and ``digest``; each digest's ``n_rows``, ``node`` and ``root``; and the links of nodes."""
 
-    @property
-    def shared_registers(self) -> int:
-        """How many registers near duplicates can be relied on to share."""
-        return self._surely(self.registers, self.threshold)
+    rows: DataFrame
+    texts: DataFrame
+    links: DataFrame
 
-    def _surely(self, trials: int, chance: float) -> int:
-        masses = (math.comb(trials, n) * chance**n * (1 - chance) ** (trials - n) for n in range(trials))
-        return sum(tail <= self.miss_chance for tail in accumulate(masses))
 
+def find_duplicates(docs: DataFrame, similarity: Similarity = STANDARD_SIMILARITY) -> Duplicates:
+    """The classes of copies and near duplicates among the rows' ``doc_id`` and ``text``, and the evidence for them.
 
-STANDARD_SIMILARITY = Similarity()
+    ``members`` has a row for each document: its ``doc_id``, the least one of its class as ``class_id``, and the
+    least with the very same text as ``copy_of``. ``class_size`` counts the class's rows and ``class_links`` its
+    links. ``linked_to`` and ``similarity`` give the text's strongest link, and are null if it has none.
 
-
-def duplicate_classes(docs: DataFrame, similarity: Similarity = STANDARD_SIMILARITY) -> DataFrame:
-    """Every row's ``doc_id`` and ``class_id``: the least ``doc_id`` among its copies and near duplicates.
+    ``links`` has verified pairs of different texts: ``doc_id``, ``other_id``, ``class_id`` and exact ``similarity``.
+    They connect every class. A pair that was connected already when it met was not compared, and is not listed.
 
     Whole texts are compared. Null counts as empty, and a text without words is in a class with its exact copies
     only. Different texts under one ``doc_id`` are compared each by itself. A row without a ``doc_id`` takes the
-    class of an exact copy that has one, or else null. Repeated rows stay repeated. Other columns are ignored.
+    class of an exact copy that has one, or else null. Repeated rows stay repeated, other columns are ignored, and
+    an empty table gives two empty ones.
     """
-    return _classes(docs, similarity).selectExpr("key.id AS doc_id", "root.id AS class_id")
+    rows, texts, found = _search(docs, similarity)
+    pairs = found.groupBy(F.least("one", "other").alias("node"), F.greatest("one", "other").alias("other"))
+    links = store(pairs.agg(F.max("similarity").alias("similarity")))
+    ends = links.union(links.select("other", "node", "similarity")).groupBy("node")
+    linked = ends.agg(F.count("*").alias("n_ends"), F.expr("max(struct(similarity, other.id)) AS strongest"))
+    linked = store(join_large(linked, texts.drop("digest"), "node"))
+    classes = linked.groupBy("root").agg(
+        F.count("*").alias("n_rows"), F.sum("n_rows").alias("class_size"), F.expr("sum(n_ends) div 2 AS class_links")
+    )
+    described = join_counted(linked.drop("n_rows"), store(classes), "root", "node").drop("root", "n_rows")
+    named = join_large(texts.where("node IS NOT NULL"), described, "node", "left")
+    per_text = store(named.unionByName(texts.where("node IS NULL"), allowMissingColumns=True))
+    members = join_counted(rows, per_text, "digest", "key").selectExpr(
+        "key.id AS doc_id",
+        "root.id AS class_id",
+        "node.id AS copy_of",
+        "coalesce(class_size, n_rows) AS class_size",
+        "coalesce(class_links, 0) AS class_links",
+        "strongest.id AS linked_to",
+        "strongest.similarity",
+    )
+    listed = join_large(links, linked.select("node", "root"), "node").selectExpr(
+        "node.id AS doc_id", "other.id AS other_id", "root.id AS class_id", "similarity"
+    )
+    return Duplicates(members, listed)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = STANDARD_SIMILARITY) -> DataFrame:
-    """Keep one row, with all its columns, of each class of ``duplicate_classes``: that with the least ``doc_id``.
+    """Keep one row, with all its columns, of each class of ``find_duplicates``: that with the least ``doc_id``.
 
-    Of rows without a class, one of each text stays.
+    Of repeated rows one stays, and of rows without a class one of each text. An empty table stays empty.
     """
-    surplus = store(_classes(docs, similarity).where("key <> root").select("key").distinct())
+    rows, texts, _ = _search(docs, similarity)
+    verdicts = (
+        join_counted(rows, texts, "digest", "key")
+        .groupBy("key")
+        .agg(F.expr("count(*) > 1 AS is_repeated"), F.expr("any(key <> root) AS is_surplus"))
+    )
+    touched = store(verdicts.where("is_repeated OR is_surplus"))
+    doubtful, untouched = sieve(pack(docs, key=row_key()), touched, "key")
     # Repeated rows collapse within each task first, or the join would bring them all to one.
-    return pack(docs, key=row_key()).dropDuplicates(["key"]).join(surplus, "key", "left_anti").select("row.*")
+    spared = join_large(doubtful.dropDuplicates(["key"]), touched, "key", "left").where("is_surplus IS NOT TRUE")
+    return untouched.select("row").union(spared.select("row")).select("row.*")
 
 
-def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
+def _search(docs: DataFrame, similarity: Similarity) -> _Search:
     signed = per_shard(partial(_sign, similarity), "buckets array<bigint>, signature binary", "text")
     rows = store(docs.select(row_key().alias("key"), content_digest().alias("digest"), signed.alias("signed")))
     texts = store(
@@ -111,28 +121,42 @@ def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
         )
     )
     named = texts.where("node IS NOT NULL")
-    circles = _circles(named.select("node", F.explode("signed.buckets").alias("bucket")), similarity)
-    candidates = store(named.select("node", "signed.signature").join(circles, "node", "left_semi"))
-    sources = docs.select(row_key().alias("node"), text_bytes().alias("text"))
-    # Where the candidates are few, Spark applies this semi join before the shuffle that collapses repeated rows.
-    wanted = sources.dropDuplicates(["node"]).join(candidates, "node", "left_semi")
-    contents = store(wanted.join(candidates, "node"))
+    circles = _around_hubs(_telling_buckets(named, similarity), "bucket")
+    contents = _fetch(docs, join_large(named.select("node", "signed.signature"), circles, "node", "left_semi"))
+
+    def compare(members: DataFrame) -> DataFrame:
+        likely = likely_members(join_large(members, contents.drop("text"), "node"), similarity)
+        return verified_links(likely, contents, similarity)
+
+    links = compare(circles.selectExpr("hub AS circle", "node", "node AS class", "node = hub AS is_probe"))
+    roots = connected_components(links.drop("similarity"))
+    # A circle of two has been compared in full.
+    unsettled = store(_pooled(circles, roots, least_size=3))
+    if not unsettled.where("is_probe").isEmpty():
+        further = compare(_without_crowds(unsettled, roots, contents, similarity))
+        if not further.isEmpty():
+            links, roots = links.union(further), connected_components(roots.union(further.drop("similarity")))
+    counted = texts.drop("signed")
+    rooted = join_large(counted.where("node IS NOT NULL"), roots, "node", "left")
+    everyone = rooted.unionByName(counted.where("node IS NULL"), allowMissingColumns=True)
+    return _Search(rows.drop("signed"), store(everyone.withColumn("root", F.coalesce("root", "node"))), links)
+
 
-    around_hubs = circles.selectExpr("hub AS circle", "node", "node AS class", "node = hub AS is_probe")
-    roots = connected_components(_links(around_hubs, contents, similarity))
-    further = _links(_unsettled(circles, roots), contents, similarity)
-    if not further.isEmpty():
-        roots = connected_components(roots.union(further))
-    classes = named.join(roots, "node", "left").selectExpr("digest", "n_rows", "coalesce(root, node) AS root")
-    return join_counted(rows.select("key", "digest"), store(classes), "digest", "key", "left")
+def _sign(similarity: Similarity, texts: Sequence[bytes]) -> list[tuple]:
+    """Each text's buckets, and one byte of each register: enough to rule out most candidates unread."""
+    shard = profiles(texts, similarity.shingle_words)
+    registers = signatures(shard, similarity.registers)
+    signed = zip(shard, band_hashes(registers, similarity.bands), (registers >> 32).astype(np.uint8), strict=True)
+    return [(buckets if len(profile.shingles) else [], short.tobytes()) for profile, buckets, short in signed]
 
 
-def _circles(entries: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``hub`` with every ``node`` of the buckets of which it is the best connected member.
+def _telling_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` with every ``bucket`` that it has to be compared in, and the ``company`` that it has in all.
 
     Texts that share ``t`` buckets also share one outside the ``t - 1`` most crowded of either. Leaving those out
     keeps unrelated texts that quote one popular passage from being compared.
     """
+    entries = texts.select("node", F.explode("signed.buckets").alias("bucket"))
     crowds = store(entries.groupBy("bucket").agg(F.count("*").alias("n_rows")).where("n_rows > 1"))
     own = Window.partitionBy("node")
     ranked = join_counted(entries, crowds, "bucket", "node").select(
@@ -141,86 +165,44 @@ def _circles(entries: DataFrame, similarity: Similarity) -> DataFrame:
         F.sum("n_rows").over(own).alias("company"),
         F.row_number().over(own.orderBy(F.desc("n_rows"), "bucket")).alias("crowding"),
     )
-    kept = store(ranked.where(F.col("crowding") >= similarity.shared_bands).drop("crowding"))
-    hubs = kept.groupBy("bucket").agg(F.count("*").alias("n_rows"), F.expr("min(struct(-company, node)).node AS hub"))
-    joined = join_counted(kept, store(hubs.where("n_rows > 1")), "bucket", "node")
-    return store(joined.select("hub", "node").distinct())
-
-
-def _unsettled(circles: DataFrame, roots: DataFrame) -> DataFrame:
-    """The circles of three or more, pooled by their hub's class. Members of another class are the probes."""
-    sizes = circles.groupBy("hub").agg(F.count("*").alias("n_rows")).where("n_rows > 2")
-    hubs = sizes.join(roots.withColumnRenamed("node", "hub"), "hub", "left")
-    hubs = store(hubs.selectExpr("hub", "n_rows", "coalesce(root, hub) AS circle"))
-    members = join_counted(circles, hubs, "hub", "node").select("circle", "node").distinct().join(roots, "node", "left")
-    classed = members.selectExpr("circle", "node", "coalesce(root, node) AS class")
-    return classed.selectExpr("*", "class <> circle AS is_probe")
+    return ranked.where(F.col("crowding") >= similarity.shared_bands).drop("crowding")
 
 
-def _links(members: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links enough to join every ``class`` with a probe to the class of each near duplicate in its ``circle``."""
-    weights = contents.select("node", (F.length("text") + _TILE_ROW_BYTES).alias("weight"))
-    members = store(members.join(weights, "node"))
+def _around_hubs(entries: DataFrame, group: str) -> DataFrame:
+    """Each ``hub`` with every ``node`` of the groups in which it is the member with the most ``company``."""
+    entries = store(entries.select(group, "node", "company"))
+    hubs = entries.groupBy(group).agg(F.count("*").alias("n_rows"), F.expr("min(struct(-company, node)).node AS hub"))
+    joined = join_counted(entries, store(hubs.where("n_rows > 1")), group, "node")
+    return store(joined.select("hub", "node").distinct())
 
-    def blocks(weight: str) -> Column:
-        return F.ceil(F.sum(F.expr(weight)) / similarity.tile_bytes)
 
-    layouts = members.groupBy("circle").agg(
-        F.count("*").alias("n_rows"), blocks("IF(is_probe, weight, 0)").alias("rows"), blocks("weight").alias("columns")
-    )
-    # A member goes to all tiles of its column, and a probe also to all of its row. No probes make no tiles.
-    placed = join_counted(members, store(layouts), "circle", "node").selectExpr(
-        "*",
-        "IF(is_probe, pmod(xxhash64(node), rows), NULL) AS own_row",
-        "pmod(xxhash64(1, node), columns) AS own_column",
-    )
-    down = "transform(IF(rows > 0, sequence(0L, rows - 1), NULL), r -> struct(circle, r AS row, own_column AS column))"
-    across = "transform(sequence(0L, columns - 1), c -> struct(circle, own_row AS row, c AS column))"
-    tiled = placed.selectExpr("*", f"explode(array_union({down}, IF(is_probe, {across}, array()))) AS tile").selectExpr(
-        "xxhash64(tile) AS tile", "node", "class", "tile.row <=> own_row AS is_probe"
-    )
-    filled = tiled.join(contents, "node").select("tile", "text", "signature", "is_probe", "class")
-    dealt = filled.repartition(shuffle_width(filled), "tile").sortWithinPartitions("tile")
-    node_type = members.schema["node"].dataType.simpleString()
-    return store(map_rows(dealt, partial(_link_tiles, similarity), f"one {node_type}, other {node_type}"))
+def _fetch(docs: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The candidates with their ``text`` and its ``n_bytes``. Other documents are read and left where they are."""
+    candidates = store(candidates)
+    wanted, _ = sieve(docs.select(row_key().alias("node"), text_bytes().alias("text")), candidates, "node")
+    fetched = join_large(wanted.dropDuplicates(["node"]), candidates, "node")
+    return store(fetched.withColumn("n_bytes", F.length("text")))
 
 
-def _sign(similarity: Similarity, texts: Sequence[bytes]) -> list[tuple]:
-    """Each text's buckets, and one byte of each register: enough to rule out most candidates unread."""
-    shard = profiles(texts, similarity.shingle_words)
-    registers = signatures(shard, similarity.registers)
-    signed = zip(shard, band_hashes(registers, similarity.bands), (registers >> 32).astype(np.uint8), strict=True)
-    return [(buckets if len(profile.shingles) else [], short.tobytes()) for profile, buckets, short in signed]
+def _pooled(circles: DataFrame, roots: DataFrame, least_size: int) -> DataFrame:
+    """The members of the circles, which are pooled by their hub's class. Those of another ``class`` are probes."""
+    sizes = circles.groupBy("hub").agg(F.count("*").alias("n_rows")).where(F.col("n_rows") >= least_size)
+    hubs = join_large(sizes, roots.withColumnRenamed("node", "hub"), "hub", "left")
+    hubs = store(hubs.selectExpr("hub", "n_rows", "coalesce(root, hub) AS circle"))
+    members = join_counted(circles, hubs, "hub", "node").select("circle", "node").distinct()
+    classed = join_large(members, roots, "node", "left").selectExpr("circle", "node", "coalesce(root, node) AS class")
+    return classed.selectExpr("*", "class <> circle AS is_probe")
 
 
-def _link_tiles(similarity: Similarity, rows: Iterator[tuple]) -> Iterator[list[tuple]]:
-    tiles = (list(zip(*tile, strict=True))[1:] for _, tile in groupby(rows, itemgetter(0)))
-    for shard in bounded(tiles, lambda tile: sum(map(len, tile[0])), SHARD_BYTES):
-        yield [link for tile in shard for link in _link_tile(similarity, *tile)]
-
-
-def _link_tile(
-    similarity: Similarity,
-    texts: Sequence[bytes],
-    shorts: Sequence[bytes],
-    is_probe: Sequence[bool],
-    classes: Sequence[dict],
-) -> Iterator[tuple[dict, dict]]:
-    """Compare each probe with the texts that are not yet in its class, the likeliest first."""
-    registers = np.frombuffer(b"".join(shorts), np.uint8).reshape(len(texts), -1)
-    numbers, known = {}, {}
-    labels = np.array([numbers.setdefault(tuple(node.values()), len(numbers)) for node in classes])
-    is_open = np.ones(len(texts), bool)
-    for probe in np.flatnonzero(is_probe).tolist():
-        is_open[probe] = False
-        agreement = np.count_nonzero(registers == registers[probe], axis=1)
-        likely = np.flatnonzero((agreement >= similarity.shared_registers) & is_open & (labels != labels[probe]))
-        likely = likely[np.argsort(-agreement[likely])].tolist()
-        if unread := [text for text in (probe, *likely) if likely and text not in known]:
-            known.update(zip(unread, profiles([texts[text] for text in unread], similarity.shingle_words), strict=True))
-        for other in likely:
-            if labels[other] == labels[probe]:
-                continue
-            if probability_jaccard(known[probe], known[other]) >= similarity.threshold - _ROUNDING:
-                labels[labels == labels[other]] = labels[probe]
-                yield classes[probe], classes[other]
+def _without_crowds(members: DataFrame, roots: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Replace the circles that have many probes by circles of those of their texts that share a rare shingle."""
+    sizes = members.groupBy("circle").agg(F.count("*").alias("n_rows"), F.count_if("is_probe").alias("n_probes"))
+    sizes, is_crowd = store(sizes), F.col("n_probes") > FEW_PROBES
+    if sizes.where(is_crowd).isEmpty():
+        return members
+    sized = join_counted(members, sizes, "circle", "node")
+    # A hub from a class that has been one before leaves the fewest probes.
+    crowded = sized.where(is_crowd).groupBy("node", "class").agg(F.expr("max(IF(is_probe, 0, n_rows)) AS company"))
+    prefixes = shared_prefixes(join_large(crowded, contents.select("node", "text"), "node"), similarity)
+    refined = _pooled(_around_hubs(prefixes, "shingle"), roots, least_size=2)
+    return sized.where(~is_crowd).select(members.columns).unionByName(refined)
