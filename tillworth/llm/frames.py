@@ -108,9 +108,14 @@ def join_counted(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str,
     return spread.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def fits_broadcast(stored: DataFrame) -> bool:
+    """Whether a stored table's files are within Spark's broadcast threshold."""
+    stored_bytes = stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return stored_bytes <= stored.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def join_dimension(rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-    """``join_counted``, unless the table's files are within Spark's broadcast threshold: the rows then stay put."""
-    stored_bytes = per_key._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if stored_bytes <= rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold():
+    """``join_counted``, unless the table ``fits_broadcast``: the rows then stay put."""
+    if fits_broadcast(per_key):
         return rows.join(F.broadcast(per_key), key, how)
     return join_counted(rows, per_key, key, spread_by, how)
