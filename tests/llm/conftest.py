@@ -17,6 +17,12 @@ def small_corpus(small_retail: str) -> str:
     return small_retail
 
 
+@pytest.fixture(scope="session")
+def large_corpus(large_retail: str) -> str:
+    """The same kind of tables with ten thousand documents."""
+    return large_retail
+
+
 @pytest.fixture(scope="session")
 def empty_corpus(spark, tmp_path_factory: pytest.TempPathFactory) -> str:
     """Tables without rows."""

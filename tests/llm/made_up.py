@@ -8,14 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworth.functions.literals import literal_table
-from tillworth.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
+from tillworth.llm.tables import BENCHMARK, DOCUMENTS, EMBEDDINGS, LABELS, PAGES
 
-TABLES = {table.name: table for table in (DOCUMENTS, PAGES, BENCHMARK, LABELS)}
+TABLES = {table.name: table for table in (DOCUMENTS, PAGES, BENCHMARK, LABELS, EMBEDDINGS)}
 
 ODD_TEXTS = (None, "", " \t\r\n", "?!", "x", "\x00", "\U0001f375 ÉÉ cafe\u0301\u00a0\u2028", "a" * 3000)
-# Names that the operators use for their own working columns.
+# Names that the operators use for their own working columns, and for the columns that they add.
 CLASHING_NAMES = (
-    "row key digest size n_rows _salt _salts spans names posting scan score host template draw shard edited node holder"
+    "row key digest size n_rows _salt _salts spans names posting scan score host template draw shard edited node "
+    "holder _word _bits stratum item family weight label term query rank next "
+    "overlap repeated_spans use_no toxicity secrets whitened language"
 ).split()
 
 
@@ -39,9 +41,9 @@ def with_clashing_columns(frame: DataFrame) -> DataFrame:
     return frame.withColumns({name: F.lit(name) for name in CLASHING_NAMES})
 
 
-def keeps_clashing_columns(rows: Sequence) -> bool:
-    """Whether the rows still have the values of ``with_clashing_columns``."""
-    return all(row[name] == name for row in rows for name in CLASHING_NAMES)
+def keeps_clashing_columns(rows: Sequence, but: str | None = None) -> bool:
+    """Whether the rows still have the values of ``with_clashing_columns``, but for one that a result has replaced."""
+    return all((row[name] == name) != (name == but) for row in rows for name in CLASHING_NAMES)
 
 
 def write_corpus(spark: SparkSession, folder: Path, **rows: Sequence[tuple]) -> str:

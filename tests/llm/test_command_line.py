@@ -39,6 +39,23 @@ def test_a_saved_model_scores_documents_without_labels_as_its_fit_reported(spark
     assert len(tested) and reported.to_dict() == Counter(zip(tested.toxic, tested.predicted, strict=True))
 
 
+def test_a_saved_whitening_puts_later_vectors_into_the_same_space(spark, small_corpus, tmp_path):
+    assert _run("whitened_vectors", small_corpus, tmp_path / "fit", "--components", "4") == 0
+    first = pd.read_parquet(f"{small_corpus}/embeddings.parquet").iloc[0]
+    later = write_corpus(spark, tmp_path / "in", embeddings=[(7, first.embedding.tolist())])
+    assert _run("whitened_vectors", later, tmp_path / "use", "--model", str(tmp_path / "fit" / "whitening.json")) == 0
+    fitted, used = (pd.read_parquet(tmp_path / run / "whitened_vectors").set_index("vec_id") for run in ("fit", "use"))
+    assert len(used.whitened[7]) == 4 and used.whitened[7] == pytest.approx(fitted.whitened[first.vec_id])
+
+
+def test_a_saved_index_is_searched_without_its_documents(spark, tmp_path):
+    source = write_corpus(spark, tmp_path / "in", documents=document_rows(["green tea", "black tea", "black ink", ""]))
+    assert _run("search_index", source, tmp_path / "built") == 0
+    asked, index = write_corpus(spark, tmp_path / "asked", benchmark=[("q", "Black tea?")]), tmp_path / "built"
+    assert _run("ranked_documents", asked, tmp_path / "use", "--index", str(index / "lexical_index"), "--top", "2") == 0
+    assert pd.read_parquet(tmp_path / "use" / "ranked_documents").sort_values("rank").doc_id.tolist() == [1, 0]
+
+
 def test_a_missing_model_is_one_line_and_an_exit_code(spark, small_corpus, tmp_path, capsys):
     assert _run("toxicity_scores", small_corpus, tmp_path, "--model", str(tmp_path / "none.json")) == 1
     assert "no toxicity model" in capsys.readouterr().err

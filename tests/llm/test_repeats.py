@@ -59,7 +59,7 @@ def test_spans_are_those_of_counting_every_window(spark, shard_bytes):
     rows += [(999, prose(dice, 20))] * 2
     docs = with_clashing_columns(literal_table(spark, rows, "doc_id bigint, text string").repartition(3))
     found = with_repeated_spans(docs, min_bytes=40, shard_bytes=shard_bytes).collect()
-    assert len(found) == len(rows) and keeps_clashing_columns(found)
+    assert len(found) == len(rows) and keeps_clashing_columns(found, but="repeated_spans")
     assert [row.repeated_spans for row in found] == list(_spans([row.text for row in found], 40))
 
 

@@ -1,4 +1,4 @@
-"""Those results of ``jobs``, or those of their columns, that DuckDB SQL can state."""
+"""Those results of ``jobs`` and ``model_jobs``, or those of their columns, that DuckDB SQL can state."""
 
 from string import ascii_lowercase, ascii_uppercase
 
@@ -45,3 +45,36 @@ SELECT page_id, payload_bytes, payload_digest, IF(refers_to IS NULL, 'response',
 FROM (SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes, sha256(coalesce(html, '')) AS payload_digest,
              IF(payload_bytes >= 100, nullif(min(page_id) OVER (PARTITION BY html), page_id), NULL) AS refers_to
       FROM pages)"""
+
+NEXT_DOCUMENTS = """
+SELECT doc_id, length(coalesce(text, '')) AS n_chars,
+       coalesce(lead(doc_id) OVER (ORDER BY doc_id DESC), max(doc_id) OVER ()) AS next_id
+FROM documents"""
+
+GRID_DEVIATIONS = """
+WITH points AS (
+    SELECT vec_id, list_transform(embedding, lambda c: floor(64 * c::DOUBLE)::BIGINT + 1000000) AS x
+    FROM embeddings WHERE len(list_filter(embedding, lambda c: isfinite(c))) = len(embedding)),
+sums AS (
+    SELECT place, count(*) AS n, sum(entry) AS total
+    FROM (SELECT unnest(x) AS entry, generate_subscripts(x, 1) AS place FROM (SELECT DISTINCT x FROM points))
+    GROUP BY place)
+SELECT vec_id, n, sum((n * entry - total) * (n * entry - total))::BIGINT AS deviation
+FROM (SELECT vec_id, unnest(x) AS entry, generate_subscripts(x, 1) AS place FROM points) JOIN sums USING (place)
+GROUP BY vec_id, n"""
+
+BEST_DOCUMENTS = f"""
+WITH postings AS (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, unnest({_WORDS}) AS term FROM documents) GROUP BY ALL),
+lengths AS (SELECT doc_id, sum(tf) AS n FROM postings GROUP BY doc_id),
+factors AS (SELECT doc_id, 25 + 75 * n * count(*) OVER () // sum(n) OVER () AS m FROM lengths),
+weights AS (
+    SELECT term, floor(1000 * ln((2 * (SELECT count(*) FROM lengths) + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings GROUP BY term),
+scores AS (
+    SELECT item_id, doc_id, sum(w * (1000000000 * tf // (1000 * tf + 8 * m)))::BIGINT AS score
+    FROM (SELECT item_id, unnest({_WORDS}) AS term FROM (SELECT DISTINCT item_id, text FROM benchmark))
+    JOIN weights USING (term) JOIN postings USING (term) JOIN factors USING (doc_id)
+    GROUP BY item_id, doc_id)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10"""
