@@ -12,6 +12,7 @@ from tests.made_up import TAB_HEADER, sale, write_tables
 from tests.stops import stop_before_commit
 from tillworth import Settings
 from tillworth.plans import (
+    changes,
     exports,
     exports_sql,
     history,
@@ -23,7 +24,9 @@ from tillworth.plans import (
     restartable_sql,
     valuation_sql,
 )
+from tillworth.plans.inputs import ChangedLogError
 from tillworth.sources.stored import KeyedTable, StoredTable
+from tillworth.streaming import feed
 
 STAGES = ("quarantine", "sales_lines", "purchase_history", "scored_periods", "customer_values")
 
@@ -107,8 +110,8 @@ def test_a_batch_of_estimates_is_appended_once(spark, awkward, tmp_path):
 def newest_first(tmp_path):
     """Two data folders with the same log: one has the newer half of the feed, the other the older half."""
     tables = made_up.awkward_tables()
-    feed = sorted(tables["line_feed"], key=lambda message: -message[0])
-    halves = feed[: len(feed) // 2], feed[len(feed) // 2 :]
+    messages = sorted(tables["line_feed"], key=lambda message: -message[0])
+    halves = messages[: len(messages) // 2], messages[len(messages) // 2 :]
     return [
         write_tables(tmp_path / f"half{number}", transaction_lines=tables["transaction_lines"], line_feed=half)
         for number, half in enumerate(halves)
@@ -141,3 +144,31 @@ def test_a_stopped_revaluation_leaves_the_old_table_and_a_repeated_one_the_new(s
         assert_matches_sql(revalue(), awkward, refresh_sql.VALUE_CHANGES)
         assert (table.latest.version, StoredTable(spark, str(tmp_path / "value_changes")).latest.version) == (2, 1)
     assert_matches_sql(table.read(), awkward, valuation_sql.saved_model_values_of(f"({refresh_sql.MERGED_LINES})"))
+
+
+def test_a_revaluation_with_other_settings_gives_the_report_of_a_fresh_run(spark, awkward, tmp_path):
+    refresh.clv_refresh_merge(spark, awkward, str(tmp_path))
+    revalue = partial(refresh.clv_refresh_merge, spark, awkward, settings=Settings(discount_rate=0.2))
+    assert_rows(revalue(str(tmp_path)), revalue().collect())
+
+
+@pytest.mark.parametrize(
+    ("job", "first_table"),
+    [
+        (refresh.merge_line_feed, "sales_lines"),
+        (refresh.refresh_period_totals, "period_totals_lines"),
+        (refresh.clv_refresh_merge, "customer_values"),
+        (changes.period_change_history, "opening_totals"),
+        (feed.stream_feed_totals, "monthly_totals_lines"),
+        (feed.stream_feed_lateness, "logged_lines"),
+        (feed.stream_winback_alerts, "churned_customers"),
+    ],
+    ids=lambda value: getattr(value, "__name__", ""),
+)
+def test_a_job_that_follows_the_feed_refuses_a_changed_log(spark, tmp_path, job, first_table):
+    source = write_tables(tmp_path / "in", transaction_lines=[sale(1, 1, 20170105, 1)], line_feed=[])
+    run = partial(job, spark, source, str(tmp_path / "out"))
+    stop_before_commit(first_table, run)
+    write_tables(tmp_path / "in", transaction_lines=[sale(2, 2, 20170106, 1)])
+    with pytest.raises(ChangedLogError, match="log has changed"):
+        run()

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from tillworth.operators.history import ShortLogError
 from tillworth.operators.logistic import SingleClassError, UnfinishedFitError
 from tillworth.plans import (
+    changes,
     churn,
     diagnostics,
     exports,
@@ -37,6 +38,7 @@ from tillworth.plans import (
     valuation,
     value_reports,
 )
+from tillworth.plans.inputs import ChangedLogError
 from tillworth.session import build_session
 from tillworth.sources.output import Output
 from tillworth.sources.tables import DamagedLogError, MissingColumnsError
@@ -60,6 +62,7 @@ JOB_MODULES = (
     segments,
     forecasts,
     refresh,
+    changes,
     ingest,
     sales,
     feed,
@@ -67,6 +70,7 @@ JOB_MODULES = (
 
 # Failures that a user can act on, which are reported without a stack trace.
 REPORTED_ERRORS = (
+    ChangedLogError,
     DamagedLogError,
     FileExistsError,
     FileNotFoundError,
@@ -85,6 +89,8 @@ OPTION_HELP = {
     "size": "number of customers, records or thresholds to report",
     "since": "first day, as YYYY-MM-DD, on which a month may start",
     "horizon": "months to look ahead",
+    "horizon_weeks": "weeks to look ahead",
+    "as_of": "also store the totals as they were reported after this day, as YYYY-MM-DD",
     "folds": "number of folds of customers",
     "clusters": "number of clusters",
     "resamples": "number of bootstrap resamples",

@@ -16,15 +16,17 @@ from tillworth.operators.history import dated_lines
 from tillworth.operators.joins import stack
 from tillworth.schemas import SALE_COLUMNS
 
+# The columns of a line that its totals depend on.
+COUNTED = ("cust_key", "dt_key", "gross")
 LATENESS_SCHEMA = (
     "sent_day date, messages bigint, restated bigint, undated bigint, backdated bigint, max_delay_days int"
 )
 
 
-def latest_messages(feed: DataFrame, columns: Sequence[str] = SALE_COLUMNS) -> DataFrame:
-    """The newest message for each line. A line with very many messages collapses on the map side."""
+def latest_messages(feed: DataFrame, columns: Sequence[str] = SALE_COLUMNS, per: Sequence[str] = ()) -> DataFrame:
+    """The newest message for each line and value of ``per``. Very many messages collapse on the map side."""
     newest = (F.max_by(name, "message_id").alias(name) for name in columns)
-    return feed.groupBy("line_id").agg(*newest, F.max("message_id").alias("message_id"))
+    return feed.groupBy("line_id", *per).agg(*newest, F.max("message_id").alias("message_id"))
 
 
 def newer_messages(latest: DataFrame, known: DataFrame) -> DataFrame:
@@ -54,7 +56,8 @@ def additive_totals(keys: Sequence[str], added: DataFrame, withdrawn: Sequence[D
     still tell a sum of zero from a sum of nothing.
     """
     signed = [(added, 1), *((lines, -1) for lines in withdrawn)]
-    lines = stack(*(part.selectExpr("cust_key", "dt_key", "gross", f"{sign} AS sign") for part, sign in signed))
+    needed = [name for name in added.columns if name in (*COUNTED, *keys)]
+    lines = stack(*(part.selectExpr(*needed, f"{sign} AS sign") for part, sign in signed))
     return (
         dated_lines(lines)
         .groupBy(*keys)

@@ -52,10 +52,14 @@ class LatentModel:
     Per origin, buying rates are gamma(``r``, ``alpha``) and chances of leaving beta(``a``, ``b``). A
     purchase's amount has shape ``p`` and a rate that is gamma(1 + ``q``, ``gamma``); ``spend`` is None if
     nothing was spent. An origin without customers has no parameters.
+
+    ``at_limit`` names the ``parameters`` whose search was stopped at ``e^±15`` (for ``gamma``, of typical purchases).
+    The likelihood would take them on towards 0 or infinity, so only their ratios mean anything.
     """
 
     purchases: Mapping[str, Mapping[str, float]]
     spend: Mapping[str, float] | None
+    at_limit: tuple[str, ...] = ()
 
     def parameters(self) -> dict[str, float]:
         """All parameters under distinct names."""
@@ -97,8 +101,10 @@ def purchase_patterns(lines: DataFrame, opening_weeks: int = OPENING_WEEKS) -> D
 def fit_latent_model(patterns: DataFrame) -> LatentModel:
     """Fit both models by maximum likelihood, on counts of customers with equal patterns."""
     by_origin = (partial(_fit_purchases, patterns.where(f"origin = '{origin}'")) for origin in ORIGINS)
-    *purchases, spend = run_together(patterns.sparkSession, *by_origin, partial(_fit_spend, patterns))
-    return LatentModel({origin: own for origin, own in zip(ORIGINS, purchases, strict=True) if own}, spend)
+    *purchases, (spend, typical) = run_together(patterns.sparkSession, *by_origin, partial(_fit_spend, patterns))
+    found = LatentModel({origin: own for origin, own in zip(ORIGINS, purchases, strict=True) if own}, spend)
+    at_limit = (name for name, value in found.parameters().items() if abs(np.log(value)) > _LOG_PARAMETER_LIMIT - 1e-9)
+    return LatentModel(found.purchases, spend and spend | {"gamma": spend["gamma"] * typical}, tuple(at_limit))
 
 
 def _fit_purchases(patterns: DataFrame) -> dict[str, float] | None:
@@ -115,18 +121,17 @@ def _fit_purchases(patterns: DataFrame) -> dict[str, float] | None:
     return _maximise(counts, log_likelihood, {"r": 1.0, "alpha": 10.0, "a": 0.5, "b": 2.0})
 
 
-def _fit_spend(patterns: DataFrame) -> dict[str, float] | None:
-    """Fit in units of the typical purchase, so that the currency makes no difference."""
+def _fit_spend(patterns: DataFrame) -> tuple[dict[str, float] | None, float | None]:
+    """The fit in units of the typical purchase, so that the currency makes no difference, and that unit."""
     counts = materialize(patterns.where("paid > 0").groupBy("paid", "spent").count())
     typical = counts.selectExpr("exp(sum(count * ln(spent / paid)) / sum(count))").first()[0]
     if typical is None:
-        return None
+        return None, None
     log_likelihood = (log_gamma("p * paid + q + 1") - log_gamma("p * paid") - log_gamma("q + 1")) - F.expr(
         "(q + 1) * log1p(spent / gamma) + p * paid * log1p(gamma / spent)"
     )
     scaled = counts.withColumn("spent", F.col("spent") / typical)
-    fitted = _maximise(scaled, log_likelihood, {"p": 2.0, "q": 4.0, "gamma": 2.5})
-    return fitted | {"gamma": fitted["gamma"] * typical}
+    return _maximise(scaled, log_likelihood, {"p": 2.0, "q": 4.0, "gamma": 2.5}), typical
 
 
 def _maximise(counts: DataFrame, log_likelihood: Column, start: Mapping[str, float]) -> dict[str, float]:

@@ -2,7 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworth.functions.literals import literal_table
 from tillworth.operators.forecasts import REGULAR_MONTHS, churn_metrics, forecast_churn, forecast_spend, spend_metrics
+from tillworth.operators.hazard import HORIZON_WEEKS, fit_hazard, purchase_waits, return_chances
 from tillworth.operators.latent import (
     OPENING_WEEKS,
     compare_with_outcome,
@@ -48,7 +50,7 @@ def probabilistic_clv(
     out = Output(spark, output)
     patterns = purchase_patterns(read_purchases(spark, source).lines, opening_weeks)
     model = fit_latent_model(patterns)
-    save_coefficients(spark, out.path("latent_model.json"), model.parameters())
+    save_coefficients(spark, out.path("latent_model.json"), model.parameters(), at_limit=model.at_limit)
     return out.write("customer_values", latent_values(patterns, model, horizon, settings.discount_rate))
 
 
@@ -61,3 +63,20 @@ def probabilistic_clv_backtest(
     patterns = purchase_patterns(purchases.until(cutoff).lines, opening_weeks)
     values = latent_values(patterns, fit_latent_model(patterns), horizon, discount_rate=0.0)
     return compare_with_outcome(values, purchases.lines_after(cutoff))
+
+
+def repurchase_hazard(
+    spark: SparkSession, source: str, output: str | None = None, horizon_weeks: int = HORIZON_WEEKS
+) -> DataFrame:
+    """Learn from ended and still open waits how soon customers buy again, and give each their chance of doing so.
+
+    The coefficients go to ``hazard_model.json``, with whether the fit converged. ``baseline_hazard`` has the
+    cumulative hazard of a wait whose features are all 0, at every length that some wait has.
+    """
+    out = Output(spark, output)
+    waits = purchase_waits(read_rolled_up(spark, source))
+    model = fit_hazard(waits)
+    save_coefficients(spark, out.path("hazard_model.json"), model.coefficients, converged=model.converged)
+    baseline = literal_table(spark, model.baseline(), "weeks int, n_ended bigint, cumulative_hazard double")
+    chances = return_chances(waits, model, horizon_weeks)
+    return out.write_all(baseline_hazard=baseline, return_chances=chances)["return_chances"]

@@ -1,5 +1,7 @@
 """The inputs that most jobs start from."""
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworth.operators.churn import STANDARD_MODEL
@@ -7,9 +9,35 @@ from tillworth.operators.history import Purchases, RolledUpPurchases, line_histo
 from tillworth.operators.lifetimes import label_churn
 from tillworth.operators.logistic import LogisticModel
 from tillworth.operators.valuation import value_customers
+from tillworth.schemas import LOG
 from tillworth.settings import Grain, Rules, Settings
+from tillworth.sources import files
 from tillworth.sources.models import load_coefficients
-from tillworth.sources.tables import read_log
+from tillworth.sources.output import Output, fingerprint
+from tillworth.sources.tables import CATALOG_PREFIX, digest_files, digest_rows, read_log
+
+
+class ChangedLogError(ValueError):
+    """The log is no longer the one from which an output's tables were begun."""
+
+
+def read_closed_log(out: Output, source: str) -> DataFrame:
+    """The log for a job that follows the feed from it. A later run on the same output must find the same rows.
+
+    While the log's files keep their names, sizes and times, none is opened to check that.
+    """
+    spark, note = out.spark, out.path("closed_log.json")
+    log = read_log(spark, source)
+    listing = None if str(source).startswith(CATALOG_PREFIX) else fingerprint(digest_files(spark, source, LOG))
+    if not files.exists(spark, note):
+        files.create_text(spark, note, json.dumps({"files": listing, "rows": fingerprint(digest_rows(log))}))
+        return log
+    noted = json.loads(files.read_text(spark, note))
+    if listing and listing == noted["files"] or fingerprint(digest_rows(log)) == noted["rows"]:
+        return log
+    raise ChangedLogError(
+        f"The log has changed since {out.folder} was begun; send changes through the feed, or start a new folder."
+    )
 
 
 def read_purchases(spark: SparkSession, source: str) -> Purchases:

@@ -1,8 +1,8 @@
 """Keeping stored tables in step with the feed of new, late and corrected lines.
 
 Each job builds its table from the log on the first run. Run again on the same output, it applies whatever
-the feed holds that is new, and so changes nothing if that is nothing. The log itself is taken as closed:
-every later change must come through the feed.
+the feed holds that is new, and so changes nothing if that is nothing. The log itself is closed: every later
+change must come through the feed, and a run that finds another log stops with a ``ChangedLogError``.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworth.operators.feed import (
+    COUNTED,
     add_totals,
     additive_totals,
     current_lines,
@@ -20,13 +21,13 @@ from tillworth.operators.feed import (
 )
 from tillworth.operators.history import PERIOD_KEY, Purchases
 from tillworth.operators.valuation import VALUE_COLUMNS, value_changes
-from tillworth.plans.inputs import load_model, routine_values
+from tillworth.plans.inputs import load_model, read_closed_log, routine_values
 from tillworth.schemas import FEED
 from tillworth.settings import DEFAULTS, Settings
-from tillworth.sources.output import Output, run_together
+from tillworth.sources.output import Output, fingerprint, run_together
 from tillworth.sources.scratch import materialize, scratch_scope
 from tillworth.sources.stored import KeyedTable
-from tillworth.sources.tables import digest_rows, read_log, read_table
+from tillworth.sources.tables import digest_rows, read_table
 
 
 def apply_delivery(lines: KeyedTable, delivery: DataFrame) -> None:
@@ -39,9 +40,10 @@ def apply_delivery(lines: KeyedTable, delivery: DataFrame) -> None:
 
 def merge_line_feed(spark: SparkSession, source: str, output: str | None = None, n_deliveries: int = 3) -> DataFrame:
     """Upsert the feed into a stored copy of the log, in deliveries that are committed one by one."""
-    lines = KeyedTable(spark, Output(spark, output, resume=True).path("sales_lines"), ["line_id"])
+    out = Output(spark, output, resume=True)
+    log, lines = read_closed_log(out, source), KeyedTable(spark, out.path("sales_lines"), ["line_id"])
     if not lines.exists():
-        lines.replace(read_log(spark, source).selectExpr("*", "bigint(NULL) AS message_id", "'log' AS origin"))
+        lines.replace(log.selectExpr("*", "bigint(NULL) AS message_id", "'log' AS origin"))
     for delivery in deliveries(read_table(spark, source, FEED), n_deliveries):
         apply_delivery(lines, delivery)
     return lines.read()
@@ -55,21 +57,19 @@ class LiveTotals:
     its old state and adds its new one. A stop between the two steps is made good by the next delivery.
     """
 
-    COUNTED = ("cust_key", "dt_key", "gross")
-
     def __init__(self, out: Output, name: str, keys: Sequence[str], log: DataFrame):
         self.keys = keys
         self.totals = KeyedTable(out.spark, out.path(name), keys)
         self.lines = KeyedTable(out.spark, out.path(f"{name}_lines"), ["line_id"])
         if not self.lines.exists():
-            self.lines.replace(log.selectExpr("line_id", *self.COUNTED, "bigint(NULL) AS message_id"))
+            self.lines.replace(log.selectExpr("line_id", *COUNTED, "bigint(NULL) AS message_id"))
         if not self.totals.exists():
             self.totals.replace(materialize(additive_totals(keys, self.lines.read())), lines_version=1)
 
     def apply(self, delivery: DataFrame) -> None:
         """Bring the totals up to date with a delivery of messages."""
         with scratch_scope():
-            latest = materialize(latest_messages(delivery, self.COUNTED))
+            latest = materialize(latest_messages(delivery, COUNTED))
             self.lines.upsert(newer_messages(latest, self.lines.lookup(latest).select("line_id", "message_id")))
             self._catch_up()
 
@@ -89,7 +89,8 @@ class LiveTotals:
 
 def refresh_period_totals(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Update the stored totals per customer and period as the feed adds lines and moves others about."""
-    live = LiveTotals(Output(spark, output, resume=True), "period_totals", PERIOD_KEY, read_log(spark, source))
+    out = Output(spark, output, resume=True)
+    live = LiveTotals(out, "period_totals", PERIOD_KEY, read_closed_log(out, source))
     live.apply(read_table(spark, source, FEED))
     return live.totals.read().selectExpr(*PERIOD_KEY, "gross", "n_lines AS num_sku")
 
@@ -105,28 +106,29 @@ def clv_refresh_merge(
 
     Month numbers, the range of the scores and the mean lifetime all move with the feed, so a customer without
     any message can change value too. The report sets the new values against those of the log alone. It is stored
-    as ``value_changes`` before the merge, which is one commit, and a repeated refresh returns it as it is.
+    as ``value_changes`` before the merge, which is one commit, and a repeated refresh returns it as it is. After a
+    change of the model or the settings, both sides of the report are valued afresh.
     """
-    log, feed = read_log(spark, source), read_table(spark, source, FEED)
     out, saved = Output(spark, output, resume=True), load_model(spark, model)
-    table = KeyedTable(spark, out.path("customer_values"), ["cust_key"])
+    log, feed = read_closed_log(out, source), read_table(spark, source, FEED)
+    table, method = KeyedTable(spark, out.path("customer_values"), ["cust_key"]), fingerprint((saved, settings))
 
     def valuation(lines: DataFrame) -> DataFrame:
         return routine_values(Purchases(lines), saved, settings).select(*VALUE_COLUMNS)
 
     def first_valuation() -> DataFrame:
         if not table.exists():
-            table.replace(valuation(log))
-        return table.read(version=1)
+            table.replace(valuation(log), first_method=method)
+        return table.read(version=1) if table.latest.notes["first_method"] == method else valuation(log)
 
     def fresh_valuation() -> DataFrame:
-        latest = materialize(latest_messages(feed, LiveTotals.COUNTED))
-        return valuation(current_lines(log.select("line_id", *LiveTotals.COUNTED), latest))
+        latest = materialize(latest_messages(feed, COUNTED))
+        return valuation(current_lines(log.select("line_id", *COUNTED), latest))
 
     def compare() -> DataFrame:
         return value_changes(*run_together(spark, first_valuation, fresh_valuation))
 
-    report = out.stage("value_changes", (digest_rows(feed), saved, settings), compare)
+    report = out.stage("value_changes", (digest_rows(feed), method), compare)
     pending = value_changes(table.read(), report.where("action <> 'delete'").select(*VALUE_COLUMNS)).where("differs")
     table.upsert(pending.selectExpr(*VALUE_COLUMNS, "action = 'delete' AS gone"), delete_flag="gone")
     return report.selectExpr("cust_key", "action", "old_clv", "clv_hat AS new_clv")

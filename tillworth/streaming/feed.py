@@ -1,20 +1,23 @@
-"""Tables kept current from the feed of new, corrected and re-sent lines, on top of the log."""
+"""Tables kept current from the feed of new, corrected and re-sent lines, on top of the log.
+
+The log is closed: a stream that is started again on another log stops with a ``ChangedLogError``.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworth.operators.feed import LATENESS_SCHEMA, add_lateness
-from tillworth.operators.history import dated_lines
+from tillworth.operators.feed import COUNTED, LATENESS_SCHEMA, add_lateness
+from tillworth.operators.history import Purchases, dated_lines
 from tillworth.operators.lifetimes import churned_customers
-from tillworth.plans.inputs import read_purchases
+from tillworth.plans.inputs import read_closed_log
 from tillworth.plans.refresh import LiveTotals
 from tillworth.schemas import FEED
 from tillworth.settings import DEFAULTS, Settings
 from tillworth.sources.output import Output
 from tillworth.sources.scratch import materialize
 from tillworth.sources.stored import KeyedTable, StoredTable
-from tillworth.sources.tables import read_log, stream_table
+from tillworth.sources.tables import stream_table
 from tillworth.streaming.running import has_batch, run_stream
 
 
@@ -23,8 +26,8 @@ def stream_feed_totals(
 ) -> DataFrame:
     """Keep monthly revenue right while the feed changes the log: a correction withdraws what it replaces."""
     out = Output(spark, output, resume=True)
-    live = LiveTotals(out, "monthly_totals", ["ymo"], read_log(spark, source))
-    messages = stream_table(spark, source, FEED).select("message_id", "line_id", *LiveTotals.COUNTED)
+    live = LiveTotals(out, "monthly_totals", ["ymo"], read_closed_log(out, source))
+    messages = stream_table(spark, source, FEED).select("message_id", "line_id", *COUNTED)
     run_stream(messages, lambda delivery, _: live.apply(delivery), out, every)
     return live.totals.read().select("ymo", "n_lines", "gross")
 
@@ -38,9 +41,9 @@ def stream_feed_lateness(
     streaming ``dropDuplicates`` would send every copy of a much repeated message to one task.
     """
     out = Output(spark, output, resume=True)
-    logged = KeyedTable(spark, out.path("logged_lines"), ["line_id"])
+    log, logged = read_closed_log(out, source), KeyedTable(spark, out.path("logged_lines"), ["line_id"])
     if not logged.exists():
-        logged.replace(read_log(spark, source).select("line_id"))
+        logged.replace(log.select("line_id"))
     feed = stream_table(spark, source, FEED).select("message_id", "sent_at", "line_id", "dt_key")
     seen = KeyedTable(spark, out.path("seen_messages"), ["message_id"])
     seen.create(feed.select("message_id").schema)
@@ -67,13 +70,16 @@ def stream_winback_alerts(
 ) -> DataFrame:
     """Raise one alert for each customer who has churned in the log and buys again in the feed.
 
-    An alert is never withdrawn, but a late message can move its ``return_date`` to an earlier day.
+    An alert is never withdrawn, but a late message can move its ``return_date`` to an earlier day. So
+    ``churn_after`` cannot change once the stream has begun.
     """
     out = Output(spark, output, resume=True)
-    churned = KeyedTable(spark, out.path("churned_customers"), ["cust_key"])
-    if churned.latest.notes.get("churn_after") != settings.churn_after:
-        found = materialize(churned_customers(read_purchases(spark, source), settings.churn_after))
+    log, churned = read_closed_log(out, source), KeyedTable(spark, out.path("churned_customers"), ["cust_key"])
+    if not churned.exists():
+        found = materialize(churned_customers(Purchases(log), settings.churn_after))
         churned.replace(found, churn_after=settings.churn_after)
+    elif (begun_with := churned.latest.notes["churn_after"]) != settings.churn_after:
+        raise FileExistsError(f"{out.folder} holds alerts for churn after {begun_with} months; start a new folder.")
     alerts = KeyedTable(spark, out.path("winback_alerts"), ["cust_key"])
     alerts.create(churned.read().selectExpr("cust_key", "last_date", "last_date AS return_date", "histvalue").schema)
 
