@@ -7,6 +7,10 @@ just below zero. A linear scan then finds every maximal-scoring segment of a tex
 In clean text, the number of segments that score ``s`` or more among ``n`` words has the mean ``K n exp(-λ s)``
 (Karlin and Altschul 1990). That extreme-value law is fitted to clean documents and gives each passage an E-value,
 so a long text is not condemned for its length. A document's evidence adds up ``-ln E`` over its passages.
+
+Every different labelled text is learned from, but no evidence counts twice. Texts with one of their least shingles
+in common form a family. Its members share one count for a term that they have between the same two words. So near
+copies of a toxic text do not make its harmless words toxic, while texts under a common footer count in full.
 """
 
 import json
@@ -30,10 +34,13 @@ from tillworth.sources import files
 
 STEM_BYTES = 6
 TOXIC_FROM = 0.5
+# The model goes to every task, at 32 bytes a term.
+MOST_TERMS = 8_000_000
 
 _SCAN_TYPE = "n_words bigint, passages array<struct<start: bigint, end: bigint, score: double>>"
-# Evidence beyond this is as good as certain, which bounds the table that the probabilities are fitted to.
+# The evidence of the toxic document that the fit of the probabilities imagines.
 _CERTAIN = 100.0
+_FAMILY_SHINGLES = 4
 _LEAST_DRIFT = 1e-3
 _UNSEEN, _SEEN_CLEAN = 0, 1
 
@@ -42,13 +49,13 @@ _UNSEEN, _SEEN_CLEAN = 0, 1
 class Training:
     """How the model is fitted.
 
-    It learns from at most ``max_labelled`` documents, a seeded sample if there are more, and keeps at most
-    ``max_terms`` terms. The Dirichlet prior gives each term ``prior_count`` occurrences, shared by the two classes
-    in proportion to their sizes. A term is telling from ``min_odds`` to one and a G statistic of ``min_g``.
+    It learns from at most ``max_labelled`` documents, a seeded sample if there are more. The Dirichlet prior gives
+    each term ``prior_count`` occurrences, shared by the two classes in proportion to their sizes. A term is telling
+    from ``min_odds`` to one and a G statistic of ``min_g``. All telling terms are kept; more than ``MOST_TERMS``
+    are an error.
     """
 
     max_labelled: int = setting(500_000, "most labelled documents to learn from")
-    max_terms: int = setting(500_000, "most terms that the model keeps")
     prior_count: float = 1.0
     min_odds: float = 16.0
     min_g: float = 16.0
@@ -64,7 +71,7 @@ class ToxicityModel:
 
     ``log_odds`` has a row for new documents, and one each for clean and toxic training documents that leaves the
     document's own count out. ``drift`` is the score of the pool. ``decay`` and ``log_rate`` are λ and ln K, and
-    ``intercept`` and ``slope`` turn evidence into the log-odds of the label.
+    ``intercept`` and ``slope`` turn ``ln(1 + evidence)`` into the log-odds of the label.
     """
 
     terms: np.ndarray
@@ -79,13 +86,14 @@ class ToxicityModel:
 def train_toxicity_model(docs: DataFrame, labels: DataFrame, training: Training = STANDARD_TRAINING) -> ToxicityModel:
     """Fit the model to the ``text`` of those documents whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
-    Other labels, null among them, are ignored, and of conflicting ones 1 wins. Copies and most near copies count
-    once. Without toxic examples the model finds no passages, and without any labels it rejects nothing.
+    Other labels, null among them, are ignored, and of conflicting ones 1 wins. A label is for one text: if several
+    have its ``doc_id``, for that with the least hash. Exact copies count once. In the calibration, a family of ``m``
+    texts weighs ``√m``. Without toxic examples the model finds no passages, and from empty tables it rejects nothing.
     """
     examples = _examples(docs, labels, training)
     model = _fit_terms(examples, training)
     scan = _scan(docs.sparkSession, model, "text", _SEEN_CLEAN + F.col("toxic"))
-    scans = store(examples.select("toxic", scan.alias("scan")).select("toxic", "scan.*"))
+    scans = store(examples.select("toxic", "weight", scan.alias("scan")).select("toxic", "weight", "scan.*"))
     return _fit_probabilities(scans, _fit_extreme_values(scans.where("toxic = 0"), model, training))
 
 
@@ -108,7 +116,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     It has the probability ``score``, the ``evidence`` behind it, and the significant ``passages``: those that a
     clean text of this length is expected to hold less than once, each with its bytes, ``score`` and ``e_value``.
     Null and empty texts have no evidence and get the model's lowest score. Every row is scored by itself, repeated
-    or not, and other columns pass through.
+    or not, so equal texts tie. A column named ``toxicity`` is replaced, and all others pass through. An empty table
+    stays empty.
     """
     return unpack(_score(docs, model), toxicity=F.struct("score", "evidence", "passages"))
 
@@ -120,29 +129,47 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = TOXIC_F
 
 def _score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     scanned = pack(docs, scan=_scan(docs.sparkSession, model, "text", F.lit(_UNSEEN))).select("row", "scan.*")
-    log_odds = model.intercept + model.slope * F.least("evidence", F.lit(_CERTAIN))
+    log_odds = model.intercept + model.slope * F.log1p("evidence")
     return _calibrated(scanned, model).withColumn("score", 1 / (1 + F.exp(-log_odds)))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
-    """The ``text`` and label of one sampled document per family: those that share their least shingle hash."""
+    """Every different sampled ``text`` with its label, its ``weight``, and its ``family`` if it has relatives."""
     known = labels.where("doc_id IS NOT NULL AND toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    # This sample bounds every broadcast below.
     sample = sample_rows(known, ["doc_id"], training.max_labelled, training.seed)
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    families = texts.join(F.broadcast(sample), "doc_id").withColumn("family", per_shard(_families, "bigint", "text"))
-    members = families.groupBy("family", "toxic", "doc_id", "text_hash").agg(F.expr("count(*) > 1 AS is_repeated"))
-    firsts = members.groupBy("family", "toxic").agg(F.expr("min(struct(doc_id, text_hash, is_repeated)) AS first"))
-    chosen = firsts.groupBy("first.doc_id", "toxic").agg(F.min("first").alias("first"))
-    examples = texts.join(F.broadcast(store(chosen.select("first.*", "toxic"))), ["doc_id", "text_hash"])
+    least = per_shard(_least_shingles, "array<bigint>", "text")
+    labelled = (
+        texts.join(F.broadcast(sample), "doc_id")
+        .withColumn("least", least)
+        .groupBy("doc_id", "toxic")
+        .agg(F.expr("min(struct(text_hash, least)) AS own"), F.expr("count(*) > 1 AS is_repeated"))
+    )
+    firsts = labelled.groupBy("own", "toxic").agg(F.expr("min(struct(doc_id, is_repeated)) AS first"))
+    chosen = _with_families(store(firsts.select("first.*", "own.*", "toxic")))
+    examples = texts.join(F.broadcast(chosen), ["doc_id", "text_hash"]).drop("doc_id", "text_hash")
     # Only the texts of repeated rows are shuffled.
-    collapsed = store(examples.where("is_repeated").select("text", "toxic").distinct())
-    return examples.where("NOT is_repeated").select("text", "toxic").union(collapsed)
+    return examples.where("NOT is_repeated").union(store(examples.where("is_repeated").distinct()))
+
+
+def _with_families(examples: DataFrame) -> DataFrame:
+    """A text's family goes by that of its ``least`` shingles which most texts with its label have among theirs."""
+    options = examples.select("doc_id", "toxic", F.explode("least").alias("shingle"))
+    shared = options.groupBy("toxic", "shingle").agg(F.count("*").alias("n")).where("n > 1")
+    best = options.join(F.broadcast(shared), ["toxic", "shingle"]).groupBy("doc_id")
+    families = best.agg(F.expr("max(struct(n, shingle)) AS best"))
+    weight = "CAST(1 / sqrt(coalesce(best.n, 1)) AS decimal(10,9)) AS weight"
+    joined = examples.join(families, "doc_id", "left")
+    return store(joined.selectExpr("* EXCEPT (least, best)", "best.shingle AS family", weight))
 
 
 def _fit_terms(examples: DataFrame, training: Training) -> ToxicityModel:
-    texts = examples.selectExpr("binary(coalesce(text, ''))", "toxic")
-    partial = map_rows(texts, _count_terms, "term bigint, toxic bigint, clean bigint")
-    counts = store(partial.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
+    texts = examples.selectExpr("binary(coalesce(text, ''))", "toxic", "family")
+    partial = map_rows(texts, _count_terms, "term bigint, context bigint, toxic bigint, clean bigint")
+    once = (F.expr(f"IF(context IS NULL, sum({n}), max({n})) AS {n}") for n in ("toxic", "clean"))
+    contexts = partial.groupBy("term", "context").agg(*once)
+    counts = store(contexts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     all_toxic, all_clean = ((total or 0) + 1 for total in counts.agg(F.sum("toxic"), F.sum("clean")).first())
     share = all_toxic / (all_toxic + all_clean)
 
@@ -158,7 +185,9 @@ def _fit_terms(examples: DataFrame, training: Training) -> ToxicityModel:
     other_toxic, other_clean = (F.greatest(n - 1, F.lit(0)) for n in (toxic, clean))
     variants = {"unseen": (toxic, clean), "seen_clean": (toxic, other_clean), "seen_toxic": (other_toxic, clean)}
     scored = counts.withColumns({name: telling_log_odds(*tally) for name, tally in variants.items()})
-    telling = scored.where("seen_clean > 0").orderBy(F.desc("seen_clean"), "term").limit(training.max_terms)
+    telling = scored.where("seen_clean > 0")
+    if (n_terms := telling.count()) > MOST_TERMS:
+        raise ValueError(f"{n_terms} telling terms are too many for one model; raise min_g or lower max_labelled.")
     table = telling.toArrow().sort_by("term")
     log_odds = np.array([table[name].to_numpy() for name in variants])
     pooled_toxic = 1 - table["toxic"].to_numpy()[log_odds[_UNSEEN] > 0].sum() / all_toxic
@@ -174,17 +203,20 @@ def _fit_extreme_values(clean: DataFrame, model: ToxicityModel, training: Traini
     """
     least = math.log(training.min_odds)
     scores = F.aggregate("passages", F.lit(0.0), lambda total, passage: total + passage["score"])
-    totals = clean.agg(F.sum("n_words"), F.sum(F.size("passages")), F.sum(scores.cast("decimal(28,9)"))).first()
+    measures = (F.col("n_words"), F.size("passages"), scores)
+    totals = clean.agg(*(F.sum((F.col("weight") * measure).cast("decimal(28,9)")) for measure in measures)).first()
     n_words, n_segments, total_score = (float(total or 0) for total in totals)
     decay = (n_segments + 1) / (total_score - least * n_segments + 1)
     return replace(model, decay=decay, log_rate=math.log((n_segments + 1) / (n_words + 1)) + decay * least)
 
 
 def _fit_probabilities(scans: DataFrame, model: ToxicityModel) -> ToxicityModel:
-    """Fit a logistic curve to the label counts per tenth of evidence, with one imagined document at either end."""
-    rounded = F.round(F.least("evidence", F.lit(_CERTAIN)), 1)
-    cells = sorted(_calibrated(scans, model).groupBy(rounded, "toxic").count().collect())
-    evidence, toxic, count = np.array([*cells, (0, 0, 1), (_CERTAIN, 1, 1)], float).T
+    """Fit a logistic curve to the weights per hundredth of ``ln(1 + evidence)``: a few thousand cells at most.
+
+    One imagined document at either end keeps the curve rising where examples are few.
+    """
+    cells = sorted(_calibrated(scans, model).groupBy(F.round(F.log1p("evidence"), 2), "toxic").sum("weight").collect())
+    evidence, toxic, count = np.array([*cells, (0, 0, 1), (math.log1p(_CERTAIN), 1, 1)], float).T
     features = np.column_stack([np.ones(len(evidence)), evidence])
 
     def loss(weights: np.ndarray) -> float:
@@ -242,15 +274,31 @@ def _scan_shard(
 
 
 def _count_terms(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
-    """Per shard, the number of toxic and of clean documents that hold each term."""
-    for texts, labels in text_shards(rows, 2 * SHARD_BYTES):
+    """Per shard, the number of toxic and of clean documents without a family that hold each term.
+
+    A member of a family gives a row for each of its terms, whose ``context`` stands for the family and for the
+    words on either side of the first occurrence.
+    """
+
+    def batch(terms: np.ndarray, contexts: pa.Array, toxic: np.ndarray, clean: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch({"term": terms, "context": contexts, "toxic": toxic, "clean": clean})
+
+    for texts, labels, families in text_shards(rows, 2 * SHARD_BYTES):
         words = split_words(texts)
-        terms, numbers = np.unique(_terms(words), return_inverse=True)
-        pairs = np.sort(numbers[:, words.ids] * len(texts) + words.owners(), axis=None)
-        numbers, owners = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(texts))
-        is_toxic = np.array(labels, bool)[owners]
-        toxic, clean = (np.bincount(numbers[chosen], minlength=len(terms)) for chosen in (is_toxic, ~is_toxic))
-        yield pa.record_batch({"term": terms, "toxic": toxic, "clean": clean})
+        hashes, owners, n_words = _terms(words), words.owners(), max(len(words.ids), 1)
+        terms, numbers = np.unique(hashes, return_inverse=True)
+        numbers, places = np.divmod(np.sort(numbers[:, words.ids] * n_words + np.arange(len(owners)), None), n_words)
+        is_first = np.diff(numbers * len(texts) + owners[places], prepend=-1) > 0
+        numbers, places, holders = numbers[is_first], places[is_first], owners[places[is_first]]
+        is_toxic, is_alone = np.array(labels, bool)[holders], np.equal(families, None)[holders]
+        alone = (np.bincount(numbers[is_alone & chosen], minlength=len(terms)) for chosen in (is_toxic, ~is_toxic))
+        yield batch(terms, pa.nulls(len(terms), pa.int64()), *alone)
+
+        numbers, places, holders, toxic = (own[~is_alone] for own in (numbers, places, holders, is_toxic.astype(int)))
+        fenced = np.insert(hashes[0][words.ids], words.bounds, 0).view(np.uint64)
+        sides = scramble(fenced[places + holders]) + fenced[places + holders + 2]
+        contexts = sides.view(np.int64) ^ np.array([family or 0 for family in families])[holders]
+        yield batch(terms[numbers], pa.array(contexts), toxic, 1 - toxic)
 
 
 def _terms(words: Words) -> np.ndarray:
@@ -260,5 +308,6 @@ def _terms(words: Words) -> np.ndarray:
     return np.array([hash_each(lowered), scramble(hash_each(stems))]).view(np.int64)
 
 
-def _families(texts: Sequence[bytes]) -> list[int]:
-    return [int(hashes.view(np.int64).min(initial=np.iinfo(np.int64).max)) for hashes in shingle_hashes(texts, 5)]
+def _least_shingles(texts: Sequence[bytes]) -> list[np.ndarray]:
+    ordered = (np.sort(hashes.view(np.int64)) for hashes in shingle_hashes(texts, 5))
+    return [hashes[np.diff(hashes, prepend=0) != 0][:_FAMILY_SHINGLES] for hashes in ordered]
