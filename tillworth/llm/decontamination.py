@@ -1,25 +1,25 @@
 """Finding and removing benchmark passages in training text.
 
-Each shard of documents gets an FM-index over its words, and every window of the benchmark is searched in it.
-The documents stay where they are read. Words are compared themselves, not by hash, so the result is exact.
+Each shard of documents gets one FM-index over its words, through which every block of the benchmark's windows is
+streamed. The documents are read once and stay where they are. Words are compared themselves, not by hash, so the
+result is exact.
 """
 
-import math
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworth.llm.fm_index import NO_SYMBOL, FMIndex
-from tillworth.llm.frames import pack, row_key, store, text_bytes, unpack, unpack_edited
-from tillworth.llm.shards import per_shard
+from tillworth.llm.benchmark_windows import StoredWindows, Windows, phrases_before, store_windows
+from tillworth.llm.fm_index import FMIndex
+from tillworth.llm.frames import pack, unpack, unpack_edited
+from tillworth.llm.shards import SHARD_BYTES, per_shard
 from tillworth.llm.spans import SPANS_TYPE, replace_spans
 from tillworth.llm.words import Words, split_words
-from tillworth.operators.joins import stack
 
 WINDOW_WORDS = 10
 BLOCK_BYTES = 4 << 20
@@ -30,43 +30,12 @@ _OVERLAP_TYPE = f"n_words bigint, n_hit bigint, item_ids array<string>, word_spa
 _ABSENT, _END_OF_TEXT, _FIRST_WORD = 0, 1, 2
 
 
-class Windows:
-    """The distinct windows of some benchmark items, and the items that each comes from."""
-
-    def __init__(self, items: Sequence[tuple[str | None, bytes]], width: int):
-        words = split_words([text for _, text in items])
-        owners = words.owners()
-        through = np.arange(len(owners)) - words.bounds[owners] + 1
-        lasts = np.flatnonzero(through >= np.minimum(words.counts, width)[owners])
-        columns = [
-            np.where(back < through[lasts], words.ids[np.maximum(lasts - back, 0)], NO_SYMBOL)
-            for back in reversed(range(width))
-        ]
-        self.phrases, numbers = np.unique(np.column_stack(columns), axis=0, return_inverse=True)
-        self.lengths = (self.phrases != NO_SYMBOL).sum(axis=1)
-        self.vocabulary = words.vocabulary
-        self._item_ids = np.array([item_id for item_id, _ in items], object)[owners[lasts][np.argsort(numbers)]]
-        self._bounds = np.concatenate([[0], np.cumsum(np.bincount(numbers))])
-
-    def item_ids(self, window: int) -> Iterable[str | None]:
-        """The items that have the window."""
-        return self._item_ids[self._bounds[window] : self._bounds[window + 1]]
-
-    def occurrences(self, words: Words) -> Iterable[tuple[int, int, int, int]]:
-        """Index a shard and give the text, window, first word and end of every occurrence in it."""
-        index = FMIndex(np.insert(words.ids + _FIRST_WORD, words.bounds[1:], _END_OF_TEXT))
-        symbols = pc.add(pc.index_in(self.vocabulary, words.vocabulary), _FIRST_WORD).fill_null(_ABSENT)
-        phrases = np.append(symbols.to_numpy(), NO_SYMBOL).astype(np.int32)[self.phrases]
-        possible = np.flatnonzero((phrases != _ABSENT).all(axis=1))
-        found, places = index.find(phrases[possible])
-        origins = words.bounds + np.arange(len(words.bounds))
-        texts = np.searchsorted(origins, places, side="right") - 1
-        windows, firsts = possible[found], places - origins[texts]
-        return np.column_stack([texts, windows, firsts, firsts + self.lengths[windows]]).tolist()
-
-
 def with_benchmark_overlap(
-    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    benchmark: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    block_bytes: int = BLOCK_BYTES,
+    shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Add the struct ``overlap``: what each document's ``text`` shares with the benchmark's (``item_id``, ``text``).
 
@@ -74,57 +43,68 @@ def with_benchmark_overlap(
     ``n_words``, the ``n_hit`` words inside an occurrence of a window, the sorted ``item_ids`` with such a window,
     and the merged removal spans in words (``word_spans``) and in bytes (``spans``).
 
-    The benchmark is measured and sent to the tasks in blocks of about ``block_bytes``, with one pass over the
-    documents for each. Every row is judged by itself and whole, repeated or not. Null and empty texts have no
-    words on either side. An item without an id hits words but is not listed. Other columns pass through.
+    A block holds about ``block_bytes`` of the benchmark, and an index ``shard_bytes`` of the documents. Neither
+    affects the result; under a very large benchmark, larger shards save searches.
+
+    Every row is judged by itself and whole, repeated or not. Null and empty texts have no words on either side. An
+    item without an id hits words but is not listed. A column named ``overlap`` is replaced, and all others pass
+    through. An empty benchmark hits nothing, and an empty table stays empty.
     """
-    return unpack(_search(docs, benchmark, window_words, block_bytes), overlap=F.col("overlap"))
+    windows = store_windows(benchmark, window_words, block_bytes)
+    return unpack(_search(docs, windows, shard_bytes), overlap=F.col("overlap"))
 
 
-def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+def remove_benchmark_passages(
+    docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS, shard_bytes: int = SHARD_BYTES
+) -> DataFrame:
     """Put ``CUT_MARK`` in place of every removal span, and drop the documents that consist of nothing else.
 
-    Documents without a hit, null and empty ones among them, stay exactly as they are.
+    Documents without a hit, null and empty ones among them, stay exactly as they are. All columns pass through.
     """
-    kept = _search(docs, benchmark, window_words, BLOCK_BYTES).where("overlap.n_hit < greatest(overlap.n_words, 1)")
+    searched = _search(docs, store_windows(benchmark, window_words, BLOCK_BYTES), shard_bytes)
+    kept = searched.where("overlap.n_hit < greatest(overlap.n_words, 1)")
     return unpack_edited(kept, replace_spans(F.col("row.text"), F.col("overlap.spans"), CUT_MARK))
 
 
-def _search(docs: DataFrame, benchmark: DataFrame, window_words: int, block_bytes: int) -> DataFrame:
-    items = store(benchmark.select(F.col("item_id").cast("string"), text_bytes().alias("text")).distinct())
-    size = items.agg(F.sum(F.length("text") + F.coalesce(F.octet_length("item_id"), F.lit(0)))).first()[0]
-    n_blocks = math.ceil((size or 1) / block_bytes)
-
-    def search(block: int, earlier: Column) -> Column:
-        chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).collect()
-        return per_shard(partial(_overlaps, Windows(chosen, window_words)), _OVERLAP_TYPE, "row.text", earlier)
-
-    rows, earlier = pack(docs, key=row_key()), F.lit(None).cast(f"array<struct<{_OVERLAP_TYPE}>>")
-    if n_blocks > 1:
-        passes = (rows.select("key", search(block, earlier).alias("hit")) for block in range(1, n_blocks))
-        hits = stack(*(store(found.where("hit.n_hit > 0")) for found in passes))
-        rows = rows.join(hits.groupBy("key").agg(F.collect_set("hit").alias("earlier")), "key", "left")
-        earlier = F.col("earlier")
-    return rows.withColumn("overlap", search(0, earlier))
+def _search(docs: DataFrame, blocks: StoredWindows, shard_bytes: int) -> DataFrame:
+    return pack(docs, overlap=per_shard(partial(_overlaps, blocks), _OVERLAP_TYPE, "text", shard_bytes=shard_bytes))
 
 
-def _overlaps(windows: Windows, texts: Sequence[bytes], earlier: Sequence[list[dict] | None]) -> list[tuple]:
-    """The overlap of each text of a shard with the windows, merged with what earlier passes found."""
+def _overlaps(blocks: StoredWindows, texts: Sequence[bytes]) -> list[tuple]:
     words = split_words(texts)
-    hits, seen = defaultdict(list), defaultdict(set)
-    for text, window, first, end in windows.occurrences(words):
-        hits[text].append((first, end))
-        seen[text].add(window)
-    overlaps = []
-    for text, n_words in enumerate(words.counts.tolist()):
-        item_ids = {item_id for window in seen[text] for item_id in windows.item_ids(window)}
-        for overlap in earlier[text] or ():
-            item_ids.update(overlap["item_ids"])
-            hits[text] += [(span["start"], span["end"]) for span in overlap["word_spans"]]
-        runs = _merged(hits[text])
-        n_hit = sum(end - first for first, end in runs)
-        overlaps.append((n_words, n_hit, sorted(item_ids - {None}), runs, [words.byte_span(text, *r) for r in runs]))
-    return overlaps
+    index = FMIndex(np.insert(words.ids + _FIRST_WORD, words.bounds[1:], _END_OF_TEXT))
+    runs, item_ids = defaultdict(list), defaultdict(set)
+    for block in blocks:
+        seen = defaultdict(set)
+        for text, window, first, end in _occurrences(block, words, index):
+            runs[text].append((first, end))
+            seen[text].add(window)
+        for text, windows in seen.items():
+            runs[text] = _merged(runs[text])
+            item_ids[text].update(block.items_with(windows))
+    return [
+        (
+            n_words,
+            sum(end - first for first, end in runs[text]),
+            sorted(item_ids[text] - {None}),
+            runs[text],
+            [words.byte_span(text, *run) for run in runs[text]],
+        )
+        for text, n_words in enumerate(words.counts.tolist())
+    ]
+
+
+def _occurrences(block: Windows, words: Words, index: FMIndex) -> list[list[int]]:
+    """The text, window, first word and end of every occurrence of a block's windows in an indexed shard."""
+    known = pc.add(pc.index_in(block.vocabulary.cast(words.vocabulary.type), words.vocabulary), _FIRST_WORD)
+    symbols = known.fill_null(_ABSENT).to_numpy().astype(np.int32)[block.words]
+    absent_before = np.concatenate([[0], np.cumsum(symbols == _ABSENT)])
+    possible = np.flatnonzero(absent_before[block.ends] == absent_before[block.ends - block.lengths])
+    found, places = index.find(phrases_before(symbols, block.ends[possible], block.lengths[possible]))
+    origins = words.bounds + np.arange(len(words.bounds))
+    texts = np.searchsorted(origins, places, side="right") - 1
+    windows, firsts = possible[found], places - origins[texts]
+    return np.column_stack([texts, windows, firsts, firsts + block.lengths[windows]]).tolist()
 
 
 def _merged(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:

@@ -1,8 +1,10 @@
 """Running array code over a table in shards: consecutive rows of one task that hold a bounded amount of text."""
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -72,6 +74,11 @@ def map_rows(frame: DataFrame, work: Callable[[Iterator[tuple]], Iterator[Sequen
     return frame.mapInArrow(over_rows, schema)
 
 
+def file_system(location: str) -> tuple[FileSystem, str]:
+    """The file system through which a task reaches a full address, and the path on it."""
+    return FileSystem.from_uri(quote(location, safe=":/@"))
+
+
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):

@@ -11,12 +11,11 @@ from datetime import UTC, datetime
 from itertools import chain
 from urllib.parse import quote
 
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworth.llm.frames import join_counted, store, text_bytes
-from tillworth.llm.shards import SHARD_BYTES, bounded, map_rows
+from tillworth.llm.shards import SHARD_BYTES, bounded, file_system, map_rows
 from tillworth.llm.warc_records import Record, encode_record, read_records
 from tillworth.sources import files
 
@@ -45,7 +44,8 @@ def write_archives(
     The payload is the html in UTF-8, empty for null. Of equal payloads from ``revisit_min_bytes`` on, the least
     ``page_id`` is the response and the others revisit it. Rows that tie on it are all responses, and a row
     without one comes last. A missing URL or ``page_id`` is left out of the header, a missing time is 1970, and
-    blanks and control characters in a URL are percent-encoded. Other columns are ignored.
+    blanks and control characters in a URL are percent-encoded. Other columns are ignored, and an empty table gives
+    no archive.
 
     A task writes each archive under a hidden name and then renames it. A retry writes the same bytes to the same
     name, so a lost executor leaves neither half an archive nor a record twice.
@@ -94,7 +94,7 @@ def map_archives(
 
     def scan(rows: Iterator[tuple]) -> Iterator[Sequence]:
         for (archive,) in rows:
-            system, path = _file_system(archive)
+            system, path = file_system(archive)
             with system.open_input_stream(path, compression=None, buffer_size=1 << 20) as stream:
                 records = read_records(stream, archive)
                 captures = (r for r in records if r.headers.get("warc-type") in ("response", "revisit"))
@@ -124,13 +124,9 @@ def read_pages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _file_system(location: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(location, safe=":/@"))
-
-
 def _write_archive(folder: str, name: str, members: Iterable[bytes], limit: int) -> tuple[str, int, int]:
     """Write members until the archive reaches its limit, and return its path, records and bytes."""
-    system, path = _file_system(folder)
+    system, path = file_system(folder)
     draft, n_records, n_bytes = f"{path}/.draft-{uuid.uuid4().hex}", 0, 0
     with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         for member in members:
