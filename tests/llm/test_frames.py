@@ -1,11 +1,15 @@
-"""The shared steps: the salted join, span expressions and shards."""
+"""The shared steps: the salted join, the sieve, span expressions and shards."""
+
+import threading
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.made_up import documents
 from tillworth.functions.literals import literal_table
-from tillworth.llm.frames import join_dimension, store
+from tillworth.llm import frames
+from tillworth.llm.frames import join_dimension, sieve, store
 from tillworth.llm.shards import per_shard
 from tillworth.llm.spans import SPANS_TYPE, merge_spans, replace_spans
 
@@ -25,6 +29,34 @@ def test_a_small_stored_table_is_joined_without_moving_the_rows(spark, capsys):
     assert "hashpartitioning" not in capsys.readouterr().out
 
 
+def test_the_sieve_loses_no_key_even_when_it_is_crowded(spark, monkeypatch):
+    monkeypatch.setattr(frames, "_SIEVE_WORDS", 100)
+    parts = sieve(spark.range(20_000), spark.range(1000), "id")
+    doubtful, free = ({key for (key,) in part.collect()} for part in parts)
+    assert doubtful ^ free == set(range(20_000)) and min(free) >= 1000 and len(free) > 0.9 * 19_000
+
+
+def test_overlapping_writes_leave_the_session_as_they_found_it(spark, monkeypatch):
+    before, entered = spark.conf.get(frames._RELEASE_SHUFFLES), threading.Semaphore(0)
+    may_leave = {"a": threading.Event(), "b": threading.Event()}
+
+    def wait(frame):
+        entered.release()
+        may_leave[frame.columns[0]].wait(60)
+        return spark.conf.get(frames._RELEASE_SHUFFLES)
+
+    monkeypatch.setattr(frames, "materialize", wait)
+    with ThreadPoolExecutor(2) as pool:
+        writes = {}
+        for name in may_leave:
+            writes[name] = pool.submit(store, spark.range(1).toDF(name))
+            entered.acquire()
+        for name, write in writes.items():
+            may_leave[name].set()
+            assert write.result() == "true"
+    assert spark.conf.get(frames._RELEASE_SHUFFLES) == before
+
+
 def test_nested_touching_and_unordered_spans_merge(spark):
     spans = [{"start": start, "end": end} for start, end in [(7, 8), (0, 4), (1, 2), (4, 5), (7, 8)]]
     table = literal_table(spark, [("0123456789", spans)], f"text string, spans {SPANS_TYPE}")

@@ -53,6 +53,7 @@ def index_captures(
 
     Positions run from 1 without gaps, so a URL's history is a stretch of them. Ties are broken by record id and then
     by place in the archives. The sizes of runs and ranges bound a task's memory and do not affect the result.
+    A folder without archives gives an empty index.
     """
     names = StructType.fromDDL(CAPTURE_SCHEMA).names
 

@@ -43,7 +43,8 @@ def with_repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, shard_bytes
     document and may overlap it; all occurrences are marked. A span may start or end inside a character.
 
     Null and shorter texts have no spans. A repeated row is another occurrence, and a ``doc_id`` may be null or
-    repeated. Other columns pass through. ``shard_bytes`` bounds a suffix array and does not affect the result.
+    repeated. A column named ``repeated_spans`` is replaced, and all others pass through. An empty table stays empty.
+    ``shard_bytes`` bounds a suffix array and does not affect the result.
     """
     marked = _mark(docs, min_bytes, shard_bytes)
     return unpack(marked, repeated_spans=F.coalesce("spans", F.array().cast(SPANS_TYPE)))

@@ -54,8 +54,8 @@ def with_secrets(docs: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, index:
 
     The secret itself runs from ``secret_start`` to the end. Offsets count code points from 0, and matches of
     different kinds may overlap. ``index`` is a stored ``build_index`` of these documents; by default one is built
-    for the rules. Null and empty texts have no secrets. A ``doc_id`` may be null or repeated, and other columns
-    pass through.
+    for the rules. Null and empty texts have no secrets. A ``doc_id`` may be null or repeated. A column named
+    ``secrets`` is replaced, and all others pass through. An empty table stays empty.
     """
     return unpack(_scan(docs, rules, index, F.length), secrets=F.col("secrets"))
 

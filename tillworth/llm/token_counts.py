@@ -52,7 +52,7 @@ def count_tokens(
 
     Content is normalised before it is digested and counted: null becomes empty, and then ``normalise`` applies.
     Only one row of each content that the cache lacks is encoded. Rows with a null or repeated ``doc_id`` get their
-    own counts like any other, and other columns are ignored.
+    own counts like any other. Other columns are ignored, and an empty table gives an empty one.
     """
     text = F.coalesce("text", F.lit(""))
     texts = docs.select("doc_id", (normalise(text) if normalise else text).alias("text"))
