@@ -92,7 +92,8 @@ def test_classes_are_those_of_comparing_all_pairs_even_in_small_tiles(spark):
     assert [row[:2] for row in members] == list(enumerate(classes))
 
     weights, contents = list(map(_weights, texts)), [text or "" for text in texts]
-    assert [link.similarity for link in links] == pytest.approx([_similarity(weights[a], weights[b]) for a, b, *_ in links])
+    exact = [_similarity(weights[link.doc_id], weights[link.other_id]) for link in links]
+    assert [link.similarity for link in links] == pytest.approx(exact)
     assert [row.copy_of for row in members] == list(map(contents.index, contents))
     copies = [(row.doc_id, row.copy_of) for row in members]
     assert _least_connected(len(texts), [*(link[:2] for link in links), *copies]) == classes
@@ -106,7 +107,8 @@ def test_classes_are_those_of_comparing_all_pairs_even_in_small_tiles(spark):
 def test_the_prefix_filter_keeps_every_near_pair_together_and_little_else(spark):
     dice = random.Random(17)
     template, line = prose(dice, 60), prose(dice, 6)
-    texts = [f"{template} {f'{line} ' * dice.choice((0, 1, 2, 30))}{prose(dice, dice.randrange(40))}" for _ in range(150)]
+    repeats = dice.choices((0, 1, 2, 30), k=150)
+    texts = [f"{template} {f'{line} ' * n}{prose(dice, dice.randrange(40))}" for n in repeats]
     texts += [_edited(dice, text, dice.randint(1, 2)) for text in texts[:60]] + [line, f"{line} " * 9, "two words"]
     rows = [(node, node, text.encode()) for node, text in enumerate(texts)]
     table, groups = literal_table(spark, rows, "node bigint, class bigint, text binary"), defaultdict(set)
@@ -144,7 +146,8 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     assert Counter(row[:2] for row in kept) == Counter([(2, "Same!"), (None, "alone"), (3, "other"), (5, None)])
     assert keeps_clashing_columns(kept)
     sizes = [(3, 2, 4), (2, 2, 4), (2, 2, 4), (None, 2, 4), (None, None, 2), (None, None, 2), (3, 3, 1)]
-    assert_rows(find_duplicates(docs).members.select("doc_id", "class_id", "class_size"), [*sizes, (5, 5, 2), (6, 5, 2)])
+    members = find_duplicates(docs).members
+    assert_rows(members.select("doc_id", "class_id", "class_size"), [*sizes, (5, 5, 2), (6, 5, 2)])
 
 
 def test_bands_that_would_miss_pairs_at_the_threshold_are_refused():

@@ -67,7 +67,7 @@ def find_duplicates(docs: DataFrame, similarity: Similarity = STANDARD_SIMILARIT
     """
     rows, texts, found = _search(docs, similarity)
     pairs = found.groupBy(F.least("one", "other").alias("node"), F.greatest("one", "other").alias("other"))
-    links = store(pairs.agg(F.max("similarity").alias("similarity")))
+    links = pairs.agg(F.max("similarity").alias("similarity"))
     ends = links.union(links.select("other", "node", "similarity")).groupBy("node")
     linked = ends.agg(F.count("*").alias("n_ends"), F.expr("max(struct(similarity, other.id)) AS strongest"))
     linked = store(join_large(linked, texts.drop("digest"), "node"))
@@ -122,7 +122,7 @@ def _search(docs: DataFrame, similarity: Similarity) -> _Search:
     )
     named = texts.where("node IS NOT NULL")
     circles = _around_hubs(_telling_buckets(named, similarity), "bucket")
-    contents = _fetch(docs, join_large(named.select("node", "signed.signature"), circles, "node", "left_semi"))
+    contents = _fetch(docs, named.select("node", "signed.signature"), circles)
 
     def compare(members: DataFrame) -> DataFrame:
         likely = likely_members(join_large(members, contents.drop("text"), "node"), similarity)
@@ -176,10 +176,10 @@ def _around_hubs(entries: DataFrame, group: str) -> DataFrame:
     return store(joined.select("hub", "node").distinct())
 
 
-def _fetch(docs: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The candidates with their ``text`` and its ``n_bytes``. Other documents are read and left where they are."""
-    candidates = store(candidates)
-    wanted, _ = sieve(docs.select(row_key().alias("node"), text_bytes().alias("text")), candidates, "node")
+def _fetch(docs: DataFrame, signed: DataFrame, circles: DataFrame) -> DataFrame:
+    """The ``signature``, ``text`` and ``n_bytes`` of the circles' members. Other documents stay where they are read."""
+    candidates = join_large(signed, circles, "node", "left_semi")
+    wanted, _ = sieve(docs.select(row_key().alias("node"), text_bytes().alias("text")), circles, "node")
     fetched = join_large(wanted.dropDuplicates(["node"]), candidates, "node")
     return store(fetched.withColumn("n_bytes", F.length("text")))
 
@@ -203,6 +203,7 @@ def _without_crowds(members: DataFrame, roots: DataFrame, contents: DataFrame, s
     sized = join_counted(members, sizes, "circle", "node")
     # A hub from a class that has been one before leaves the fewest probes.
     crowded = sized.where(is_crowd).groupBy("node", "class").agg(F.expr("max(IF(is_probe, 0, n_rows)) AS company"))
-    prefixes = shared_prefixes(join_large(crowded, contents.select("node", "text"), "node"), similarity)
+    wanted, _ = sieve(contents.select("node", "text"), crowded := store(crowded), "node")
+    prefixes = shared_prefixes(join_large(crowded, wanted, "node"), similarity)
     refined = _pooled(_around_hubs(prefixes, "shingle"), roots, least_size=2)
     return sized.where(~is_crowd).select(members.columns).unionByName(refined)

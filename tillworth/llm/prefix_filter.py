@@ -1,4 +1,4 @@
-"""An exact prefix filter for the probability Jaccard similarity (after Chaudhuri and others 2006; Xiao and others 2008).
+"""An exact prefix filter for the probability Jaccard similarity, after that of Xiao and others (2008) for sets.
 
 Let a text's odds be the weight that it does not share with another, over the weight that it does. The similarity
 of two texts is at most ``1 / (1 + the sum of their odds)``, so at a threshold ``t`` that sum is at most the slack
