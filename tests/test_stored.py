@@ -1,16 +1,22 @@
 """Stored tables against a dictionary, and under writes that fail."""
 
+import math
 import random
+import re
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows
+from tests.compare import assert_rows, duck
 from tillworth.functions.literals import literal_table
+from tillworth.plans.refresh import apply_delivery
+from tillworth.schemas import FEED
 from tillworth.sources import stored
 from tillworth.sources.stored import KeyedTable, StoredTable
+from tillworth.sources.tables import read_log, read_table
 
 SCHEMA = "key int, value string"
 
@@ -62,6 +68,52 @@ def test_the_rows_written_per_batch_do_not_grow_with_the_batches(spark, tmp_path
     assert table.read().count() == 40_000
 
 
+def test_small_changes_pile_up_in_a_few_parts_until_their_range_is_rewritten(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "RANGE_GROWTH", 40)
+    dice, table = random.Random(9), KeyedTable(spark, str(tmp_path), ["key"])
+    versions, depths = {1: dict.fromkeys(range(600), "base")}, []
+    table.replace(literal_table(spark, versions[1].items(), SCHEMA))
+    busy = dice.sample(range(-20, 620), 90)
+    for version, keys in enumerate([busy, busy[:20], busy[:4], busy[2:6], busy[:30], range(0, 900, 2), busy[:9]], 2):
+        changes = [(key, f"v{version}", dice.choice((True, False, None))) for key in keys]
+        table.upsert(literal_table(spark, changes, f"{SCHEMA}, gone boolean"), delete_flag="gone")
+        merged = versions[version - 1] | {key: None if gone else value for key, value, gone in changes}
+        versions[version] = {key: value for key, value in merged.items() if value}
+        depths.append(max(Counter(name.partition("@")[0] for name in table.latest.parts).values()))
+        assert_rows(table.read(), versions[version].items())
+        if version == 7:
+            assert sum(table.latest.sizes.values()) == len(versions[7])
+    assert max(depths) > 2 and depths[-2:] == [1, 2]
+
+    wanted = literal_table(spark, zip([None, *busy[:40]]), "key int")
+    for version in (4, 6, 8):
+        assert_rows(table.lookup(wanted, version), [row for row in versions[version].items() if row[0] in busy[:40]])
+    assert_rows(table.written_since(5), [row for row in versions[8].items() if row[1] in ("v6", "v7", "v8")])
+
+
+def test_a_few_keys_reach_the_scan(spark, tmp_path, capsys):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.replace(spark.range(100))
+    table.lookup(spark.range(7, 9)).explain("formatted")
+    assert re.search(r"PushedFilters: .*In\(id, \[7,8\]\)", capsys.readouterr().out)
+
+
+def test_a_month_of_daily_deliveries_writes_a_fraction_of_the_table(spark, large_retail, tmp_path):
+    lines, feed = KeyedTable(spark, str(tmp_path), ["line_id"]), read_table(spark, large_retail, FEED)
+    lines.replace(read_log(spark, large_retail).selectExpr("*", "bigint(NULL) AS message_id", "'log' AS origin"))
+    n_logged = _rows_in(tmp_path.rglob("part-*.parquet"))
+    first_days = "SELECT DISTINCT sent_at::DATE FROM line_feed ORDER BY 1 LIMIT 30"
+    days = [day for (day,) in duck(large_retail, first_days).fetchall()]
+    for day in days:
+        apply_delivery(lines, feed.where(f"date(sent_at) = '{day}'"))
+    assert _rows_in(tmp_path.rglob("part-*.parquet")) - n_logged < n_logged / 3
+    depth = max(Counter(name.partition("@")[0] for name in lines.latest.parts).values())
+    assert depth <= math.log(n_logged, stored.PART_GROWTH)
+    newest = f"SELECT line_id, max(message_id) FROM line_feed WHERE sent_at::DATE <= '{days[-1]}' GROUP BY line_id"
+    assert_rows(lines.read().select("line_id", "message_id").dropna(), duck(large_retail, newest).fetchall())
+    assert lines.read().where("origin <> 'inserted'").count() == n_logged
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path))
     table.replace(literal_table(spark, [(1, "kept")], SCHEMA), batch=1)

@@ -9,31 +9,40 @@ deleted, so earlier versions stay readable. A table has one writer at a time.
 import json
 import math
 import uuid
-from collections.abc import Collection, Sequence
+from bisect import bisect_right
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworth.functions.literals import range_start
+from tillworth.functions.literals import array_literal, range_start
 from tillworth.sources import files
 from tillworth.sources.scratch import materialize
 
 # A key range has about this many rows for each range of its table, so both grow with the root of the table's size.
 RANGE_GROWTH = 2000
+# Each part of a key range has more than this many times the rows of the next newer one.
+PART_GROWTH = 3
+# Up to this many keys are spelled out in a scan's filter.
+_FEW_KEYS = 1000
 _LOWEST_KEY = -(2**63)
 
 
 @dataclass(frozen=True)
 class Commit:
-    """One version of a table: its schema and keys, the folder of each named part, and the writer's own notes."""
+    """One version of a table: its schema and keys, the folder of each named part, and the writer's own notes.
+
+    Parts are listed from the oldest on. For a keyed table, ``sizes`` has their numbers of rows.
+    """
 
     version: int = 0
     schema: dict = field(default_factory=dict)
     keys: Sequence[str] = ()
     parts: dict[str, str] = field(default_factory=dict)
     notes: dict = field(default_factory=dict)
+    sizes: dict[str, int] = field(default_factory=dict)
 
 
 class _CommittedFolder:
@@ -66,7 +75,7 @@ class _CommittedFolder:
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of the current version, or of an earlier one."""
         commit = self._as_of(version)
-        return self._scan(commit, list(commit.parts.values())).drop("_version")
+        return self._scan(commit, list(commit.parts.values()))
 
     def unused_folders(self) -> list[str]:
         """The data folders that the current version does not need, for whoever looks after retention."""
@@ -108,8 +117,10 @@ class _CommittedFolder:
             raise ValueError(f"{self.path} has the columns {schema.names}, not {frame.columns}.")
         return frame.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()}) AS {f.name}" for f in schema))
 
-    def _commit(self, previous: Commit, schema: StructType, parts: dict[str, str], notes: dict) -> None:
-        commit = Commit(previous.version + 1, schema.jsonValue(), self.keys, parts, previous.notes | notes)
+    def _commit(
+        self, previous: Commit, schema: StructType, parts: dict[str, str], notes: dict, sizes: dict | None = None
+    ) -> None:
+        commit = Commit(previous.version + 1, schema.jsonValue(), self.keys, parts, previous.notes | notes, sizes or {})
         files.create_text(self.spark, self._commit_path(commit.version), json.dumps(asdict(commit)))
 
 
@@ -149,32 +160,52 @@ class StoredTable(_CommittedFolder):
 class KeyedTable(_CommittedFolder):
     """A table with one row per non-null key, changed by upserts. Its first key column is an integer or a date.
 
-    Each part holds a range of that column, sorted, and is named by where the range starts. A lookup reads only the
-    ranges of its keys, and an upsert rewrites only those. A few written keys, drawn by hash, start new ranges.
+    The table is cut into ranges of that column, each of which starts at one of a few keys that are drawn by hash.
+    A range is a stack of sorted parts, named ``<start>@<version>``, in which later rows overrule earlier ones. An
+    upsert adds one part to each range that it touches. That part takes in those below it for as long as they are at
+    most ``PART_GROWTH`` times as large. So a range has only a few parts, a row is rewritten only a few times, and the
+    bulk of a range is rewritten only when its changes have come to a third of it.
     """
 
-    def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows for the given keys."""
+    def read(self, version: int | None = None) -> DataFrame:
         commit = self._as_of(version)
-        rows = self._scan(commit, [commit.parts[part] for part in self._tally(commit, keys) if part in commit.parts])
-        return rows.join(keys.select(self.keys), self.keys, "left_semi").drop("_version")
+        stacks = _stacks(commit).values()
+        rows = self._scan_parts(commit, (stack for stack in stacks if len(stack) == 1))
+        if changed := [stack for stack in stacks if len(stack) > 1]:
+            bulk = self._scan_parts(commit, (stack[:1] for stack in changed))
+            changes = self._scan_parts(commit, (stack[1:] for stack in changed))
+            rows = rows.unionByName(bulk.join(changes, self.keys, "left_anti")).unionByName(self._newest(changes))
+        return _present(rows)
+
+    def lookup(self, keys: DataFrame, version: int | None = None) -> DataFrame:
+        """The rows for the given keys. Only their ranges are read, and for a few keys only their pages."""
+        commit, first = self._as_of(version), self.keys[0]
+        stacks, touched = _stacks(commit), self._tally(commit, keys)
+        rows = self._scan_parts(commit, (stacks[start] for start in touched))
+        if 0 < sum(touched.values()) <= _FEW_KEYS:
+            cast = F.format_string(f"CAST('%s' AS {dict(rows.dtypes)[first]})", F.col(first).cast("string"))
+            literals = {literal for (literal,) in keys.dropna(subset=first).select(cast).collect()}
+            rows = rows.where(f"`{first}` IN ({', '.join(literals) or 'NULL'})")
+        found = rows.join(keys.select(self.keys), self.keys, "left_semi")
+        return _present(self._newest(found) if any(len(stacks[start]) > 1 for start in touched) else found)
 
     def written_since(self, version: int) -> DataFrame:
         """The current rows that were written after the given version."""
-        rewritten = set(self.latest.parts.values()) - set(self._as_of(version).parts.values())
-        return self._scan(self.latest, sorted(rewritten)).where(f"_version > {version}").drop("_version")
+        newer = self._scan_parts(self.latest, [self.latest.parts.keys() - self._as_of(version).parts.keys()])
+        return _present(self._newest(newer.where(f"_version > {version}")))
 
     def create(self, schema: StructType) -> None:
         """Start as an empty table, unless the table exists."""
         if not self.exists():
-            self._commit(self.latest, StructType([*schema]).add("_version", "long"), {}, {})
+            self._commit(self.latest, StructType([*schema]).add("_version", "long").add("_deleted", "boolean"), {}, {})
 
     def replace(self, frame: DataFrame, **notes) -> None:
         """Make the frame the whole table. The notes are committed together with it."""
         previous = self.latest
-        rows = frame.withColumn("_version", F.expr(f"{previous.version + 1}L"))
-        starts = {_LOWEST_KEY, *self._draw_starts(rows, rows.count(), 0)}
-        self._commit(previous, rows.schema, self._write_ranges(rows, starts), notes)
+        rows = _stamped(frame, previous.version + 1)
+        starts = {_LOWEST_KEY, *self._draw_starts(rows, _range_size(rows.count()))}
+        folders, sizes = self._write_ranges(self._in_ranges(rows, starts), previous.version + 1)
+        self._commit(previous, rows.schema, folders, notes, sizes)
 
     def upsert(self, changes: DataFrame, delete_flag: str | None = None, **notes) -> None:
         """Insert or update one row per key, or delete it where the named extra column is true.
@@ -182,34 +213,88 @@ class KeyedTable(_CommittedFolder):
         Without any row or new note, nothing is committed.
         """
         previous = self._as_of(None)
-        changes = materialize(changes.withColumn("_version", F.expr(f"{previous.version + 1}L")))
-        staying = changes.where(~F.col(delete_flag)).drop(delete_flag) if delete_flag else changes
-        added = self._aligned(staying, previous)
-        parts, touched = dict(previous.parts), self._tally(previous, changes)
-        if touched:
-            starts = {*map(int, touched), *self._draw_starts(added, sum(touched.values()), len(parts))}
-            if outdated := [parts.pop(part) for part in touched if part in parts]:
-                added = added.unionByName(self._scan(previous, outdated).join(changes, self.keys, "left_anti"))
-            parts |= self._write_ranges(added, starts)
+        rows = materialize(self._aligned(_stamped(changes, previous.version + 1, delete_flag), previous))
+        folders, sizes = previous.parts, previous.sizes
+        if touched := self._tally(previous, rows):
+            folders, sizes = self._add_parts(previous, rows, touched)
         if touched or previous.notes | notes != previous.notes:
-            self._commit(previous, added.schema, parts, notes)
+            self._commit(previous, rows.schema, folders, notes, sizes)
+
+    def _add_parts(self, previous: Commit, rows: DataFrame, touched: dict[int, int]) -> tuple[dict, dict]:
+        """Write a new part for each touched range, and return the folders and sizes of all parts that then count."""
+        stacks, taken_in = _stacks(previous), set()
+        range_size = _range_size(sum(previous.sizes.values()) + sum(touched.values()))
+        overgrown = []
+        for start, size in touched.items():
+            stack = stacks[start]
+            while stack and previous.sizes[stack[-1]] <= PART_GROWTH * size:
+                size += previous.sizes[stack[-1]]
+                taken_in.add(stack.pop())
+            if not stack and size > range_size:
+                overgrown.append(start)
+        rows, starts = rows.unionByName(self._scan_parts(previous, [taken_in])), sorted(stacks)
+        # Only a range that is written whole can be split, and only there can a deleted key be forgotten.
+        if overgrown:
+            drawn, may_split = self._draw_starts(rows, range_size), set(overgrown)
+            starts = {*starts, *(key for key in drawn if starts[bisect_right(starts, key) - 1] in may_split)}
+        whole = array_literal((start for start in starts if not stacks.get(start)), "bigint")
+        placed = self._in_ranges(rows, starts)
+        merged = self._newest(placed, "part") if taken_in else placed
+        needed = merged.where(~(F.col("_deleted") & F.array_contains(whole, F.col("part"))))
+        folders, sizes = self._write_ranges(needed, previous.version + 1)
+        kept = {name: folder for name, folder in previous.parts.items() if name not in taken_in}
+        return kept | folders, {name: previous.sizes[name] for name in kept} | sizes
+
+    def _scan_parts(self, commit: Commit, groups: Iterable[Iterable[str]]) -> DataFrame:
+        return self._scan(commit, sorted(commit.parts[name] for names in groups for name in names))
+
+    def _newest(self, rows: DataFrame, *within: str) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*within, *self.keys).orderBy(F.desc("_version")))
+        return rows.withColumn("_age", age).where("_age = 1").drop("_age")
 
     def _position(self, rows: DataFrame) -> Column:
         return F.unix_date(self.keys[0]) if dict(rows.dtypes)[self.keys[0]] == "date" else F.col(self.keys[0])
 
-    def _tally(self, commit: Commit, rows: DataFrame) -> dict[str, int]:
+    def _tally(self, commit: Commit, rows: DataFrame) -> dict[int, int]:
         """How many of the rows fall into each range that any falls into."""
-        starts = sorted({_LOWEST_KEY, *map(int, commit.parts)})
-        return dict(rows.groupBy(range_start(starts, self._position(rows)).cast("string")).count().collect())
+        return dict(rows.groupBy(range_start(sorted(_stacks(commit)), self._position(rows))).count().collect())
 
-    def _draw_starts(self, rows: DataFrame, n_rows: int, n_ranges: int) -> list[int]:
-        spacing = RANGE_GROWTH * max(math.isqrt(n_ranges**2 + n_rows // RANGE_GROWTH), 1)
+    def _draw_starts(self, rows: DataFrame, spacing: int) -> list[int]:
         drawn = rows.where(F.xxhash64(*self.keys) < _LOWEST_KEY + 2**64 // (spacing + 1))
         return [start for (start,) in drawn.select(self._position(rows)).collect()]
 
-    def _write_ranges(self, rows: DataFrame, starts: Collection[int]) -> dict[str, str]:
-        placed = rows.withColumn("part", range_start(sorted(starts), self._position(rows)))
-        return self._write_parts(placed.repartition("part").sortWithinPartitions("part", *self.keys))
+    def _in_ranges(self, rows: DataFrame, starts: Collection[int]) -> DataFrame:
+        return rows.withColumn("part", range_start(sorted(starts), self._position(rows))).repartition("part")
+
+    def _write_ranges(self, placed: DataFrame, version: int) -> tuple[dict[str, str], dict[str, int]]:
+        """Write one part for each range that has rows, and return the parts' folders and sizes."""
+        folder = self._write(placed.sortWithinPartitions("part", *self.keys), "part")
+        written = self.spark.read.schema(placed.schema).parquet(f"{self.path}/data/{folder}")
+        counts = written.groupBy("part").count().collect()
+        folders = {f"{start}@{version}": f"{folder}/part={start}" for start, _ in counts}
+        return folders, {f"{start}@{version}": size for start, size in counts}
+
+
+def _stacks(commit: Commit) -> dict[int, list[str]]:
+    """By the start of each range, the names of its parts from the oldest on."""
+    stacks = {_LOWEST_KEY: []}
+    for name in commit.parts:
+        stacks.setdefault(int(name.partition("@")[0]), []).append(name)
+    return stacks
+
+
+def _range_size(n_rows: int) -> int:
+    return RANGE_GROWTH * max(math.isqrt(n_rows // RANGE_GROWTH), 1)
+
+
+def _stamped(rows: DataFrame, version: int, delete_flag: str | None = None) -> DataFrame:
+    is_deleted = F.expr(f"`{delete_flag}` IS TRUE" if delete_flag else "false")
+    stamped = rows.withColumns({"_version": F.expr(f"{version}L"), "_deleted": is_deleted})
+    return stamped.drop(delete_flag) if delete_flag else stamped
+
+
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.where("NOT _deleted").drop("_version", "_deleted")
 
 
 def spread_parts(frame: DataFrame, name: Column) -> DataFrame:
