@@ -2,7 +2,8 @@
 
 The input folder holds the tables ``documents``, ``labels`` and ``benchmark``. Each stage takes the documents that
 the one before it kept and returns them with all their columns. It is written as Parquet before the next begins.
-Null and empty texts count as clean, and an empty table passes through every stage.
+Every stage reads whole texts, however long, and passes an empty table through. Columns beyond the declared ones
+keep their names and values, except that the last stage writes its own ``use_no``.
 """
 
 import argparse
@@ -20,31 +21,47 @@ from tillworth.llm.toxicity import drop_toxic
 from tillworth.session import build_session
 from tillworth.sources.output import Output
 from tillworth.sources.scratch import scratch_scope
-from tillworth.sources.tables import digest_files, read_table
+from tillworth.sources.tables import digest_files, read_table, read_whole_table
 
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model, trained on the folder's labelled documents, finds more likely toxic than not."""
+    """Drop the documents that a model, trained on the folder's labelled documents, finds more likely toxic than not.
+
+    Null and empty texts hold no evidence and stay. Repeated rows all stay or all go.
+    """
     return drop_toxic(docs, toxicity_model(spark, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of copies and near duplicates."""
+    """Keep the document with the least id of each group of copies and near duplicates.
+
+    Null and empty texts are copies of each other. Of repeated rows one stays, and a null id comes last.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages of the folder's benchmark out of the documents, and drop those that hold nothing else."""
+    """Cut the passages of the folder's benchmark out of the documents, and drop those that hold nothing else.
+
+    Null and empty texts stay as they are, and repeated rows are cut alike. ``n_chars`` follows a cut.
+    """
     return remove_benchmark_passages(docs, read_table(spark, sf_dir, BENCHMARK))
 
 
 def redact(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every credential by a placeholder."""
+    """Replace every credential by a placeholder.
+
+    Every row stays, repeated or not, and null and empty texts stay as they are. ``n_chars`` follows a change.
+    """
     return redact_secrets(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or leave out documents until each source has its weight; ``use_no`` numbers a document's rows."""
+    """Repeat or leave out documents until each source has its weight; ``use_no`` numbers a document's rows.
+
+    Null and blank texts have no words to take and are left out. The null source is a source like any other, and
+    repeated rows are separate documents.
+    """
     return mixed_documents(docs)
 
 
@@ -63,7 +80,7 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     Started again on the same output, the run goes on after the last finished stage. It refuses to if an input
     file has changed since.
     """
-    out, docs = Output(spark, output, resume=True), read_table(spark, sf_dir, DOCUMENTS)
+    out, docs = Output(spark, output, resume=True), read_whole_table(spark, sf_dir, DOCUMENTS)
     made_from = tuple(digest_files(spark, sf_dir, table) for table in (DOCUMENTS, LABELS, BENCHMARK))
     for name, stage in STAGES:
         made_from += (name,)
