@@ -3,15 +3,18 @@
 import html
 import random
 import re
+from collections import Counter
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.compare import assert_rows, duck
 from tests.llm.made_up import keeps_clashing_columns, prose, with_clashing_columns
 from tillworth.functions.literals import literal_table
 from tillworth.llm import jobs
 from tillworth.llm.html_outline import Outline
-from tillworth.llm.site_templates import learn_templates, main_text, with_main_text
+from tillworth.llm.site_templates import host_of, learn_templates, main_text, remaining_blocks, with_main_text
 from tillworth.llm.tables import PAGES
 
 
@@ -45,6 +48,123 @@ def test_markup_alone(page, expected):
     assert main_text(Outline(page)) == expected
 
 
+SCRAPS = "<p </p> <a href <form> <main> <article </article> <h1> <div class= id= ad related-work <!-- <input> &#xD800;"
+STORY = "The kettle boiled over at noon, and nobody in the shop could say who had filled it."
+
+
+@pytest.mark.parametrize(
+    "inner",
+    [
+        "<section id=related-work><h2>One</h2><p>Two</p></section>",
+        "<section id=ad-hoc-joins><h2>One</h2><p>Two</p></section>",
+        "<div id=binary-search><p>One</p><p>Two</p></div>",
+        "<h2 id=social-history>One</h2><h3 id=comments>Two</h3>",
+        "<pre><code><span class=comment>One</span></code></pre><p><code><i class='token comment'>Two</i></code>",
+        "<p>One<div id=commentList><p>reply</div><div class=adSlot>buy</div><p>Two",
+        "<p>One<section id=reader-comments><h2>3 replies</h2></section><div class=share-this-story>x</div>Two",
+        "<p>One<section id=related-reading><h2>More</h2><a href=/a>Another story of ours</a></section>Two",
+        "<p>One<div class=related-posts><p>other</div><form><p>Write to us<input><button>Go</button></form>Two",
+    ],
+)
+def test_names_inside_an_article_are_hints_that_its_text_can_overrule(inner):
+    assert main_text(Outline(f"<article><h1>Title</h1><p>{STORY}</p>{inner}</article>")) == f"Title\n{STORY}\nOne\nTwo"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class=content-sidebar-wrap><div><div>Title</div><div>{}</div></div><div class=sidebar>About us</div>",
+        "<form><input type=hidden><nav>Home</nav><div>Title</div><div>{}</div><input><button>Go</button></form>",
+        "<article class='post comments-open'><h2>Title</h2><p>{0}</p><div id=comments><p>{0}<p>{0}</div></article>",
+        "<main><h2>Title</h2><p>{}</p></main><div><article><h1>Teaser</h1></article></div>",
+        "<article><h2>Teaser</h2></article><div><h2>Title</h2><p>{}</p></div>",
+        "<main><h1>Title</h1><article><p>{}</p></article><article><h2>Teaser</h2></article></main>",
+        "<main><header><h1>Title</h1></header><p>{}</p></main>",
+        "<div class=header><h1>Site</h1></div><div class=post-header><h1>Title</h1></div><p>{}</p>",
+        "<div class=right-sidebar><h1>Title</h1><p>{}</p></div>",
+        "<h1>Title</h1><p>{0}</p><div class=post-comments><p>{0}<p>{0}<p>{0}<p>{0}</div>",
+    ],
+)
+def test_the_article_is_where_the_text_is(page):
+    assert main_text(Outline(page.format(STORY))) == f"Title\n{STORY}"
+
+
+def test_a_long_introduction_and_posts_of_like_length_are_all_kept():
+    introduced = f"<main><h1>Title</h1><p>{STORY}</p><article><p>{STORY} It still does.</p></article></main>"
+    assert main_text(Outline(introduced)) == f"Title\n{STORY}\n{STORY} It still does."
+    listed = "<p>Blog<article>First post</article><article>Next one</article>"
+    assert main_text(Outline(listed)) == "First post\nNext one"
+
+
+@pytest.mark.parametrize(
+    "page", ["<form><p>Sign in to go on<input><input></form>", f"<div class=ad>{STORY}</div><article></article>"]
+)
+def test_furniture_does_not_stand_in_for_a_missing_article(page):
+    assert main_text(Outline(page)) == ""
+
+
+def test_a_character_reference_may_have_any_number_of_digits():
+    page = f"<p>&#{'9' * 5000}; &#{'0' * 5000}65; &#x{'f' * 5000}; &#{'0' * 20};"
+    assert main_text(Outline(page)) == "\ufffd A \ufffd \ufffd"
+
+
+@settings(deadline=None, max_examples=500)
+@given(st.lists(st.sampled_from([*"<>/='\" &#;x9\0", *SCRAPS.split()])))
+def test_no_markup_is_too_broken(pieces):
+    text = main_text(Outline("".join(pieces)))
+    assert text == text.strip() and "\n\n" not in text
+
+
+def test_deletions_are_those_of_counting_whole_subtrees_one_by_one(spark):
+    dice = random.Random(3)
+
+    def grow(depth):
+        return ("div", *(grow(depth - 1) for _ in range(dice.randint(1, 3)))) if depth else ("p", prose(dice, 3))
+
+    def subtrees(tree):
+        return {tree}.union(*map(subtrees, tree[1:])) if isinstance(tree, tuple) else set()
+
+    def markup(tree):
+        return f"<{tree[0]}>{''.join(map(markup, tree[1:]))}</{tree[0]}>" if isinstance(tree, tuple) else tree
+
+    def lines(tree, deleted):
+        children = [] if tree in deleted else tree[1:]
+        return [line for child in children for line in lines(child, deleted)] if isinstance(tree, tuple) else [tree]
+
+    boxes, rows, expected = [grow(dice.randrange(3)) for _ in range(12)], [], []
+    for host in range(6):
+        chances = [dice.random() for _ in boxes]
+        some = [[box for box, chance in zip(boxes, chances) if dice.random() < chance] for _ in range(20 + host)]
+        trees = [("div", *own[:3], ("div", grow(2), *own[3:])) for own in some]
+        counts = Counter(subtree for tree in trees for subtree in subtrees(tree))
+        template = {subtree for subtree, n in counts.items() if 2 * n >= len(trees)}
+        rows += [(len(rows) + n, f"http://site{host}.example/{n}", markup(tree)) for n, tree in enumerate(trees)]
+        expected += ["\n".join(lines(tree, template)) for tree in trees]
+    assert sum(text != main_text(Outline(row[2])) for row, text in zip(rows, expected, strict=True)) > 100
+    assert_rows(with_main_text(literal_table(spark, rows, PAGES.schema)).select("page_id", "text"), enumerate(expected))
+
+
+def test_a_box_whose_words_rotate_is_known_by_its_shape(spark):
+    dice = random.Random(4)
+    stories = [prose(dice, 2 if n < 5 else 80) for n in range(20)]
+    layout = "<div class=k7><p>{}</p></div><article><p>{}</p></article>"
+    rows = [(n, f"http://news.example/{n}", layout.format(prose(dice, 60), story)) for n, story in enumerate(stories)]
+    assert main_text(Outline(rows[0][2])) != stories[0]
+    assert_rows(with_main_text(literal_table(spark, rows, PAGES.schema)).select("page_id", "text"), enumerate(stories))
+
+
+def test_revisions_of_a_story_do_not_make_it_a_template(spark):
+    layouts = {
+        "http://few.example/{}": (3, "<article><div><p>{}</p></div><p>Edition {}</p></article>"),
+        "http://many.example/{}": (12, "<article><div><p>{}</p></div><p>Edition {}</p></article>"),
+        "http://plain.example/{}": (3, "<div><p>{}</p></div><p>Edition {}</p>"),
+        "http://refetched.example/story?at={}": (40, "<div><p>{}</p></div><p>Edition {}</p>"),
+    }
+    rows = [(n, url.format(n), page.format(STORY, n)) for url, (size, page) in layouts.items() for n in range(size)]
+    found = with_main_text(literal_table(spark, rows, PAGES.schema))
+    assert_rows(found.select("url", "text"), [(url, f"{STORY}\nEdition {n}") for n, url, _ in rows])
+
+
 def _unmarked(story):
     return f"<div><p>Welcome to the shop</p><p>Open daily</p></div><div><p>{story}</p></div><p>Made by hand</p>"
 
@@ -80,3 +200,11 @@ def test_the_sample_crawl_gives_its_articles(spark, corpus):
 
     texts = [(page_id, url, article(page)) for page_id, url, page in duck(corpus, "FROM pages").fetchall()]
     assert_rows(jobs.page_texts(spark, corpus), [(*row, len(row[-1])) for row in texts])
+
+    # Where a host has a template, deleting that alone leaves the article.
+    pages, articles = spark.read.parquet(f"{corpus}/pages.parquet"), {page_id: text for page_id, _, text in texts}
+    templated = pages.withColumn("host", host_of()).join(learn_templates(pages), "host").dropna().collect()
+    assert len(templated) > len(texts) / 2
+    for page in templated:
+        left = remaining_blocks(Outline(page.html), {entry[:2] for entry in page.template})
+        assert "\n".join(block.text for block in left) == articles[page.page_id]

@@ -9,23 +9,16 @@ from typing import NamedTuple
 
 import xxhash
 
-PLAIN, MAIN, ARTICLE = range(3)
+from tillworth.llm.html_hints import PROSE, Hint, hint_of, names, read_attributes
 
-
-def _names(text: str) -> frozenset[str]:
-    return frozenset(text.split())
-
-
-# HTML elements, by the part that they play in a page's text.
-_PROSE = _names("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol li dl dt dd table caption thead tbody tfoot tr th td")
-_BLOCKS = _PROSE | _names(
+# HTML elements, by how they divide a page's text.
+_BLOCKS = PROSE | names(
     "html body main article section div header footer nav aside menu form fieldset legend dialog details summary "
     "figure figcaption address center hgroup"
 )
-_BREAKS = _names("br hr")
-_VOID = _names("area base col embed img input link meta param source track wbr")
-_LANDMARKS = _names("nav aside footer menu dialog")
-_CHROME = _LANDMARKS | _names("form button select label svg canvas object audio video")
+_BREAKS = names("br hr")
+_VOID = names("area base col embed img input link meta param source track wbr")
+_CONTROLS = names("input button select")
 # The open elements that a start tag closes, beside a paragraph.
 _CLOSES = {
     "li": ("li",),
@@ -35,12 +28,6 @@ _CLOSES = {
     "th": ("td", "th"),
     "tr": ("td", "th", "tr"),
 }
-# Words in a class, id or role that mark what surrounds an article.
-_CHROME_WORDS = _names(
-    "ad ads advert adverts advertisement advertising sponsor sponsored promo banner nav navbar navigation menu "
-    "breadcrumb breadcrumbs pagination masthead footer contentinfo sidebar complementary widget related share "
-    "social cookie cookies consent notice alert dialog modal popup newsletter subscribe search comment comments"
-)
 
 _MARKUP = re.compile(
     r"""<(?:!--.*?(?:-->|\Z)
@@ -49,30 +36,44 @@ _MARKUP = re.compile(
         | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
-_MAY_MARK = re.compile(r"(?:class|id|role|style)\s*=|hidden", re.IGNORECASE)
-# A class such as has-sidebar or page-with-ads describes the layout around the article, not a part of it.
-_LAYOUT_CLASS = re.compile(r"(?<![a-z])(?:has|with|no|tag|category)[-_]\S*")
+# Eight significant digits are beyond Unicode already, and Python refuses to read thousands.
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Block(NamedTuple):
     """The text between two block tags.
 
-    ``zone`` tells whether it lies in a main or an article element. ``chrome`` numbers the nearest element around it
-    that is marked as no part of the article, and is 0 if there is none.
+    Its ``mass`` is the number of its characters outside links. ``part`` numbers the nearest element around it that
+    has a hint, and ``article`` the outermost article element. Either is 0 if there is none.
     """
 
     text: str
-    zone: int
-    chrome: int
-    is_links: bool
+    mass: int
+    part: int
+    article: int
+    in_main: bool
+    is_headline: bool
+
+
+@dataclass(slots=True)
+class Part:
+    """An element with a hint: the number of the next such element around it, and the form controls directly in it."""
+
+    hint: Hint | None
+    parent: int
+    n_controls: int = 0
 
 
 class Subtree(NamedTuple):
-    """A block element with text, which covers the blocks from ``first`` up to ``end``."""
+    """A block element with text, which covers the blocks from ``first`` up to ``end``.
+
+    It is ``in_story`` within a main or article element. Outside, one with a class, an id or a hint also has a
+    ``shape``: its hash without the text.
+    """
 
     hash: int
-    is_article_prose: bool
+    in_story: bool
+    shape: int | None
     first: int
     end: int
 
@@ -80,35 +81,38 @@ class Subtree(NamedTuple):
 @dataclass(slots=True)
 class _Element:
     tag: str
-    zone: int
-    chrome: int
-    first: int
-    parts: list[str] = field(default_factory=list)
+    part: int = 0
+    article: int = 0
+    in_main: bool = False
+    first: int = 0
+    name: str = ""
+    contents: list[str] = field(default_factory=list)
+    shapes: list[str] = field(default_factory=list)
+
+    @property
+    def in_story(self) -> bool:
+        return self.in_main or self.article > 0
 
 
 class Outline:
-    """The ``blocks`` and ``subtrees`` of a page.
+    """The ``blocks``, ``parts`` and ``subtrees`` of a page. Part 0 is the page itself.
 
     A subtree's hash covers its block tags and text but no attribute or inline tag, so a menu is the same
     whichever of its entries is highlighted. Stray end tags are ignored, and open elements end with their parent.
-
-    A form, or a class such as ``content-sidebar-wrap``, may enclose the article itself. If every article element is
-    marked in such a way, ``wrapper`` is the ``chrome`` of the first that has a headline. Otherwise it is 0.
     """
 
     def __init__(self, html: str):
         self.blocks: list[Block] = []
+        self.parts = [Part(None, 0)]
         self.subtrees: list[Subtree] = []
-        self.wrapper = 0
-        self._has_unmarked_article, self._article_chrome = False, 0
-        self._chrome_numbers = count(1)
-        self._open = [_Element("", PLAIN, 0, 0)]
+        self._article_numbers = count(1)
+        self._open = [_Element("")]
         self._n_open = Counter()
         self._text: list[str] = []
-        self._in_link, self._link_chars = False, 0
+        self._in_link, self._in_code, self._link_chars = False, False, 0
         self._muted_by: list[str] = []
         self._muted_in: _Element | None = None
-        pieces = iter(_MARKUP.split(html.removeprefix("\ufeff")))
+        pieces = iter(_MARKUP.split(_LONG_REFERENCE.sub(r"&#\1", html.removeprefix("\ufeff"))))
         self._add_text(next(pieces))
         for _, slash, tag, attributes, text in zip(*[pieces] * 5, strict=True):
             if slash:
@@ -123,49 +127,52 @@ class Outline:
     def _add_text(self, text: str) -> None:
         if not self._muted_by:
             self._text.append(unescape(text))
-            self._link_chars += len(text.strip()) if self._in_link else 0
+            self._link_chars += len(self._text[-1].strip()) if self._in_link else 0
 
-    def _start(self, tag: str, attributes: str) -> None:
+    def _start(self, tag: str, attribute_text: str) -> None:
+        attributes, parent = read_attributes(attribute_text), self._open[-1]
+        if tag in _CONTROLS and attributes.get("type", "").lower() != "hidden":
+            self.parts[parent.part].n_controls += 1
         if tag in _BREAKS:
             self._flush()
         elif tag in _BLOCKS:
-            self._start_block(tag, _marks(attributes))
+            self._start_block(tag, attributes)
         elif self._muted_by:
             self._muted_by += [tag] * (tag == self._muted_by[0])
-        elif tag in _CHROME or _marks(attributes) & _CHROME_WORDS:
-            if tag not in _VOID and not attributes.endswith("/"):
-                self._muted_by, self._muted_in = [tag], self._open[-1]
+        elif tag == "code":
+            self._in_code = True
+        elif self._hint(tag, attributes, parent) in (Hint.FURNITURE, Hint.BARRED):
+            if tag not in _VOID and not attribute_text.endswith("/"):
+                self._muted_by, self._muted_in = [tag], parent
         elif tag == "a":
-            self._in_link = True
+            self._in_link = "href" in attribute_text.lower()
 
-    def _start_block(self, tag: str, marks: frozenset[str]) -> None:
+    def _start_block(self, tag: str, attributes: dict[str, str]) -> None:
         self._flush()
         while self._open[-1].tag == "p" or self._open[-1].tag in _CLOSES.get(tag, ()):
             self._close()
         parent = self._open[-1]
-        is_main = tag == "main" or "role=main" in marks
-        zone = ARTICLE if tag == "article" else max(parent.zone, MAIN if is_main else PLAIN)
-        is_site_header = zone != ARTICLE and (tag == "header" or "header" in marks)
-        is_marked = tag in _CHROME or is_site_header or bool(marks & _CHROME_WORDS) and tag not in ("html", "body")
-        chrome = next(self._chrome_numbers) if is_marked else parent.chrome
-        self._open.append(_Element(tag, zone, 0 if is_main else chrome, len(self.blocks)))
+        is_main = tag == "main" or attributes.get("role", "").lower() == "main"
+        article = parent.article or (next(self._article_numbers) if tag == "article" else 0)
+        element = _Element(tag, 0 if is_main else parent.part, article, is_main or parent.in_main, len(self.blocks))
+        if hint := self._hint(tag, attributes, element):
+            self.parts.append(Part(hint, element.part))
+            element.part = len(self.parts) - 1
+        if hint or "class" in attributes or "id" in attributes:
+            element.name = f"{attributes.get('class', '')}#{attributes.get('id', '')}"
+        self._open.append(element)
         self._n_open[tag] += 1
-        if zone == ARTICLE and not self._has_unmarked_article:
-            self._look_for_wrapper(self._open[-1], parent)
 
-    def _look_for_wrapper(self, element: _Element, parent: _Element) -> None:
-        if not element.chrome:
-            self._has_unmarked_article, self.wrapper = True, 0
-        elif parent.zone != ARTICLE:
-            self._article_chrome = element.chrome
-        elif element.tag == "h1" and not self.wrapper and not any(self._n_open[tag] for tag in _LANDMARKS):
-            self.wrapper = self._article_chrome
+    def _hint(self, tag: str, attributes: dict[str, str], around: _Element) -> Hint | None:
+        return hint_of(tag, attributes, around.in_story, self._in_code or bool(self._n_open.get("pre")))
 
     def _end(self, tag: str) -> None:
         if self._muted_by and tag == self._muted_by[0]:
             self._muted_by.pop()
         elif tag == "a":
             self._in_link = False
+        elif tag == "code":
+            self._in_code = False
         elif self._n_open.get(tag):
             while self._close() != tag:
                 pass
@@ -174,15 +181,18 @@ class Outline:
         self._flush()
         element = self._open.pop()
         self._n_open[element.tag] -= 1
-        self._in_link = False
+        self._in_link = self._in_code = False
         if element is self._muted_in:
             self._muted_by = []
-        if element.parts:
-            digest = xxhash.xxh3_64_intdigest("\0".join([element.tag, *element.parts]).encode()) >> 1
-            is_article_prose = element.zone != PLAIN and element.tag in _PROSE
-            self.subtrees.append(Subtree(digest, is_article_prose, element.first, len(self.blocks)))
+        if element.contents:
+            # A list has one shape however many entries it has.
+            shapes = sorted(set(element.shapes)) if element.tag in ("ul", "ol") else element.shapes
+            digest, shape = _hash(element.tag, *element.contents), _hash("", element.tag, element.name, *shapes)
+            own_shape = shape if element.name and not element.in_story else None
+            self.subtrees.append(Subtree(digest, element.in_story, own_shape, element.first, len(self.blocks)))
             if self._open:
-                self._open[-1].parts.append(f"<{digest}>")
+                self._open[-1].contents.append(f"<{digest}>")
+                self._open[-1].shapes.append(str(shape))
         return element.tag
 
     def _flush(self) -> None:
@@ -190,16 +200,11 @@ class Outline:
             return
         text, element = " ".join("".join(self._text).split()), self._open[-1]
         if text:
-            self.blocks.append(Block(text, element.zone, element.chrome, 3 * self._link_chars > 2 * len(text)))
-            element.parts.append(text)
+            mass = max(len(text) - self._link_chars, 0)
+            self.blocks.append(Block(text, mass, element.part, element.article, element.in_main, element.tag == "h1"))
+            element.contents.append(text)
         self._text, self._link_chars = [], 0
 
 
-def _marks(attributes: str) -> frozenset[str]:
-    """The words of an element's class, id and role. A hidden element counts as a popup."""
-    if not attributes or not _MAY_MARK.search(attributes):
-        return frozenset()
-    values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes.lower())}
-    names = _LAYOUT_CLASS.sub("", " ".join(values.get(name, "") for name in ("class", "id", "role")))
-    is_hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return frozenset([*re.findall("[a-z]+", names), f"role={values.get('role')}", *["popup"] * is_hidden])
+def _hash(*pieces: str) -> int:
+    return xxhash.xxh3_64_intdigest("\0".join(pieces).encode()) >> 1

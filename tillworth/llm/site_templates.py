@@ -1,10 +1,12 @@
 """The main text of web pages, by removing what each site repeats on page after page.
 
 One pass hashes every element subtree, and Spark counts the hashes per host. A second pass deletes the recurring
-subtrees. Markup then settles what counting cannot: rotating adverts, reader comments, and hosts with few pages.
+subtrees. Menus and adverts often change their words from page to page, so a named subtree beside the article is also
+counted by its shape: its tags and names without the text. ``tillworth.llm.articles`` then settles what counting
+cannot, such as reader comments and hosts with few pages.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -12,11 +14,13 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworth.llm.articles import article_blocks
 from tillworth.llm.frames import join_counted, join_dimension, pack, store, unpack
-from tillworth.llm.html_outline import ARTICLE, Block, Outline
+from tillworth.llm.html_outline import Block, Outline
 from tillworth.llm.shards import per_shard
 
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?(\[[^\]/]*\]|[^/?#:\s]*)"
+_PAGE_TYPE = "content binary, core binary, subtrees array<struct<hash: bigint, in_story: boolean>>"
 
 
 @dataclass(frozen=True)
@@ -32,8 +36,8 @@ class Recurrence:
 
 
 FRAME = Recurrence(pages=3, share=0.5)
-# Authors reuse their own sentences, so a paragraph inside an article is furniture only if it is all but everywhere.
-ARTICLE_PROSE = Recurrence(pages=10, share=0.95)
+# Authors reuse their own words, so a subtree of a main or article element is furniture only if all but everywhere.
+STORY = Recurrence(pages=10, share=0.95)
 
 
 def host_of(url: Column | str = "url") -> Column:
@@ -41,33 +45,41 @@ def host_of(url: Column | str = "url") -> Column:
     return F.lower(F.regexp_extract(F.coalesce(url, F.lit("")), _HOST, 1))
 
 
-def learn_templates(pages: DataFrame, frame: Recurrence = FRAME, prose: Recurrence = ARTICLE_PROSE) -> DataFrame:
-    """Per ``host``, the subtree hashes of its ``template``, null if none, and its number of pages as ``n_rows``.
+def learn_templates(pages: DataFrame, frame: Recurrence = FRAME, story: Recurrence = STORY) -> DataFrame:
+    """Per ``host``, the subtrees of its ``template``, null if none, and its number of pages as ``n_rows``.
 
-    Pages with the same text count once, so an article is not taken for a template however often it was fetched.
-    Pages without a host teach nothing. The shares bound a template's size by a multiple of the mean page's.
+    A page counts once however often it was fetched. That covers pages with the same text, and revisions: pages whose
+    URLs have one path and whose longest block is the same. A subtree outside the story ``is_firm`` if it has as many
+    pages as one inside needs. Pages without a host teach nothing. The shares bound a template's size by a multiple of
+    the mean page's.
     """
-    hashed = per_shard(_hash_pages, "content binary, subtrees array<struct<hash: bigint, is_prose: boolean>>", "html")
-    outlines = pages.select(host_of().alias("host"), hashed.alias("page"))
+    path = F.regexp_replace("url", rf"{_HOST}|(?s:[?#].*)", "")
+    hashed = per_shard(_hash_pages, _PAGE_TYPE, "html")
+    outlines = pages.select(host_of().alias("host"), path.alias("path"), hashed.alias("page"))
+    distinct = outlines.groupBy("host", "page.content").agg(
+        F.expr("min(struct(xxhash64(path, page.core) AS revised, page.subtrees)) AS page"), F.count("*").alias("n")
+    )
     different = store(
-        outlines.groupBy("host", "page.content").agg(F.min("page.subtrees").alias("subtrees"), F.count("*").alias("n"))
+        distinct.groupBy("host", "page.revised").agg(F.min("page.subtrees").alias("subtrees"), F.sum("n").alias("n"))
     )
     hosts = store(different.groupBy("host").agg(F.count("*").alias("n_different"), F.sum("n").alias("n_rows")))
     subtrees = different.where("host <> ''").select("host", F.inline("subtrees"))
-    counts = subtrees.groupBy("host", "hash", "is_prose").count()
-    repeated = join_counted(counts.where(F.col("count") >= min(frame.pages, prose.pages)), hosts, "host", "hash")
-    tally = F.col("count"), F.col("n_different")
-    recurring = repeated.where(F.when(F.col("is_prose"), prose.is_reached(*tally)).otherwise(frame.is_reached(*tally)))
-    templates = recurring.groupBy("host").agg(F.collect_list(F.struct("hash", "is_prose")).alias("template"))
+    counts = subtrees.groupBy("host", "hash", "in_story").count()
+    repeated = join_counted(counts.where(F.col("count") >= min(frame.pages, story.pages)), hosts, "host", "hash")
+    tally, in_story = (F.col("count"), F.col("n_different")), F.col("in_story")
+    recurring = repeated.where(F.when(in_story, story.is_reached(*tally)).otherwise(frame.is_reached(*tally)))
+    is_firm = (~in_story & (F.col("count") >= story.pages)).alias("is_firm")
+    templates = recurring.groupBy("host").agg(F.collect_list(F.struct("hash", "in_story", is_firm)).alias("template"))
     return store(hosts.drop("n_different").join(templates, "host", "left"))
 
 
 def with_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
     """Add each page's main ``text``, from its ``url`` and whole ``html``: one line per block, in page order.
 
-    Character references are decoded and white space is collapsed. ``templates`` may come from an earlier crawl;
-    by default they are learned from these pages. Null html gives an empty text. A page without a URL is cleaned
-    by its markup alone. Repeated rows stay repeated, and other columns pass through.
+    Character references are decoded, one beyond Unicode as U+FFFD, and white space is collapsed. ``templates`` may
+    come from an earlier crawl; by default they are learned from these pages. Null html gives an empty text. A page
+    without a URL is cleaned by its markup alone. Repeated rows stay repeated. A column named ``text`` is replaced,
+    and all others pass through. An empty table stays empty.
     """
     templates = learn_templates(pages) if templates is None else templates
     rows = join_dimension(pack(pages, host=host_of()), templates, "host", "row.url, row.html", "left")
@@ -75,22 +87,30 @@ def with_main_text(pages: DataFrame, templates: DataFrame | None = None) -> Data
     return unpack(extracted, text=F.col("text"))
 
 
-def main_text(outline: Outline, template: Collection[tuple[int, bool]] = ()) -> str:
-    """A page's text without the template's subtrees and without what its markup sets apart from the article."""
+def main_text(outline: Outline, template: Mapping[tuple[int, bool], bool] | None = None) -> str:
+    """A page's article without a template's subtrees, which are mapped to whether they are firm.
+
+    The others stay if they would take over two thirds of the text. They are then likelier a story in a few versions.
+    """
+    text = _text_without(outline, template or ())
+    if not template or all(template.values()):
+        return text
+    cautious = _text_without(outline, {subtree for subtree, is_firm in template.items() if is_firm})
+    return cautious if 3 * len(text) < len(cautious) else text
+
+
+def remaining_blocks(outline: Outline, deleted: Collection[tuple[int, bool]]) -> list[Block]:
+    """The blocks outside some subtrees, each given by its hash or shape and by whether it lies in a story."""
     deletions = [0] * (len(outline.blocks) + 1)
-    for subtree in outline.subtrees if template else ():
-        if (subtree.hash, subtree.is_article_prose) in template:
+    for subtree in outline.subtrees if deleted else ():
+        if (subtree.hash, subtree.in_story) in deleted or (subtree.shape, False) in deleted:
             deletions[subtree.first] += 1
             deletions[subtree.end] -= 1
-    depths = accumulate(deletions[:-1])
-    kept = [block for block, depth in zip(outline.blocks, depths, strict=True) if not depth]
-    readings = ([block for block in kept if block.chrome == chrome] for chrome in sorted({0, outline.wrapper}))
-    return max(map(_innermost_text, readings), key=len)
+    return [block for block, depth in zip(outline.blocks, accumulate(deletions[:-1]), strict=True) if not depth]
 
 
-def _innermost_text(blocks: Sequence[Block]) -> str:
-    zone = max((block.zone for block in blocks if not block.is_links), default=ARTICLE)
-    return "\n".join(block.text for block in blocks if block.zone == zone and (zone == ARTICLE or not block.is_links))
+def _text_without(outline: Outline, deleted: Collection[tuple[int, bool]]) -> str:
+    return "\n".join(block.text for block in article_blocks(remaining_blocks(outline, deleted), outline.parts))
 
 
 def _outline(html: bytes) -> Outline:
@@ -98,14 +118,22 @@ def _outline(html: bytes) -> Outline:
 
 
 def _hash_pages(pages: Sequence[bytes]) -> list[tuple]:
-    return [
-        (xxhash.xxh3_128_digest(main_text(outline).encode()), sorted({subtree[:2] for subtree in outline.subtrees}))
-        for outline in map(_outline, pages)
-    ]
+    return [_hash_page(_outline(html)) for html in pages]
+
+
+def _hash_page(outline: Outline) -> tuple:
+    """Digests of the page's own idea of its article and of that one's longest block, and the subtrees to count."""
+    article = article_blocks(outline.blocks, outline.parts)
+    lines, chosen = [block.text.encode() for block in article], set(article)
+    n_chosen = [0, *accumulate(block in chosen for block in outline.blocks)]
+    beside = (own.shape for own in outline.subtrees if own.shape and n_chosen[own.first] == n_chosen[own.end])
+    counted = {(subtree.hash, subtree.in_story) for subtree in outline.subtrees} | {(shape, False) for shape in beside}
+    longest = max(lines, key=len, default=b"")
+    return xxhash.xxh3_128_digest(b"\n".join(lines)), xxhash.xxh3_64_digest(longest), sorted(counted)
 
 
 def _extract_pages(pages: Sequence[bytes], templates: Sequence[list[dict] | None]) -> list[str]:
     return [
-        main_text(_outline(html), {(subtree["hash"], subtree["is_prose"]) for subtree in template or ()})
+        main_text(_outline(html), {(entry["hash"], entry["in_story"]): entry["is_firm"] for entry in template or ()})
         for html, template in zip(pages, templates, strict=True)
     ]
