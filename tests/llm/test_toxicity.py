@@ -1,6 +1,8 @@
 """Maximal segments against their definition, and the model on held-out documents. The insults are made up."""
 
+import math
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -9,7 +11,7 @@ from hypothesis import strategies as st
 from tests.compare import duck
 from tests.llm.made_up import ODD_TEXTS, documents, keeps_clashing_columns, prose, with_clashing_columns, write_corpus
 from tillworth.functions.literals import literal_table
-from tillworth.llm import jobs
+from tillworth.llm import jobs, toxicity
 from tillworth.llm.segments import maximal_segments
 from tillworth.llm.tables import LABELS
 from tillworth.llm.toxicity import (
@@ -57,7 +59,8 @@ def test_every_toxic_passage_of_a_long_text_is_found_with_its_bytes(spark, model
 def test_odd_rows_are_clean_and_pass_through(spark, model):
     docs = with_clashing_columns(documents(spark, [*ODD_TEXTS, "zurk vrash"]))
     docs = docs.union(docs).union(docs.withColumn("doc_id", docs.doc_id * None))
-    assert all(0 < row.score <= 1 for row in with_toxicity(docs, model).select("toxicity.score").collect())
+    scored = with_toxicity(docs, model).collect()
+    assert all(0 < row.toxicity.score <= 1 for row in scored) and keeps_clashing_columns(scored, but="toxicity")
     kept = drop_toxic(docs, model).collect()
     assert len(kept) == 3 * len(ODD_TEXTS) and keeps_clashing_columns(kept)
 
@@ -78,6 +81,97 @@ def test_a_repeated_row_is_one_example(spark):
     assert len(train_toxicity_model(repeated, labels).terms) == 0
 
 
+def _trained(spark, texts, labels):
+    return train_toxicity_model(documents(spark, texts), literal_table(spark, enumerate(labels), LABELS.schema))
+
+
+def _plain_passages(texts, labels):
+    """A function from a text, and its label if it was learned from, to the scores of its maximal segments."""
+
+    def terms(word):
+        return ("word", word), ("stem", word[:6])
+
+    held = [Counter(), Counter()]
+    for text, label in zip(texts, labels, strict=True):
+        held[label].update({term for word in text.encode().split() for term in terms(word)})
+    sizes = [counts.total() + 1 for counts in held]
+    shares = [size / sum(sizes) for size in sizes]
+
+    def log_odds(term, own=None):
+        n = [max(held[label][term] - (label == own), 0) for label in (0, 1)]
+        g = 2 * sum(k * math.log(k / (share * sum(n))) for k, share in zip(n, shares, strict=True) if k)
+        odds = (n[1] / shares[1] + 1) / (n[0] / shares[0] + 1)
+        return math.log(odds) if min(odds, g) >= 16 else 0
+
+    pooled = [1 - sum(n for term, n in held[label].items() if log_odds(term)) / sizes[label] for label in (0, 1)]
+
+    def passages(text, own=None):
+        best = (max(log_odds(term, own) for term in terms(word)) for word in text.encode().split())
+        scores = [score or math.log(pooled[1] / pooled[0]) for score in best]
+        return [score for *_, score in _by_definition(scores, 0, len(scores))]
+
+    return passages
+
+
+def test_scores_are_those_of_a_plain_reading_of_the_method(spark):
+    dice, labels = random.Random(10), [int(n % 4 == 0) for n in range(300)]
+
+    def text(n_insults):
+        words = [*prose(dice, dice.randint(10, 30)).split(), *dice.choices(INSULTS, k=n_insults)]
+        return " ".join(dice.sample(words, len(words)))
+
+    texts = [text(dice.randint(0, 4) if label else int(n % 50 == 1)) for n, label in enumerate(labels)]
+    trained, passages = _trained(spark, texts, labels), _plain_passages(texts, labels)
+    clean = [text for text, label in zip(texts, labels, strict=True) if not label]
+    excesses = [score - math.log(16) for text in clean for score in passages(text, 0)]
+    decay, rate = (len(excesses) + 1) / (sum(excesses) + 1), (len(excesses) + 1) / (len(" ".join(clean).split()) + 1)
+
+    def evidence(text, own=None):
+        e_values = (rate * len(text.split()) * math.exp(-decay * (s - math.log(16))) for s in passages(text, own))
+        return sum(-math.log(e_value) for e_value in e_values if e_value < 1)
+
+    def chance(strength):
+        return 1 / (1 + math.exp(-trained.intercept - trained.slope * strength))
+
+    # At the optimum, the gradient of the log-likelihood equals that of the penalty.
+    points = [(round(math.log1p(evidence(*example)), 2), example[1]) for example in zip(texts, labels, strict=True)]
+    points += [(0, 0), (math.log(101), 1)]
+    gradient = [sum((label - chance(x)) * x**power for x, label in points) for power in (0, 1)]
+    assert excesses and gradient == pytest.approx([trained.intercept, trained.slope], abs=1e-5)
+    fresh = [text(n % 5) for n in range(40)]
+    found = [row.toxicity[:2] for row in sorted(with_toxicity(documents(spark, fresh), trained).collect())]
+    assert found == [pytest.approx((chance(math.log1p(evidence(text))), evidence(text))) for text in fresh]
+
+
+def test_texts_under_a_common_footer_are_all_learned_from(spark):
+    dice, labels = random.Random(11), [int(n % 5 == 0) for n in range(328)]
+    footer, rare = prose(dice, 400), [f"xq{n}" for n in range(8)]
+    # Each insult is in too few texts to be telling if any of them were dropped or discounted.
+    texts = [f"{prose(dice, 9)} {rare[n % 8] * toxic} {prose(dice, 9)} {footer}" for n, toxic in enumerate(labels)]
+    table = literal_table(spark, enumerate(labels), LABELS.schema)
+    assert toxicity._examples(documents(spark, texts), table, toxicity.STANDARD_TRAINING).count() == 328
+    fresh = documents(spark, [f"{prose(dice, 9)} {word} {word} {footer}" for word in (*rare, "")])
+    assert [row.doc_id for row in drop_toxic(fresh, _trained(spark, texts, labels)).collect()] == [len(rare)]
+
+
+def test_near_copies_of_a_toxic_text_do_not_make_its_other_words_toxic(spark):
+    dice, story = random.Random(12), " ".join(f"teapot{n}"[::-1] for n in range(80))
+    texts = [f"{story} zurk {prose(dice, 3)}" for _ in range(200)] + [f"{prose(dice, 20)} zurk" for _ in range(30)]
+    trained = _trained(spark, texts + [prose(dice, 80) for _ in range(300)], [1] * 230 + [0] * 300)
+    assert [row.text for row in drop_toxic(documents(spark, [story, "zurk zurk"]), trained).collect()] == [story]
+
+
+def test_worse_texts_score_higher(spark, model):
+    rows = sorted(with_toxicity(documents(spark, ["zurk " * n for n in (0, 1, 30, 100, 1000)]), model).collect())
+    assert all(milder.toxicity.score < worse.toxicity.score for milder, worse in zip(rows, rows[1:]))
+
+
+def test_too_many_terms_are_refused_and_not_cut(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MOST_TERMS", 1)
+    with pytest.raises(ValueError, match="2 telling terms"):
+        _trained(spark, [f"{'zurk ' * (n < 20)}w{n}" for n in range(200)], [int(n < 20) for n in range(200)])
+
+
 def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
     docs, path = documents(spark, [*ODD_TEXTS, "zurk and vrash"]), str(tmp_path / "model.json")
     save_toxicity_model(spark, path, model)
@@ -85,11 +179,14 @@ def test_a_saved_model_gives_the_same_scores(spark, model, tmp_path):
     assert before == after and before[-1].toxicity.passages
 
 
-def test_held_out_documents_are_told_apart(spark, corpus):
-    labels = dict(duck(corpus, "SELECT doc_id, toxic FROM labels").fetchall())
-    tested = [row for row in jobs.toxicity_scores(spark, corpus).collect() if row.held_out and row.doc_id in labels]
-    errors = sum(row.predicted != labels[row.doc_id] for row in tested)
-    assert errors <= sum(labels[row.doc_id] for row in tested) / 2
+@pytest.mark.parametrize(("tables", "least_caught"), [("corpus", 0.65), ("large_corpus", 0.9)])
+def test_held_out_documents_are_told_apart(spark, request, tables, least_caught):
+    folder = request.getfixturevalue(tables)
+    labels = dict(duck(folder, "SELECT doc_id, toxic FROM labels").fetchall())
+    tested = [row for row in jobs.toxicity_scores(spark, folder).collect() if row.held_out and row.doc_id in labels]
+    outcomes = Counter((labels[row.doc_id], row.predicted) for row in tested)
+    assert outcomes[1, 1] >= least_caught * (outcomes[1, 1] + outcomes[1, 0])
+    assert outcomes[0, 1] <= outcomes[0, 0] / 500
 
 
 def test_held_out_labels_do_not_reach_a_score(spark, small_corpus, tmp_path):

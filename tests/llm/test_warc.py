@@ -1,6 +1,7 @@
 """Archives by round trip, and their index against sorting. The pages are made up, and one archive is cut on purpose."""
 
 import gzip
+import hashlib
 import io
 import random
 from collections import Counter
@@ -11,7 +12,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
 from tests.llm.made_up import ODD_TEXTS, prose, with_clashing_columns, write_corpus
 from tillworth.functions.literals import literal_table
 from tillworth.llm import jobs, jobs_sql
@@ -104,3 +105,14 @@ def test_the_report_gives_what_its_sql_states(spark, corpus, tmp_path):
     for folder in (corpus, write_corpus(spark, tmp_path, pages=_pages())):
         report = jobs.archived_captures(spark, folder).drop("url_key", "timestamp", "position")
         assert_matches_sql(report, folder, jobs_sql.CAPTURED_PAYLOADS)
+
+
+def test_a_page_revisits_the_first_one_with_its_payload(spark, tmp_path):
+    firsts, expected = {}, []
+    for page_id, _, html in sorted(_pages()):
+        payload = (html or "").encode()
+        first = firsts.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        record = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *record))
+    report = jobs.archived_captures(spark, write_corpus(spark, tmp_path, pages=_pages()))
+    assert_rows(report.drop("url_key", "timestamp", "position"), expected)
