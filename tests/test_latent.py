@@ -1,5 +1,8 @@
 """The latent purchase and spend models, on made-up customers who behave exactly as the models assume."""
 
+import json
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -131,3 +134,12 @@ def test_one_time_buyers_without_amounts_get_no_value(spark, tmp_path):
     folder = write_tables(tmp_path, transaction_lines=[sale(n, n, 20170101 + 100 * n, None) for n in range(12)])
     values = probabilistic_clv(spark, folder).toPandas()
     assert values.expected_value.isna().all() and values.expected_purchases.between(0, 0.01).all()
+
+
+def test_the_saved_model_names_the_parameters_that_ran_into_the_limit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillworth.operators.latent._LOG_PARAMETER_LIMIT", 3.0)
+    alike = [sale(n, n % 5, 20170101 + 100 * (n // 5), 1) for n in range(30)]
+    probabilistic_clv(spark, write_tables(tmp_path / "in", transaction_lines=alike), str(tmp_path / "out"))
+    saved = json.loads((tmp_path / "out" / "latent_model.json").read_text())
+    extreme = [name for name, value in saved["coefficients"].items() if abs(math.log(value)) == pytest.approx(3)]
+    assert saved["at_limit"] == extreme != []

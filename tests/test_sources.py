@@ -17,7 +17,7 @@ from tillworth.schemas import EXPORT_ARCHIVE
 from tillworth.sources.export_files import number_lines, restore_exports, scan_exports
 from tillworth.sources.models import load_coefficients, save_coefficients
 from tillworth.sources.output import Output, run_together
-from tillworth.sources.scratch import materialize, scratch_folder, scratch_scope, shared_folder
+from tillworth.sources.scratch import iterate, materialize, scratch_folder, scratch_scope, shared_folder
 from tillworth.sources.tables import DamagedLogError, MissingColumnsError, read_delimited, read_log, read_table
 
 
@@ -166,3 +166,17 @@ def test_a_scope_removes_only_the_folders_made_inside_it(spark):
         inside = [scratch_folder(spark), *run_together(spark, lambda: scratch_folder(spark))]
     after = scratch_folder(spark)
     assert [Path(folder).exists() for folder in (before, *inside, after)] == [True, False, False, True]
+
+
+def test_a_loop_keeps_only_its_latest_table_and_hands_that_to_the_scope_around_it(spark):
+    def halve(table):
+        if table.count() > 1:
+            halved = materialize(table.selectExpr("id div 2 AS id").distinct())
+            written.append(Path(halved.inputFiles()[0].removeprefix("file:")))
+            return halved
+
+    with scratch_scope():
+        written = []
+        assert_rows(iterate(spark.range(8), halve), [(0,)])
+        assert [path.exists() for path in written] == [False, False, True]
+    assert not written[-1].exists()

@@ -9,6 +9,7 @@ from tests import made_up
 from tests.compare import assert_matches_sql, assert_rows
 from tests.made_up import COMMA_HEADER, TAB_HEADER, write_tables
 from tests.stops import stop_before_commit
+from tillworth import Settings
 from tillworth.plans import exports_sql
 from tillworth.sources.models import save_coefficients
 from tillworth.sources.stored import StoredTable
@@ -80,6 +81,12 @@ def test_feed_streams(spark, tmp_path, job, table, sql):
     assert_matches_sql(result, source, sql)
 
 
+def test_alerts_do_not_go_on_under_another_churn_limit(spark, empty, tmp_path):
+    stop_before_commit("winback_alerts", partial(feed.stream_winback_alerts, spark, empty, str(tmp_path)))
+    with pytest.raises(FileExistsError, match="after 8 months"):
+        feed.stream_winback_alerts(spark, empty, str(tmp_path), Settings(churn_after=3))
+
+
 def test_export_files_are_loaded_once_as_they_arrive(spark, tmp_path):
     def single_lines(delimiter):
         return [line for line in made_up.damaged_lines(delimiter) if "\n" not in line and "\r" not in line]
