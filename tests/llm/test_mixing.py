@@ -1,8 +1,11 @@
 """Apportionment against handing out seats one by one, and mixes against their recipes."""
 
+import math
 import random
+import re
 from collections import Counter
 from fractions import Fraction
+from itertools import cycle, islice
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,21 +15,29 @@ from tests.llm.made_up import ODD_TEXTS, keeps_clashing_columns, prose, with_cla
 from tillworth.functions.literals import literal_table
 from tillworth.llm import jobs, jobs_sql
 from tillworth.llm.apportionment import with_seats
-from tillworth.llm.mixing import Recipe, mixed_documents, with_mix
+from tillworth.llm.mixing import Recipe, mixed_documents, plan_mix
 
 SCHEMA = "doc_id bigint, source string, text string"
 
 
+def _seats(votes, size):
+    seats = [0] * len(votes)
+    for _ in range(size if any(votes) else 0):
+        seats[max(range(len(votes)), key=lambda party: Fraction(votes[party]) / (2 * seats[party] + 1))] += 1
+    return seats
+
+
 def test_seats_go_to_the_highest_quotients(spark):
     dice, expected = random.Random(5), []
     for house in range(60):
         votes = [dice.choice((0, 1, 3, 3, 9, dice.randrange(10_000))) for _ in range(dice.randint(1, 12))]
-        size, seats = dice.choice((0, 1, 7, 500)), [0] * len(votes)
-        for _ in range(size if any(votes) else 0):
-            seats[max(range(len(votes)), key=lambda party: Fraction(votes[party], 2 * seats[party] + 1))] += 1
+        size = dice.choice((0, 1, 7, 500))
+        seats = _seats(votes, size)
         expected += [(house, party, votes[party], size, seats[party]) for party in range(len(votes))]
     parties = literal_table(spark, [row[:-1] for row in expected], "house int, party int, votes bigint, size bigint")
     assert_rows(with_seats(parties, "votes", F.col("size"), "party", ["house"]), expected)
+    largest = [row for row in expected if row[0] == max(expected, key=lambda row: (row[3], row[1]))[0]]
+    assert_rows(with_seats(parties.where(parties.house == largest[0][0]), "votes", F.col("size"), "party"), largest)
 
 
 def test_a_capped_source_passes_its_excess_on_by_weight(spark):
@@ -34,9 +45,9 @@ def test_a_capped_source_passes_its_excess_on_by_weight(spark):
     sizes = {"B": 10, "a": 40, "é": 30, None: 20}
     docs = literal_table(spark, [(n, source, "w " * size) for n, (source, size) in enumerate(sizes.items())], SCHEMA)
     expected = [("B", 20.0, 20), ("a", 60.0, 60), ("é", 30.0, 30), (None, 40.0, 40)]
-    assert_rows(with_mix(docs).select("source", "mix.target", "mix.taken"), expected)
-    named = Recipe(weights={"a": 1, None: 3}, volume=0.2)
-    assert_rows(with_mix(docs, named).select("source", "mix.taken"), [("B", 0), ("a", 5), ("é", 0), (None, 15)])
+    assert_rows(plan_mix(docs).select("source", "target", "taken"), expected)
+    named = Recipe(weights={"a": 1, None: 3}, volume=0.2, block_tokens=5)
+    assert_rows(plan_mix(docs, named).select("source", "taken"), [("B", 0), ("a", 5), ("é", 0), (None, 15)])
 
 
 @pytest.fixture(scope="module")
@@ -49,23 +60,64 @@ def uneven(spark):
 
 @pytest.mark.parametrize("volume", [0.5, 1.5])
 def test_sources_reach_their_targets_and_no_document_exceeds_its_limit(uneven, volume):
-    rows = with_mix(uneven, Recipe(volume=volume)).collect()
-    assert len(rows) == uneven.count() and keeps_clashing_columns(rows)
-    assert all(0 <= row.mix.taken <= 2 * row.mix.size for row in rows)
-    taken, targets = Counter(), {row.source: row.mix.target for row in rows}
+    rows = plan_mix(uneven, Recipe(volume=volume)).collect()
+    assert len(rows) == uneven.count()
+    assert all(0 <= row.taken <= 2 * row.size for row in rows)
+    taken, targets = Counter(), {row.source: row.target for row in rows}
     for row in rows:
-        taken[row.source] += row.mix.taken
-    assert taken == pytest.approx(targets, rel=2e-3, abs=1)
-    assert sum(targets.values()) == pytest.approx(volume * sum(row.mix.size for row in rows))
-    written = Counter()
-    for row in mixed_documents(uneven, Recipe(volume=volume)).collect():
+        taken[row.source] += row.taken
+    assert taken == pytest.approx(targets, rel=2e-3, abs=Recipe.block_tokens / 2)
+    assert sum(targets.values()) == pytest.approx(volume * sum(row.size for row in rows))
+    written, mix = Counter(), mixed_documents(uneven, Recipe(volume=volume)).collect()
+    for row in mix:
         written[row.source] += len(row.text.encode().split())
-    assert written == taken
+    assert written == taken and keeps_clashing_columns(mix, but="use_no")
+
+
+def test_the_blocks_taken_are_those_of_walking_each_ring_token_by_token(spark):
+    dice, recipe = random.Random(7), Recipe(block_tokens=7, docs_per_shard=25, max_epochs=2.5)
+    docs = literal_table(spark, [(n, dice.choice("aaabbc"), "w " * dice.randrange(30)) for n in range(300)], SCHEMA)
+    draws = docs.selectExpr("doc_id", "xxhash64(42, doc_id, text) AS draw")
+    rows = plan_mix(docs, recipe).join(draws, "doc_id").collect()
+    shards = spark.range(12).selectExpr("explode(array('a', 'b', 'c')) AS source", "id")
+    lots = {(source, n): lot for source, n, lot in shards.selectExpr("*", "xxhash64(42, source, id)").collect()}
+    targets, expected = dict(sorted((row.source, row.target) for row in rows)), Counter()
+    n_blocks = int(1.5 * sum(row.size for row in rows) / 7 + 0.5)
+    for source, blocks in zip(targets, _seats(list(targets.values()), n_blocks), strict=True):
+        own = sorted((row for row in rows if row.source == source), key=lambda row: row.draw)
+        rings = [[] for _ in range(math.ceil(len(own) / 25))]
+        for row in own:
+            rings[row.draw % len(rings)] += [(row.doc_id, token) for token in range(row.size)]
+        for n, (ring, quota) in enumerate(zip(rings, _seats(list(map(len, rings)), blocks), strict=True)):
+            start = lots[source, n] % math.ceil(len(ring) / 7) * 7
+            expected.update(islice(cycle(ring), start, start + min(7 * quota, int(2.5 * len(ring)))))
+    assert Counter((row.doc_id, token) for row in rows for part in row.spans for token in range(*part)) == expected
+
+
+def test_a_tiny_source_does_not_change_the_size_of_a_block(spark):
+    rows = [(n, "ab"[n % 2], "w " * 37) for n in range(600)] + [(600, "tiny", "two words")]
+    planned = plan_mix(literal_table(spark, rows, SCHEMA), Recipe(volume=0.7, block_tokens=512))
+    assert_rows(planned.groupBy("source").sum("taken"), [("a", 21 * 512), ("b", 9 * 512), ("tiny", 0)])
+
+
+def test_texts_stay_put_under_a_small_plan_and_move_once_under_a_large_one(spark, uneven, tmp_path, request):
+    uneven.write.parquet(str(tmp_path / "docs"))
+
+    def mix():
+        mixed = mixed_documents(spark.read.parquet(str(tmp_path / "docs")))
+        plan = mixed._jdf.queryExecution().executedPlan().toString()
+        assert "Python" not in plan
+        return len(re.findall(r"Exchange hashpartitioning.*\n.*row#", plan)), Counter(mixed.collect())
+
+    shuffles, rows = mix()
+    request.getfixturevalue("cluster_like")
+    moved_shuffles, moved_rows = mix()
+    assert (shuffles, moved_shuffles) == (0, 1) and moved_rows == rows
 
 
 def test_the_choice_follows_the_seed_and_not_the_partitioning(uneven):
     def choice(docs, seed):
-        return Counter(with_mix(docs, Recipe(volume=0.5, seed=seed)).select("doc_id", "text", "mix.taken").collect())
+        return Counter(plan_mix(docs, Recipe(volume=0.5, seed=seed)).select("doc_id", "size", "taken").collect())
 
     assert choice(uneven.repartition(5), 1) == choice(uneven, 1) != choice(uneven, 2)
 

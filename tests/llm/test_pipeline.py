@@ -1,13 +1,27 @@
 """The pipeline on a corpus with planted faults, and everything on empty tables. Insults and credentials are made up."""
 
 import random
+from collections import Counter
 
 import pytest
 
 import corpus_pipeline
-from tests.llm.made_up import ODD_TEXTS, document_rows, documents, prose, write_corpus
-from tillworth.llm import jobs
+from tests.llm.made_up import (
+    ODD_TEXTS,
+    document_rows,
+    documents,
+    keeps_clashing_columns,
+    prose,
+    with_clashing_columns,
+    write_corpus,
+)
+from tests.stops import Stopped
+from tillworth.functions.literals import literal_table
+from tillworth.llm import jobs, model_jobs
+from tillworth.llm.decontamination import CUT_MARK
+from tillworth.llm.secret_scan import REDACTED
 from tillworth.llm.tables import DOCUMENTS
+from tillworth.sources import files
 
 
 def test_each_stage_catches_what_was_planted_for_it(spark, tmp_path):
@@ -46,6 +60,51 @@ def test_each_stage_catches_what_was_planted_for_it(spark, tmp_path):
     assert mixed_words == pytest.approx(1.5 * n_words, rel=2e-3)
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES, ids=[name for name, _ in corpus_pipeline.STAGES])
+def test_a_stage_copes_with_nulls_long_texts_repeated_rows_and_clashing_names(spark, tmp_path, name, stage):
+    dice = random.Random(20)
+    question, long = prose(dice, 25), prose(dice, 100_000)
+    examples = [f"{prose(dice, 20)} {'zurk vrash ' * (n % 5 == 0)}{prose(dice, 5)}" for n in range(200)]
+    labels = [(n, int(n % 5 == 0)) for n in range(200)]
+    folder = write_corpus(spark, tmp_path, documents=document_rows(examples), labels=labels, benchmark=[("", question)])
+    tail = f"{long} {'zurk vrash ' * 5}{question} password=madeup12345"
+    rows = [(1, None), (2, ""), (3, "twice here"), (3, "twice here"), (None, "no id"), (4, long), (5, tail)]
+    docs = literal_table(spark, [(*row, None, None, None) for row in rows], DOCUMENTS.schema)
+    kept = stage(spark, with_clashing_columns(docs), folder).collect()
+    assert keeps_clashing_columns(kept, but="use_no" if name == "mixing" else None)
+
+    found = Counter((row.doc_id, row.text) for row in kept)
+    expected = {
+        "toxicity": rows[:-1],
+        "near_duplicates": [rows[0], *rows[3:-1]],
+        "decontamination": [*rows[:-1], (5, tail.replace(question, CUT_MARK))],
+        "secrets": [*rows[:-1], (5, tail.replace("madeup12345", REDACTED))],
+    }
+    if name in expected:
+        assert found == Counter(expected[name])
+    else:
+        assert {doc_id for doc_id, _ in found} == {3, None, 4, 5} and found[3, "twice here"] in (2, 4)
+        n_words, mixed_words = (sum(len((text or "").split()) for _, text in own) for own in (rows, found.elements()))
+        assert mixed_words == pytest.approx(1.5 * n_words, abs=10)
+
+
+def test_undeclared_columns_reach_the_stages_and_a_stop_after_the_rename_does_no_harm(spark, tmp_path, monkeypatch):
+    folder, output, rename = write_corpus(spark, tmp_path / "in"), str(tmp_path / "out"), files.rename
+    licensed = documents(spark, "ab").selectExpr("*", "'open' AS license")
+    licensed.write.mode("overwrite").parquet(f"{folder}/documents.parquet")
+
+    def rename_and_stop(spark, path, new_path):
+        rename(spark, path, new_path)
+        if new_path.endswith("/only"):
+            raise Stopped
+
+    monkeypatch.setattr(files, "rename", rename_and_stop)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("only", lambda _spark, docs, _folder: docs)])
+    with pytest.raises(Stopped):
+        corpus_pipeline.run(spark, folder, output)
+    assert sorted(corpus_pipeline.run(spark, folder, output).collect()) == sorted(licensed.collect())
+
+
 def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
     folder, output = write_corpus(spark, tmp_path / "in", documents=document_rows("abc")), str(tmp_path / "out")
     first = ("first", lambda _spark, docs, _folder: docs.where("doc_id > 0"))
@@ -76,6 +135,12 @@ def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, mo
         jobs.near_duplicate_classes,
         jobs.secret_findings,
         jobs.archived_captures,
+        jobs.document_fingerprints,
+        model_jobs.whitened_vectors,
+        model_jobs.whitening_report,
+        model_jobs.ranked_documents,
+        model_jobs.language_model_fit,
+        model_jobs.document_languages,
         corpus_pipeline.run,
     ],
     ids=lambda job: job.__name__,

@@ -1,4 +1,4 @@
-"""Sainte-Laguë apportionment of whole seats, for many houses at once."""
+"""Sainte-Laguë apportionment of whole seats, for one house of any size or for many houses at once."""
 
 from collections.abc import Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworth.llm.frames import pack, unpack
+from tillworth.operators.ranking import with_row_number
 
 
 def with_seats(
@@ -18,21 +19,29 @@ def with_seats(
     Seats are not handed out one by one. Rounding every party's share of a slightly smaller house gives seats
     that it is sure of, and of a slightly larger house the most it can get. Only the quotients between the two,
     about one per party, are ranked. So the work follows the number of parties, whatever the number of seats.
+
+    The parties of a named ``house`` meet in one task. Without one, the whole table is ranked in slices.
     """
-    in_house = Window.partitionBy(*house)
-    share = F.coalesce(F.try_divide(votes, F.sum(votes).over(in_house)), F.lit(0.0))
-    slack = F.count("*").over(in_house) / 2 + 1
+
+    def house_sum(frame: DataFrame, value: Column | str, keys: Sequence[str]) -> Column:
+        return F.sum(value).over(Window.partitionBy(*keys)) if house else F.lit(frame.agg(F.sum(value)).first()[0] or 0)
+
+    share = F.coalesce(F.try_divide(votes, house_sum(parties, votes, house)), F.lit(0.0))
+    slack = house_sum(parties, F.lit(1), house) / 2 + 1
     bounded = pack(
         parties,
         size=house_seats,
         sure=F.floor(share * F.greatest(house_seats - slack, F.lit(0)) + 0.5),
         most=F.floor(share * (house_seats + slack) + 0.5),
     )
-    in_house = Window.partitionBy(*(f"row.{column}" for column in house))
-    claims = bounded.withColumn("open", F.col("size") - F.sum("sure").over(in_house)).selectExpr(
+    packed_house = [f"row.{column}" for column in house]
+    claims = bounded.withColumn("open", F.col("size") - house_sum(bounded, "sure", packed_house)).selectExpr(
         "*", "explode_outer(IF(most > sure, sequence(sure, most - 1), NULL)) AS held"
     )
-    by_quotient = in_house.orderBy(F.expr(f"row.{votes} / (2 * held + 1)").desc_nulls_last(), f"row.{tie_break}")
-    ranked = claims.withColumn("rank", F.row_number().over(by_quotient))
+    by_quotient = [F.expr(f"row.{votes} / (2 * held + 1)").desc_nulls_last(), f"row.{tie_break}"]
+    if house:
+        ranked = claims.withColumn("rank", F.row_number().over(Window.partitionBy(*packed_house).orderBy(*by_quotient)))
+    else:
+        ranked = with_row_number(claims, by_quotient, "rank")
     won = ranked.groupBy("row", "sure").agg(F.expr("count_if(held IS NOT NULL AND rank <= open) AS won"))
     return unpack(won, **{name: F.col("sure") + F.col("won")})

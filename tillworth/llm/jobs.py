@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from tillworth.llm.capture_index import index_captures
 from tillworth.llm.decontamination import WINDOW_WORDS, with_benchmark_overlap
 from tillworth.llm.frames import text_bytes
-from tillworth.llm.mixing import STANDARD_RECIPE, Recipe, with_mix
+from tillworth.llm.mixing import STANDARD_RECIPE, Recipe, plan_mix
 from tillworth.llm.near_duplicates import find_duplicates
+from tillworth.llm.neighbours import likeness_report, with_next_sketch
 from tillworth.llm.repeats import MIN_BYTES, with_repeated_spans
 from tillworth.llm.secret_scan import BASE_RULES, with_secrets
 from tillworth.llm.similarity import STANDARD_SIMILARITY, Similarity
@@ -74,8 +75,8 @@ def repeated_passages(spark: SparkSession, source: str, min_bytes: int = MIN_BYT
 
 def source_mix(spark: SparkSession, source: str, recipe: Recipe = STANDARD_RECIPE) -> DataFrame:
     """Say how many words of each document a mix of the sources takes."""
-    planned = with_mix(read_table(spark, source, DOCUMENTS), recipe)
-    return planned.select("doc_id", "mix.size", "mix.source_size", "mix.target", "mix.taken", "source")
+    planned = plan_mix(read_table(spark, source, DOCUMENTS), recipe)
+    return planned.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
 def is_held_out() -> Column:
@@ -119,6 +120,11 @@ def _toxicity_report(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     )
 
 
+def document_fingerprints(spark: SparkSession, source: str) -> DataFrame:
+    """Fingerprint every document, and estimate how much it shares with the next one by descending id."""
+    return likeness_report(with_next_sketch(read_table(spark, source, TEXTS)))
+
+
 def token_counts(spark: SparkSession, source: str, tokenizer: str | None = None, cache: str | None = None) -> DataFrame:
     """Count every document's tokens. Name a ``cache`` folder to keep the counts for later runs."""
     docs = read_table(spark, source, TEXTS)

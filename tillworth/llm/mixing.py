@@ -3,7 +3,10 @@
 Blocks are apportioned to the sources by their targets, and each source's blocks to its shards by their sizes,
 both by the Sainte-Laguë rule. A shard lays its documents out in a seeded order, as a ring, and takes its quota of
 consecutive blocks from a seeded start. Going round the ring again is another epoch, so repeats are as even as
-they can be, and at most two documents of a shard are cut.
+they can be, and at most two different documents of a shard are cut.
+
+All that is planned on the documents' sizes. What comes of it is one row per shard, which says in which documents
+its run of blocks starts and ends. From that row a document can tell its own part, so no text is ever sorted.
 """
 
 import math
@@ -15,15 +18,17 @@ from pyspark.sql import functions as F
 
 from tillworth.functions.literals import array_literal
 from tillworth.llm.apportionment import with_seats
-from tillworth.llm.frames import join_counted, pack, store, unpack, unpack_edited
-from tillworth.llm.shards import per_shard
+from tillworth.llm.frames import fits_broadcast, join_counted, join_dimension, pack, store, unpack_edited
 from tillworth.llm.spans import covered, span
+from tillworth.operators.ranking import with_row_number
 from tillworth.settings import setting
 
-# Blocks shrink until the smallest target holds this many, so that rounding to blocks costs it under a thousandth.
-_LEAST_BLOCKS = 1024
 # Beyond this number a source's shards grow instead, which bounds the parties of one apportionment.
-_MOST_SHARDS = 100_000
+_MOST_SHARDS = 4096
+_ROUNDING = 1e-14
+_TOKEN = r"\S+"
+# Repeated rows share one place on their ring. Only the task that read them tells them apart.
+_SPREAD = "place, spark_partition_id()"
 
 
 @dataclass(frozen=True)
@@ -33,12 +38,15 @@ class Recipe:
     ``weights`` gives each source's weight by name, where a source that is not named weighs nothing. A sequence is
     instead repeated over the sources in code point order, null last. The mix has ``volume`` times the tokens of
     the corpus. No source gives more than ``max_epochs`` times its own, and the others make up for that by weight.
+
+    A block has ``block_tokens`` whatever the data. A source comes within about one block of its target, and one at
+    its limit within half a block for each of its shards. The default keeps even a source of a few pages near it.
     """
 
     weights: Mapping[str | None, float] | Sequence[float] = setting((5, 2, 1), "weights by source, or a list to repeat")
     volume: float = setting(1.5, "tokens of the mix, as a multiple of those of the corpus")
     max_epochs: float = setting(2.0, "most times that a source is used")
-    block_tokens: int = setting(2048, "most tokens in a block")
+    block_tokens: int = setting(10, "tokens in a block")
     docs_per_shard: int = 250
     seed: int = setting(42, "seed of the choice of blocks")
 
@@ -53,97 +61,142 @@ class Recipe:
 STANDARD_RECIPE = Recipe()
 
 
-def with_mix(docs: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> DataFrame:
-    """Add the struct ``mix``: what the recipe takes of each document, by its ``doc_id``, ``source`` and ``text``.
+def plan_mix(docs: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> DataFrame:
+    """What the recipe takes of each row, by its ``doc_id``, ``source`` and ``text``, which is read once.
 
-    It has the document's ``size``, its source's ``source_size`` and ``target``, the token ``spans`` taken, one for
-    each use, and their total, ``taken``. The choice depends on the rows and the seed, not on their partitioning.
+    Beside the first two, a row has its ``size``, its source's ``source_size`` and ``target``, the token ``spans``
+    taken, one for each use, and their total, ``taken``. The choice depends on the rows and the seed, not on their
+    partitioning, and equal quotients go to the source that sorts first.
 
-    A null text has size 0 and is never taken. The null source is a source like any other. Repeated rows are
-    separate documents, a ``doc_id`` may be null, and other columns pass through.
+    A null text has size 0 and is never taken. The null source is a source like any other, and a ``doc_id`` may be
+    null. Repeated rows are separate documents that all give the same part, to the nearest token. Other columns are
+    ignored, and an empty table gives an empty one.
     """
-    taken = covered(F.col("spans")).alias("taken")
-    return unpack(_plan(docs, recipe), mix=F.struct("size", "source_size", "target", taken, "spans"))
+    plan = _Plan(docs, recipe)
+    planned = plan.with_runs(plan.sizes).select("doc_id", "source", "size", "source_size", "target", _taken_spans())
+    return planned.withColumn("taken", covered(F.col("spans")))
 
 
 def mixed_documents(docs: DataFrame, recipe: Recipe = STANDARD_RECIPE) -> DataFrame:
-    """The mix itself: one row for each use of a document, numbered by ``use_no``, with the ``text`` that it takes."""
-    uses = _plan(docs, recipe).select("row", "size", F.posexplode("spans").alias("use_no", "span"))
-    tokens = F.regexp_extract_all("row.text", F.lit(r"\S+\s*"), 0)
+    """The mix that ``plan_mix`` describes: one row for each use of a document, with the ``text`` that it takes.
+
+    ``use_no`` numbers a document's uses, in place of any column of that name. Other columns pass through. The texts
+    stay where they are read if the plan is within Spark's broadcast threshold, and are otherwise shuffled once.
+    """
+    plan, rows = _Plan(docs, recipe), pack(docs, **_placing(recipe))
+    if fits_broadcast(plan.sources) and fits_broadcast(plan.runs):
+        # A run knows the sizes of the documents that it cuts. Any other is taken whole, and may count as one token.
+        cut = (F.when(F.col("place") == F.col(f"{end}.place"), F.col(f"{end}.size")) for end in ("opening", "closing"))
+        size = F.coalesce(*cut, F.col("row.text").rlike(_TOKEN).cast("bigint"), F.lit(0))
+        planned = plan.with_runs(rows).withColumn("size", size).withColumn("spans", _taken_spans())
+    else:
+        item = F.struct("stratum", "place").alias("item")
+        parts = plan.with_runs(plan.items).select(item, F.col("copies").alias("n_rows"), "size", _taken_spans())
+        planned = join_counted(rows.select("row", "place", item), store(parts), "item", _SPREAD)
+    uses = planned.select("row", "size", F.posexplode("spans").alias("use_no", "span"))
+    tokens = F.regexp_extract_all("row.text", F.lit(rf"{_TOKEN}\s*"), 0)
     part = F.array_join(F.slice(tokens, F.expr("int(span.start) + 1"), F.expr("int(span.end - span.start)")), "")
     text = F.when(F.expr("span.end - span.start < size"), part).otherwise(F.col("row.text"))
     return unpack_edited(uses, text, use_no=F.col("use_no") + 1)
 
 
-def _plan(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    size = per_shard(lambda texts: [len(text.split()) for text in texts], "bigint", "text")
-    rows = pack(docs, stratum=F.struct("source"), draw=F.xxhash64(F.lit(recipe.seed), "doc_id", "text"), size=size)
-    sizes = store(rows.drop("row"))
-    sources = store(_source_quotas(sizes, recipe))
-
-    def sharded(frame: DataFrame) -> DataFrame:
-        joined = join_counted(frame, sources, "stratum", "draw")
-        return joined.withColumn("shard", F.struct("stratum", F.pmod("draw", "n_shards").alias("number")))
-
-    shards = sharded(sizes).groupBy("stratum", "shard", "blocks").agg(F.sum("size").alias("ring"))
-    quotas = with_seats(shards, "ring", F.col("blocks"), "shard", house=["stratum"], name="quota")
-    laid_out = Window.partitionBy("shard").orderBy("draw", "row.doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        sharded(rows)
-        .withColumn("offset", F.sum("size").over(laid_out) - F.col("size"))
-        .join(store(quotas.select("shard", "ring", "quota")), "shard")
-        .withColumn("spans", _taken_spans(recipe))
-    )
+def _placing(recipe: Recipe) -> dict[str, Column]:
+    draw = F.xxhash64(F.lit(recipe.seed), "doc_id", "text").alias("draw")
+    return {"stratum": F.struct("source"), "place": F.struct(draw, F.octet_length("text").alias("n_bytes"))}
+
+
+def _taken_spans() -> Column:
+    """The part of a document that its shard's run covers on each lap."""
+    size, place = F.col("size"), F.col("place")
+
+    def tokens_before(point: Column) -> Column:
+        return F.when(place < point["place"], size).when(place == point["place"], point["token"]).otherwise(0)
+
+    def on_lap(lap: Column) -> Column:
+        start = F.when(lap == 0, tokens_before(F.col("opening"))).otherwise(0)
+        return span(start, F.when(lap == F.col("last_lap"), tokens_before(F.col("closing"))).otherwise(size))
+
+    parts = F.transform(F.sequence(F.lit(0), "last_lap"), on_lap)
+    return F.filter(parts, lambda part: part["start"] < part["end"]).alias("spans")
+
+
+class _Plan:
+    """The stored ``sizes`` of the rows, the quotas of the ``sources``, and the ``runs`` that their shards take."""
+
+    def __init__(self, docs: DataFrame, recipe: Recipe):
+        size = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(_TOKEN)).cast("bigint").alias("size")
+        self.sizes = store(docs.select("doc_id", "source", "text", size).withColumns(_placing(recipe)).drop("text"))
+        places = self.sizes.groupBy("stratum", "place")
+        self.items = places.agg(F.max("size").alias("size"), F.count("*").alias("copies"))
+        self.sources = store(_source_quotas(self.sizes, recipe))
+        self.runs = store(self._choose_runs(recipe))
+
+    def with_runs(self, rows: DataFrame) -> DataFrame:
+        """Join rows by their ``stratum`` and ``place`` to their source and to their shard's run."""
+        return join_dimension(self._sharded(rows), self.runs, "shard", _SPREAD)
+
+    def _sharded(self, rows: DataFrame) -> DataFrame:
+        joined = join_dimension(rows, self.sources, "stratum", _SPREAD).drop("n_rows")
+        return joined.withColumn("shard", F.struct("stratum", F.pmod("place.draw", "n_shards").alias("number")))
+
+    def _choose_runs(self, recipe: Recipe) -> DataFrame:
+        """Per shard, the points of the ring at which its run is ``opening`` and, on its ``last_lap``, ``closing``."""
+        shards = self._sharded(self.sizes).groupBy("stratum", "shard", "blocks").agg(F.sum("size").alias("ring"))
+        quotas = with_seats(shards, "ring", F.col("blocks"), "shard", house=["stratum"], name="quota")
+        ring, block = F.greatest("ring", F.lit(1)), recipe.block_tokens
+        start = F.pmod(F.xxhash64(F.lit(recipe.seed), "shard"), F.ceil(ring / block)) * block
+        end = start + F.least(F.col("quota") * block, F.floor(F.col("ring") * recipe.max_epochs))
+        last_lap = F.floor(end / ring).alias("last_lap")
+        bounds = quotas.select("shard", start.alias("start"), (end % ring).alias("end"), last_lap)
+
+        extent = F.col("copies") * F.col("size")
+        so_far = Window.partitionBy("shard").orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+        laid_out = self._sharded(self.items).withColumn("offset", F.sum(extent).over(so_far) - extent)
+
+        def point(position: str) -> Column:
+            into = F.col(position) - F.col("offset")
+            token = F.floor(into / F.col("copies") + 0.5).alias("token")
+            return F.max(F.when(into.between(0, extent - 1), F.struct("place", "size", token)))
+
+        return (
+            laid_out.join(store(bounds), "shard")
+            .groupBy("shard", "last_lap")
+            .agg(F.sum("copies").alias("n_rows"), point("start").alias("opening"), point("end").alias("closing"))
+        )
 
 
 def _source_quotas(sizes: DataFrame, recipe: Recipe) -> DataFrame:
-    """Each source's ``target`` in tokens and quota of ``blocks``. These windows span one row per source."""
+    """Each source's ``target`` in tokens and quota of ``blocks``. There may be as many sources as documents."""
     totals = sizes.groupBy("stratum").agg(F.count("*").alias("n_rows"), F.sum("size").alias("source_size"))
-    weighted = totals.withColumn("weight", _weight(recipe.weights)).withColumn(
+    ranked = with_row_number(totals, [F.asc_nulls_last("stratum.source")], "rank")
+    weighted = ranked.withColumn("weight", _weight(recipe.weights)).withColumn(
         "cap", F.when(F.col("weight") > 0, F.col("source_size") * float(recipe.max_epochs)).otherwise(0.0)
     )
-    # Sources reach their caps in this order. Suppose that those before a row are capped and the rest share what is
-    # left: no such guess gives more tokens per unit of weight than the true one.
-    before = "OVER (ORDER BY try_divide(cap, weight), stratum ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    left = f"{float(recipe.volume)!r}D * sum(source_size) OVER () - coalesce(sum(cap) {before}, 0)"
-    guess = f"try_divide({left}, sum(weight) OVER () - coalesce(sum(weight) {before}, 0))"
-    finest = f"floor(min(nullif(target, 0)) OVER () / {_LEAST_BLOCKS})"
-    targets = (
-        weighted.withColumn("guess", F.expr(guess))
-        .withColumn("target", F.expr("least(cap, weight * max(guess) OVER ())"))
-        .withColumn("block_tokens", F.expr(f"greatest(least({finest}, {recipe.block_tokens}), 1)"))
-        .withColumn("all_blocks", F.expr("floor(sum(target) OVER () / block_tokens + 0.5)"))
-    )
-    return with_seats(targets, "target", F.col("all_blocks"), "stratum", name="blocks").selectExpr(
-        "stratum",
-        "n_rows",
-        "source_size",
-        "target",
-        "block_tokens",
-        "blocks",
-        f"least(ceil(n_rows / {recipe.docs_per_shard}), {_MOST_SHARDS}) AS n_shards",
-    )
+    n_tokens, all_caps = (total or 0 for total in weighted.agg(F.sum("source_size"), F.sum("cap")).first())
+    wanted = min(recipe.volume * n_tokens, all_caps)
+    targets = weighted.withColumn("target", F.least("cap", F.col("weight") * _tokens_per_weight(weighted, wanted)))
+    n_blocks = F.lit(math.floor(wanted / recipe.block_tokens + 0.5))
+    n_shards = f"least(ceil(n_rows / {recipe.docs_per_shard}), {_MOST_SHARDS}) AS n_shards"
+    quotas = with_seats(targets, "target", n_blocks, "rank", name="blocks")
+    return quotas.selectExpr("stratum", "n_rows", "source_size", "target", "blocks", n_shards)
+
+
+def _tokens_per_weight(sources: DataFrame, wanted: float) -> float:
+    """Share out by weight what the sources at their ``cap`` leave, until that brings no further one to its cap."""
+    level = 0.0
+    while True:
+        is_capped = F.col("cap") <= F.col("weight") * level
+        sums = F.sum(F.when(is_capped, F.col("cap")).otherwise(0.0)), F.sum(F.when(~is_capped, F.col("weight")))
+        given, open_weight = sources.agg(*sums).first()
+        if not open_weight or (raised := (wanted - given) / open_weight) <= level * (1 + _ROUNDING):
+            return level
+        level = raised
 
 
 def _weight(weights: Mapping[str | None, float] | Sequence[float]) -> Column:
     source = F.col("stratum.source")
     if not isinstance(weights, Mapping):
-        place = F.row_number().over(Window.orderBy(source.asc_nulls_last())) - 1
-        return F.get(array_literal(weights, "double"), place % len(weights))
+        return F.get(array_literal(weights, "double"), ((F.col("rank") - 1) % len(weights)).cast("int"))
     named = {name: weight for name, weight in weights.items() if name is not None}
     by_name = F.map_from_arrays(array_literal(named, "string"), array_literal(named.values(), "double"))
     return F.coalesce(F.when(source.isNull(), weights.get(None)), F.try_element_at(by_name, source), F.lit(0.0))
-
-
-def _taken_spans(recipe: Recipe) -> Column:
-    """The parts of a document, at ``offset`` on its shard's ring, that the shard's blocks cover on each lap."""
-    ring, size, block = F.col("ring"), F.col("size"), F.col("block_tokens")
-    start = F.pmod(F.xxhash64(F.lit(recipe.seed), "shard"), F.greatest(F.ceil(ring / block), F.lit(1))) * block
-    end = start + F.least(F.col("quota") * block, F.floor(ring * recipe.max_epochs))
-
-    def on_lap(lap: Column) -> Column:
-        origin = F.col("offset") + lap * ring
-        return span(F.greatest(start - origin, F.lit(0)), F.least(end - origin, size))
-
-    laps = F.sequence(F.lit(0), F.lit(math.ceil(recipe.max_epochs)))
-    return F.filter(F.transform(laps, on_lap), lambda part: part["start"] < part["end"])
