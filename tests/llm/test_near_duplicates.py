@@ -6,12 +6,14 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 
 from tests.compare import assert_rows, duck
 from tests.llm.made_up import ODD_TEXTS, documents, keeps_clashing_columns, prose, with_clashing_columns
 from tillworth.functions.literals import literal_table
 from tillworth.llm import jobs, tiles
+from tillworth.llm.bitmap_filter import Bitmaps, bitmap
 from tillworth.llm.components import connected_components
 from tillworth.llm.near_duplicates import drop_near_duplicates, find_duplicates
 from tillworth.llm.prefix_filter import shared_prefixes
@@ -87,7 +89,7 @@ def test_classes_are_those_of_comparing_all_pairs_even_in_small_tiles(spark):
     texts += [_edited(dice, base, dice.randint(1, 5)) for _ in range(120)]
     texts += [f"{passage} {prose(dice, dice.randint(5, 30))}" for _ in range(80)] + [prose(dice, 9)] * 300
     dice.shuffle(texts)
-    found = find_duplicates(documents(spark, texts), Similarity(tile_bytes=30_000))
+    found = find_duplicates(documents(spark, texts), Similarity(tile_bytes=30_000, crowd_probes=32))
     members, links, classes = sorted(found.members.collect()), found.links.collect(), _classes(texts)
     assert [row[:2] for row in members] == list(enumerate(classes))
 
@@ -120,23 +122,44 @@ def test_the_prefix_filter_keeps_every_near_pair_together_and_little_else(spark)
     assert len(near) > 100 and near <= together and len(together) < len(pairs) / 5
 
 
-def test_twice_the_templated_texts_bring_twice_the_rows_and_texts_to_tiles(spark, monkeypatch):
+def test_a_bitmap_never_understates_a_similarity_and_hardly_overstates_a_high_one():
+    dice = random.Random(19)
+    base, line = prose(dice, 260).split(), prose(dice, 6)
+    plain = [_edited(dice, " ".join(base[: dice.randint(250, 260)] + [line]), dice.randrange(8)) for _ in range(40)]
+    texts = [*plain, *(f"{text} {f'{line} ' * dice.choice((2, 50))}" for text in plain[:9]), line, f"{line} " * 9, "a"]
+    shard = profiles([text.encode() for text in texts], 5)
+    bitmaps = Bitmaps(list(map(bitmap, shard)))
+    bounds = np.array([bitmaps.most_similarity(one, np.arange(len(texts))) for one in range(len(texts))])
+    excess = bounds - [[probability_jaccard(one, other) for other in shard] for one in shard]
+    assert excess.min() > -1e-12 and excess[:40, :40].mean() < 0.015
+
+
+def _edition(base, n):
+    """Eight words are changed, at the values of a parabola. So two editions share at most two of those places."""
+    words = base.split()
+    for x in range(8):
+        words[5 + 55 * x + 5 * ((n + n // 11 * x + n // 121 * x * x) % 11)] = f"edition{n}"
+    return " ".join(words)
+
+
+def test_twice_the_texts_of_a_crowd_bring_twice_the_rows_to_panels_and_tiles(spark, monkeypatch):
     dice, dealt = random.Random(18), Counter()
-    template, map_tiles = prose(dice, 100), tiles._map_tiles
+    template, base, map_groups = prose(dice, 100), prose(dice, 500), tiles._map_groups
+    assert 0.7 < _similarity(_weights(_edition(base, 0)), _weights(_edition(base, 1))) < 0.8
 
-    def counting(tiled, *others):
-        dealt[size, "text" in tiled.columns] += tiled.count()
-        return map_tiles(tiled, *others)
+    def counting(rows, *others):
+        dealt[size, "text" in rows.columns] += rows.count()
+        return map_groups(rows, *others)
 
-    monkeypatch.setattr(tiles, "_map_tiles", counting)
-    for size in (600, 1200):
+    monkeypatch.setattr(tiles, "_map_groups", counting)
+    for size in (400, 800):
+        texts = [text for n in range(size) for text in (f"{template} {prose(dice, 50)}", _edition(base, n))]
         # Every text has a twin, so none can be ruled out for having shingles that no other has.
-        texts = [f"{template} {prose(dice, 50)}" for _ in range(size)]
         docs = documents(spark, [*texts, *(f"{text} again" for text in texts)])
-        members = find_duplicates(docs, Similarity(tile_bytes=100_000)).members
-        assert_rows(members.select("doc_id", "class_id"), [(n, n % size) for n in range(2 * size)])
-    assert all(dealt[1200, has_text] < 2.4 * dealt[600, has_text] for has_text in (False, True))
-    assert dealt[1200, True] < 1.2 * 2400
+        kept = drop_near_duplicates(docs, Similarity(tile_bytes=100_000, crowd_probes=32))
+        assert_rows(kept.select("doc_id"), zip(range(2 * size)))
+    assert all(dealt[800, has_text] < 2.4 * dealt[400, has_text] for has_text in (False, True))
+    assert dealt[800, True] < 1.2 * docs.count()
 
 
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):

@@ -6,12 +6,12 @@ if their exact probability Jaccard similarity reaches the threshold. A class is
 The pairs of a bucket are never listed, and no bucket is capped:
 
 1. Its members are compared with one hub, which settles a group of near copies in linear time.
-2. Where that leaves many members outside the hub's class, as a template does, the exact ``prefix_filter`` breaks
-   the crowd up by its rare shingles, again in linear time.
+2. Where that leaves thousands of members outside the hub's class, as a template does, the exact ``prefix_filter``
+   breaks the crowd up by its rare shingles, again in linear time.
 3. The members still outside are compared with all the others of their circle.
 
-Every comparison looks at signatures before it fetches a text. The classes are those that comparing all pairs of
-every bucket would give.
+Every comparison looks at signatures and at the exact ``bitmap_filter`` before it sends a text to a tile. The classes
+are those that comparing all pairs of every bucket would give.
 """
 
 from collections.abc import Sequence
@@ -22,6 +22,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillworth.llm.bitmap_filter import BITMAP_TYPE, bitmap
 from tillworth.llm.components import connected_components
 from tillworth.llm.frames import content_digest, join_counted, pack, row_key, sieve, store, text_bytes
 from tillworth.llm.prefix_filter import shared_prefixes
@@ -31,9 +32,6 @@ from tillworth.llm.similarity import STANDARD_SIMILARITY, Similarity
 from tillworth.llm.tiles import likely_members, verified_links
 from tillworth.operators.joins import join_large
 
-# Up to this many probes, comparing each with its whole circle is less work than filtering. The classes are the same.
-FEW_PROBES = 32
-
 
 class Duplicates(NamedTuple):
     """The ``members`` and ``links`` that ``find_duplicates`` describes."""
@@ -122,7 +120,7 @@ def _search(docs: DataFrame, similarity: Similarity) -> _Search:
     )
     named = texts.where("node IS NOT NULL")
     circles = _around_hubs(_telling_buckets(named, similarity), "bucket")
-    contents = _fetch(docs, named.select("node", "signed.signature"), circles)
+    contents = _fetch(docs, named.select("node", "signed.signature"), circles, similarity)
 
     def compare(members: DataFrame) -> DataFrame:
         likely = likely_members(join_large(members, contents.drop("text"), "node"), similarity)
@@ -176,12 +174,14 @@ def _around_hubs(entries: DataFrame, group: str) -> DataFrame:
     return store(joined.select("hub", "node").distinct())
 
 
-def _fetch(docs: DataFrame, signed: DataFrame, circles: DataFrame) -> DataFrame:
-    """The ``signature``, ``text`` and ``n_bytes`` of the circles' members. Other documents stay where they are read."""
+def _fetch(docs: DataFrame, signed: DataFrame, circles: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``signature``, ``text``, ``n_bytes`` and ``bitmap`` of the circles' members. Other documents stay put."""
     candidates = join_large(signed, circles, "node", "left_semi")
     wanted, _ = sieve(docs.select(row_key().alias("node"), text_bytes().alias("text")), circles, "node")
     fetched = join_large(wanted.dropDuplicates(["node"]), candidates, "node")
-    return store(fetched.withColumn("n_bytes", F.length("text")))
+    width = similarity.shingle_words
+    bitmaps = per_shard(lambda texts: list(map(bitmap, profiles(texts, width))), BITMAP_TYPE, "text")
+    return store(fetched.withColumns({"n_bytes": F.length("text"), "bitmap": bitmaps}))
 
 
 def _pooled(circles: DataFrame, roots: DataFrame, least_size: int) -> DataFrame:
@@ -197,7 +197,7 @@ def _pooled(circles: DataFrame, roots: DataFrame, least_size: int) -> DataFrame:
 def _without_crowds(members: DataFrame, roots: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
     """Replace the circles that have many probes by circles of those of their texts that share a rare shingle."""
     sizes = members.groupBy("circle").agg(F.count("*").alias("n_rows"), F.count_if("is_probe").alias("n_probes"))
-    sizes, is_crowd = store(sizes), F.col("n_probes") > FEW_PROBES
+    sizes, is_crowd = store(sizes), F.col("n_probes") > similarity.crowd_probes
     if sizes.where(is_crowd).isEmpty():
         return members
     sized = join_counted(members, sizes, "circle", "node")

@@ -17,7 +17,9 @@ class Similarity:
 
     A signature has ``bands`` times ``band_rows`` registers. ``miss_chance`` is what each of the two filters
     before verification may lose of the pairs right at the threshold; above it, the loss falls off steeply.
-    ``tile_bytes`` bounds the text that is compared at once.
+
+    The last two affect only the work. ``tile_bytes`` bounds the text that is compared at once. Up to ``crowd_probes``
+    unsettled texts of a bucket are screened against each other, which is then cheaper than counting their shingles.
     """
 
     threshold: float = setting(0.8, "probability Jaccard similarity from which texts are near duplicates")
@@ -26,6 +28,7 @@ class Similarity:
     band_rows: int = setting(4, "registers in a band")
     miss_chance: float = setting(2e-5, "share of the pairs right at the threshold that a filter may lose")
     tile_bytes: int = 1 << 20
+    crowd_probes: int = 2048
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.bands, self.band_rows, self.tile_bytes) < 1:

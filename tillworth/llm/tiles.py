@@ -1,20 +1,21 @@
 """Comparing the probes of each circle of texts with its other members, in tiles of bounded size.
 
-A circle's probes are cut into rows and all its members into columns, so every pair with a probe meets in a tile.
-Tiles are first filled with signatures only. A text is sent just to those in which its signature found a likely
-partner. Pairs are never listed: a tile reports only links that join two of its classes.
+A circle's probes are cut into rows and all its members into columns, so every pair with a probe has one tile. Pairs
+are first screened without their texts, by signature and by the exact ``bitmap_filter``. That takes so few bytes that
+a large circle is screened in panels of many tiles. A text is then sent just to the tiles in which it has a partner
+left. Pairs are never listed: a tile reports only links that join two of its classes.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from itertools import groupby
 from operator import itemgetter
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworth.llm.bitmap_filter import Bitmaps
 from tillworth.llm.frames import join_counted, sieve, store
 from tillworth.llm.probminhash import probability_jaccard, profiles
 from tillworth.llm.shards import SHARD_BYTES, bounded, map_rows
@@ -26,23 +27,18 @@ from tillworth.operators.ranking import shuffle_width
 _ROW_BYTES = 4096
 # A column need weigh no more than this many times the probes, since sending those once more then costs little.
 _COLUMN_PER_PROBES = 32
+# A large circle is spread over this many panels a side, and over more only if one would have too many tiles a side.
+_PANELS_A_SIDE = 8
+_MOST_TILES_A_SIDE = 16
 
-
-class _Tile(NamedTuple):
-    """The columns of one tile's rows."""
-
-    tile: Sequence[int]
-    node: Sequence[dict]
-    label: Sequence[dict]
-    is_probe: Sequence[bool]
-    signature: Sequence[bytes]
-    text: Sequence[bytes] = ()
+# The rows of a panel or tile, in the order of their nodes, by column name.
+_Columns = dict[str, Sequence]
 
 
 def likely_members(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Deal each ``circle`` to tiles, and keep a ``node`` wherever its ``signature`` is near one of another ``class``.
+    """Each ``node`` with the tiles of its ``circle`` in which it may have a near duplicate of another ``class``.
 
-    The members also have ``is_probe`` and ``n_bytes``. A circle without probes makes no tiles.
+    The members also have ``is_probe``, ``signature``, ``bitmap`` and ``n_bytes``. No probes make no tiles.
     """
     members = store(members.withColumn("weight", F.col("n_bytes") + _ROW_BYTES))
     probes, everyone = F.sum(F.when(F.col("is_probe"), F.col("weight"))), F.sum("weight")
@@ -51,73 +47,93 @@ def likely_members(members: DataFrame, similarity: Similarity) -> DataFrame:
         F.ceil(probes / similarity.tile_bytes).alias("rows"),
         F.ceil(everyone / F.least(_COLUMN_PER_PROBES * probes, F.lit(similarity.tile_bytes))).alias("columns"),
     )
+    side = f"least({{0}}, greatest({_PANELS_A_SIDE}, ceil({{0}} / {_MOST_TILES_A_SIDE})))".format
     placed = join_counted(members, store(layouts), "circle", "node").selectExpr(
         "*",
-        "IF(is_probe, pmod(xxhash64(node), rows), NULL) AS own_row",
-        "pmod(xxhash64(1, node), columns) AS own_column",
+        "IF(is_probe, pmod(xxhash64(node), rows), NULL) AS row",
+        "pmod(xxhash64(1, node), columns) AS column",
+        f"{side('rows')} AS height",
+        f"{side('columns')} AS width",
     )
-    # A member goes to all tiles of its column, and a probe also to all of its row.
-    down = "transform(sequence(0L, rows - 1), r -> struct(circle, r AS row, own_column AS column))"
-    across = "transform(sequence(0L, columns - 1), c -> struct(circle, own_row AS row, c AS column))"
-    tiled = placed.selectExpr("*", f"explode(array_union({down}, IF(is_probe, {across}, array()))) AS tile").selectExpr(
-        "xxhash64(tile) AS tile", "node", "class AS label", "tile.row <=> own_row AS is_probe", "signature"
+    # A member goes to all panels that hold its column, and a probe also to all that hold its row.
+    down = "transform(sequence(0L, height - 1), y -> struct(y AS y, column % width AS x))"
+    across = "IF(is_probe, transform(sequence(0L, width - 1), x -> struct(row % height AS y, x AS x)), array())"
+    panels = placed.selectExpr("*", f"inline(array_union({down}, {across}))").selectExpr(
+        "xxhash64(circle, y, x) AS panel",
+        *("circle", "row", "column", "node", "class", "signature", "bitmap"),
+        "row % height <=> y AS is_probe",
+        "column % width = x AS is_target",
     )
-    return _map_tiles(tiled, partial(_screen, similarity), tiled.schema.simpleString())
+    schema = panels.select("row", "column", "circle", "node", "class", "is_probe").schema.simpleString()
+    screened = _map_groups(panels, partial(_screen, similarity), schema)
+    return store(screened.selectExpr("xxhash64(circle, row, column) AS tile", "node", "class", "is_probe"))
 
 
 def verified_links(likely: DataFrame, contents: DataFrame, similarity: Similarity) -> DataFrame:
     """Links enough to join the class of every probe among ``likely_members`` to that of each of its near duplicates.
 
-    ``contents`` has each ``node`` and its ``text``. A link is ``one`` node, the ``other`` and their ``similarity``.
+    ``contents`` has each ``node`` with its ``text``, ``signature`` and ``bitmap``. A link is ``one`` node, the
+    ``other`` and their ``similarity``.
     """
-    wanted, _ = sieve(contents.select("node", "text"), likely, "node")
-    node_type = likely.schema["node"].dataType.simpleString()
-    return _map_tiles(
-        join_large(likely, wanted, "node").select(*_Tile._fields),
-        partial(_link, similarity),
-        f"one {node_type}, other {node_type}, similarity double",
-    )
-
+    wanted, _ = sieve(contents, likely, "node")
+    tiles = join_large(likely, wanted, "node").select(*likely.columns, "signature", "bitmap", "text")
+    node = likely.schema["node"].dataType.simpleString()
+    return store(_map_groups(tiles, partial(_link, similarity), f"one {node}, other {node}, similarity double"))
 
-def _map_tiles(tiled: DataFrame, work: Callable[[_Tile], Iterator[tuple]], schema: str) -> DataFrame:
-    def over_tiles(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
-        tiles = (_Tile(*zip(*tile, strict=True)) for _, tile in groupby(rows, itemgetter(0)))
-        return bounded((row for tile in tiles for row in work(tile)), lambda _: _ROW_BYTES, SHARD_BYTES)
 
-    dealt = tiled.repartition(shuffle_width(tiled), "tile").sortWithinPartitions("tile", "node")
-    return store(map_rows(dealt, over_tiles, schema))
+def _map_groups(rows: DataFrame, work: Callable[[_Columns], Iterator[tuple]], schema: str) -> DataFrame:
+    """Apply ``work`` to the rows of each value of the first column."""
+    names = rows.columns
 
+    def over_groups(stream: Iterator[tuple]) -> Iterator[list[tuple]]:
+        groups = (dict(zip(names, zip(*own, strict=True), strict=True)) for _, own in groupby(stream, itemgetter(0)))
+        return bounded((row for group in groups for row in work(group)), lambda _: _ROW_BYTES, SHARD_BYTES)
 
-def _class_numbers(tile: _Tile) -> np.ndarray:
-    numbers = {}
-    return np.array([numbers.setdefault(tuple(label.values()), len(numbers)) for label in tile.label])
-
+    dealt = rows.repartition(shuffle_width(rows), names[0]).sortWithinPartitions(names[0], "node")
+    return map_rows(dealt, over_groups, schema)
 
-def _partners(similarity: Similarity, tile: _Tile, classes: np.ndarray) -> Iterator[tuple[int, list[int]]]:
-    """Each probe with the members of other classes whose signatures are near its own, the nearest first."""
-    registers = np.frombuffer(b"".join(tile.signature), np.uint8).reshape(len(classes), -1)
-    is_open = np.ones(len(classes), bool)
-    for probe in np.flatnonzero(tile.is_probe).tolist():
-        is_open[probe] = False
-        agreement = np.count_nonzero(registers == registers[probe], axis=1)
-        likely = np.flatnonzero((agreement >= similarity.shared_registers) & is_open & (classes != classes[probe]))
-        if len(likely):
-            yield probe, likely[np.argsort(-agreement[likely], kind="stable")].tolist()
 
+def _class_numbers(group: _Columns) -> np.ndarray:
+    numbers = {}
+    return np.array([numbers.setdefault(tuple(node.values()), len(numbers)) for node in group["class"]])
 
-def _screen(similarity: Similarity, tile: _Tile) -> Iterator[tuple]:
-    pairs = _partners(similarity, tile, _class_numbers(tile))
-    for member in {member for probe, likely in pairs for member in (probe, *likely)}:
-        yield tuple(column[member] for column in tile[:-1])
 
+def _partners(
+    similarity: Similarity, group: _Columns, classes: np.ndarray, is_target: np.ndarray, probes_back: np.ndarray
+) -> Iterator[tuple[int, np.ndarray]]:
+    """Each probe with the targets of other classes that neither screen rules out, the likeliest first.
 
-def _link(similarity: Similarity, tile: _Tile) -> Iterator[tuple[dict, dict, float]]:
-    classes, read = _class_numbers(tile), profiles(tile.text, similarity.shingle_words)
-    for probe, likely in _partners(similarity, tile, classes):
-        for other in likely:
+    Where a target ``probes_back``, the pair is left to the earlier of the two.
+    """
+    registers = np.frombuffer(b"".join(group["signature"]), np.uint8).reshape(len(classes), -1)
+    bitmaps, places = Bitmaps(group["bitmap"]), np.arange(len(classes))
+    for probe in np.flatnonzero(group["is_probe"]).tolist():
+        others = np.flatnonzero(is_target & (classes != classes[probe]) & ~(probes_back & (places < probe)))
+        others = others[np.count_nonzero(registers[others] == registers[probe], axis=1) >= similarity.shared_registers]
+        if len(others):
+            bounds = bitmaps.most_similarity(probe, others)
+            n_likely = np.count_nonzero(bounds >= similarity.threshold - 2 * ROUNDING)
+            yield probe, others[np.argsort(-bounds, kind="stable")[:n_likely]]
+
+
+def _screen(similarity: Similarity, panel: _Columns) -> Iterator[tuple]:
+    rows, columns, is_probe_in = panel["row"], np.array(panel["column"]), {}
+    roles = np.array(panel["is_target"]), np.not_equal(rows, None)
+    for probe, likely in _partners(similarity, panel, _class_numbers(panel), *roles):
+        for column, other in zip(columns[likely].tolist(), likely.tolist(), strict=True):
+            is_probe_in[rows[probe], column, probe] = True
+            is_probe_in.setdefault((rows[probe], column, other), False)
+    for (row, column, member), is_probe in is_probe_in.items():
+        yield row, column, panel["circle"][member], panel["node"][member], panel["class"][member], is_probe
+
+
+def _link(similarity: Similarity, tile: _Columns) -> Iterator[tuple[dict, dict, float]]:
+    classes, read = _class_numbers(tile), profiles(tile["text"], similarity.shingle_words)
+    for probe, likely in _partners(similarity, tile, classes, np.ones(len(read), bool), np.array(tile["is_probe"])):
+        for other in likely.tolist():
             if classes[other] == classes[probe]:
                 continue
             exact = probability_jaccard(read[probe], read[other])
             if exact >= similarity.threshold - ROUNDING:
                 classes[classes == classes[other]] = classes[probe]
-                yield tile.node[probe], tile.node[other], min(exact, 1.0)
+                yield tile["node"][probe], tile["node"][other], min(exact, 1.0)
