@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from tillworth.llm.frames import pack, store, unpack
 from tillworth.llm.segments import maximal_segments
-from tillworth.llm.shards import SHARD_BYTES, map_rows, per_shard, text_shards
+from tillworth.llm.shards import map_rows, per_shard, text_shards
 from tillworth.llm.words import Words, hash_each, scramble, shingle_hashes, split_words
 from tillworth.operators.sampling import sample_rows
 from tillworth.settings import setting
@@ -283,7 +283,7 @@ def _count_terms(rows: Iterator[tuple]) -> Iterator[pa.RecordBatch]:
     def batch(terms: np.ndarray, contexts: pa.Array, toxic: np.ndarray, clean: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch({"term": terms, "context": contexts, "toxic": toxic, "clean": clean})
 
-    for texts, labels, families in text_shards(rows, 2 * SHARD_BYTES):
+    for texts, labels, families in text_shards(rows):
         words = split_words(texts)
         hashes, owners, n_words = _terms(words), words.owners(), max(len(words.ids), 1)
         terms, numbers = np.unique(hashes, return_inverse=True)
