@@ -32,6 +32,7 @@ from tillworth.settings import setting
 MOST_LANGUAGES = 256
 MOST_LEXICON_ENTRIES = 20_000_000
 
+_SPARE_DRAWS = 100
 _RUNS_PER_PART = 4096
 _RUNS_PER_STEP = 64
 _LEAST_STEPS = 32
@@ -91,11 +92,15 @@ def _sample(docs: DataFrame, training: LanguageTraining) -> tuple[list[str], np.
     n_texts = dict(sorted(draws.groupBy("lang").count().take(MOST_LANGUAGES + 1)))
     if len(n_texts) > MOST_LANGUAGES:
         raise ValueError(f"The column lang has more than {MOST_LANGUAGES} values, too many for one model.")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    drawn = draws.withColumn("place", place).where(F.col("place") <= training.max_per_language)
-    limits = [(label, *row) for label, row in enumerate(sorted(drawn.groupBy("lang").max("draw").collect()))]
-    limits = F.broadcast(literal_table(docs.sparkSession, limits, "label int, lang string, last_draw bigint"))
-    chosen = labelled.join(limits, "lang").where("draw <= last_draw").dropDuplicates(["label", "draw"])
+    numbered = ((label, *counted) for label, counted in enumerate(n_texts.items()))
+    languages = F.broadcast(literal_table(docs.sparkSession, numbered, "label int, lang string, n_texts bigint"))
+    # Draws are uniform, so a language's least ones are all but surely among these few. Only those need ranking.
+    is_early = (F.col("draw") / 2.0**64 + 0.5) * F.col("n_texts") <= 2 * training.max_per_language + _SPARE_DRAWS
+    place = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
+    ranked = draws.join(languages, "lang").where(is_early).withColumn("place", place)
+    drawn = ranked.where(F.col("place") <= training.max_per_language)
+    limits = drawn.groupBy("label", "lang").agg(F.max("draw").alias("last_draw"))
+    chosen = labelled.join(F.broadcast(limits), "lang").where("draw <= last_draw").dropDuplicates(["label", "draw"])
     sample = chosen.select(F.make_valid_utf8("text").alias("text"), "label", "draw")
     return list(n_texts), np.array(list(n_texts.values())), store(sample.repartition(shuffle_width(docs), "draw"))
 
