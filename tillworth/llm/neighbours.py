@@ -40,9 +40,10 @@ def with_next(docs: DataFrame, *columns: str) -> DataFrame:
     above = F.when(F.get(top_keys, "home") == F.col("key"), (F.col("home") + 1) % max(len(tops), 1))
     slices = F.array_compact(F.array("home", above))
     dealt = placed.select("key", "row", F.posexplode(slices).alias("is_guest", "slice"))
-    following = F.lead(F.struct(*(F.col("row")[name].alias(name) for name in columns)))
-    paired = dealt.withColumn("next", following.over(Window.partitionBy("slice").orderBy("is_guest", F.desc("key"))))
-    return unpack(paired.where("is_guest = 0"), next=F.col("next"))
+    # Picking the columns inside the window would make Spark shuffle them a second time.
+    following = F.lead("row").over(Window.partitionBy("slice").orderBy("is_guest", F.desc("key")))
+    paired = dealt.withColumn("following", following).where("is_guest = 0")
+    return unpack(paired, next=F.struct(*(F.col("following")[name].alias(name) for name in columns)))
 
 
 def with_next_sketch(docs: DataFrame, *columns: str) -> DataFrame:
