@@ -11,6 +11,7 @@ from tests.brute_force import PERIOD, design, deviance, logistic_fit, sql_table
 from tests.compare import assert_matches_sql, assert_rows
 from tests.made_up import sale, write_tables
 from tests.stops import stop_before_commit
+from tillworth.functions.literals import literal_table
 from tillworth.operators import product_effects
 from tillworth.operators.churn import STANDARD_MODEL
 from tillworth.operators.history import ShortLogError
@@ -96,3 +97,16 @@ def test_product_effects_that_did_not_converge_are_marked(spark, small_retail, t
     monkeypatch.setattr(product_effects, "MAX_PASSES", 1)
     diagnostics.product_churn_effects(spark, small_retail, str(tmp_path))
     assert '"converged": false' in (tmp_path / "base_terms.json").read_text()
+
+
+def test_a_pass_over_the_largest_product_model_keeps_its_coefficients_out_of_the_plan(spark, capsys):
+    last = product_effects.MAX_PRODUCT_LINES
+    beta = np.random.default_rng(0).normal(size=last + 1)
+    beta[[0, last]] = 0, 800
+    # Even odds for a period that holds only the intercept, and a certain but wrong verdict for the other.
+    rows = [(1, [(0, 1.0)]), (0, [(0, 1.0), (last, 2.0)])]
+    cases = literal_table(spark, rows, "churned int, terms array<struct<term: int, x: double>>").repartition(4)
+    sums = product_effects._term_sums(cases, spark.sparkContext.broadcast(beta))
+    np.testing.assert_allclose(sorted(sums.collect()), [(0, math.log(2) + 1600, 0.5, 0.25), (last, 1600, 2, 0)])
+    sums.explain()
+    assert len(capsys.readouterr().out) < 10_000

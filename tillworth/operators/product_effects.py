@@ -3,20 +3,21 @@
 A pass over the periods returns a slope and a curvature per term, and limited-memory BFGS takes a step from those.
 MLlib cannot leave some terms unpenalised, and it scales a feature by its deviation, which for ``gross`` is set by a
 few giant accounts that hardly bear on the fit. Here each term is scaled by its curvature.
+
+The coefficients reach the tasks as a broadcast of at most 8 MB, so a pass's plan does not grow with the model.
 """
 
 from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworth.functions.literals import array_literal
-from tillworth.functions.numeric import logistic
 from tillworth.operators.churn import CHURN_FEATURES
-from tillworth.operators.evaluation import log_loss
 from tillworth.operators.history import PERIOD_KEY
 from tillworth.operators.joins import attach_lookup, join_large
 from tillworth.operators.logistic import INTERCEPT, fit_logistic
@@ -68,23 +69,18 @@ def fit_product_effects(labelled: DataFrame, lines: DataFrame) -> ProductEffects
     )
     first = np.concatenate([[value or 0.0 for value in start.values()], np.zeros(n_products)])
     beta, converged = _minimise(lambda point: _evaluate(cases, point), first)
-    effects = products.withColumn("effect", F.get(array_literal(beta.tolist(), "double"), "term")).drop("term")
+    fitted = lines.sparkSession.createDataFrame(pa.table({"term": np.arange(len(beta)), "effect": beta}))
+    effects = join_large(products, fitted, "term").drop("term")
     return ProductEffects(effects, dict(zip(_BASE_TERMS, beta.tolist(), strict=False)), converged)
 
 
 def _evaluate(cases: DataFrame, beta: np.ndarray) -> Evaluation:
     """The penalised loss, and each term's slope and curvature, from one aggregation."""
-    constants = array_literal(beta.tolist(), "double")
-    score = F.aggregate("terms", F.lit(0.0), lambda total, entry: total + F.get(constants, entry["term"]) * entry["x"])
-    eta, x = F.col("eta"), F.col("x")
-    sums = (
-        cases.withColumn("eta", score)
-        .withColumns({"yes": logistic(eta), "no": logistic(-eta), "loss": log_loss(eta)})
-        .select("churned", "yes", "no", "loss", F.inline("terms"))
-        .groupBy("term")
-        .agg(F.sum("loss"), F.sum(F.expr("IF(churned = 1, -no, yes)") * x), F.sum(F.expr("yes * no") * x * x))
-        .toArrow()
-    )
+    coefficients = cases.sparkSession.sparkContext.broadcast(beta)
+    try:
+        sums = _term_sums(cases, coefficients).toArrow()
+    finally:
+        coefficients.destroy()
     losses, slope, curvature = table = np.zeros((3, len(beta)))
     table[:, sums["term"].to_numpy()] = [column.to_numpy() for column in sums.columns[1:]]
     is_penalised = np.arange(len(beta)) >= len(_BASE_TERMS)
@@ -92,6 +88,29 @@ def _evaluate(cases: DataFrame, beta: np.ndarray) -> Evaluation:
     return losses[0] + penalty @ penalty / 2, slope + penalty, np.maximum(curvature + is_penalised, 1e-100)
 
 
+def _term_sums(cases: DataFrame, coefficients: Broadcast) -> DataFrame:
+    """Per ``term``, the loss, slope and curvature of the cases that hold it. A task sends one row for each it met."""
+
+    def over_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        beta = coefficients.value
+        sums = np.zeros((3, len(beta)))
+        for batch in batches:
+            case = batch["terms"].value_parent_indices().to_numpy()
+            term, x = (field.to_numpy() for field in batch["terms"].flatten().flatten())
+            # Turned against each case's label, the log odds give all three without overflow or cancellation.
+            sign = 1 - 2 * batch["churned"].to_numpy()
+            against = sign * np.bincount(case, beta[term] * x, len(batch))
+            loss, miss = np.logaddexp(0, against), np.exp(-np.logaddexp(0, -against))
+            np.add.at(sums[0], term, loss[case])
+            np.add.at(sums[1], term, (sign * miss)[case] * x)
+            np.add.at(sums[2], term, (miss * np.exp(-loss))[case] * x * x)
+        met = np.flatnonzero(sums.any(axis=0))
+        yield pa.record_batch([met, *sums[:, met]], ["term", "loss", "slope", "curvature"])
+
+    partial = cases.mapInArrow(over_task, "term bigint, loss double, slope double, curvature double")
+    return partial.groupBy("term").sum("loss", "slope", "curvature")
+
+
 def _minimise(evaluate: Callable[[np.ndarray], Evaluation], point: np.ndarray) -> tuple[np.ndarray, bool]:
     loss, slope, curvature = evaluate(point)
     history, step, promise = deque(maxlen=_REMEMBERED_STEPS), -slope / curvature, slope @ (slope / curvature)
