@@ -38,7 +38,7 @@ class ChangeHistory:
             if differing or not self.changes.exists():
                 first, day = min(differing, default=""), F.col("sent_day").cast("string")
                 outdated = {part for part in self.changes.latest.parts if part >= first}
-                rows = daily_changes(log, self.opening.read(), daily).where(day >= first)
+                rows = materialize(daily_changes(log, self.opening.read(), daily).where(day >= first))
                 self.changes.put_each(day, rows, withdraw=outdated, days=digests)
 
     def totals_as_of(self, day: date) -> DataFrame:
