@@ -3,11 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_rows
 from tillworth.functions import shuffles
 from tillworth.operators.history import Purchases, RolledUpPurchases, strict_history
-from tillworth.plans import publishing, publishing_sql
-from tillworth.sources.stored import StoredTable
+from tillworth.plans import publishing, publishing_sql, refresh, refresh_sql
+from tillworth.sources.stored import KeyedTable, StoredTable
 
 ROWS, TASK_ROWS = 24_000, 1000
 
@@ -61,3 +61,26 @@ def test_writing_named_parts(spark, log, tmp_path):
 
 def test_a_backfill_over_many_tasks_matches_its_sql(spark, many_tasks):
     assert_matches_sql(publishing.clv_backfill(spark, many_tasks), many_tasks, publishing_sql.VALUE_HISTORY)
+
+
+def test_writing_and_rewriting_key_ranges(spark, small_tasks, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.replace(spark.range(ROWS).selectExpr("id", "'old' AS value"))
+    _assert_spread(table.read(), ROWS, F.input_file_name)
+    table.upsert(spark.range(0, ROWS, 2).selectExpr("id", "'new' AS value", "id % 4 = 0 AS gone"), delete_flag="gone")
+    _assert_spread(table.read(), ROWS * 3 // 4, F.input_file_name)
+    assert_rows(table.read(), [(key, "old" if key % 2 else "new") for key in range(ROWS) if key % 4])
+
+
+def test_reading_a_keyed_table_with_many_changes(spark, small_tasks, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["id"])
+    table.replace(spark.range(ROWS).selectExpr("id", "'old' AS value"))
+    table.upsert(spark.range(0, ROWS, 5).selectExpr("id", "'new' AS value"))
+    for rows, step in [(table.read(), 1), (table.lookup(spark.range(0, ROWS, 2)), 2), (table.written_since(1), 5)]:
+        _assert_spread(rows, ROWS // step)
+        assert_rows(rows, [(key, "old" if key % 5 else "new") for key in range(0, ROWS, step)])
+
+
+def test_totals_refreshed_over_many_tasks_match_their_sql(spark, many_tasks):
+    totals = refresh.refresh_period_totals(spark, many_tasks)
+    assert_matches_sql(totals, many_tasks, refresh_sql.REFRESHED_PERIOD_TOTALS)
