@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_rows
 from tillworth.functions import shuffles
+from tillworth.operators.feed import current_lines
 from tillworth.operators.history import Purchases, RolledUpPurchases, strict_history
 from tillworth.plans import publishing, publishing_sql, refresh, refresh_sql
 from tillworth.sources.stored import KeyedTable, StoredTable
@@ -84,3 +85,17 @@ def test_reading_a_keyed_table_with_many_changes(spark, small_tasks, tmp_path):
 def test_totals_refreshed_over_many_tasks_match_their_sql(spark, many_tasks):
     totals = refresh.refresh_period_totals(spark, many_tasks)
     assert_matches_sql(totals, many_tasks, refresh_sql.REFRESHED_PERIOD_TOTALS)
+
+
+def test_applying_many_messages_to_the_log(log):
+    latest = log.where("line_id % 4 = 0").withColumn("line_id", F.expr("2 * line_id"))
+    _assert_spread(current_lines(log.coalesce(2), latest), ROWS + ROWS // 8)
+
+
+def test_a_few_messages_leave_the_log_unshuffled(log, capsys):
+    current_lines(log, log.where("line_id < 10")).explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
+def test_values_refreshed_over_many_tasks_match_their_sql(spark, many_tasks):
+    assert_matches_sql(refresh.clv_refresh_merge(spark, many_tasks), many_tasks, refresh_sql.VALUE_CHANGES)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillworth.functions.calendar import date_from_key
 from tillworth.functions.money import total
+from tillworth.functions.shuffles import sift
 from tillworth.operators.history import dated_lines
 from tillworth.operators.joins import stack
 from tillworth.schemas import SALE_COLUMNS
@@ -36,8 +37,12 @@ def newer_messages(latest: DataFrame, known: DataFrame) -> DataFrame:
 
 
 def current_lines(log: DataFrame, latest: DataFrame) -> DataFrame:
-    """The log with each line's newest message in its place, and with the lines that only the feed has."""
-    return log.join(latest, "line_id", "left_anti").unionByName(latest.select(log.columns))
+    """The log with each line's newest message in its place, and with the lines that only the feed has.
+
+    Both frames are counted to size the join, so they should read from written tables.
+    """
+    unchanged = sift(log, log.count(), latest.select("line_id"), latest.count(), "left_anti")
+    return unchanged.unionByName(latest.select(log.columns))
 
 
 def deliveries(feed: DataFrame, count: int) -> list[DataFrame]:
