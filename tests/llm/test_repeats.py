@@ -11,7 +11,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.compare import assert_rows, duck
-from tests.llm.made_up import ODD_TEXTS, documents, keeps_clashing_columns, prose, with_clashing_columns
+from tests.llm.made_up import (
+    ODD_TEXTS,
+    document_rows,
+    documents,
+    keeps_clashing_columns,
+    prose,
+    with_clashing_columns,
+    write_corpus,
+)
 from tillworth.functions.literals import literal_table
 from tillworth.llm import jobs
 from tillworth.llm.repeats import cut_pieces, remove_repeats, with_repeated_spans
@@ -80,3 +88,14 @@ def test_the_report_digests_what_is_left(spark, small_corpus):
         expected.append((doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()))
     assert any(row[2] for row in expected)
     assert_rows(jobs.repeated_passages(spark, small_corpus), expected)
+
+
+def test_the_report_judges_a_shared_passage_by_its_bytes_and_not_its_words(spark, tmp_path):
+    dice = random.Random(5)
+    many_words = " ".join("".join(dice.choices("abcdef", k=4)) for _ in range(80))
+    one_word = "".join(dice.choices("\u00e0\u00e9\u00f6", k=200))
+    assert (len(many_words.encode()), len(one_word.encode())) == (399, 400)
+    texts = [f"1{many_words}2", f"3{many_words}4", f"5{one_word}6", f"7{one_word}8"]
+    kept = [(0, 401, 0, 0, texts[0]), (1, 401, 0, 0, texts[1]), (2, 402, 400, 1, "56"), (3, 402, 400, 1, "78")]
+    expected = [(*counts, hashlib.sha256(text.encode()).hexdigest()) for *counts, text in kept]
+    assert_rows(jobs.repeated_passages(spark, write_corpus(spark, tmp_path, documents=document_rows(texts))), expected)
